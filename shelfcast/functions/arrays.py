@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,13 +25,7 @@ def constant_array(values: Sequence, element_type: str) -> Column:
 
 def any_null(columns: Iterable[str]) -> Column:
     """Whether one of the columns is null."""
-    return reduce(or_, [F.col(name).isNull() for name in columns])
-
-
-def median_of_sorted(values: Column, count: Column) -> Column:
-    """The interpolated median of the first ``count`` elements of a sorted array."""
-    lower = F.get(values, F.shiftright(count - 1, 1)).cast("double")
-    return (lower + F.get(values, F.shiftright(count, 1))) / 2
+    return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns))
 
 
 def array_total(values: Column) -> Column:

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, StringType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegralType,
+    StringType,
+    TimestampNTZType,
+)
 
 # The ways in which exports write a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "None", "null")
@@ -67,6 +74,9 @@ def parse_as(text: Column, data_type: DataType) -> Column:
         return text
     if isinstance(data_type, DateType):
         return parse_date(text)
+    if isinstance(data_type, TimestampNTZType):
+        well_formed = _matches(text, rf"{DATE_PATTERN}[ T]{TIME_PATTERN}(?:\.\d+)?")
+        return F.when(well_formed, text.try_cast(data_type))
     if isinstance(data_type, IntegralType):
         digits = F.substring_index(text, ".", 1)
         return F.when(_matches(text, rf"{_INTEGER}(?:\.0)?"), digits.try_cast(data_type))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_total
 from shelfcast.functions.statistics import Z_95
 from shelfcast.operators.rollup import series_arrays
-from shelfcast.operators.rows import select_once
 
 
 def autocorrelation(
@@ -22,24 +23,26 @@ def autocorrelation(
     and variance of the whole series. ``band`` is the band's half-width. A constant series keeps
     its rows, with null ``acf`` and ``band``.
     """
-    n, lag, x = F.col("n"), F.col("lag"), F.col("_centred")
-    series = series_arrays(df, by, time, value).withColumn("n", F.size("series")).where(n > 0)
-    series = select_once(series, *by, "n", "series", (array_total(F.col("series")) / n).alias("_m"))
-    centred = F.transform("series", lambda total: total - F.col("_m"))
-    series = select_once(series, *by, "n", centred.alias("_centred"))
-
-    def lagged_products(k: Column) -> Column:
-        return F.aggregate(F.sequence(k, n - 1), F.lit(0.0), lambda s, t: s + x[t] * x[t - k])
-
-    last_lag = F.least(F.ceil(10 * F.log10(n)).cast("int"), F.shiftright(n, 1))
-    products = F.transform(F.sequence(F.lit(0), last_lag), lagged_products)
-    series = select_once(series, *by, "n", products.alias("_products"))
-    ratios = F.transform("_products", lambda each: F.try_divide(each, F.col("_products")[0]))
-    series = select_once(series, *by, "n", ratios.alias("_acfs"))
-
-    earlier = F.slice("_acfs", 2, F.greatest(lag - 1, F.lit(0)))
-    bartlett = Z_95 * F.sqrt((1 + 2 * array_total(F.transform(earlier, lambda r: r * r))) / n)
-    band = F.when(F.col("acf").isNotNull(), F.when(lag == 0, 0.0).otherwise(bartlett))
-    return series.select("*", F.posexplode("_acfs").alias("lag", "acf")).select(
-        *by, "lag", n.cast("long"), "acf", band.alias("band")
+
+    @F.pandas_udf("acf array<double>, band array<double>")
+    def correlogram(series: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(_correlogram, series), columns=["acf", "band"])
+
+    found = series_arrays(df, by, time, value).select(
+        *by, F.size("series").cast("long").alias("n"), correlogram("series").alias("_found")
     )
+    lags = found.select("*", F.posexplode_outer("_found.acf").alias("lag", "acf"))
+    return lags.select(*by, "lag", "n", "acf", F.col("_found.band")[F.col("lag")].alias("band"))
+
+
+def _correlogram(series: np.ndarray) -> tuple[Sequence, Sequence]:
+    n = len(series)
+    n_lags = min(math.ceil(10 * math.log10(max(n, 1))), n // 2)
+    if n == 0 or series.min() == series.max():
+        return [None] * (n_lags + 1), [None] * (n_lags + 1)
+    centred = series - series.mean()
+    products = np.correlate(np.concatenate([centred, np.zeros(n_lags)]), centred)
+    acf = products / products[0]
+    # The squares before each lag include the 1 of lag 0, so twice their sum less 1 is 1 + 2 S.
+    band = Z_95 * np.sqrt((2 * np.cumsum(acf[:-1] ** 2) - 1) / n)
+    return acf, np.concatenate([[0.0], band])

@@ -38,9 +38,13 @@ def bootstrap_mean_band(
     n_shards = counts.groupBy(*by).agg(F.ceil(F.count("*") / VALUES_PER_SHARD).alias("_shards"))
     in_order = Window.partitionBy(*by).orderBy("_shard")
     all_shards = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The shards are small but costly, so the number of tasks must not follow their bytes.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = (
         lookup_join(counts, n_shards, by)
-        .groupBy(*by, F.pmod(F.xxhash64("value"), F.col("_shards")).alias("_shard"))
+        .withColumn("_shard", F.pmod(F.xxhash64("value"), F.col("_shards")))
+        .repartition(tasks, *by, "_shard")
+        .groupBy(*by, "_shard")
         .agg(
             F.sort_array(F.collect_list(F.struct("value", "n"))).alias("_counts"),
             F.sum("n").alias("_rows"),
@@ -65,12 +69,9 @@ def bootstrap_mean_band(
     inputs = F.struct(
         "_counts.value", "_counts.n", "_shard_rows", "_position", F.xxhash64(F.lit(seed), *by)
     )
-    # The rows are small but costly, so the number of tasks must not follow their bytes.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n = F.col("n")
     return (
         lookup_join(shards, layout, [*by, "_shard"])
-        .repartition(tasks, *by, "_shard")
         .withColumn("_sums", resampled_sums(inputs))
         .groupBy(*by)
         .agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
@@ -64,19 +64,19 @@ class Encodings:
     ) -> Encodings:
         """Rank each column's categories by one aggregate of ``target``."""
         ranks = rank_categories(df, columns, target, [aggregate]).dropna(subset="rank")
-        return cls._of(materialize(ranks.select(*_SCHEMA.names)))
+        measured = Observation()
+        totals = [F.struct(*_size(F.col("column_name") == name)).alias(name) for name in columns]
+        table = materialize(ranks.select(*_SCHEMA.names).observe(measured, *totals))
+        return cls(table, measured.get)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Encodings:
         """Read encodings that ``save`` wrote to the end."""
         if not runs.is_complete(spark, path):
             raise FileNotFoundError(f"no finished encodings at {path}")
-        return cls._of(read_json(spark, path, _SCHEMA))
-
-    @classmethod
-    def _of(cls, table: DataFrame) -> Encodings:
-        per_column = table.groupBy("column_name").agg(F.count("*"), F.sum(row_bytes(_SCHEMA)))
-        return cls(table, {name: (rows, size) for name, rows, size in per_column.collect()})
+        table = read_json(spark, path, _SCHEMA)
+        per_column = table.groupBy("column_name").agg(F.struct(*_size(F.lit(True))))
+        return cls(table, dict(per_column.collect()))
 
     def save(self, path: str) -> None:
         """Write JSON, with a folder for each encoded column."""
@@ -93,3 +93,8 @@ class Encodings:
             encoded = lookup_join(encoded, lookup, [name]).withColumn(name, F.col("_rank"))
             encoded = encoded.drop("_rank")
         return encoded
+
+
+def _size(counted: Column) -> tuple[Column, Column]:
+    """Aggregates: the number and the bytes of the rows for which ``counted`` holds."""
+    return F.count_if(counted), F.coalesce(F.sum(F.when(counted, row_bytes(_SCHEMA))), F.lit(0))

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +86,7 @@ class Forest:
             subsamplingRate=settings.sample_rate,
             featureSubsetStrategy="all",
             seed=settings.seed,
+            cacheNodeIds=True,
         )
         assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
         arranged = (
@@ -95,7 +96,7 @@ class Forest:
             .persist()
         )
         try:
-            return cls(Pipeline(stages=[assembler, regressor]).fit(arranged))
+            return cls(PipelineModel([assembler, regressor.fit(assembler.transform(arranged))]))
         finally:
             arranged.unpersist()
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.lookup import lookup_join
 from shelfcast.sources.workspace import checkpoint, materialize, measure
 
-MAX_WINDOW_ROWS = 500_000
+MAX_WINDOW_ROWS = 200_000
 
 Order = Sequence[Column | str]
 
@@ -117,11 +117,12 @@ def sort_with_index(df: DataFrame, order: Order, name: str = "row_index") -> Dat
     numbered = ordered.withColumns(
         {"_block": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
     )
-    shifts = (
+    shifts = materialize(
         numbered.groupBy("_block")
         .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
         .withColumns(_totals([], ["_block"], F.col("_rows")))
         .select("_block", (F.col("running") - 1 - F.col("_last_id")).alias("_shift"))
     )
+    # There is one shift per shuffle partition, and only a broadcast join keeps the order.
     index = (F.col("_id") + F.col("_shift")).alias(name)
-    return lookup_join(numbered, shifts, ["_block"]).select(index, *df.columns)
+    return numbered.join(F.broadcast(shifts), "_block", "left").select(index, *df.columns)

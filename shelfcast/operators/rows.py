@@ -12,9 +12,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.sources import files
+
 # The most copies of one row that a task produces in one piece.
 COPIES_PER_PIECE = 100_000
 
+# By default, Spark cuts a file into pieces no smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest ``version`` columns, compared in order."""
@@ -76,6 +81,9 @@ def spread(df: DataFrame, unique_key: str) -> DataFrame:
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    n_bytes = df._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
-    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    return df.repartition(cores, unique_key) if n_bytes < cores * smallest_split else df
+    # Unlike DataFrame.inputFiles, this does not copy every name of a huge table into Python.
+    paths = df._jdf.inputFiles()
+    few_files = 0 < len(paths) < cores
+    if few_files and sum(files.size(spark, path) for path in paths) < cores * _SMALLEST_SPLIT_BYTES:
+        return df.repartition(cores, unique_key)
+    return df

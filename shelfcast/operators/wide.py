@@ -11,10 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import constant_array, median_of_sorted
+from shelfcast.functions.arrays import constant_array
 from shelfcast.functions.retail import to_log_scale
 from shelfcast.operators.rows import spread
-from shelfcast.operators.windows import lag_name, or_zero_if_few, rolling_names
+from shelfcast.operators.windows import lag_name, null_as_blank, rolling_names, with_mean_and_median
 from shelfcast.schemas import day_columns, day_number, id_columns
 
 
@@ -41,30 +41,22 @@ def daily_history(wide: DataFrame, lag: int = 7, window: int = 28) -> DataFrame:
     numbers = constant_array([day and day_number(day) for day in slots], "int")
     packed = wide.selectExpr("id", f"array({', '.join(day or 'NULL' for day in slots)}) AS _cells")
 
-    # Infinity stands in for null: it sorts last, and arrays without nulls sort much faster.
-    blank = F.lit(float("inf"))
     position = F.col("_position")
     days = (
         spread(packed, "id")
-        .withColumn("_filled", F.transform("_cells", lambda cell: F.coalesce(cell, blank)))
+        .withColumn("_values", F.transform("_cells", null_as_blank))
         .select("*", F.posexplode_outer("_cells").alias("_position", "sales"))
         .where(numbers[position].isNotNull())
-        .withColumn("_recent", F.sort_array(F.slice("_filled", position - window + 1, window)))
     )
-    first_blank = F.array_position("_recent", blank).cast("int")
-    days = days.withColumn("_count", F.when(first_blank > 0, first_blank - 1).otherwise(window))
-
-    count = F.col("_count")
-    total = F.expr(" + ".join(f"IF(_count > {i}, _recent[{i}], 0)" for i in range(window)))
-    mean_name, median_name = rolling_names("sales", window)
-    return days.select(
+    recent = F.slice("_values", position - window + 1, window)
+    rolling = rolling_names("sales", window)
+    return with_mean_and_median(days, recent, window, rolling).select(
         "id",
         numbers[position].alias("day_number"),
         "sales",
         to_log_scale(F.col("sales")).alias("sales_log"),
         F.get("_cells", position - lag).alias(lag_name("sales", lag)),
-        or_zero_if_few(total / count, count).alias(mean_name),
-        or_zero_if_few(median_of_sorted(F.col("_recent"), count), count).alias(median_name),
+        *rolling,
     )
 
 

@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_total, median_of_sorted
-
 MIN_ROLLING_VALUES = 2
 
+# Stands in for null among recent values: it sorts last, and arrays without nulls sort much faster.
+_BLANK = float("inf")
+
 
 def series_window(by: Sequence[str], order: Sequence[str] = ("date_max",)) -> WindowSpec:
     """The rows of each series in time order. Collapse copies first: ``distinct_in_series``."""
@@ -31,17 +32,9 @@ def rolling_names(column: str, size: int) -> tuple[str, str]:
     return f"rolling_avg_{column}_{size}", f"rolling_median_{column}_{size}"
 
 
-def or_zero_if_few(statistic: Column, count: Column) -> Column:
-    """A trailing statistic, or 0 where it would rest on fewer than two values."""
-    return F.when(count >= MIN_ROLLING_VALUES, statistic).otherwise(0.0)
-
-
-def trailing_statistics(recent: Column) -> tuple[Column, Column]:
-    """The mean and median that ``with_rolling`` gives, from an array of the recent values."""
-    values = F.sort_array(F.array_compact(recent))
-    count = F.size(values)
-    mean, median = F.try_divide(array_total(values), count), median_of_sorted(values, count)
-    return or_zero_if_few(mean, count), or_zero_if_few(median, count)
+def null_as_blank(value: Column) -> Column:
+    """A value as an element of the array that ``with_mean_and_median`` takes."""
+    return F.coalesce(value, F.lit(_BLANK))
 
 
 def relative_change(value: Column, previous: Column) -> Column:
@@ -87,18 +80,25 @@ def with_rolling(df: DataFrame, column: str, window: WindowSpec, size: int = 4)
 
     A null takes a place among those rows but stays out of the statistics.
     """
-    frame = window.rowsBetween(-size, -1)
-    trailing = df.withColumns(
-        {
-            "_mean": F.avg(column).over(frame),
-            "_values": F.sort_array(F.collect_list(column).over(frame)),
-        }
+    earlier = [null_as_blank(F.lag(column, back).over(window)) for back in range(1, size + 1)]
+    return with_mean_and_median(df, F.array(*earlier), size, rolling_names(column, size))
+
+
+def with_mean_and_median(
+    df: DataFrame, recent: Column, size: int, names: tuple[str, str]
+) -> DataFrame:
+    """Add, under ``names``, the mean and interpolated median of an array of ``size`` values.
+
+    Blanks are left out, and both statistics are 0 where fewer than two values remain.
+    """
+    first_blank = F.array_position("_sorted", _BLANK).cast("int")
+    counted = df.withColumn("_sorted", F.sort_array(recent)).withColumn(
+        "_count", F.when(first_blank > 0, first_blank - 1).otherwise(size)
     )
-    count = F.size("_values")
-    mean_name, median_name = rolling_names(column, size)
-    return trailing.withColumns(
-        {
-            mean_name: or_zero_if_few(F.col("_mean"), count),
-            median_name: or_zero_if_few(median_of_sorted(F.col("_values"), count), count),
-        }
-    ).drop("_mean", "_values")
+    # Written out term by term, the sum stays in generated code; a lambda would be interpreted.
+    total = " + ".join(f"IF(_count > {i}, _sorted[{i}], 0)" for i in range(size))
+    statistics = (f"({total}) / _count", "(_sorted[(_count - 1) DIV 2] + _sorted[_count DIV 2]) / 2")
+    enough = F.col("_count") >= MIN_ROLLING_VALUES
+    return counted.withColumns(
+        {name: F.when(enough, F.expr(sql)).otherwise(0.0) for name, sql in zip(names, statistics)}
+    ).drop("_sorted", "_count")

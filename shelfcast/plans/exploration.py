@@ -105,15 +105,15 @@ def available_reports(group: str = "cat_id") -> dict[str, Callable[[DataFrame],
 
 
 def explore_states(
-    weekly: DataFrame, output: str, reports: Sequence[str] | None = None, group: str = "cat_id"
+    weekly: DataFrame, output: str, names: Sequence[str] | None = None, group: str = "cat_id"
 ) -> DataFrame:
-    """Write the chosen reports, all by default, state by state under the run time.
+    """Write the named reports, all by default, state by state under the run time.
 
     Returns ``state_id, report, n_rows``, counted from what was written.
     """
     check_columns(text_columns(weekly), [STATE, group], "the text of the weekly panel")
     known = available_reports(group)
-    unknown = [name for name in reports or () if name not in known]
+    unknown = [name for name in names or () if name not in known]
     if unknown:
         raise ValueError(f"unknown reports {unknown}; choose from {list(known)}")
     spark, run = weekly.sparkSession, runs.new_run(output, "exploration")
@@ -122,7 +122,7 @@ def explore_states(
         written = write_parquet(known[name](weekly), files.join(run, name), split_by=STATE)
         return written.select(STATE, F.lit(name).alias("report"))
 
-    chosen = dict.fromkeys(reports or known)
+    chosen = dict.fromkeys(names or known)
     written = run_together(spark, [partial(write, name) for name in chosen], at_once=len(chosen))
     runs.mark_complete(spark, run)
     return union_all(written).groupBy(STATE, "report").agg(F.count("*").alias("n_rows"))

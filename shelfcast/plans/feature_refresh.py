@@ -21,19 +21,19 @@ STORED_FEATURES = StructType(
 )
 
 
-def feature_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The feature table that ``append_features`` keeps in ``folder``."""
-    return StoredTable(spark, files.join(folder, "features"), STORED_FEATURES, ["date_max", "id"])
+def feature_table(spark: SparkSession, output: str) -> StoredTable:
+    """The feature table that ``append_features`` keeps in ``output``."""
+    return StoredTable(spark, files.join(output, "features"), STORED_FEATURES, ["date_max", "id"])
 
 
-def append_features(weekly: DataFrame, folder: str, cutoff: date = HOLDOUT_START) -> DataFrame:
-    """Add the features of the periods that the table in ``folder`` lacks, and return the table.
+def append_features(weekly: DataFrame, output: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+    """Add the features of the periods that the table in ``output`` lacks, and return the table.
 
     The first call fits and saves the encodings; later ones reload them. New rows look back into
     the stored ones, which are never changed, so weeks are to be added in time order.
     """
-    table = feature_table(weekly.sparkSession, folder)
-    encodings = features.saved_encodings(weekly, folder)
+    table = feature_table(weekly.sparkSession, output)
+    encodings = features.saved_encodings(weekly, output)
     periods = features.priced_periods(weekly.select(*WEEKLY_PANEL.names))
     if table.exists():
         arrived = materialize(table.unseen(periods)).withColumn("_arrived", F.lit(True))

@@ -150,15 +150,15 @@ def build_features(
     return write_csv(features.drop(SERIES), runs.new_run(output, "features"), split_by="split")
 
 
-def encode_holdout(weekly: DataFrame, folder: str, cutoff: date = HOLDOUT_START) -> DataFrame:
-    """Encode the priced periods from the cutoff on with the encodings saved in ``folder``.
+def encode_holdout(weekly: DataFrame, output: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+    """Encode the priced periods from the cutoff on with the encodings saved in ``output``.
 
     Without saved encodings, they are fitted on the periods before the cutoff. Logs how many
     values of each column have no rank.
     """
-    encodings = saved_encodings(before(weekly, cutoff), folder)
+    encodings = saved_encodings(before(weekly, cutoff), output)
     holdout = keep_priced(from_cutoff(weekly, cutoff)).select(*ROW_KEY, *SERIES_KEYS).distinct()
-    encoded = write_parquet(with_ranks(holdout, encodings), runs.new_run(folder, "encoded"))
+    encoded = write_parquet(with_ranks(holdout, encodings), runs.new_run(output, "encoded"))
 
     unranked = [F.when(F.col(name).isNull(), F.col(SERIES)[name]).alias(name) for name in ENCODED]
     unseen = encoded.unpivot([], unranked, "column_name", "value").dropna().distinct()

@@ -67,25 +67,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).drop("fields")
 
 
-def _set_bad_lines_aside(lines: DataFrame, folder: str) -> DataFrame:
-    """Parse once, add new bad lines to the quarantine in ``folder``, and return the good ones."""
+def _set_bad_lines_aside(lines: DataFrame, output: str) -> DataFrame:
+    """Parse once, add new bad lines to the quarantine in ``output``, and return the good ones."""
     is_bad = F.col("reason").isNotNull()
     only_if_bad = F.when(is_bad, F.col("line_text"))
     parsed = materialize(parse_lines(lines).withColumn("line_text", only_if_bad))
-    rejected_lines(lines.sparkSession, folder).insert_new(parsed.where(is_bad))
+    rejected_lines(lines.sparkSession, output).insert_new(parsed.where(is_bad))
     return parsed.where(~is_bad).drop("line_text", "reason")
 
 
-def rejected_lines(spark: SparkSession, folder: str) -> StoredTable:
+def rejected_lines(spark: SparkSession, output: str) -> StoredTable:
     """The quarantine of an ingestion folder: each bad line with its text and the reason."""
-    return StoredTable(spark, files.join(folder, "rejected_lines"), REJECTED_LINES, LINE_KEY)
+    return StoredTable(spark, files.join(output, "rejected_lines"), REJECTED_LINES, LINE_KEY)
 
 
-def ingest_exports(lines: DataFrame, folder: str) -> DataFrame:
-    """Add the good lines to the typed table in ``folder`` and return it. Reruns add nothing."""
-    path = files.join(folder, "weekly_lines")
+def ingest_exports(lines: DataFrame, output: str) -> DataFrame:
+    """Add the good lines to the typed table in ``output`` and return it. Reruns add nothing."""
+    path = files.join(output, "weekly_lines")
     typed = StoredTable(lines.sparkSession, path, TYPED_LINES, LINE_KEY, split_by="state_id")
-    typed.insert_new(_set_bad_lines_aside(lines, folder))
+    typed.insert_new(_set_bad_lines_aside(lines, output))
     return typed.read()
 
 
@@ -131,20 +131,20 @@ def load_latest_snapshots(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("line_id", "snapshot", *WEEKLY_PANEL.names)
 
 
-def merge_exports(lines: DataFrame, folder: str) -> DataFrame:
-    """Merge exports into the history table in ``folder``, and return that table.
+def merge_exports(lines: DataFrame, output: str) -> DataFrame:
+    """Merge exports into the history table in ``output``, and return that table.
 
     For each series and period, the good line of the latest run wins, then the last such line.
     ``n_files`` counts the files that held the period. A file is recorded as merged only after its
     rows are stored, and merging it again changes nothing, so a stopped merge can be rerun.
     """
     spark = lines.sparkSession
-    history = StoredTable(spark, files.join(folder, "history"), HISTORY, HISTORY_KEY)
-    merged = StoredTable(spark, files.join(folder, "merged_files"), MERGED_FILES, MERGED_FILES.names)
+    history = StoredTable(spark, files.join(output, "history"), HISTORY, HISTORY_KEY)
+    merged = StoredTable(spark, files.join(output, "merged_files"), MERGED_FILES, MERGED_FILES.names)
 
     pending = measure(merged.unseen(materialize(export_files(lines))))
     if pending.n_rows:
-        good = _set_bad_lines_aside(lookup_join(lines, pending, ["file_name"], "inner"), folder)
+        good = _set_bad_lines_aside(lookup_join(lines, pending, ["file_name"], "inner"), output)
         history.upsert(_restated_periods(good, history))
         merged.insert_new(pending.frame)
 

@@ -56,9 +56,9 @@ class StoredPanel:
 
 
 def refresh_weekly_panel(
-    extract: DataFrame, reports: DataFrame, calendar: DataFrame, folder: str
+    wide: DataFrame, reports: DataFrame, calendar: DataFrame, output: str
 ) -> DataFrame:
-    """Merge reports into the panel stored in ``folder`` and return the whole refreshed panel."""
-    panel = StoredPanel(calendar, folder, extract)
+    """Merge reports into the panel stored in ``output`` and return the whole refreshed panel."""
+    panel = StoredPanel(calendar, output, wide)
     panel.merge(reports)
     return panel.table.read()

@@ -66,8 +66,8 @@ class StoredPrices:
             self.table.insert_new(distinct_prices(self.initial).withColumns(never_updated))
 
 
-def upsert_prices(prices: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
-    """Merge updates into the table in ``folder``, which starts as ``prices``, and return it."""
-    stored = StoredPrices(prices, folder)
+def upsert_prices(prices: DataFrame, updates: DataFrame, output: str) -> DataFrame:
+    """Merge updates into the table in ``output``, which starts as ``prices``, and return it."""
+    stored = StoredPrices(prices, output)
     stored.merge(updates)
     return stored.current()

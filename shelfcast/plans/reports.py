@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from shelfcast.schemas import DAILY_REPORTS, SERIES_IDS, required
 from shelfcast.session import run_together
 from shelfcast.sources import files
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.sources.workspace import Measured, materialize, measure
+from shelfcast.sources.workspace import Measured, measure
 
 # Of two reports for one series and day, the one that is greater in these columns counts.
 REPORT_VERSION = ("reported_at", "report_id")
@@ -60,14 +61,14 @@ class ReportStore:
         after a stop revises the same periods.
         """
         reason = F.when(any_null(SERIES_IDS), "null id").when(F.col("date").isNull(), "unknown day")
-        distinct = reports.select(*DAILY_REPORTS.names).distinct()
-        checked = materialize(join_calendar(distinct, self.days).withColumn("reason", reason))
+        checked = join_calendar(reports, self.days).withColumn("reason", reason)
         valid = checked.where(F.col("reason").isNull()).drop("reason")
         invalid = checked.where(F.col("reason").isNotNull())
-        run_together(
-            self.spark,
-            [lambda: self.landed.insert_new(valid), lambda: self.rejected.insert_new(invalid)],
-        )
+        writes = [
+            partial(table.insert_new, rows.select(*table.schema.names).distinct())
+            for table, rows in ((self.landed, valid), (self.rejected, invalid))
+        ]
+        run_together(self.spark, writes)
         return valid
 
     def weeks_of(self, rows: DataFrame) -> list[int]:

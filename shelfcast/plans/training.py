@@ -36,6 +36,9 @@ FEATURES = (
     *DAILY_LAGS,
 )
 
+# What trees tend to split on first. Only the speed of fitting depends on this being right.
+_STRONGEST_FEATURES = ("sales_mean_log_1_lag", LAST_SALES, "item_id")
+
 TRAINING_FRAME = StructType(
     [FEATURE_TABLE[name] for name in (*ROW_KEY, "split", *FEATURES, TARGET, ACTUALS)]
 )
@@ -71,8 +74,8 @@ def fit_forest(
     features: Sequence[str] = FEATURES,
 ) -> Forest:
     """Fit on the train rows of ``complete_rows``; raises ``NoTrainingRows`` without any."""
-    train = in_split(frame, TRAIN)
-    return Forest.fit(train, features, TARGET, ROW_KEY, settings, strongest=[ROLLING_MEAN])
+    strongest = [name for name in _STRONGEST_FEATURES if name in features]
+    return Forest.fit(in_split(frame, TRAIN), features, TARGET, ROW_KEY, settings, strongest)
 
 
 def save_forest(spark: SparkSession, forest: Forest, output: str) -> str:
@@ -121,10 +124,10 @@ def train_forest(
     return metrics.select("split", "n_rows", "actual_variance", "mse", "rmse", "r2_log")
 
 
-def score_saved_model(frame: DataFrame, model_path: str, output: str) -> DataFrame:
+def score_saved_model(features: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score rows with a saved model, without any training, and write them."""
-    forest = Forest.load(frame.sparkSession, model_path)
-    scored = with_forecasts(frame, forest).select(*ROW_KEY, "split", *FORECAST_COLUMNS)
+    forest = Forest.load(features.sparkSession, model_path)
+    scored = with_forecasts(features, forest).select(*ROW_KEY, "split", *FORECAST_COLUMNS)
     return write_parquet(scored, runs.new_run(output, "scored"))
 
 

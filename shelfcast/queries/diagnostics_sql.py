@@ -91,8 +91,10 @@ KRUSKAL_WALLIS = _kruskal(
     by="state_id,",
 )
 
+# The added row has no measure; it gives each factor its result row even if the table is empty.
 KRUSKAL_WALLIS_REVENUE = _kruskal(
-    "SELECT *, round_even(sales_sum * sell_price * 100, 0) + 0 AS x FROM weekly_sales",
+    """SELECT *, round_even(sales_sum * sell_price * 100, 0) + 0 AS x FROM weekly_sales
+    UNION ALL BY NAME SELECT NULL AS x""",
     ["state_id", "cat_id", "dept_id", "store_id"],
 )
 

@@ -12,6 +12,7 @@ from shelfcast import schemas
 from shelfcast.functions.arrays import quoted
 from shelfcast.functions.parsing import parse_as, without_missing
 from shelfcast.operators.inference import infer_column_types
+from shelfcast.operators.ranking import with_position
 from shelfcast.sources import files
 
 _CSV_FILE = re.compile(r".*\.csv(\.\w+)?", re.IGNORECASE)
@@ -58,21 +59,48 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stored table of export lines, or CSV files as lines numbered from 1 in each file."""
+    if not _holds_csv(spark, path):
+        return read_table(spark, path, schemas.EXPORT_LINES)
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        F.col("value").alias("line_text"),
+        # Spark escapes the name as in a URI, where a plus sign stands for itself.
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_read"),
+    )
+    numbered = with_position(lines, ["file_name"], ["_split", "_read"])
+    return numbered.withColumnRenamed("position", "line_id").select(*schemas.EXPORT_LINES.names)
+
+
+def _first_file(spark: SparkSession, path: str) -> str:
+    """The path of a table's first data file, looking into partition folders."""
+    if files.is_file(spark, path):
+        return path
+    name = next(filter(_is_data, files.names_in(spark, path)), None)
+    return _first_file(spark, files.join(path, name)) if name else path
+
+
+def _is_data(name: str) -> bool:
+    return not name.startswith(("_", "."))
+
+
 def _holds_csv(spark: SparkSession, path: str) -> bool:
-    """Decide by the name of the first data file, looking into partition folders."""
-    if _CSV_FILE.fullmatch(path):
-        return True
-    if path.endswith(".parquet") or files.is_file(spark, path):
-        return False
-    names = [name for name in files.list_names(spark, path) if not name.startswith(("_", "."))]
-    return bool(names) and _holds_csv(spark, files.join(path, names[0]))
+    return not path.endswith(".parquet") and bool(_CSV_FILE.fullmatch(_first_file(spark, path)))
 
 
 def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
+    # Allowing quoted line breaks keeps Spark from splitting a file, so only the part files of a
+    # Spark output, which are split already, may have them.
+    already_split = _first_file(spark, path).rpartition("/")[2].startswith("part-")
     texts = spark.read.csv(
         path,
         header=True,
+        enforceSchema=False,
         escape='"',
+        multiLine=already_split,
+        lineSep="\n" if already_split else None,
         mode="FAILFAST",
         recursiveFileLookup=True,
     )

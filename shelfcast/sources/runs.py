@@ -43,6 +43,6 @@ def mark_complete(spark: SparkSession, path: str) -> None:
 def latest_run(spark: SparkSession, folder: str, name: str) -> str | None:
     """The path of the newest finished output called ``name``, if there is one."""
     pattern = re.compile(f"{re.escape(name)}_{_RUN_ID_PATTERN}")
-    names = filter(pattern.fullmatch, reversed(files.list_names(spark, folder)))
+    names = sorted(filter(pattern.fullmatch, files.names_in(spark, folder)), reverse=True)
     paths = (files.join(folder, found) for found in names)
     return next((path for path in paths if is_complete(spark, path)), None)

@@ -92,7 +92,7 @@ class StoredTable:
         return [files.join(self.path, name) for name in self._folders() if live and name < live[0]]
 
     def _folders(self) -> list[str]:
-        return list(filter(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path)))
+        return sorted(filter(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path)))
 
     def _is_complete(self, name: str) -> bool:
         return runs.is_complete(self.spark, files.join(self.path, name))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from shelfcast.functions.arrays import quoted
 from shelfcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -82,5 +83,5 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def row_bytes(schema: StructType) -> Column:
     """The size in memory of a flat row: a word per field and for the header, plus its text."""
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
-    return sum(lengths, F.lit(8 * (len(schema) + 1)).cast("long"))
+    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in texts]
+    return F.expr(" + ".join([f"{8 * (len(schema) + 1)}L", *lengths]))

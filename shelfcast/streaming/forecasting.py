@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, DoubleType, StringType, StructType
 
 from shelfcast.functions.retail import to_log_scale
 from shelfcast.operators.forest import Forest
 from shelfcast.operators.prices import keep_priced
-from shelfcast.operators.windows import relative_change, trailing_statistics
+from shelfcast.operators.windows import null_as_blank, relative_change, with_mean_and_median
 from shelfcast.plans.features import ROLLING_PERIODS, ROW_KEY
 from shelfcast.plans.training import FORECAST_COLUMNS, with_forecasts
 from shelfcast.schemas import WEEKLY_PANEL, optional, required
@@ -29,20 +29,20 @@ NEXT_PERIOD_FEATURES = StructType(
 
 
 def track_next_period_features(
-    weekly: DataFrame, folder: str, every: str | None = None
+    weekly: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
     """Keep the lag, price-change and rolling inputs of each series' next forecast current.
 
     Beside them the table holds the series' four latest priced periods, which is all the state
     there is. A late row changes the result only if it is among those four.
     """
-    path = files.join(folder, "next_period_features")
+    path = files.join(output, "next_period_features")
     table = StoredTable(weekly.sparkSession, path, NEXT_PERIOD_FEATURES, ["id"])
 
     def merge(batch: DataFrame) -> None:
-        arrived = batch.groupBy("id").agg(F.collect_set(F.struct(*_PERIOD.names)).alias("arrived"))
-        known = F.array_union("arrived", F.coalesce("recent", F.array()))
-        recent = F.slice(F.sort_array(known, asc=False), 1, ROLLING_PERIODS)
+        periods = F.collect_set(F.struct(*_PERIOD.names))
+        arrived = batch.groupBy("id").agg(_latest(periods).alias("arrived"))
+        recent = _latest(F.array_union("arrived", F.coalesce("recent", F.array())))
         changed = (
             arrived.join(table.read().hint("merge"), "id", "left")
             .where(~recent.eqNullSafe(F.col("recent")))
@@ -50,21 +50,25 @@ def track_next_period_features(
         )
         table.upsert(_with_features(changed))
 
-    merge_stream(keep_priced(weekly).select("id", *_PERIOD.names), merge, folder, every)
+    merge_stream(keep_priced(weekly).select("id", *_PERIOD.names), merge, output, every)
     return table.read().drop("recent")
 
 
+def _latest(periods: Column) -> Column:
+    return F.slice(F.sort_array(periods, asc=False), 1, ROLLING_PERIODS)
+
+
 def _with_features(series: DataFrame) -> DataFrame:
     last, previous = F.get("recent", 0), F.get("recent", 1)
-    logs = F.transform("recent", lambda period: to_log_scale(period["sales_sum"]))
-    mean, median = trailing_statistics(logs)
+    logs = [to_log_scale(F.get("recent", back)["sales_sum"]) for back in range(ROLLING_PERIODS)]
+    rolling = with_mean_and_median(
+        series, F.array(*map(null_as_blank, logs)), len(logs), ("rolling_avg", "rolling_median")
+    )
     price_change = relative_change(last["sell_price"], previous["sell_price"])
-    return series.withColumns(
+    return rolling.withColumns(
         {
             "last_date": last["date_max"],
-            "last_sales_sum_log": to_log_scale(last["sales_sum"]),
-            "rolling_avg": mean,
-            "rolling_median": median,
+            "last_sales_sum_log": logs[0],
             "last_price": last["sell_price"],
             "sell_price_pct_change": F.coalesce(price_change, F.lit(0.0)),
         }
@@ -72,14 +76,14 @@ def _with_features(series: DataFrame) -> DataFrame:
 
 
 def score_forecasts(
-    features: DataFrame, model_path: str, folder: str, every: str | None = None
+    features: DataFrame, model_path: str, output: str, every: str | None = None
 ) -> DataFrame:
     """Score a stream of feature rows with a saved model, and append the forecasts.
 
     Scoring needs no state, so Spark's file sink writes each batch exactly once.
     """
-    spark, path = features.sparkSession, files.join(folder, "forecasts")
+    spark, path = features.sparkSession, files.join(output, "forecasts")
     scored = with_forecasts(features, Forest.load(spark, model_path))
     forecasts = scored.select(*ROW_KEY, *FORECAST_COLUMNS)
-    run_stream(forecasts.writeStream.format("parquet").option("path", path), folder, every)
+    run_stream(forecasts.writeStream.format("parquet").option("path", path), output, every)
     return spark.read.schema(forecasts.schema).parquet(path)

@@ -1,6 +1,6 @@
 """Streams over the stores' reports: landing them, rolling them up and watching their quality.
 
-Each job keeps its tables and its progress in ``folder``, and returns its table when it ends.
+Each job keeps its tables and its progress in ``output``, and returns its table when it ends.
 """
 
 from __future__ import annotations
@@ -40,35 +40,36 @@ FEED_HEALTH = StructType(
 
 
 def land_reports(
-    reports: DataFrame, calendar: DataFrame, folder: str, every: str | None = None
+    reports: DataFrame, calendar: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
     """Land each valid report once, dated and state by state, and each invalid one with a reason."""
-    store = ReportStore(calendar, folder, split_by="state_id")
-    merge_stream(reports, store.add, folder, every)
+    store = ReportStore(calendar, output, split_by="state_id")
+    merge_stream(reports, store.add, output, every)
     return store.landed.read().drop("reported_at")
 
 
 def roll_up_reports(
-    reports: DataFrame, calendar: DataFrame, folder: str, every: str | None = None
+    reports: DataFrame, calendar: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
     """Keep the weekly rollup current, revising the periods that each batch touches."""
-    panel = StoredPanel(calendar, folder)
-    merge_stream(reports, panel.merge, folder, every)
+    panel = StoredPanel(calendar, output)
+    merge_stream(reports, panel.merge, output, every)
     return panel.table.read()
 
 
 def watch_feed_health(
-    reports: DataFrame, calendar: DataFrame, folder: str, every: str | None = None
+    reports: DataFrame, calendar: DataFrame, output: str, every: str | None = None
 ) -> DataFrame:
     """Count each store's reports and their faults per day of issue. A resent report counts once."""
     spark, days = calendar.sparkSession, measure(clean_calendar(calendar))
     seen = StoredTable(
-        spark, files.join(folder, "checked_reports"), CHECKED_REPORTS, ["report_date", "report_id"]
+        spark, files.join(output, "checked_reports"), CHECKED_REPORTS, ["report_date", "report_id"]
     )
-    health = StoredTable(spark, files.join(folder, "feed_health"), FEED_HEALTH, _STORE_DAY)
+    health = StoredTable(spark, files.join(output, "feed_health"), FEED_HEALTH, _STORE_DAY)
 
     def merge(batch: DataFrame) -> None:
-        checked = materialize(batch.distinct())
+        checks = join_calendar(batch, days).select("report_id", *_STORE_DAY, *named(_faults()))
+        checked = materialize(checks.distinct())
         seen.insert_new(checked)
         first, last = checked.agg(F.min("report_date"), F.max("report_date")).first()
         health.upsert(
@@ -83,8 +84,7 @@ def watch_feed_health(
         )
 
     dated = reports.dropna(subset="store_id").withColumn("report_date", F.to_date("reported_at"))
-    checks = join_calendar(dated, days).select("report_id", *_STORE_DAY, *named(_faults()))
-    merge_stream(checks, merge, folder, every)
+    merge_stream(dated, merge, output, every)
     return health.read()
 
 

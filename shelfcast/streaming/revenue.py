@@ -30,9 +30,9 @@ PRICED_SALES = StructType(
 def total_priced_sales(
     reports: DataFrame,
     updates: DataFrame,
-    initial_prices: DataFrame,
+    prices: DataFrame,
     calendar: DataFrame,
-    folder: str,
+    output: str,
     every: str | None = None,
 ) -> DataFrame:
     """Keep units and revenue per store, category and week current from two streams.
@@ -40,32 +40,37 @@ def total_priced_sales(
     A stream-stream join could not take back a row when a correction comes. Instead both streams
     feed one query: each batch is merged into the stored reports and prices, and the store-weeks
     that either touched are totalled again. So a price may come before or after its sales.
+    ``prices`` is the table from before the first update.
     """
     spark = calendar.sparkSession
-    sales, prices = ReportStore(calendar, folder), StoredPrices(initial_prices, folder)
-    totals = StoredTable(spark, files.join(folder, "priced_sales"), PRICED_SALES, _TOTAL_KEY)
+    sales, shelf = ReportStore(calendar, output), StoredPrices(prices, output)
+    totals = StoredTable(spark, files.join(output, "priced_sales"), PRICED_SALES, _TOTAL_KEY)
 
     def merge(batch: DataFrame) -> None:
         new_reports = batch.where(F.col("report").isNotNull()).select("report.*")
         new_updates = batch.where(F.col("update").isNotNull()).select("update.*")
         valid, _ = run_together(
-            spark, [lambda: sales.add(new_reports), lambda: prices.merge(new_updates)]
+            spark, [lambda: sales.add(new_reports), lambda: shelf.merge(new_updates)]
         )
         touched = valid.select(*_STORE_WEEK).union(new_updates.select(*_STORE_WEEK)).distinct()
         weeks = sales.weeks_of(touched)
         if weeks:
-            days = counted_days(sales.in_weeks(weeks), sales.days)
-            priced = join_prices(days, prices.current().where(F.col("wm_yr_wk").isin(weeks)))
+            units = (
+                counted_days(sales.in_weeks(weeks), sales.days)
+                .groupBy(*_TOTAL_KEY, "item_id")
+                .agg(F.sum("sales").alias("sales"))
+            )
+            priced = join_prices(units, shelf.current().where(F.col("wm_yr_wk").isin(weeks)))
             totals.upsert(_weekly_totals(priced).join(touched, _STORE_WEEK, "left_semi"))
 
     both = reports.select(F.struct("*").alias("report")).unionByName(
         updates.select(F.struct("*").alias("update")), allowMissingColumns=True
     )
-    merge_stream(both, merge, folder, every)
+    merge_stream(both, merge, output, every)
     return totals.read()
 
 
-def _weekly_totals(priced_days: DataFrame) -> DataFrame:
+def _weekly_totals(priced_items: DataFrame) -> DataFrame:
     units, price = F.col("sales"), F.col("sell_price")
     amounts = {
         "units": units,
@@ -73,4 +78,4 @@ def _weekly_totals(priced_days: DataFrame) -> DataFrame:
         "unpriced_units": F.when(price.isNull(), units),
     }
     sums = {name: F.coalesce(F.sum(amount), F.lit(0)) for name, amount in amounts.items()}
-    return priced_days.groupBy(*_TOTAL_KEY).agg(*named(sums))
+    return priced_items.groupBy(*_TOTAL_KEY).agg(*named(sums))

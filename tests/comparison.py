@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -55,3 +56,19 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             )
         else:
             assert left.equals(right), f"values differ in {field.name}"
+
+
+def rows_of(df: DataFrame, *order: str) -> list[tuple]:
+    """The rows as tuples, sorted by the given columns or else by all of them."""
+    return [tuple(row) for row in df.orderBy(*(order or df.columns)).collect()]
+
+
+def values_of(df: DataFrame, column: str, *order: str) -> list:
+    """One column's values, in the given order or else in their own."""
+    return [row[column] for row in df.orderBy(*(order or [column])).collect()]
+
+
+def log_r_squared(forecasts: pd.DataFrame) -> float:
+    """R-squared of ``predictions`` against ``actuals`` on the model's log scale."""
+    actual, predicted = np.log(forecasts.actuals + 0.01), np.log(forecasts.predictions + 0.01)
+    return 1 - ((actual - predicted) ** 2).mean() / actual.var(ddof=0)
