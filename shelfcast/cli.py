@@ -178,7 +178,7 @@ OPTIONS = {
     "keys": ("--keys", {"nargs": "+", "help": "the columns that make a series"}),
     "tests_path": ("--tests", {"help": "saved test results to use instead of testing"}),
     "names": ("--reports", {"nargs": "+", "choices": list(exploration.available_reports())}),
-    "group": ("--group", {"help": "the column that divides each state"}),
+    "group": ("--group", {"help": "the column that divides each state; state_id for none"}),
     "width": ("--bin-width", {"type": float}),
     "trees": ("--trees", {"nargs": "+", "type": int, "help": "the forest sizes to try"}),
     "depths": ("--depths", {"nargs": "+", "type": int, "help": "the tree depths to try"}),

@@ -1,4 +1,4 @@
-"""Expressions over short arrays and long column lists."""
+"""Expressions over long lists of columns or constants."""
 
 from __future__ import annotations
 
@@ -26,8 +26,3 @@ def constant_array(values: Sequence, element_type: str) -> Column:
 def any_null(columns: Iterable[str]) -> Column:
     """Whether one of the columns is null."""
     return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in columns))
-
-
-def array_total(values: Column) -> Column:
-    """The sum of an array without nulls, as a double."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -86,7 +86,6 @@ class Forest:
             subsamplingRate=settings.sample_rate,
             featureSubsetStrategy="all",
             seed=settings.seed,
-            cacheNodeIds=True,
         )
         assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
         arranged = (

@@ -44,7 +44,9 @@ def roll_up_days(daily: DataFrame, period: Sequence[str] = PERIOD_KEYS) -> DataF
     )
 
 
-def roll_up_wide(wide: DataFrame, days: DataFrame, period: Sequence[str] = PERIOD_KEYS) -> DataFrame:
+def roll_up_wide(
+    wide: DataFrame, days: DataFrame, period: Sequence[str] = PERIOD_KEYS
+) -> DataFrame:
     """Roll up the wide extract inside each row, with no shuffle and no daily rows.
 
     The cleaned calendar ``days`` says which columns form a period; other day columns are dropped.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.columns import summarize_columns
@@ -13,7 +13,7 @@ from shelfcast.operators.columns import summarize_columns
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
 
-# Distinct counts are exact up to 2 ** 14 values and have a standard error of 0.8% beyond.
+# 2 ** 14 registers take at most 16 KB and give distinct counts a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 
 # Tracking this many values keeps each count within 0.09% of the column's total.
@@ -44,26 +44,26 @@ def approx_distinct_by_period(
 ) -> DataFrame:
     """Estimate each column's distinct values per month, per year and over ``all`` time.
 
-    Only months are sketched from the rows; longer periods are unions of those sketches. A theta
-    sketch keeps the smallest hashes, so neither row order nor repeats change an estimate.
+    Only months are sketched from the rows; longer periods are unions of those HyperLogLog
+    sketches. Neither row order nor repeats change an estimate.
     """
     # Hashing first makes empty text count, which the sketch would otherwise skip.
     hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
     months = df.groupBy(*by, F.trunc(time, "month").alias("_month")).agg(
         F.count("*").alias("n_rows"),
-        *[F.theta_sketch_agg(hashes[name], DISTINCT_SKETCH_BITS).alias(name) for name in columns],
+        *[F.hll_sketch_agg(hashes[name], DISTINCT_SKETCH_BITS).alias(name) for name in columns],
     )
     month = F.col("_month").cast("string")
     periods = F.array(F.substring(month, 1, 7), F.substring(month, 1, 4), F.lit("all"))
-    return summarize_columns(
-        months.withColumn("period", F.explode(periods)),
-        columns,
-        [*by, "period"],
-        lambda name: {
-            "n_rows": F.sum("n_rows"),
-            "estimate": F.theta_sketch_estimate(F.theta_union_agg(name, DISTINCT_SKETCH_BITS)),
-        },
-    )
+
+    def measures(name: str) -> dict[str, Column]:
+        merged = F.hll_union_agg(name)
+        # A sketch that was never merged with another uses an estimator that depends on row order.
+        estimate = F.hll_sketch_estimate(F.hll_union(merged, merged))
+        return {"n_rows": F.sum("n_rows"), "estimate": estimate}
+
+    by_period = months.withColumn("period", F.explode(periods))
+    return summarize_columns(by_period, columns, [*by, "period"], measures)
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.01) -> DataFrame:

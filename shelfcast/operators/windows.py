@@ -97,8 +97,8 @@ def with_mean_and_median(
     )
     # Written out term by term, the sum stays in generated code; a lambda would be interpreted.
     total = " + ".join(f"IF(_count > {i}, _sorted[{i}], 0)" for i in range(size))
-    statistics = (f"({total}) / _count", "(_sorted[(_count - 1) DIV 2] + _sorted[_count DIV 2]) / 2")
+    mean = F.expr(f"({total}) / _count")
+    median = F.expr("(_sorted[(_count - 1) DIV 2] + _sorted[_count DIV 2]) / 2")
     enough = F.col("_count") >= MIN_ROLLING_VALUES
-    return counted.withColumns(
-        {name: F.when(enough, F.expr(sql)).otherwise(0.0) for name, sql in zip(names, statistics)}
-    ).drop("_sorted", "_count")
+    statistics = [F.when(enough, each).otherwise(0.0) for each in (mean, median)]
+    return counted.withColumns(dict(zip(names, statistics))).drop("_sorted", "_count")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.retail import HOLDOUT_START, TEST, TRAIN
 from shelfcast.operators.encoding import Encodings
-from shelfcast.operators.forest import OUTPUT, ForestSettings
+from shelfcast.operators.forest import ForestSettings
 from shelfcast.operators.rows import union_all
 from shelfcast.plans import features, training
 from shelfcast.session import run_together
@@ -20,8 +20,6 @@ from shelfcast.sources.workspace import materialize
 HORIZON = timedelta(days=28)
 CUTOFFS = tuple(HOLDOUT_START - back * HORIZON for back in (3, 2, 1, 0))
 
-_ERRORS = ("baseline_mse", "mse", "rmse", "r2_log")
-
 
 def stored_history(weekly: DataFrame) -> DataFrame:
     """The features over consecutive periods, without ranks; they hold for any cutoff."""
@@ -54,15 +52,12 @@ def _trial(
     in_reach = features.before(history, cutoff + horizon)
     ranked = features.with_ranks(in_reach, encodings_at(history, cutoff), cutoff)
     frame = training.complete_rows(ranked)
-    test = training.in_split(frame, TEST)
     n_train = training.in_split(frame, TRAIN).count()
-    if n_train:
-        scored = training.with_forecasts(test, training.fit_forest(frame, settings))
-    else:
-        scored = training.in_sales_units(test.withColumn(OUTPUT, F.lit(None).cast("double")))
+    forest = training.fit_forest(frame, settings) if n_train else None
+    scored = training.with_forecasts(training.in_split(frame, TEST), forest)
     return training.error_metrics(scored).select(
         F.lit(cutoff).alias("cutoff"),
         F.lit(n_train).cast("long").alias("n_train"),
         F.col("n_rows").alias("n_test"),
-        *[F.when(F.lit(n_train > 0), F.col(name)).alias(name) for name in _ERRORS],
+        *[F.when(F.lit(n_train > 0), F.col(name)).alias(name) for name in training.ERROR_COLUMNS],
     )

@@ -1,7 +1,8 @@
 """The exploratory reports of the weekly panel.
 
 Each report covers all states in one job and keeps them apart by ``state_id``. It picks its columns
-by type. Where a report is broken down further, ``group`` names the column.
+by type. Where a report is broken down further, ``group`` names the column, or is None to take each
+state as a whole.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from shelfcast.session import run_together
 from shelfcast.sources import files, runs
 from shelfcast.sources.outputs import write_parquet
 
-STATE = "state_id"
+STATE, CATEGORY = "state_id", "cat_id"
 COLUMN_BIN_WIDTH = 0.4
 
 
@@ -62,32 +63,36 @@ def sales_differences(weekly: DataFrame) -> DataFrame:
     return kruskal_wallis(weekly, "sales_sum", factors, [STATE])
 
 
-def column_histograms(weekly: DataFrame, group: str = "cat_id") -> DataFrame:
+def _groups(group: str | None) -> list[str]:
+    return [STATE, group] if group else [STATE]
+
+
+def column_histograms(weekly: DataFrame, group: str | None = CATEGORY) -> DataFrame:
     """The distribution of every number column."""
-    return fixed_width_histogram(weekly, numeric_columns(weekly), COLUMN_BIN_WIDTH, [STATE, group])
+    return fixed_width_histogram(weekly, numeric_columns(weekly), COLUMN_BIN_WIDTH, _groups(group))
 
 
-def mean_trend(weekly: DataFrame, group: str = "cat_id") -> DataFrame:
+def mean_trend(weekly: DataFrame, group: str | None = CATEGORY) -> DataFrame:
     """The mean of every number column over time, with a 95% band."""
-    return profile.mean_trend(weekly, numeric_columns(weekly), [STATE, group])
+    return profile.mean_trend(weekly, numeric_columns(weekly), _groups(group))
 
 
-def correlations(weekly: DataFrame, group: str = "cat_id") -> DataFrame:
+def correlations(weekly: DataFrame, group: str | None = CATEGORY) -> DataFrame:
     """The Pearson matrix of the number columns."""
-    return correlation_matrix(weekly, numeric_columns(weekly), [STATE, group])
+    return correlation_matrix(weekly, numeric_columns(weekly), _groups(group))
 
 
-def sales_autocorrelation(weekly: DataFrame, group: str = "cat_id") -> DataFrame:
+def sales_autocorrelation(weekly: DataFrame, group: str | None = CATEGORY) -> DataFrame:
     """The autocorrelation of total weekly sales."""
-    return autocorrelation(weekly, [STATE, group])
+    return autocorrelation(weekly, _groups(group))
 
 
-def sales_decomposition(weekly: DataFrame, group: str = "cat_id") -> DataFrame:
+def sales_decomposition(weekly: DataFrame, group: str | None = CATEGORY) -> DataFrame:
     """Total weekly sales as the product of a trend, a season of twelve periods and a residual."""
-    return decompose(weekly, [STATE, group])
+    return decompose(weekly, _groups(group))
 
 
-def available_reports(group: str = "cat_id") -> dict[str, Callable[[DataFrame], DataFrame]]:
+def available_reports(group: str | None = CATEGORY) -> dict[str, Callable[[DataFrame], DataFrame]]:
     """The reports by the names under which they are written."""
     return {
         "numeric_profile": numeric_profile,
@@ -105,14 +110,17 @@ def available_reports(group: str = "cat_id") -> dict[str, Callable[[DataFrame],
 
 
 def explore_states(
-    weekly: DataFrame, output: str, names: Sequence[str] | None = None, group: str = "cat_id"
+    weekly: DataFrame,
+    output: str,
+    names: Sequence[str] | None = None,
+    group: str | None = CATEGORY,
 ) -> DataFrame:
     """Write the named reports, all by default, state by state under the run time.
 
     Returns ``state_id, report, n_rows``, counted from what was written.
     """
-    check_columns(text_columns(weekly), [STATE, group], "the text of the weekly panel")
-    known = available_reports(group)
+    check_columns(text_columns(weekly), _groups(group), "the text of the weekly panel")
+    known = available_reports(None if group == STATE else group)
     unknown = [name for name in names or () if name not in known]
     if unknown:
         raise ValueError(f"unknown reports {unknown}; choose from {list(known)}")

@@ -46,7 +46,7 @@ def append_features(weekly: DataFrame, output: str, cutoff: date = HOLDOUT_START
 
 
 def _stored_history(table: StoredTable, arrived: DataFrame) -> DataFrame:
-    """The stored periods, with their ids as text again, of the sequences that ``arrived`` extends."""
+    """The stored periods, with text ids again, of the sequences that ``arrived`` extends."""
     months = [month for (month,) in arrived.select("month").distinct().collect()]
     return (
         table.read()

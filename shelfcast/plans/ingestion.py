@@ -6,7 +6,7 @@ named ``<snapshot>_<run time>.csv``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
@@ -25,6 +25,9 @@ N_FIELDS = 1 + len(WEEKLY_PANEL)
 LINE_KEY = ("line_id", "file_name")
 HISTORY_KEY = ("wm_yr_wk", "month", "id")
 
+# With its length in the key, a file that has grown since it was merged is merged again.
+FILE_KEY = ("file_name", "n_lines")
+
 TYPED_LINES = StructType([EXPORT_LINES[name] for name in LINE_KEY] + WEEKLY_PANEL.fields)
 REJECTED_LINES = StructType(EXPORT_LINES.fields + required(StringType(), "reason"))
 MERGED_FILES = StructType(required(StringType(), "file_name") + required(LongType(), "n_lines"))
@@ -140,7 +143,7 @@ def merge_exports(lines: DataFrame, output: str) -> DataFrame:
     """
     spark = lines.sparkSession
     history = StoredTable(spark, files.join(output, "history"), HISTORY, HISTORY_KEY)
-    merged = StoredTable(spark, files.join(output, "merged_files"), MERGED_FILES, MERGED_FILES.names)
+    merged = StoredTable(spark, files.join(output, "merged_files"), MERGED_FILES, FILE_KEY)
 
     pending = measure(merged.unseen(materialize(export_files(lines))))
     if pending.n_rows:
@@ -154,9 +157,8 @@ def merge_exports(lines: DataFrame, output: str) -> DataFrame:
 
 def _restated_periods(good: DataFrame, history: StoredTable) -> DataFrame:
     """The new state of the periods in ``good``; ``seen_in`` lists the runs that overlap on each."""
-    first_week, last_week = good.agg(F.min("wm_yr_wk"), F.max("wm_yr_wk")).first()
-    stored = history.read().where(F.col("wm_yr_wk").between(first_week, last_week))
-    versions = good.withColumn("_arrived", F.lit(True)).unionByName(stored, True)
+    arrived = good.withColumn("_arrived", F.lit(True))
+    versions = arrived.unionByName(history.near(good), allowMissingColumns=True)
 
     row = [name for name in HISTORY.names if name not in (*HISTORY_KEY, "seen_in")]
     seen_before = F.coalesce(F.max("seen_in"), F.array())

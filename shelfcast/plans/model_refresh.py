@@ -8,35 +8,43 @@ refresh that stops midway leaves the earlier model serving.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructType
 
 from shelfcast.operators.encoding import Encodings
 from shelfcast.operators.forest import Forest, ForestSettings, NoTrainingRows
 from shelfcast.operators.prices import keep_priced
+from shelfcast.operators.rows import union_all
 from shelfcast.plans import backtest, features, training
 from shelfcast.schemas import optional, required
 from shelfcast.sources import files, runs
 from shelfcast.sources.outputs import read_json, small_table, write_json
-from shelfcast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_ERRORS = ("baseline_mse", "mse", "rmse", "r2_log")
-
 DECISION = StructType(
     required(DateType(), "data_through")
     + required(StringType(), "role", "candidate")
     + required(DateType(), "trained_before")
     + required(LongType(), "n_rows")
-    + optional(DoubleType(), *_ERRORS)
+    + optional(DoubleType(), *training.ERROR_COLUMNS)
     + required(BooleanType(), "serving")
 )
 
 
+class Entrant(NamedTuple):
+    """A model in a comparison: its role, its folder's name, and the first day it never saw."""
+
+    role: str
+    candidate: str
+    trained_before: date
+
+
 class ModelRegistry:
     """The candidates and decisions kept in ``folder``."""
 
@@ -78,16 +86,16 @@ class ModelRegistry:
         if champion:
             # The champion must never be judged on days that it learned from.
             cutoff = max(cutoff, champion.trained_before)
-            entrants.append(("champion", champion.candidate, champion.trained_before))
+            entrants.append(Entrant("champion", champion.candidate, champion.trained_before))
         history = backtest.stored_history(weekly)
-        entrants.append(("challenger", self._train(history, cutoff, settings), cutoff))
-
-        errors = self._compare([name for _, name, _ in entrants], history, cutoff)
-        beaten = errors[0].n_rows > 0 and errors[-1].mse < errors[0].mse
-        winner = entrants[-1 if beaten else 0]
-        decision = [(newest, *one, *error, one == winner) for one, error in zip(entrants, errors)]
-        write_json(small_table(self.spark, decision, DECISION), runs.new_run(self.folder, "decision"))
-        log.info("the %s, %s, serves from now on", *winner[:2])
+        entrants.append(Entrant("challenger", self._train(history, cutoff, settings), cutoff))
+
+        errors = self._compare(entrants, history, cutoff)
+        # The first entrant wins a tie, and also if there were no rows to compare on.
+        winner = min(entrants, key=lambda entrant: errors[entrant].mse or 0.0)
+        rows = [(newest, *entrant, *errors[entrant], entrant == winner) for entrant in entrants]
+        write_json(small_table(self.spark, rows, DECISION), runs.new_run(self.folder, "decision"))
+        log.info("the %s, %s, serves from now on", winner.role, winner.candidate)
         return self.latest_decision()
 
     def score(self, weekly: DataFrame, start: date) -> DataFrame:
@@ -114,14 +122,17 @@ class ModelRegistry:
         rows = features.with_ranks(features.from_cutoff(history, start), encodings, start)
         return training.with_forecasts(training.complete_rows(rows), forest)
 
-    def _compare(self, candidates: list[str], history: DataFrame, cutoff: date) -> list[Row]:
-        """Each candidate's row count and errors on the rows from the cutoff that all can score."""
-        scored = [materialize(self._forecasts(name, history, cutoff)) for name in candidates]
-        errors = []
-        for own in scored:
-            shared = own
-            for other in scored:
-                if other is not own:
-                    shared = shared.join(other, list(features.ROW_KEY), "left_semi")
-            errors.append(training.error_metrics(shared).select("n_rows", *_ERRORS).first())
-        return errors
+    def _compare(
+        self, entrants: Sequence[Entrant], history: DataFrame, cutoff: date
+    ) -> dict[Entrant, Row]:
+        """Each entrant's row count and errors on the rows from the cutoff that all can score."""
+        scored = union_all(
+            self._forecasts(each.candidate, history, cutoff).withColumn("role", F.lit(each.role))
+            for each in entrants
+        )
+        n_scores = F.count("*").over(Window.partitionBy(*features.ROW_KEY))
+        shared = scored.withColumn("_scores", n_scores).where(F.col("_scores") == len(entrants))
+        metrics = training.error_metrics(shared, ["role"])
+        found = dict(metrics.select("role", F.struct("n_rows", *training.ERROR_COLUMNS)).collect())
+        nothing = Row(n_rows=0, **dict.fromkeys(training.ERROR_COLUMNS))
+        return {entrant: found.get(entrant.role, nothing) for entrant in entrants}

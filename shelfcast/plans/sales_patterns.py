@@ -76,7 +76,7 @@ def series_correlations(weekly: DataFrame) -> DataFrame:
 
 
 def revenue_differences(weekly: DataFrame) -> DataFrame:
-    """Test, over the whole chain, whether weekly revenue in cents differs across the hierarchies."""
+    """Test over the whole chain whether weekly revenue in cents differs across the hierarchies."""
     cents = F.rint(F.col("sales_sum") * F.col("sell_price") * 100)
     factors = ["state_id", "cat_id", "dept_id", "store_id"]
     return kruskal_wallis(weekly.select(*factors, cents.alias("cents")), "cents", factors)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.retail import HOLDOUT_START, TEST, TRAIN, own_state_value
 from shelfcast.operators.encoding import Encodings
-from shelfcast.operators.forest import OUTPUT, ForestSettings
+from shelfcast.operators.forest import Forest, ForestSettings
 from shelfcast.operators.rows import union_all
 from shelfcast.plans import features, training
 from shelfcast.schemas import BENEFIT_SUMS
@@ -52,7 +52,7 @@ def forecast_per_state(
 
     states = sorted(state for (state,) in history.select("state_id").distinct().collect())
     parts = run_together(spark, [partial(forecast, state) for state in states])
-    forecasts = union_all(parts or [_result(_unscored(history), n_train=0)])
+    forecasts = union_all(parts or [_forecasts(history, forest=None, n_train=0)])
     written = write_parquet(forecasts, files.join(run, "forecasts"), split_by="state_id")
     runs.mark_complete(spark, run)
     return written
@@ -68,18 +68,14 @@ def _forecast_state(
     n_train = training.in_split(frame, TRAIN).count()
     if n_train == 0:
         log.warning("no model in %s: the state has no complete train rows", folder)
-        return _result(_unscored(test), n_train)
+        return _forecasts(test, forest=None, n_train=0)
     forest = training.fit_forest(frame, settings, STATE_FEATURES)
     forest.save(rows.sparkSession, files.join(folder, "model"))
-    return _result(forest.predict(test), n_train)
+    return _forecasts(test, forest, n_train)
 
 
-def _unscored(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(OUTPUT, F.lit(None).cast("double"))
-
-
-def _result(scored: DataFrame, n_train: int) -> DataFrame:
-    return training.in_sales_units(scored).select(
+def _forecasts(rows: DataFrame, forest: Forest | None, n_train: int) -> DataFrame:
+    return training.with_forecasts(rows, forest).select(
         "state_id",
         *features.ROW_KEY,
         F.lit(n_train).cast("long").alias("n_train"),

@@ -74,18 +74,18 @@ def stationarity_report(weekly: DataFrame, output: str, tests_path: str | None =
     return write_csv(report, runs.new_run(output, "sales_by_stationarity"))
 
 
-def state_and_group_tests(weekly: DataFrame, group: str = "cat_id") -> DataFrame:
+def state_and_group_tests(weekly: DataFrame, group: str | None = "cat_id") -> DataFrame:
     """Test the total sales of each state, and of each category (or other ``group``) within it."""
     totals = level_totals(
         weekly,
-        {("level", "member"): [ALL, group]},
+        {("level", "member"): [ALL, group] if group else [ALL]},
         by=["state_id", "date_max"],
         amounts={"sales_sum": F.col("sales_sum")},
     )
     return series_tests(totals, ["level", "state_id", "member"]).select(
         F.when(F.col("level") == ALL, "state").otherwise("category").alias("level"),
         "state_id",
-        F.col("member").alias(group),
+        F.col("member").alias(group or "member"),
         *TEST_RESULT.names,
     )
 

@@ -44,6 +44,7 @@ TRAINING_FRAME = StructType(
 )
 
 FORECAST_COLUMNS = ("actuals", "predictions", "error")
+ERROR_COLUMNS = ("baseline_mse", "mse", "rmse", "r2_log")
 
 IMPORTANCES = StructType(
     required(StringType(), "feature")
@@ -94,8 +95,10 @@ def in_sales_units(scored: DataFrame) -> DataFrame:
     )
 
 
-def with_forecasts(rows: DataFrame, forest: Forest) -> DataFrame:
-    """Add the model's output and the ``FORECAST_COLUMNS``; each stays on its own row."""
+def with_forecasts(rows: DataFrame, forest: Forest | None) -> DataFrame:
+    """Add the model's output and the ``FORECAST_COLUMNS``; predictions are null without one."""
+    if forest is None:
+        return in_sales_units(rows.withColumn(OUTPUT, F.lit(None).cast("double")))
     return in_sales_units(forest.predict(rows))
 
 

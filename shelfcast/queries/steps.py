@@ -64,10 +64,10 @@ def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_totals(_weekly(spark, data_dir), ["cat_id"])
 
 
-def category_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The category totals under the names that charts show."""
+def chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly rows without the columns that charts leave out, under the names they show."""
     labels = {"cat_id": "category", "date_max": "date", "sales_sum": "sales"}
-    return category_totals(spark, data_dir).withColumnsRenamed(labels)
+    return _weekly(spark, data_dir).drop("id", *BENEFIT_SUMS.values()).withColumnsRenamed(labels)
 
 
 def reports_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,10 @@ IDS_AND_NUMBERS = f"SELECT {IDS}, {', '.join(NUMBERS)} FROM weekly_sales"
 CATEGORY_TOTALS = """
 SELECT cat_id, date_max, sum(sales_sum)::BIGINT AS sales_sum FROM weekly_sales GROUP BY ALL"""
 
-CATEGORY_CHART_ROWS = f"""
-SELECT cat_id AS category, date_max AS date, sales_sum AS sales FROM ({CATEGORY_TOTALS})"""
+CHART_ROWS = """
+SELECT * EXCLUDE (id, snap_ca_sum, snap_tx_sum, snap_wi_sum)
+    RENAME (cat_id AS category, date_max AS date, sales_sum AS sales)
+FROM weekly_sales"""
 
 REPORTS_WITH_CALENDAR = ENRICH_DAILY_SALES
 

@@ -19,8 +19,9 @@ from shelfcast.operators.rows import latest_per_key, union_all
 from shelfcast.sources import files, runs
 from shelfcast.sources.outputs import read_parquet, write_parquet
 
-# Reading merges the revisions, so after this many they are folded into a new full copy.
+# Reading merges every revision and lists every folder, so past either count a full copy is made.
 MAX_REVISIONS = 24
+MAX_FOLDERS = 400
 
 _FULL, _ADDED, _REVISED = "full", "added", "revised"
 _FOLDER_NAME = re.compile(rf"\d{{10}}\.(?:{_FULL}|{_ADDED}|{_REVISED})")
@@ -28,7 +29,7 @@ _FOLDER_NAME = re.compile(rf"\d{{10}}\.(?:{_FULL}|{_ADDED}|{_REVISED})")
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table at ``path`` with one row per ``key``, whose columns are never null.
+    """A table at ``path`` with one row per ``key``. Key columns are never null.
 
     Put the key column that follows time first. Files are sorted by it, so a filter on it skips
     most of them. With ``split_by``, each value of that column has files of its own.
@@ -63,24 +64,29 @@ class StoredTable:
             revised = latest_per_key(revised, self.key, ["_revision"])
         return revised.drop("_revision").unionByName(untouched)
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table lacks. Looks only at their range of the first key column."""
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows within the range that ``rows`` span in the first key column."""
         if not self.exists():
-            return rows
+            return self.read()
         leading = F.col(self.key[0])
         low, high = rows.agg(F.min(leading), F.max(leading)).first()
-        nearby = self.read().where(leading.between(low, high))
-        return rows.join(nearby, list(self.key), "left_anti").select(*rows.columns)
+        return self.read().where(leading.between(low, high))
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks."""
+        if not self.exists():
+            return rows
+        return rows.join(self.near(rows), list(self.key), "left_anti").select(*rows.columns)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append those of ``rows``, one per key, that the table lacks."""
         self._write(self.unseen(rows), _ADDED if self.exists() else _FULL)
+        self._compact_if_due()
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace by key. Writes nothing but ``rows``, one per key."""
         self._write(rows, _REVISED if self.exists() else _FULL)
-        if sum(name.endswith(_REVISED) for name in self._live_folders()) >= MAX_REVISIONS:
-            self.compact()
+        self._compact_if_due()
 
     def compact(self) -> None:
         """Write a new full copy, after which readers need no earlier folder."""
@@ -91,6 +97,12 @@ class StoredTable:
         live = self._live_folders()
         return [files.join(self.path, name) for name in self._folders() if live and name < live[0]]
 
+    def _compact_if_due(self) -> None:
+        live = self._live_folders()
+        n_revisions = sum(name.endswith(_REVISED) for name in live)
+        if n_revisions >= MAX_REVISIONS or len(live) >= MAX_FOLDERS:
+            self.compact()
+
     def _folders(self) -> list[str]:
         return sorted(filter(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path)))
 

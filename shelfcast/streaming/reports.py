@@ -17,7 +17,7 @@ from shelfcast.plans.reports import ReportStore
 from shelfcast.schemas import SERIES_IDS, optional, required
 from shelfcast.sources import files
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.sources.workspace import materialize, measure
+from shelfcast.sources.workspace import measure
 from shelfcast.streaming.runner import merge_stream
 
 # A store reports in the night after the day; anything later is late.
@@ -68,19 +68,16 @@ def watch_feed_health(
     health = StoredTable(spark, files.join(output, "feed_health"), FEED_HEALTH, _STORE_DAY)
 
     def merge(batch: DataFrame) -> None:
-        checks = join_calendar(batch, days).select("report_id", *_STORE_DAY, *named(_faults()))
-        checked = materialize(checks.distinct())
-        seen.insert_new(checked)
-        first, last = checked.agg(F.min("report_date"), F.max("report_date")).first()
+        checked = join_calendar(batch, days).select("report_id", *_STORE_DAY, *named(_faults()))
+        seen.insert_new(checked.distinct())
         health.upsert(
-            seen.read()
-            .where(F.col("report_date").between(first, last))
+            seen.near(batch)
             .groupBy(*_STORE_DAY)
             .agg(
                 F.count("*").alias("n_reports"),
                 *[F.count_if(fault).alias(f"n_{fault}") for fault in _FAULTS],
             )
-            .join(checked.select(*_STORE_DAY).distinct(), _STORE_DAY, "left_semi")
+            .join(batch.select(*_STORE_DAY).distinct(), _STORE_DAY, "left_semi")
         )
 
     dated = reports.dropna(subset="store_id").withColumn("report_date", F.to_date("reported_at"))

@@ -10,14 +10,15 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
 
+# A longer backlog is worked off in several batches, each of which is kept if a later one fails.
+FILES_PER_BATCH = 10_000
+
 
 def read_stream(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, or a single file, with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, so a file is named by a pattern of its own.
         folder, separator, name = path.rpartition("/")

@@ -39,7 +39,8 @@ def test_from_raw_csv_files_to_scored_rows(small, run, tmp_path):
     raw = {}
     for option, table in (("sales", "sales_wide"), ("calendar", "retail_calendar")):
         raw[option] = tmp_path / f"{table}.csv"
-        pd.read_parquet(small.path(table)).rename(columns={"snap_ca": "snap_CA"}).to_csv(raw[option])
+        rows = pd.read_parquet(small.path(table))
+        rows.rename(columns={"snap_ca": "snap_CA"}).to_csv(raw[option])
 
     panel = run("prepare", prices=small.path("sell_prices"), **raw)("weekly_panel")
     expected = f"(FROM ({preparation_sql.PREPARE_WEEKLY}) WHERE state_id IN ('CA', 'TX', 'WI'))"

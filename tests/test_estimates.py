@@ -72,7 +72,7 @@ def test_frequent_values_of_the_reports(tables):
 
 
 def test_frequent_values_stand_out_from_more_rare_ones_than_are_tracked(spark):
-    text = "CASE WHEN id < 3000 THEN 'just enough' WHEN id < 5300 THEN 'too few' ELSE string(id) END"
+    text = "CASE WHEN id < 3000 THEN 'enough' WHEN id < 5300 THEN 'too few' ELSE string(id) END"
     rows = spark.range(300_000).selectExpr(f"{text} AS text")
     check_frequent(sketches.frequent_values(rows, ["text"]).collect(), rows.toArrow().to_pandas())
 

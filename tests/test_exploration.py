@@ -33,11 +33,14 @@ def test_every_state_gets_every_report_from_its_own_rows_alone(odd, output):
         assert_same_table(written(odd.spark, output, name, "WI"), among_all[name])
 
     ids = weekly.where("state_id = 'WI'").groupBy("id").count().toDF("value", "n")
-    assert_same_table(among_all["value_counts"].where("column_name = 'id'").select("value", "n"), ids)
+    counted = among_all["value_counts"].where("column_name = 'id'")
+    assert_same_table(counted.select("value", "n"), ids)
 
 
 def test_reports_and_the_grouping_can_be_chosen(odd, output):
     exploration.explore_states(odd.weekly(), output, ["adf_by_category"], group="dept_id")
     assert "dept_id" in written(odd.spark, output, "adf_by_category", "CA").columns
+    undivided = exploration.explore_states(odd.weekly(), output, ["adf_by_category"], group=None)
+    assert {row.n_rows for row in undivided.collect()} == {1}
     with pytest.raises(ValueError, match="pie_chart"):
         exploration.explore_states(odd.weekly(), output, ["pie_chart"])

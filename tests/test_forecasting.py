@@ -146,8 +146,9 @@ def test_a_stopped_run_resumes_from_its_finished_stages(medium, output):
     assert finished == {stage: run().stage_path(stage) for stage in finished}
     assert rows_of(run().run()) == rows_of(forecasts)
     rows = TRAINING_FRAME.replace("weekly_sales", f"({PREPARE_WEEKLY})")
-    holdout = f"SELECT id, date_max, sales_sum::DOUBLE AS actuals FROM ({rows}) WHERE split = 'test'"
-    assert_same_table(forecasts.select("id", "date_max", "actuals"), run_sql(medium.folder, holdout))
+    holdout = f"SELECT id, date_max, sales_sum::DOUBLE actuals FROM ({rows}) WHERE split = 'test'"
+    expected = run_sql(medium.folder, holdout)
+    assert_same_table(forecasts.select(*expected.column_names), expected)
     assert log_r_squared(forecasts.toPandas()) > 0.2
 
 

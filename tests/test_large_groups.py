@@ -35,7 +35,8 @@ def any_size(request):
 def skewed_rows():
     draw = random.Random(1)
     groups = draw.choices(["hot", "cold", None], [8, 1, 1], k=300)
-    return [(i, g, draw.choice([None, 0, 0, 0, draw.randint(-40, 40)])) for i, g in enumerate(groups)]
+    values = [draw.choice([None, 0, 0, 0, draw.randint(-40, 40)]) for _ in groups]
+    return list(zip(range(300), groups, values))
 
 
 @pytest.fixture
@@ -70,7 +71,8 @@ def test_quantiles_interpolate_like_numpy(skewed, any_size):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_lookup_neither_loses_nor_repeats_facts(spark, skewed, any_size, how):
     names = {0: "zero", None: "missing", 7: "seven", 999: "unused"}
-    joined = lookup.lookup_join(skewed, frame(spark, "x int, name string", names.items()), ["x"], how)
+    table = frame(spark, "x int, name string", names.items())
+    joined = lookup.lookup_join(skewed, table, ["x"], how)
     expected = [(*row, names.get(row[2])) for row in skewed_rows()]
     assert rows_of(joined, "i") == [row for row in expected if how == "left" or row[3]]
 

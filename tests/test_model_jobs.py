@@ -114,7 +114,7 @@ def test_every_hierarchy_level_adds_up_to_the_same_totals(rows, forest, splits,
         )
 
 
-def test_a_restarted_scoring_stream_equals_one_batch(spark, rows, trained, scored, tmp_path, output):
+def test_a_restarted_stream_scores_like_one_batch(spark, rows, trained, scored, tmp_path, output):
     feed = str(tmp_path / "feed")
     for arriving in ("month = 6", "month < 6"):
         rows.where(f"split = 'test' AND {arriving}").repartition(2).write.parquet(feed, "append")
