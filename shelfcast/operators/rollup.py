@@ -68,7 +68,7 @@ def roll_up_wide(
     )
 
     nested = ", ".join(f"array({', '.join(group)})" for group in groups)
-    packed = spread(wide.selectExpr(*SERIES_IDS, f"array({nested}) AS _periods"), "id")
+    packed = spread(wide.selectExpr(*SERIES_IDS, f"array({nested}) AS _periods"))
     cells = [f"get(_cells, {i})" for i in range(max(map(len, groups)))]
     counted = F.expr(" + ".join(f"bigint({cell} IS NOT NULL)" for cell in cells))
     total = F.expr(" + ".join(f"coalesce({cell}, 0L)" for cell in cells))

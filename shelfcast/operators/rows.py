@@ -12,14 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources import files
-
 # The most copies of one row that a task produces in one piece.
 COPIES_PER_PIECE = 100_000
 
-# By default, Spark cuts a file into pieces no smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 def latest_per_key(df: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest ``version`` columns, compared in order."""
@@ -74,16 +69,13 @@ def select_once(df: DataFrame, *columns: Column | str) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*columns))))
 
 
-def spread(df: DataFrame, unique_key: str) -> DataFrame:
-    """Use all cores on a scan too small to split, ahead of work that is heavy for each row.
+def spread(df: DataFrame) -> DataFrame:
+    """Deal out a table that has fewer files than there are cores, ahead of heavy work per row.
 
-    Larger inputs already have enough partitions and are returned as they are.
+    A file with one row group is read by one task, however large it is. A table of many files
+    keeps the cores busy as it is and is not shuffled.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     # Unlike DataFrame.inputFiles, this does not copy every name of a huge table into Python.
-    paths = df._jdf.inputFiles()
-    few_files = 0 < len(paths) < cores
-    if few_files and sum(files.size(spark, path) for path in paths) < cores * _SMALLEST_SPLIT_BYTES:
-        return df.repartition(cores, unique_key)
-    return df
+    n_files = len(df._jdf.inputFiles())
+    return df.repartition(cores) if 0 < n_files < cores else df

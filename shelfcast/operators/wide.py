@@ -25,7 +25,7 @@ def unpivot_days(wide: DataFrame, days: Sequence[str] | None = None) -> DataFram
     """
     ids = id_columns(wide.columns)
     days = day_columns(wide.columns if days is None else days)
-    packed = spread(wide.selectExpr(*ids, f"array({', '.join(days)}) AS _cells"), ids[0])
+    packed = spread(wide.selectExpr(*ids, f"array({', '.join(days)}) AS _cells"))
     cells = packed.select(*ids, F.posexplode_outer("_cells").alias("_position", "sales"))
     day = constant_array(days, "string")[F.col("_position")]
     return cells.select(*ids, day.alias("d"), "sales")
@@ -43,7 +43,7 @@ def daily_history(wide: DataFrame, lag: int = 7, window: int = 28) -> DataFrame:
 
     position = F.col("_position")
     days = (
-        spread(packed, "id")
+        spread(packed)
         .withColumn("_values", F.transform("_cells", null_as_blank))
         .select("*", F.posexplode_outer("_cells").alias("_position", "sales"))
         .where(numbers[position].isNotNull())

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfcast.operators.ranking import sort_with_index
-from shelfcast.operators.rows import spread
 from shelfcast.plans.preparation import PANEL_NAME
 from shelfcast.schemas import WEEKLY_PANEL
 from shelfcast.sources import runs
@@ -14,7 +13,7 @@ from shelfcast.sources.outputs import read_latest_snapshot, write_csv, write_sta
 
 def snapshot_by_state(weekly: DataFrame, output: str) -> DataFrame:
     """Add a snapshot of each benefit state to ``output`` and read the newest one back."""
-    write_state_snapshot(spread(weekly.select(*WEEKLY_PANEL.names), "id"), output, PANEL_NAME)
+    write_state_snapshot(weekly.select(*WEEKLY_PANEL.names), output, PANEL_NAME)
     return read_latest_snapshot(weekly.sparkSession, output, PANEL_NAME, WEEKLY_PANEL)
 
 

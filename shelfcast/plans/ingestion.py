@@ -43,7 +43,7 @@ _FILE_NAME = rf"(?s)\A(.*)_({parsing.DATE_PATTERN})T({parsing.TIME_PATTERN})(?:\
 def _records(lines: DataFrame) -> DataFrame:
     """The lines other than headers, with their ``fields``."""
     text = F.col("line_text")
-    body = spread(lines, "line_id").where(text.isNull() | ~text.startswith(HEADER_START))
+    body = spread(lines).where(text.isNull() | ~text.startswith(HEADER_START))
     return select_once(body, *body.columns, parsing.split_csv_line(text).alias("fields"))
 
 

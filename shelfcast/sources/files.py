@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -30,12 +29,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file that Spark names by URI."""
-    file_system, location = _locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
-
-
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside ``folder``, in any order; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -1,18 +1,17 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+import shutil
 
 import pytest
 
-from shelfcast.operators import rows
 from shelfcast.plans import features
 from shelfcast.queries.catalog import all_queries
 
 
 @pytest.fixture
-def explain(capsys, monkeypatch, spark):
-    """Plan as for a large table: nothing is spread out, or broadcast by its file size."""
-    monkeypatch.setattr(rows, "_SMALLEST_SPLIT_BYTES", 0)
+def explain(capsys, spark):
+    """Plan as for large tables, none of which is broadcast by its file size."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
 
     def text(df):
@@ -34,8 +33,13 @@ def shuffles(plan):
 
 
 @pytest.mark.parametrize("name", ["weekly_rollup", "whole_week_rollup", "daily_features"])
-def test_the_wide_extract_is_never_shuffled(plan_of, name):
-    assert shuffles(plan_of(name)) == 0
+def test_an_extract_of_many_files_is_never_shuffled(explain, odd, tmp_path, name):
+    extract = tmp_path / "sales_wide.parquet"
+    extract.mkdir()
+    for part in range(odd.spark.sparkContext.defaultParallelism):
+        shutil.copy(odd.path("sales_wide"), extract / f"{part}.parquet")
+    shutil.copy(odd.path("retail_calendar"), tmp_path)
+    assert shuffles(explain(all_queries()[name](odd.spark, str(tmp_path)))) == 0
 
 
 @pytest.mark.parametrize(
