@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The standard normal quantile that leaves 2.5% in each tail.
 Z_95 = 1.959964
 
+# The ratio of a normal distribution's standard deviation to its median absolute deviation.
+MAD_TO_STD = 1.4826
+
 SIGNIFICANCE = 0.05
 
 
@@ -29,6 +32,16 @@ def sample_std(value: Column) -> Column:
     return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
+def pearson(first: Column, second: Column) -> Column:
+    """Aggregate: the correlation over the rows that have both values; null if either is constant.
+
+    The built-in ``corr`` fails on a constant column in ANSI mode.
+    """
+    x, y = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)
+    coefficient = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(varies(x) & varies(y), coefficient)
+
+
 def chi_squared_tail(statistic: Column, degrees: Column) -> Column:
     """The upper tail of the chi-squared distribution, from the Commons Math inside Spark."""
     tail = F.java_method(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from shelfcast.functions.arrays import constant_array
-from shelfcast.functions.statistics import varies
+from shelfcast.functions.statistics import pearson
 from shelfcast.operators.columns import summarize_columns
 from shelfcast.schemas import optional
 
@@ -31,11 +31,8 @@ def correlations_with(
     """Correlate a few columns with one target. Suits very many small groups."""
 
     def measures(name: str) -> dict[str, Column]:
-        x = F.when(F.col(target).isNotNull(), F.col(name))
-        y = F.when(F.col(name).isNotNull(), F.col(target))
-        # The built-in corr fails on a constant column in ANSI mode.
-        pearson = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-        return {"n": F.count(x), "correlation": F.when(varies(x) & varies(y), pearson)}
+        x, y = F.col(name), F.col(target)
+        return {"n": F.regr_count(y, x), "correlation": pearson(x, y)}
 
     return summarize_columns(df, columns, by, measures)
 

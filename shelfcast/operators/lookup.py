@@ -1,4 +1,8 @@
-"""Joining facts to a table of one row per key, whose size is measured rather than assumed."""
+"""Joining facts to a table of one row per key, whose size is measured rather than assumed.
+
+Spark would go by file size, and retail ids compress so well that a few megabytes of Parquet can
+fill gigabytes of memory. So every join in this library is either measured here or told to merge.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.workspace import Measured, materialize, measure
+from shelfcast.sources.workspace import Measured, materialize, measure, row_bytes
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -34,11 +38,10 @@ def lookup_join(
     return _salted_join(facts, measured.frame, on, how)
 
 
-def _with_constants(facts: DataFrame, single_row: DataFrame) -> DataFrame:
-    (row,) = single_row.take(2)
-    return facts.withColumns(
-        {field.name: F.lit(row[field.name]).cast(field.dataType) for field in single_row.schema}
-    )
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Scan one side of a join that has no hot keys, and mark it for a broadcast or a merge."""
+    (n_bytes,) = df.agg(F.sum(row_bytes(df.schema))).first()
+    return F.broadcast(df) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else df.hint("merge")
 
 
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -48,6 +51,13 @@ def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str)
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def _with_constants(facts: DataFrame, single_row: DataFrame) -> DataFrame:
+    (row,) = single_row.take(2)
+    return facts.withColumns(
+        {field.name: F.lit(row[field.name]).cast(field.dataType) for field in single_row.schema}
+    )
+
+
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     hot_keys = materialize(
         facts.groupBy(*on)

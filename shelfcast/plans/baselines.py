@@ -11,10 +11,11 @@ from shelfcast.functions.metrics import mean_squared_error
 from shelfcast.functions.retail import HOLDOUT_START, from_log_scale, split_label
 from shelfcast.operators import windows
 from shelfcast.operators.columns import summarize_columns, with_logs
+from shelfcast.operators.forest import OUTPUT
 from shelfcast.operators.prices import keep_priced
 from shelfcast.operators.rows import distinct_in_series
 from shelfcast.plans.features import ROLLING_PERIODS, TARGET, from_cutoff
-from shelfcast.plans.training import LAST_SALES, ROLLING_MEAN, ROLLING_MEDIAN
+from shelfcast.plans.training import LAST_SALES, ROLLING_MEAN, ROLLING_MEDIAN, in_sales_units
 
 # Each method with the feature that is its prediction on the log scale.
 METHODS = {"last": LAST_SALES, "rolling_avg": ROLLING_MEAN, "rolling_median": ROLLING_MEDIAN}
@@ -52,3 +53,8 @@ def last_period_errors(weekly: DataFrame, cutoff: date = HOLDOUT_START) -> DataF
         split_label(F.col("date_max"), cutoff).alias("split"),
         F.col("sales_sum_1_diff").alias("error"),
     )
+
+
+def lag_forecasts(frame: DataFrame) -> DataFrame:
+    """Score the model's own rows by their lag feature, so that any model report can be compared."""
+    return in_sales_units(frame.withColumn(OUTPUT, F.col(LAST_SALES)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from shelfcast.functions.retail import HOLDOUT_START
+from shelfcast.operators.lookup import broadcast_if_small
 from shelfcast.plans import features
 from shelfcast.schemas import SERIES_KEYS, WEEKLY_PANEL, optional, required
 from shelfcast.sources import files
@@ -48,10 +49,11 @@ def append_features(weekly: DataFrame, output: str, cutoff: date = HOLDOUT_START
 def _stored_history(table: StoredTable, arrived: DataFrame) -> DataFrame:
     """The stored periods, with text ids again, of the sequences that ``arrived`` extends."""
     months = [month for (month,) in arrived.select("month").distinct().collect()]
+    sequences = broadcast_if_small(arrived.select(*features.SAME_MONTH))
     return (
         table.read()
         .where(F.col("month").isin(months))
         .withColumns({name: F.col(features.SERIES)[name] for name in features.ENCODED})
         .select(*WEEKLY_PANEL.names)
-        .join(arrived, list(features.SAME_MONTH), "left_semi")
+        .join(sequences, list(features.SAME_MONTH), "left_semi")
     )

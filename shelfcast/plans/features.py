@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
 from shelfcast.functions.retail import HOLDOUT_START, split_label
+from shelfcast.functions.statistics import pearson
 from shelfcast.operators import windows
 from shelfcast.operators.columns import mask_by_state, with_logs
 from shelfcast.operators.encoding import Encodings
@@ -168,6 +169,25 @@ def encode_holdout(weekly: DataFrame, output: str, cutoff: date = HOLDOUT_START)
     return encoded.select(*ROW_KEY, *ENCODED)
 
 
+def encoding_drift(saved: Encodings, recent: Encodings) -> DataFrame:
+    """Per encoded column, how well saved ranks still describe recent sales.
+
+    ``n_unseen`` of the ``n_recent`` values have no saved rank, so their rows cannot be scored.
+    ``rank_correlation`` compares both ranks of the others. Either can show that a refit is due.
+    """
+    keys = ["column_name", "category"]
+    earlier = saved.table.withColumnRenamed("rank", "saved_rank").hint("merge")
+    return (
+        recent.table.join(earlier, keys, "left")
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("n_recent"),
+            F.count_if(F.col("saved_rank").isNull()).alias("n_unseen"),
+            pearson(F.col("rank"), F.col("saved_rank")).alias("rank_correlation"),
+        )
+    )
+
+
 def feature_null_counts(features: DataFrame) -> DataFrame:
     """Per split, the nulls in each feature column and the rows complete enough to train on."""
     columns = [name for name in FEATURE_TABLE.names if name not in ("id", "split")]

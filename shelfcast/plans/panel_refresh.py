@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.rollup import roll_up_days, roll_up_wide
+from shelfcast.operators.rows import with_key_in
 from shelfcast.operators.wide import unpivot_days
 from shelfcast.plans.reports import ReportStore, counted_days
 from shelfcast.schemas import PERIOD_KEYS, SERIES_IDS, WEEKLY_ROLLUP, day_columns
@@ -40,8 +41,7 @@ class StoredPanel:
         weeks = self.reports.weeks_of(arrived)
         if weeks:
             days = counted_days(self._versions_of_days(weeks), self.reports.days)
-            touched = arrived.select(*_PERIOD_ROW).distinct()
-            self.table.upsert(roll_up_days(days).join(touched, _PERIOD_ROW, "left_semi"))
+            self.table.upsert(with_key_in(roll_up_days(days), arrived, _PERIOD_ROW))
 
     def _versions_of_days(self, weeks: Sequence[int]) -> DataFrame:
         """The weeks' reports and extract cells. A cell has no report time, so any report wins."""

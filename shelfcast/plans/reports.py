@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from shelfcast.functions.arrays import any_null
 from shelfcast.operators.calendar import clean_calendar, join_calendar
-from shelfcast.operators.rows import latest_per_key
+from shelfcast.operators.rows import latest_per_key, with_key_in
 from shelfcast.schemas import DAILY_REPORTS, SERIES_IDS, required
 from shelfcast.session import run_together
 from shelfcast.sources import files
@@ -73,7 +73,7 @@ class ReportStore:
 
     def weeks_of(self, rows: DataFrame) -> list[int]:
         """The calendar's weeks that ``rows`` fall in; a list no longer than the calendar."""
-        weeks = rows.select("wm_yr_wk").distinct().join(self.days.frame, "wm_yr_wk", "left_semi")
+        weeks = with_key_in(self.days.frame.select("wm_yr_wk").distinct(), rows, ["wm_yr_wk"])
         return sorted(week for (week,) in weeks.collect())
 
     def in_weeks(self, weeks: Sequence[int]) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.retail import own_state_value
+from shelfcast.functions.statistics import MAD_TO_STD
 from shelfcast.operators.autocorrelation import autocorrelation
 from shelfcast.operators.calendar import EVENT_FLAGS, clean_calendar, join_calendar
 from shelfcast.operators.correlation import correlations_with
@@ -124,3 +125,25 @@ def store_weekday_pattern(wide: DataFrame) -> DataFrame:
         phase=F.pmod(F.col("day_number") - 1, DAYS_PER_WEEK),
         min_length=0,
     ).drop("status")
+
+
+def unusual_store_days(wide: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """The days on which a store's residual lies over ``threshold`` deviations from its median.
+
+    A negative ``score`` points to an outage and a positive one to a bulk order. The deviation is
+    estimated from the median absolute one, which those days cannot inflate, and is at least one
+    unit, so that a store with hardly any sales is not flagged for each of them.
+    """
+    store = Window.partitionBy("store_id")
+    offset = F.col("resid") - F.median("resid").over(store)
+    deviation = F.greatest(MAD_TO_STD * F.median(F.abs("_offset")).over(store), F.lit(1.0))
+    return (
+        store_weekday_pattern(wide)
+        .withColumn("_offset", offset)
+        .select(
+            *("store_id", "day_number", "observed"),
+            (F.col("trend") + F.col("seasonal")).alias("expected"),
+            (F.col("_offset") / deviation).alias("score"),
+        )
+        .where(F.abs("score") > threshold)
+    )

@@ -12,7 +12,8 @@ from shelfcast.functions.statistics import stationarity_label
 from shelfcast.operators.dickey_fuller import dickey_fuller
 from shelfcast.operators.histogram import auto_histogram, density_grid, fixed_width_histogram
 from shelfcast.operators.lookup import lookup_join
-from shelfcast.operators.rollup import ALL, level_totals
+from shelfcast.operators.rollup import ALL, level_totals, series_totals
+from shelfcast.operators.windows import series_window
 from shelfcast.schemas import SERIES_KEYS, optional, required
 from shelfcast.sources import runs
 from shelfcast.sources.inputs import read_table
@@ -67,8 +68,8 @@ def stationarity_report(weekly: DataFrame, output: str, tests_path: str | None =
     labelled = with_labels(weekly, tests)
     bins = fixed_width_histogram(labelled, ["sales_sum"], SALES_BIN_WIDTH, hue=["label"])
     label = stationarity_label(F.col("stationarity")).alias("label")
-    series = tests.groupBy(label).agg(F.count("*").alias("n_series"))
-    report = bins.join(series, "label", "left").select(
+    two_counts = tests.groupBy(label).agg(F.count("*").alias("n_series"))
+    report = bins.join(F.broadcast(two_counts), "label", "left").select(
         "label", "bin", "bin_lo", F.col("n").alias("n_rows"), "n_series"
     )
     return write_csv(report, runs.new_run(output, "sales_by_stationarity"))
@@ -132,3 +133,20 @@ def differencing_order(weekly: DataFrame, max_diffs: int = 2) -> DataFrame:
     return dickey_fuller(weekly, SERIES_KEYS, max_diffs=max_diffs).select(
         *SERIES_KEYS, "n_diffs", "n", "adf_statistic", "pvalue", status.alias("status")
     )
+
+
+def differenced_sales(weekly: DataFrame, max_diffs: int = 2) -> DataFrame:
+    """Each series' totals beside their ``differenced`` values, to the order that it needs.
+
+    This is the form in which a model that assumes stationarity should see the series. The first
+    ``n_diffs`` rows of a series have no value.
+    """
+    totals = materialize(series_totals(weekly, SERIES_KEYS))
+    orders = differencing_order(totals, max_diffs).select(*SERIES_KEYS, "n_diffs", "status")
+    rows = totals.join(orders.hint("merge"), list(SERIES_KEYS))
+    rows = rows.withColumn("differenced", F.col("sales_sum"))
+    previous = F.lag("differenced").over(series_window(SERIES_KEYS))
+    for done in range(max_diffs):
+        removed = F.when(F.col("n_diffs") > done, previous).otherwise(0)
+        rows = rows.withColumn("differenced", F.col("differenced") - removed)
+    return rows

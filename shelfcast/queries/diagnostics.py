@@ -51,6 +51,11 @@ def store_weekday_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_patterns.store_weekday_pattern(Tables(spark, data_dir).wide_sales())
 
 
+def unusual_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a store sold far more or less than its trend and weekday suggest."""
+    return sales_patterns.unusual_store_days(Tables(spark, data_dir).wide_sales())
+
+
 def adf_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stationarity of total weekly sales in each state and each of its categories."""
     return stationarity.state_and_group_tests(Tables(spark, data_dir).weekly())
@@ -93,5 +98,10 @@ def differencing_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return stationarity.differencing_order(Tables(spark, data_dir).weekly())
 
 
+def differenced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' weekly sales, differenced as often as it takes to test stationary."""
+    return stationarity.differenced_sales(Tables(spark, data_dir).weekly())
+
+
 def _series_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return stationarity.series_tests(Tables(spark, data_dir).weekly())

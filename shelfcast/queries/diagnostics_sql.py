@@ -4,8 +4,11 @@ from shelfcast.queries.preparation_sql import EVENT_1, EVENT_2, UNPIVOT_DAYS
 
 
 def _kruskal(rows: str, factors: list[str], by: str = "") -> str:
-    """The textbook statistic of ``x``. The chi-squared tail is a sum of Poisson terms, plus for
-    odd degrees of freedom a normal tail from the trapezoid rule on Craig's formula."""
+    """The textbook statistic of ``x``, and its p-value.
+
+    DuckDB has no chi-squared tail. It is a sum of Poisson terms plus, for odd degrees of freedom,
+    a normal tail, which the midpoint rule gets from Craig's formula.
+    """
     levels = ", ".join(f"{name}::VARCHAR" for name in factors)
     return f"""
     WITH cases AS (
@@ -140,3 +143,9 @@ FROM ({UNPIVOT_DAYS}) GROUP BY ALL"""
 STORE_WEEKDAY_DECOMPOSE = f"""
 SELECT * EXCLUDE (status)
 FROM ({_decomposition(_STORE_DAYS, "store_id", "day_number", 7, "-", "'ok'")})"""
+
+UNUSUAL_STORE_DAYS = f"""
+SELECT store_id, day_number, observed, trend + seasonal AS expected,
+    (resid - median(resid) OVER store) / greatest(1, 1.4826 * mad(resid) OVER store) AS score
+FROM ({STORE_WEEKDAY_DECOMPOSE}) WINDOW store AS (PARTITION BY store_id)
+QUALIFY abs(score) > 3.5"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.retail import TRAIN
+from shelfcast.functions.retail import HOLDOUT_START, TRAIN
 from shelfcast.operators import windows
 from shelfcast.operators.correlation import correlation_matrix
 from shelfcast.operators.encoding import AGGREGATES, rank_categories
@@ -81,6 +81,15 @@ def apply_saved_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.encode_holdout(Tables(spark, data_dir).weekly(), fresh_folder(spark, "ranks"))
 
 
+def encoding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the ranks of the hold-out weeks have moved from those fitted before them."""
+    weekly = Tables(spark, data_dir).weekly()
+    return features.encoding_drift(
+        saved=features.fit_encodings(features.before(weekly, HOLDOUT_START)),
+        recent=features.fit_encodings(features.from_cutoff(weekly, HOLDOUT_START)),
+    )
+
+
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and test feature tables, with history within calendar months."""
     weekly = Tables(spark, data_dir).weekly()

@@ -103,6 +103,24 @@ FROM (
 APPLY_SAVED_ENCODING = f"""
 SELECT id, date_max, {", ".join(_ENCODED)} FROM ({LEAK_FREE_FEATURES}) WHERE split = 'test'"""
 
+RANKS_BY_SPLIT = f"""
+SELECT split, column_name, category,
+    rank() OVER (
+        PARTITION BY split, column_name ORDER BY round(avg(sales_sum_log), 9)
+    )::DOUBLE AS rank
+FROM (SELECT *, {LOGS}, {SPLIT} AS split FROM ({PRICED}))
+UNPIVOT (category FOR column_name IN ({", ".join(_ENCODED)}))
+WHERE sales_sum_log IS NOT NULL GROUP BY split, column_name, category"""
+
+ENCODING_DRIFT = f"""
+SELECT column_name, count(*) AS n_recent, count(*) - count(saved) AS n_unseen,
+    nullif(corr(recent, saved), 'NaN') AS rank_correlation
+FROM (
+    SELECT column_name, category, max(rank) FILTER (split = 'train') AS saved,
+        max(rank) FILTER (split = 'test') AS recent
+    FROM ({RANKS_BY_SPLIT}) GROUP BY ALL
+) WHERE recent IS NOT NULL GROUP BY ALL"""
+
 TRAINING_FRAME = f"""
 SELECT id, date_max, split, {", ".join(FEATURES)}, sales_sum_log, sales_sum
 FROM ({BUILD_FEATURES}) WHERE COLUMNS(*) IS NOT NULL"""

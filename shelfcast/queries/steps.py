@@ -9,11 +9,10 @@ from shelfcast.functions.retail import HOLDOUT_START, TEST, from_log_scale, spli
 from shelfcast.functions.statistics import stationarity_label
 from shelfcast.operators import columns, prices, windows
 from shelfcast.operators.encoding import Encodings
-from shelfcast.operators.forest import OUTPUT
 from shelfcast.operators.histogram import auto_histogram, density_grid
 from shelfcast.operators.rollup import series_totals
 from shelfcast.operators.rows import distinct_in_series, union_all
-from shelfcast.plans import evaluation, features, preparation, stationarity, training
+from shelfcast.plans import baselines, evaluation, features, preparation, stationarity, training
 from shelfcast.plans.features import ROW_KEY
 from shelfcast.schemas import BENEFIT_SUMS, PRICE_KEYS, SERIES_KEYS, STATES, id_columns
 from shelfcast.sources import runs
@@ -205,22 +204,21 @@ def price_sales_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lag_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model's rows scored by their own lag feature, as a yardstick for the model's reports."""
     frame = training.complete_rows(features.feature_rows(_weekly(spark, data_dir)))
-    return training.in_sales_units(frame.withColumn(OUTPUT, F.col(training.LAST_SALES)))
+    return baselines.lag_forecasts(frame)
 
 
 def lag_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The residual of every model row if its lag feature were the prediction."""
+    """The residual of the lag baseline on every one of the model's rows."""
     return _lag_forecasts(spark, data_dir).select(*ROW_KEY, "split", *training.FORECAST_COLUMNS)
 
 
 def lag_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each split's errors if the lag feature were the prediction."""
+    """The errors of the lag baseline on each split of the model's rows."""
     metrics = training.error_metrics(_lag_forecasts(spark, data_dir), ["split"])
     return metrics.select("split", "n_rows", "mse", "rmse", "r2_log")
 
 
 def lag_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test results, beside their features, if the lag feature were the prediction."""
+    """The hold-out forecasts of the lag baseline, beside the features of their rows."""
     return evaluation.forecast_report(_lag_forecasts(spark, data_dir))

@@ -11,11 +11,7 @@ PRICE_SNAPSHOT = "SELECT * FROM sell_prices"
 STORED_BENEFIT_STATES = SNAPSHOT_WEEKLY_BY_STATE
 
 SAVED_ENCODINGS = f"""
-SELECT column_name, category,
-    rank() OVER (PARTITION BY column_name ORDER BY round(avg(sales_sum_log), 9))::DOUBLE AS rank
-FROM (SELECT *, {features.LOGS} FROM ({features.PRICED}))
-UNPIVOT (category FOR column_name IN (item_id, dept_id, cat_id, store_id))
-WHERE {features.IS_TRAIN} AND sales_sum_log IS NOT NULL GROUP BY column_name, category"""
+SELECT column_name, category, rank FROM ({features.RANKS_BY_SPLIT}) WHERE split = 'train'"""
 
 IDS_AND_NUMBERS = f"SELECT {IDS}, {', '.join(NUMBERS)} FROM weekly_sales"
 

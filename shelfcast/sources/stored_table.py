@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.operators.lookup import broadcast_if_small
 from shelfcast.operators.rows import latest_per_key, union_all
 from shelfcast.sources import files, runs
 from shelfcast.sources.outputs import read_parquet, write_parquet
@@ -59,7 +60,8 @@ class StoredTable:
         if not revisions:
             return rows
         revised = union_all(revisions)
-        untouched = rows.join(revised, list(self.key), "left_anti")
+        replaced = broadcast_if_small(revised.select(*self.key))
+        untouched = rows.join(replaced, list(self.key), "left_anti")
         if len(revisions) > 1:
             revised = latest_per_key(revised, self.key, ["_revision"])
         return revised.drop("_revision").unionByName(untouched)
@@ -76,7 +78,8 @@ class StoredTable:
         """The rows whose key the table lacks."""
         if not self.exists():
             return rows
-        return rows.join(self.near(rows), list(self.key), "left_anti").select(*rows.columns)
+        known = self.near(rows).hint("merge")
+        return rows.join(known, list(self.key), "left_anti").select(*rows.columns)
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append those of ``rows``, one per key, that the table lacks."""

@@ -8,6 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from shelfcast.operators.columns import named
 from shelfcast.operators.prices import join_prices
+from shelfcast.operators.rows import with_key_in
 from shelfcast.plans.price_refresh import StoredPrices
 from shelfcast.plans.reports import ReportStore, counted_days
 from shelfcast.schemas import required
@@ -52,7 +53,7 @@ def total_priced_sales(
         valid, _ = run_together(
             spark, [lambda: sales.add(new_reports), lambda: shelf.merge(new_updates)]
         )
-        touched = valid.select(*_STORE_WEEK).union(new_updates.select(*_STORE_WEEK)).distinct()
+        touched = valid.select(*_STORE_WEEK).union(new_updates.select(*_STORE_WEEK))
         weeks = sales.weeks_of(touched)
         if weeks:
             units = (
@@ -61,7 +62,7 @@ def total_priced_sales(
                 .agg(F.sum("sales").alias("sales"))
             )
             priced = join_prices(units, shelf.current().where(F.col("wm_yr_wk").isin(weeks)))
-            totals.upsert(_weekly_totals(priced).join(touched, _STORE_WEEK, "left_semi"))
+            totals.upsert(with_key_in(_weekly_totals(priced), touched, _STORE_WEEK))
 
     both = reports.select(F.struct("*").alias("report")).unionByName(
         updates.select(F.struct("*").alias("update")), allowMissingColumns=True

@@ -108,6 +108,7 @@ def test_sorting_splits_copies_and_numbers_rows_without_gaps(skewed, large):
         "kruskal_wallis_revenue",
         "baseline_residual_histogram",
         "load_latest_snapshots",
+        "upsert_prices",
         "stream_feed_health",
     ],
 )

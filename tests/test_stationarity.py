@@ -140,6 +140,19 @@ def test_differencing_stops_at_the_first_verdict(tables):
     assert not series
 
 
+def test_each_series_is_differenced_to_its_own_order(tables):
+    series = totals(tables, SERIES_KEYS)
+    found = diagnostics.differenced_sales(tables.spark, tables.folder).toArrow().to_pandas()
+    assert found.n_diffs.nunique() > 1
+    for key, rows in found.sort_values("date_max").groupby(list(SERIES_KEYS)):
+        (order,) = set(rows.n_diffs)
+        expected = np.diff(series.pop(key), order)
+        np.testing.assert_array_equal(rows.differenced, [np.nan] * order + list(expected))
+        if set(rows.status) == {"stationary"}:
+            assert plain_test(expected)[2] < 0.05
+    assert not series
+
+
 def test_the_summary_counts_labels_with_the_larger_first(tables, results):
     counts = Counter((row.state_id, label(row)) for row in results)
     untestable = Counter((row.state_id, label(row)) for row in results if row.pvalue is None)

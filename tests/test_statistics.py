@@ -12,8 +12,10 @@ from shelfcast.operators.decomposition import ADDITIVE, decompose
 from shelfcast.operators.histogram import auto_histogram, density_grid, fixed_width_histogram
 from shelfcast.operators.kruskal import kruskal_wallis
 from shelfcast.operators.profile import mean_trend
+from shelfcast.plans.sales_patterns import unusual_store_days
+from shelfcast.schemas import wide_sales
 from tests.comparison import rows_of, values_of
-from tests.made_up import frame
+from tests.made_up import SERIES, frame
 
 
 def series(spark, values, kind="long"):
@@ -47,6 +49,16 @@ def test_decomposition_with_an_even_period(spark):
     assert values_of(total, "resid", "t") == [None, -0.75, 0.25, 0.25, -0.75, None]
 
 
+def test_an_outage_stands_out_from_the_weekday_pattern(spark):
+    noise = np.random.default_rng(4).integers(-30, 30, 140)
+    cells = {f"d_{n + 1}": 300 + 200 * (n % 7 == 0) + int(e) for n, e in enumerate(noise)}
+    cells["d_60"] = None
+    wide = frame(spark, wide_sales(cells), [(*SERIES[0], *cells.values())])
+    (day,) = unusual_store_days(wide).collect()
+    assert (day.day_number, day.observed) == (60, 0)
+    assert day.score < 0
+
+
 def test_an_unknown_decomposition_is_refused(spark):
     with pytest.raises(ValueError, match="unknown model"):
         decompose(series(spark, [1]), [], model="mixed")
