@@ -45,7 +45,7 @@ class StoredPanel:
 
     def _versions_of_days(self, weeks: Sequence[int]) -> DataFrame:
         """The weeks' reports and extract cells. A cell has no report time, so any report wins."""
-        reports = self.reports.in_weeks(weeks)
+        reports = self.reports.landed.read_parts(weeks)
         if self.extract is None:
             return reports
         in_weeks = self.reports.days.frame.where(F.col("wm_yr_wk").isin(list(weeks))).select("d")

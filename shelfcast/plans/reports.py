@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -75,7 +74,3 @@ class ReportStore:
         """The calendar's weeks that ``rows`` fall in; a list no longer than the calendar."""
         weeks = with_key_in(self.days.frame.select("wm_yr_wk").distinct(), rows, ["wm_yr_wk"])
         return sorted(week for (week,) in weeks.collect())
-
-    def in_weeks(self, weeks: Sequence[int]) -> DataFrame:
-        """The landed reports of some weeks, corrections included."""
-        return self.landed.read().where(F.col("wm_yr_wk").isin(list(weeks)))

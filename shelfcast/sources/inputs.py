@@ -6,13 +6,14 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from shelfcast import schemas
-from shelfcast.functions.arrays import quoted
+from shelfcast.functions.arrays import constant_array, quoted
 from shelfcast.functions.parsing import parse_as, without_missing
 from shelfcast.operators.inference import infer_column_types
 from shelfcast.operators.ranking import with_position
+from shelfcast.operators.rows import select_once
 from shelfcast.sources import files
 
 _CSV_FILE = re.compile(r".*\.csv(\.\w+)?", re.IGNORECASE)
@@ -29,7 +30,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     are dropped. A CSV field that does not parse fails the job with its column and text.
     """
     if _holds_csv(spark, path):
-        return _parse_columns(_read_text_columns(spark, path), schema, path)
+        texts = _lower_case_names(_read_text_columns(spark, path))
+        schemas.check_columns(texts.columns, schema.names, path)
+        return texts.select(*map(_parse_column, schema))
     table = spark.read.parquet(path)
     schemas.check_schema(table, schema, path)
     return table.select(*schema.names)
@@ -41,8 +44,20 @@ def read_wide_sales(spark: SparkSession, path: str) -> DataFrame:
         table = spark.read.parquet(path)
         schemas.check_schema(table, schemas.wide_sales(table.columns), path)
         return table
-    texts = _read_text_columns(spark, path)
-    return _parse_columns(texts, schemas.wide_sales(texts.columns), path)
+
+    texts = _lower_case_names(_read_text_columns(spark, path))
+    schemas.check_columns(texts.columns, schemas.SERIES_IDS, path)
+    days, schema = schemas.day_columns(texts.columns), schemas.wide_sales(texts.columns)
+    # One rule over an array of the cells; a copy for each of 1,000 days takes a minute to plan.
+    names = constant_array(days, "string")
+    cells = F.transform(
+        F.expr(f"array({', '.join(days)})"),
+        lambda text, position: _parse_or_fail(text, schema[days[0]], names[position]),
+    )
+    ids = [_parse_column(schema[name]) for name in schemas.SERIES_IDS]
+    return select_once(texts, *ids, cells.alias("_parsed")).selectExpr(
+        *schemas.SERIES_IDS, *[f"_parsed[{position}] AS {day}" for position, day in enumerate(days)]
+    )
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -111,20 +126,17 @@ def _named(header: str) -> Column:
     return F.col(quoted(header))
 
 
-def _parse_columns(texts: DataFrame, schema: StructType, path: str) -> DataFrame:
-    headers = {header.lower(): header for header in texts.columns}
-    schemas.check_columns(headers, schema.names, path)
-    return texts.select(*[_parse_or_fail(_named(headers[field.name]), field) for field in schema])
+def _lower_case_names(texts: DataFrame) -> DataFrame:
+    return texts.toDF(*[header.lower() for header in texts.columns])
 
 
-def _parse_or_fail(text: Column, field: StructField) -> Column:
-    # An id may well be spelled "NA"; only optional and non-text fields have missing-value tokens.
-    is_id = isinstance(field.dataType, StringType) and not field.nullable
-    present = text if is_id else without_missing(text)
-    problem = F.concat(
-        F.lit(f"column {field.name} needs a {field.dataType.simpleString()} but holds '"),
-        F.coalesce(text, F.lit("")),
-        F.lit("'"),
-    )
+def _parse_column(field: StructField) -> Column:
+    return _parse_or_fail(F.col(field.name), field, F.lit(field.name)).alias(field.name)
+
+
+def _parse_or_fail(text: Column, field: StructField, name: Column) -> Column:
+    """Only an optional field has missing-value tokens, so an id may be spelled ``NA``."""
+    wanted = field.dataType.simpleString()
+    problem = F.format_string(f"column %s holds '%s', which is no {wanted}", name, text)
     value = F.coalesce(parse_as(text, field.dataType), F.raise_error(problem))
-    return (F.when(present.isNotNull(), value) if field.nullable else value).alias(field.name)
+    return F.when(without_missing(text).isNotNull(), value) if field.nullable else value

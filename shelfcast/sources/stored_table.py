@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from shelfcast.operators.lookup import broadcast_if_small
 from shelfcast.operators.rows import latest_per_key, union_all
 from shelfcast.sources import files, runs
-from shelfcast.sources.outputs import read_parquet, write_parquet
+from shelfcast.sources.outputs import part_path, read_parquet, write_parquet
 
 # Reading merges every revision and lists every folder, so past either count a full copy is made.
 MAX_REVISIONS = 24
@@ -49,8 +49,6 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it is now, empty before the first write; later writes do not change it."""
         live = self._live_folders()
-        if not live:
-            return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self._scan([name for name in live if not name.endswith(_REVISED)])
         revisions = [
             self._scan([name]).withColumn("_revision", F.lit(name))
@@ -66,6 +64,16 @@ class StoredTable:
             revised = latest_per_key(revised, self.key, ["_revision"])
         return revised.drop("_revision").unionByName(untouched)
 
+    def read_parts(self, values: Sequence) -> DataFrame:
+        """The rows that have one of ``values`` in the ``split_by`` column."""
+        wanted = F.col(self.split_by).isin(list(values))
+        live = self._live_folders()
+        if any(name.endswith(_REVISED) for name in live):
+            return self.read().where(wanted)
+        parts = [part_path(name, self.split_by, str(value)) for name in live for value in values]
+        present = [part for part in parts if files.exists(self.spark, files.join(self.path, part))]
+        return self._scan(present)
+
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows within the range that ``rows`` span in the first key column."""
         if not self.exists():
@@ -122,7 +130,9 @@ class StoredTable:
         return live[::-1]
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
-        paths = [files.join(self.path, name) for name in names]
+        if not names:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        paths = sorted({files.join(self.path, name) for name in names})
         return read_parquet(self.spark, paths, self.schema)
 
     def _write(self, rows: DataFrame, kind: str) -> None:

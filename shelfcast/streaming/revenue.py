@@ -57,7 +57,7 @@ def total_priced_sales(
         weeks = sales.weeks_of(touched)
         if weeks:
             units = (
-                counted_days(sales.in_weeks(weeks), sales.days)
+                counted_days(sales.landed.read_parts(weeks), sales.days)
                 .groupBy(*_TOTAL_KEY, "item_id")
                 .agg(F.sum("sales").alias("sales"))
             )

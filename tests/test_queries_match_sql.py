@@ -14,23 +14,20 @@ SQL = {
     for name, query in QUERIES.items()
     if (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-WHOLE_JOBS = [name for name in SQL if QUERIES[name].__module__ != steps.__name__]
+
+# The single steps are parts of the other queries, so the awkward tables alone suffice for them.
+CASES = [
+    (name, tables)
+    for name in SQL
+    for tables in ("odd", "small", "empty")
+    if tables == "odd" or QUERIES[name].__module__ != steps.__name__
+]
 
 
 def check(tables, name):
     assert_same_table(QUERIES[name](tables.spark, tables.folder), run_sql(tables.folder, SQL[name]))
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_awkward_rows(odd, name):
-    check(odd, name)
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_supplied_tables(small, name):
-    check(small, name)
-
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_empty_tables(empty, name):
-    check(empty, name)
+@pytest.mark.parametrize(("name", "tables"), CASES)
+def test_the_query_matches_its_sql(request, name, tables):
+    check(request.getfixturevalue(tables), name)

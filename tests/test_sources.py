@@ -9,7 +9,12 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from shelfcast import schemas
 from shelfcast.sources import outputs, runs, workspace
-from shelfcast.sources.inputs import read_csv_inferred, read_export_lines, read_table
+from shelfcast.sources.inputs import (
+    read_csv_inferred,
+    read_export_lines,
+    read_table,
+    read_wide_sales,
+)
 from tests.comparison import assert_same_table, rows_of, values_of
 from tests.made_up import frame
 
@@ -62,10 +67,20 @@ def test_a_written_panel_is_a_valid_input(odd, output):
 def test_a_bad_csv_field_names_its_column_and_text(spark, tmp_path):
     path = tmp_path / "prices.csv"
     path.write_text("store_id,item_id,wm_yr_wk,sell_price\ns,a,3,cheap\n")
-    with pytest.raises(SparkRuntimeException, match="sell_price needs a double but holds 'cheap'"):
+    with pytest.raises(SparkRuntimeException, match="sell_price holds 'cheap', which is no double"):
         read_table(spark, str(path), schemas.PRICES).collect()
 
 
+def test_a_wide_csv_takes_any_day_columns_and_names_a_bad_cell(spark, tmp_path):
+    header, ids = ",".join([*schemas.SERIES_IDS, "d_10", "d_2", "d_1"]), "a,b,c,d,e,f"
+    (tmp_path / "good.csv").write_text(f"{header}\n{ids},-3.0,NA,7\n")
+    (tmp_path / "bad.csv").write_text(f"{header}\n{ids},1,2.5,7\n")
+    good = read_wide_sales(spark, str(tmp_path / "good.csv"))
+    assert rows_of(good.select("d_1", "d_2", "d_10")) == [(7, None, -3)]
+    with pytest.raises(SparkRuntimeException, match="d_2 holds '2.5', which is no int"):
+        read_wide_sales(spark, str(tmp_path / "bad.csv")).collect()
+
+
 def test_csv_files_whose_columns_differ_in_order_are_not_mixed_up(spark, tmp_path):
     (tmp_path / "a.csv").write_text("store_id,item_id,wm_yr_wk,sell_price\ns,a,3,1\n")
     (tmp_path / "b.csv").write_text("item_id,store_id,wm_yr_wk,sell_price\nb,s,3,1\n")

@@ -1,5 +1,6 @@
 """The keyed table behind merges and streams."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -40,6 +41,16 @@ def test_inserts_skip_known_keys_and_upserts_replace_them(table, batch):
     assert rows_of(first_read) == [(1, "a"), (2, "b")]
 
 
+def test_a_part_is_read_from_its_own_files(table, batch):
+    table = replace(table, split_by="v")
+    table.insert_new(batch({1: "a", 2: "b/c"}))
+    table.insert_new(batch({3: "b/c", 4: "d"}))
+    part = table.read_parts(["b/c", "absent"])
+    assert (rows_of(part), len(part.inputFiles())) == ([(2, "b/c"), (3, "b/c")], 2)
+    table.upsert(batch({2: "a"}))
+    assert rows_of(table.read_parts(["b/c"])) == [(3, "b/c")]
+
+
 def test_a_stopped_write_is_invisible_and_can_be_repeated(table, batch):
     table.upsert(batch({1: "a"}))
     with stopped_while_writing(table.path):
