@@ -23,7 +23,8 @@ CUTOFFS = tuple(HOLDOUT_START - back * HORIZON for back in (3, 2, 1, 0))
 
 def stored_history(weekly: DataFrame) -> DataFrame:
     """The features over consecutive periods, without ranks; they hold for any cutoff."""
-    return materialize(features.with_history(features.priced_periods(weekly), features.CONSECUTIVE))
+    history = features.with_history(features.priced_periods(weekly), features.CONSECUTIVE)
+    return materialize(training.model_columns(history))
 
 
 def encodings_at(history: DataFrame, cutoff: date) -> Encodings:

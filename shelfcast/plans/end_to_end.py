@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, DoubleType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, StringType, StructType
 
 from shelfcast.functions.retail import HOLDOUT_START, TEST
 from shelfcast.operators.encoding import Encodings
@@ -23,6 +23,10 @@ log = logging.getLogger(__name__)
 
 STAGES = ("panel", "encodings", "features", "model", "forecasts")
 
+FLAGGED_FEATURES = StructType(
+    features.FEATURE_TABLE.fields + required(BooleanType(), training.COMPLETE)
+)
+
 FORECASTS = StructType(
     required(StringType(), "id", "state_id")
     + required(DateType(), "date_max")
@@ -93,7 +97,7 @@ class ForecastRun:
         return read_parquet(self.spark, [self.stage_path(stage)], schema)
 
     def _complete_features(self) -> DataFrame:
-        return self._read("features", features.FEATURE_TABLE).dropna()
+        return training.complete_rows(self._read("features", FLAGGED_FEATURES))
 
     def _write_panel(self, path: str) -> None:
         write_parquet(weekly_panel(self.wide, self.calendar, self.prices), path)
@@ -104,7 +108,7 @@ class ForecastRun:
     def _write_features(self, path: str) -> None:
         encodings = Encodings.load(self.spark, self.stage_path("encodings"))
         rows = features.feature_rows(self._read("panel", WEEKLY_PANEL), self.cutoff, encodings)
-        write_parquet(rows.drop(features.SERIES), path)
+        write_parquet(training.with_complete_flag(rows).drop(features.SERIES), path)
 
     def _write_model(self, path: str) -> None:
         training.fit_forest(self._complete_features(), self.settings).save(self.spark, path)

@@ -44,7 +44,7 @@ def forecast_per_state(
         features.priced_periods(weekly), [*features.SAME_MONTH, "state_id"]
     ).withColumn(OWN_BENEFIT_DAYS, own_state_value(BENEFIT_SUMS))
     by_state = files.join(temporary_folder(spark), "history")
-    history = write_parquet(rows, by_state, split_by="state_id")
+    history = write_parquet(training.model_columns(rows), by_state, split_by="state_id")
 
     def forecast(state: str) -> DataFrame:
         own = read_parquet(spark, [part_path(by_state, "state_id", state)], history.schema)
@@ -63,7 +63,7 @@ def _forecast_state(
 ) -> DataFrame:
     encodings = Encodings.fit(rows, features.ENCODED, features.TARGET)
     encodings.save(files.join(folder, "encodings"))
-    frame = features.with_ranks(rows, encodings, cutoff).dropna()
+    frame = training.complete_rows(features.with_ranks(rows, encodings, cutoff))
     test = training.in_split(frame, TEST)
     n_train = training.in_split(frame, TRAIN).count()
     if n_train == 0:

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
+from shelfcast.functions.arrays import any_null
 from shelfcast.functions.metrics import mean_squared_error, r_squared
 from shelfcast.functions.retail import TRAIN, from_log_scale
 from shelfcast.operators.forest import OUTPUT, Forest, ForestSettings
-from shelfcast.plans.features import FEATURE_TABLE, ROW_KEY, SERIES, TARGET, feature_rows
+from shelfcast.plans.features import ENCODED, FEATURE_TABLE, ROW_KEY, TARGET, feature_rows
 from shelfcast.schemas import required
 from shelfcast.sources import runs
 from shelfcast.sources.outputs import small_table, write_csv, write_parquet
@@ -23,6 +24,7 @@ from shelfcast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
+COMPLETE = "complete"
 ACTUALS = "sales_sum"
 LAST_SALES = "sales_sum_log_1_lag"
 ROLLING_MEAN = "rolling_avg_sales_sum_log_4"
@@ -53,10 +55,26 @@ IMPORTANCES = StructType(
 )
 
 
+def with_complete_flag(features: DataFrame) -> DataFrame:
+    """Add ``complete``, true for a row without any null.
+
+    Stored with the rows, it saves each later pass from reading all columns to find that out.
+    """
+    if COMPLETE in features.columns:
+        return features
+    present = set(features.columns)
+    return features.withColumn(COMPLETE, ~any_null(n for n in FEATURE_TABLE.names if n in present))
+
+
+def model_columns(features: DataFrame) -> DataFrame:
+    """Feature rows, with ranks or still without, cut down to what the model jobs read."""
+    unused = set(FEATURE_TABLE.names) - {*TRAINING_FRAME.names, "state_id"}
+    return with_complete_flag(features).drop(*unused)
+
+
 def complete_rows(features: DataFrame) -> DataFrame:
-    """The feature rows without any null, cut down to what the model jobs read."""
-    kept = [name for name in (*TRAINING_FRAME.names, SERIES) if name in features.columns]
-    return features.dropna(subset=FEATURE_TABLE.names).select(*kept)
+    """The ``model_columns`` of the rows that have their ranks and no null."""
+    return model_columns(features).where(F.col(COMPLETE) & ~any_null(ENCODED)).drop(COMPLETE)
 
 
 def stored_training_frame(weekly: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete feature rows: the 14 model inputs, the target and the actual sales."""
     rows = features.feature_rows(Tables(spark, data_dir).weekly())
-    return training.complete_rows(rows).drop(features.SERIES)
+    return training.complete_rows(rows).select(*training.TRAINING_FRAME.names)
 
 
 def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ from shelfcast.sources.inputs import read_table
 from tests.comparison import assert_same_table, run_sql
 
 
+def read_output(folder):
+    parts = map(pd.read_csv, Path(folder).glob("*.csv"))
+    return pd.concat(part for part in parts if len(part))
+
+
 @pytest.fixture
 def run(spark, output):
     """Run a command with options, and return a function that finds its newest outputs."""
@@ -56,7 +61,7 @@ def test_from_raw_csv_files_to_scored_rows(small, run, tmp_path):
 
     train, test = f"{features}/by_split=train", f"{features}/by_split=test"
     trained = run("train", train=train, test=test, trees=3, depths=3, folds=2)
-    results = pd.concat(map(pd.read_csv, Path(trained("test_results")).glob("*.csv")))
+    results = read_output(trained("test_results"))
     scored = pd.read_parquet(run("score", features=test, model=trained("model"))("scored"))
     by_row = dict(zip(zip(scored.id, scored.date_max.astype(str)), scored.predictions))
     assert len(by_row) == read_table(small.spark, test, FEATURE_TABLE).count()
@@ -66,7 +71,7 @@ def test_from_raw_csv_files_to_scored_rows(small, run, tmp_path):
 
 def test_series_keys_are_an_option(small, run):
     path = run("stationarity", weekly=small.path("weekly_sales"), keys="cat_id")("stationarity")
-    results = pd.concat(map(pd.read_csv, Path(path).glob("*.csv")))
+    results = read_output(path)
     assert sorted(results.cat_id) == sorted(set(pd.read_parquet(small.path("weekly_sales")).cat_id))
 
 
@@ -77,4 +82,4 @@ def test_a_stream_command_reads_its_table_as_a_stream(odd, run, output):
 
 def test_a_named_query_is_saved_as_csv(odd, run):
     path = run("query", name="distinct_counts", data=odd.folder)("distinct_counts")
-    assert len(pd.concat(map(pd.read_csv, Path(path).glob("*.csv")))) == 7
+    assert len(read_output(path)) == 7
