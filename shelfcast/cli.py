@@ -40,8 +40,9 @@ from shelfcast.plans.model_refresh import ModelRegistry
 from shelfcast.queries.catalog import all_queries
 from shelfcast.session import build_session
 from shelfcast.sources import runs
-from shelfcast.sources.inputs import read_export_lines, read_table, read_wide_sales
+from shelfcast.sources.inputs import holds_csv, read_export_lines, read_table, read_wide_sales
 from shelfcast.sources.outputs import write_csv
+from shelfcast.sources.workspace import materialize
 from shelfcast.streaming import forecasting, reports, revenue
 from shelfcast.streaming.runner import read_stream
 
@@ -66,10 +67,11 @@ class Input:
 
 @dataclass(frozen=True)
 class Command:
-    """A job, and those of its table parameters that are read as streams."""
+    """A job, with the table parameters that it reads as streams or scans very many times."""
 
     job: Callable[..., DataFrame | None]
     streams: Sequence[str] = ()
+    rescanned: Sequence[str] = ()
 
     @property
     def parameters(self) -> list[str]:
@@ -131,7 +133,7 @@ COMMANDS = {
     "merge-exports": Command(ingestion.merge_exports),
     "snapshot": Command(exports.snapshot_by_state),
     "export-sorted": Command(exports.export_in_date_order),
-    "explore": Command(exploration.explore_states),
+    "explore": Command(exploration.explore_states, rescanned=["weekly"]),
     "category-distribution": Command(sales_patterns.category_sales_distribution),
     "stationarity": Command(stationarity.save_series_tests),
     "stationarity-report": Command(stationarity.stationarity_report),
@@ -226,6 +228,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = {name: given[name] for name in command.parameters if name in given}
     for name in arguments.keys() & INPUTS.keys():
         arguments[name] = INPUTS[name].read(spark, given[name], name in command.streams)
+        if name in command.rescanned and holds_csv(spark, given[name]):
+            arguments[name] = materialize(arguments[name])
     result = command.job(**arguments)
     if "output" not in arguments:
         write_csv(result, runs.new_run(given["output"], given.get("name", given["command"])))

@@ -29,6 +29,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names directly inside ``folder``, in any order; none if it does not exist."""
     file_system, location = _locate(spark, folder)

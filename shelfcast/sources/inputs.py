@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     headers may come in any order and letter case, and other columns, such as a saved row index,
     are dropped. A CSV field that does not parse fails the job with its column and text.
     """
-    if _holds_csv(spark, path):
+    if holds_csv(spark, path):
         texts = _lower_case_names(_read_text_columns(spark, path))
         schemas.check_columns(texts.columns, schema.names, path)
         return texts.select(*map(_parse_column, schema))
@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_wide_sales(spark: SparkSession, path: str) -> DataFrame:
     """Read a sales extract with the six ids and any number of day columns."""
-    if not _holds_csv(spark, path):
+    if not holds_csv(spark, path):
         table = spark.read.parquet(path)
         schemas.check_schema(table, schemas.wide_sales(table.columns), path)
         return table
@@ -76,7 +76,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored table of export lines, or CSV files as lines numbered from 1 in each file."""
-    if not _holds_csv(spark, path):
+    if not holds_csv(spark, path):
         return read_table(spark, path, schemas.EXPORT_LINES)
     lines = spark.read.text(path, recursiveFileLookup=True).select(
         F.col("value").alias("line_text"),
@@ -89,6 +89,11 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.withColumnRenamed("position", "line_id").select(*schemas.EXPORT_LINES.names)
 
 
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a table is CSV, going by the name of its first data file."""
+    return not path.endswith(".parquet") and bool(_CSV_FILE.fullmatch(_first_file(spark, path)))
+
+
 def _first_file(spark: SparkSession, path: str) -> str:
     """The path of a table's first data file, looking into partition folders."""
     if files.is_file(spark, path):
@@ -101,10 +106,6 @@ def _is_data(name: str) -> bool:
     return not name.startswith(("_", "."))
 
 
-def _holds_csv(spark: SparkSession, path: str) -> bool:
-    return not path.endswith(".parquet") and bool(_CSV_FILE.fullmatch(_first_file(spark, path)))
-
-
 def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
     # Allowing quoted line breaks keeps Spark from splitting a file, so only the part files of a
     # Spark output, which are split already, may have them.

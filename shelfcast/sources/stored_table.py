@@ -20,12 +20,15 @@ from shelfcast.operators.rows import latest_per_key, union_all
 from shelfcast.sources import files, runs
 from shelfcast.sources.outputs import part_path, read_parquet, write_parquet
 
-# Reading merges every revision and lists every folder, so past either count a full copy is made.
-MAX_REVISIONS = 24
+# Reading merges every revision, so this many are folded into one. The whole table is copied only
+# once the revisions make up this share of its bytes, or it has this many folders to list.
+MAX_REVISIONS = 16
+MAX_REVISED_SHARE = 0.2
 MAX_FOLDERS = 400
 
-_FULL, _ADDED, _REVISED = "full", "added", "revised"
-_FOLDER_NAME = re.compile(rf"\d{{10}}\.(?:{_FULL}|{_ADDED}|{_REVISED})")
+# What a folder holds: all rows, new rows, replacing rows, or all replacing rows so far.
+_FULL, _ADDED, _REVISED, _ALL_REVISED = "full", "added", "revised", "all-revised"
+_FOLDER_NAME = re.compile(rf"\d{{10}}\.(?:{_FULL}|{_ADDED}|{_REVISED}|{_ALL_REVISED})")
 
 
 @dataclass(frozen=True)
@@ -50,19 +53,11 @@ class StoredTable:
         """The table as it is now, empty before the first write; later writes do not change it."""
         live = self._live_folders()
         rows = self._scan([name for name in live if not name.endswith(_REVISED)])
-        revisions = [
-            self._scan([name]).withColumn("_revision", F.lit(name))
-            for name in live
-            if name.endswith(_REVISED)
-        ]
+        revisions = [name for name in live if name.endswith(_REVISED)]
         if not revisions:
             return rows
-        revised = union_all(revisions)
-        replaced = broadcast_if_small(revised.select(*self.key))
-        untouched = rows.join(replaced, list(self.key), "left_anti")
-        if len(revisions) > 1:
-            revised = latest_per_key(revised, self.key, ["_revision"])
-        return revised.drop("_revision").unionByName(untouched)
+        replaced = broadcast_if_small(self._scan(revisions).select(*self.key))
+        return self._latest(revisions).unionByName(rows.join(replaced, list(self.key), "left_anti"))
 
     def read_parts(self, values: Sequence) -> DataFrame:
         """The rows that have one of ``values`` in the ``split_by`` column."""
@@ -104,15 +99,31 @@ class StoredTable:
         self._write(self.read(), _FULL)
 
     def obsolete_folders(self) -> list[str]:
-        """The paths before the newest full copy, which a retention policy may remove."""
+        """The paths that later writes have superseded, which a retention policy may remove."""
         live = self._live_folders()
-        return [files.join(self.path, name) for name in self._folders() if live and name < live[0]]
+        earlier = [name for name in self._folders() if live and name < live[-1]]
+        return [files.join(self.path, name) for name in earlier if name not in live]
 
     def _compact_if_due(self) -> None:
         live = self._live_folders()
-        n_revisions = sum(name.endswith(_REVISED) for name in live)
-        if n_revisions >= MAX_REVISIONS or len(live) >= MAX_FOLDERS:
+        revisions = [name for name in live if name.endswith(_REVISED)]
+        if len(live) >= MAX_FOLDERS:
             self.compact()
+        elif len(revisions) >= MAX_REVISIONS:
+            if self._n_bytes(revisions) >= MAX_REVISED_SHARE * self._n_bytes(live):
+                self.compact()
+            else:
+                self._write(self._latest(revisions), _ALL_REVISED)
+
+    def _latest(self, revisions: Sequence[str]) -> DataFrame:
+        """The last version of every row that the revisions hold."""
+        if len(revisions) == 1:
+            return self._scan(revisions)
+        versions = [self._scan([name]).withColumn("_revision", F.lit(name)) for name in revisions]
+        return latest_per_key(union_all(versions), self.key, ["_revision"]).drop("_revision")
+
+    def _n_bytes(self, names: Sequence[str]) -> int:
+        return sum(files.size(self.spark, files.join(self.path, name)) for name in names)
 
     def _folders(self) -> list[str]:
         return sorted(filter(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path)))
@@ -121,10 +132,12 @@ class StoredTable:
         return runs.is_complete(self.spark, files.join(self.path, name))
 
     def _live_folders(self) -> list[str]:
-        """The newest finished full copy and the finished writes after it, oldest first."""
-        live = []
+        """The newest finished full copy and the writes after it that count, oldest first."""
+        live, folded = [], False
         for name in filter(self._is_complete, reversed(self._folders())):
-            live.append(name)
+            if not (folded and name.endswith(_REVISED)):
+                live.append(name)
+            folded = folded or name.endswith(_ALL_REVISED)
             if name.endswith(_FULL):
                 break
         return live[::-1]

@@ -8,7 +8,7 @@ import pytest
 
 from shelfcast import cli, schemas
 from shelfcast.plans.features import FEATURE_TABLE
-from shelfcast.queries import features_sql, preparation_sql
+from shelfcast.queries import features_sql, preparation_sql, profiles_sql
 from shelfcast.sources import runs
 from shelfcast.sources.inputs import read_table
 from tests.comparison import assert_same_table, run_sql
@@ -69,6 +69,14 @@ def test_from_raw_csv_files_to_scored_rows(small, run, tmp_path):
     assert again == pytest.approx(results.predictions.tolist())
 
 
+def test_a_csv_panel_is_explored_without_its_index(small, run, tmp_path):
+    path = tmp_path / "weekly.csv"
+    pd.read_parquet(small.path("weekly_sales")).to_csv(path)
+    reports = run("explore", weekly=path, reports="mean_trend")("exploration")
+    written = small.spark.read.parquet(f"{reports}/mean_trend").drop("by_state_id")
+    assert_same_table(written, run_sql(small.folder, profiles_sql.MEAN_TREND))
+
+
 def test_series_keys_are_an_option(small, run):
     path = run("stationarity", weekly=small.path("weekly_sales"), keys="cat_id")("stationarity")
     results = read_output(path)

@@ -46,6 +46,7 @@ def test_the_panel_is_written_for_the_benefit_states_only(odd, output, logged):
 
 
 def test_an_unparsable_date_is_named(odd):
+    # An impossible date, made up for this test.
     calendar = odd.calendar().replace("2016-02-01", "2016-02-31")
     with pytest.raises(SparkRuntimeException, match="d_3 has an unparsable date: 2016-02-31"):
         preparation.weekly_panel(odd.wide_sales(), calendar, odd.prices())

@@ -1,4 +1,4 @@
-"""Readers, writers, run folders and the shared folder."""
+"""Readers, writers, run folders and the shared folder. The faulty files are made up here."""
 
 from datetime import date
 from pathlib import Path

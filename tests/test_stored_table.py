@@ -60,7 +60,27 @@ def test_a_stopped_write_is_invisible_and_can_be_repeated(table, batch):
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
 
 
-def test_revisions_are_folded_into_a_full_copy(table, batch, monkeypatch):
+def test_small_revisions_are_folded_without_copying_the_table(table, batch, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_REVISIONS", 2)
+    expected = {k: f"value {k**3}" for k in range(10_000)}
+    table.insert_new(batch(expected))
+    for write, values in (
+        (table.upsert, {1: "x", 2: "x"}),
+        (table.insert_new, {-1: "new", -2: "new"}),
+        (table.upsert, {2: "y", -1: "y"}),
+        (table.upsert, {3: "z"}),
+    ):
+        write(batch(values))
+        expected |= values
+    assert dict(rows_of(table.read())) == expected
+    assert table.read().count() == len(expected)
+    assert len(list(Path(table.path).glob("*.full"))) == 1
+    in_use = {Path(path).parent.name for path in table.read().inputFiles()}
+    assert len(in_use) == 3
+    assert not in_use & {Path(path).name for path in table.obsolete_folders()}
+
+
+def test_large_revisions_are_folded_into_a_full_copy(table, batch, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_REVISIONS", 2)
     for values in ({1: "a", 2: "b"}, {2: "x"}, {2: "y", 3: "c"}):
         table.upsert(batch(values))
