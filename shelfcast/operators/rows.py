@@ -65,13 +65,13 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def select_once(df: DataFrame, *columns: Column | str) -> DataFrame:
-    """Like ``select``, but a later filter reads the results instead of computing them again.
+def with_computed(df: DataFrame, *columns: Column) -> DataFrame:
+    """Add columns in such a way that a later filter reads them instead of computing them again.
 
     Catalyst pushes filters below a projection by copying its expressions into them, which is
     costly for parsing. It does not push them below a generator.
     """
-    return df.select(F.inline(F.array(F.struct(*columns))))
+    return df.select("*", F.inline(F.array(F.struct(*columns))))
 
 
 def spread(df: DataFrame) -> DataFrame:

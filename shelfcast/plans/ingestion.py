@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 from shelfcast.functions import parsing
 from shelfcast.operators.inference import infer_column_types
 from shelfcast.operators.lookup import lookup_join
-from shelfcast.operators.rows import latest_per_key, select_once, spread
+from shelfcast.operators.rows import latest_per_key, spread, with_computed
 from shelfcast.schemas import EXPORT_LINES, WEEKLY_PANEL, required
 from shelfcast.sources import files
 from shelfcast.sources.stored_table import StoredTable
@@ -44,16 +44,17 @@ def _records(lines: DataFrame) -> DataFrame:
     """The lines other than headers, with their ``fields``."""
     text = F.col("line_text")
     body = spread(lines).where(text.isNull() | ~text.startswith(HEADER_START))
-    return select_once(body, *body.columns, parsing.split_csv_line(text).alias("fields"))
+    return with_computed(body, parsing.split_csv_line(text).alias("fields"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed weekly columns to each line but headers, and the ``reason`` if it is bad."""
-    texts = {
-        field.name: parsing.without_missing(F.get("fields", position))
-        for position, field in enumerate(WEEKLY_PANEL, start=1)
-    }
-    values = [parsing.parse_as(texts[f.name], f.dataType).alias(f.name) for f in WEEKLY_PANEL]
+    typed = _records(lines).withColumn("fields", F.transform("fields", parsing.without_missing))
+    texts = {name: F.get("fields", place) for place, name in enumerate(WEEKLY_PANEL.names, start=1)}
+    # A step per type keeps each generated method small enough for the JVM to compile.
+    for kind in dict.fromkeys(field.dataType for field in WEEKLY_PANEL):
+        names = [field.name for field in WEEKLY_PANEL if field.dataType == kind]
+        typed = with_computed(typed, *[parsing.parse_as(texts[n], kind).alias(n) for n in names])
 
     reason = (
         F.when(F.coalesce("line_text", F.lit("")) == "", "empty line")
@@ -65,8 +66,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         reason = reason.when(no_value & texts[field.name].isNotNull(), f"invalid {field.name}")
         if not field.nullable:
             reason = reason.when(no_value, f"missing {field.name}")
-
-    typed = select_once(_records(lines), *lines.columns, "fields", *values)
     return typed.withColumn("reason", reason).drop("fields")
 
 

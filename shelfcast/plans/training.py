@@ -62,8 +62,8 @@ def with_complete_flag(features: DataFrame) -> DataFrame:
     """
     if COMPLETE in features.columns:
         return features
-    present = set(features.columns)
-    return features.withColumn(COMPLETE, ~any_null(n for n in FEATURE_TABLE.names if n in present))
+    optional = [field.name for field in FEATURE_TABLE if field.nullable]
+    return features.withColumn(COMPLETE, ~any_null(optional))
 
 
 def model_columns(features: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Streams and folds repeat their plans, and the default cache holds less than one of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # The JVM interprets any longer method, such as one that parses thirty CSV columns.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

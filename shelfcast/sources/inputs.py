@@ -13,7 +13,7 @@ from shelfcast.functions.arrays import constant_array, quoted
 from shelfcast.functions.parsing import parse_as, without_missing
 from shelfcast.operators.inference import infer_column_types
 from shelfcast.operators.ranking import with_position
-from shelfcast.operators.rows import select_once
+from shelfcast.operators.rows import with_computed
 from shelfcast.sources import files
 
 _CSV_FILE = re.compile(r".*\.csv(\.\w+)?", re.IGNORECASE)
@@ -55,9 +55,9 @@ def read_wide_sales(spark: SparkSession, path: str) -> DataFrame:
         lambda text, position: _parse_or_fail(text, schema[days[0]], names[position]),
     )
     ids = [_parse_column(schema[name]) for name in schemas.SERIES_IDS]
-    return select_once(texts, *ids, cells.alias("_parsed")).selectExpr(
-        *schemas.SERIES_IDS, *[f"_parsed[{position}] AS {day}" for position, day in enumerate(days)]
-    )
+    packed = with_computed(texts, cells.alias("_parsed")).select(*ids, "_parsed")
+    unpacked = [f"_parsed[{position}] AS {day}" for position, day in enumerate(days)]
+    return packed.selectExpr(*schemas.SERIES_IDS, *unpacked)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -80,3 +80,13 @@ def test_each_series_goes_to_python_once(plan_of, name):
 )
 def test_summaries_are_not_attached_by_cross_joins(plan_of, name):
     assert not re.search("NestedLoop|Cartesian", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    "name", ["training_frame", "load_latest_snapshots", "daily_features", "weekly_rollup"]
+)
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(small, capsys, name):
+    session = small.spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    all_queries()[name](session, small.folder).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
