@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast import schemas
 from shelfcast.functions.retail import HOLDOUT_START, TEST, TRAIN
+from shelfcast.operators.decomposition import ADDITIVE, MULTIPLICATIVE
 from shelfcast.operators.tuning import Grid
 from shelfcast.plans import (
     backtest,
@@ -135,6 +136,7 @@ COMMANDS = {
     "export-sorted": Command(exports.export_in_date_order),
     "explore": Command(exploration.explore_states, rescanned=["weekly"]),
     "category-distribution": Command(sales_patterns.category_sales_distribution),
+    "decompose": Command(exploration.sales_decomposition),
     "stationarity": Command(stationarity.save_series_tests),
     "stationarity-report": Command(stationarity.stationarity_report),
     "features": Command(build_features),
@@ -181,6 +183,8 @@ OPTIONS = {
     "tests_path": ("--tests", {"help": "saved test results to use instead of testing"}),
     "names": ("--reports", {"nargs": "+", "choices": list(exploration.available_reports())}),
     "group": ("--group", {"help": "the column that divides each state; state_id for none"}),
+    "period": ("--period", {"type": int, "help": "the rows in one season"}),
+    "model": ("--model", {"choices": [MULTIPLICATIVE, ADDITIVE]}),
     "width": ("--bin-width", {"type": float}),
     "trees": ("--trees", {"nargs": "+", "type": int, "help": "the forest sizes to try"}),
     "depths": ("--depths", {"nargs": "+", "type": int, "help": "the tree depths to try"}),

@@ -17,7 +17,7 @@ from shelfcast.operators import profile
 from shelfcast.operators.autocorrelation import autocorrelation
 from shelfcast.operators.columns import numeric_columns, text_columns
 from shelfcast.operators.correlation import correlation_matrix
-from shelfcast.operators.decomposition import decompose
+from shelfcast.operators.decomposition import MULTIPLICATIVE, decompose
 from shelfcast.operators.histogram import fixed_width_histogram
 from shelfcast.operators.kruskal import kruskal_wallis
 from shelfcast.operators.rows import union_all
@@ -64,7 +64,7 @@ def sales_differences(weekly: DataFrame) -> DataFrame:
 
 
 def _groups(group: str | None) -> list[str]:
-    return [STATE, group] if group else [STATE]
+    return [STATE] if group in (None, STATE) else [STATE, group]
 
 
 def column_histograms(weekly: DataFrame, group: str | None = CATEGORY) -> DataFrame:
@@ -87,9 +87,11 @@ def sales_autocorrelation(weekly: DataFrame, group: str | None = CATEGORY) -> Da
     return autocorrelation(weekly, _groups(group))
 
 
-def sales_decomposition(weekly: DataFrame, group: str | None = CATEGORY) -> DataFrame:
-    """Total weekly sales as the product of a trend, a season of twelve periods and a residual."""
-    return decompose(weekly, _groups(group))
+def sales_decomposition(
+    weekly: DataFrame, group: str | None = CATEGORY, period: int = 12, model: str = MULTIPLICATIVE
+) -> DataFrame:
+    """Total weekly sales split into a trend, a season of ``period`` rows and a residual."""
+    return decompose(weekly, _groups(group), period, model)
 
 
 def available_reports(group: str | None = CATEGORY) -> dict[str, Callable[[DataFrame], DataFrame]]:

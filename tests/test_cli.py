@@ -83,6 +83,13 @@ def test_series_keys_are_an_option(small, run):
     assert sorted(results.cat_id) == sorted(set(pd.read_parquet(small.path("weekly_sales")).cat_id))
 
 
+def test_the_period_and_model_of_a_decomposition_are_options(small, run):
+    options = {"group": "state_id", "period": 4, "model": "additive"}
+    parts = read_output(run("decompose", weekly=small.path("weekly_sales"), **options)("decompose"))
+    assert set(parts.groupby("state_id").seasonal.nunique()) == {4}
+    assert (parts.trend + parts.seasonal + parts.resid - parts.observed).abs().max() < 1e-9
+
+
 def test_a_stream_command_reads_its_table_as_a_stream(odd, run, output):
     run("stream-features", weekly=odd.path("weekly_sales"))
     assert Path(output, "checkpoint", "commits", "0").exists()
