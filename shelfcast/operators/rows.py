@@ -6,12 +6,16 @@ collapses copies by partial aggregation, before they are shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.sources import files
+
 # The most copies of one row that a task produces in one piece.
 COPIES_PER_PIECE = 100_000
 
@@ -75,12 +79,17 @@ def with_computed(df: DataFrame, *columns: Column) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal out a table that has fewer files than there are cores, ahead of heavy work per row.
+    """Deal out a table whose scan would leave cores idle, ahead of heavy work per row.
 
-    A file with one row group is read by one task, however large it is. A table of many files
-    keeps the cores busy as it is and is not shuffled.
+    A scan has a task for each file, or for each split of a large one. A table with a file or a
+    full split for every core keeps them busy as it is and is not shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     # Unlike DataFrame.inputFiles, this does not copy every name of a huge table into Python.
-    n_files = len(df._jdf.inputFiles())
-    return df.repartition(cores) if 0 < n_files < cores else df
+    if not 0 < len(df._jdf.inputFiles()) < cores:
+        return df
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sizes = [files.size(spark, unquote(uri)) for uri in df.inputFiles()]
+    n_splits = sum(math.ceil(size / split_bytes) for size in sizes)
+    return df.repartition(cores) if n_splits < cores else df

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from shelfcast.functions.arrays import quoted
 from shelfcast.sources import files
@@ -67,7 +67,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def measure(df: DataFrame) -> Measured:
-    """Materialize a flat table, measuring it during the write."""
+    """Materialize a table, measuring it during the write."""
     sizes = Observation()
     n_bytes = F.coalesce(F.sum(row_bytes(df.schema)), F.lit(0))
     frame = materialize(df.observe(sizes, F.count("*").alias("n_rows"), n_bytes.alias("n_bytes")))
@@ -81,7 +81,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def row_bytes(schema: StructType) -> Column:
-    """The size in memory of a flat row: a word per field and for the header, plus its text."""
-    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in texts]
-    return F.expr(" + ".join([f"{8 * (len(schema) + 1)}L", *lengths]))
+    """The size in memory of a row: a word per value and for the header, plus text and arrays."""
+    sizes = [_value_bytes(quoted(field.name), field.dataType) for field in schema]
+    return F.expr(" + ".join(["8L", *sizes]))
+
+
+def _value_bytes(value: str, kind: DataType) -> str:
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"8L + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        fields = [_value_bytes(f"{value}.{quoted(field.name)}", field.dataType) for field in kind]
+        return " + ".join(["16L", *fields])
+    if isinstance(kind, ArrayType):
+        element = _value_bytes("element", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, element) -> total + {element}), 8L)"
+    return "8L"

@@ -11,25 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "retail_calendar",
-    "sales_wide",
-    "sell_prices",
-    "daily_sales",
-    "price_updates",
-    "weekly_sales",
-    "weekly_csv_lines",
-)
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB that sees the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if name in sql:
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 source = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(source)).create_view(name)
+                connection.read_parquet(str(source)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
