@@ -49,6 +49,11 @@ def optional(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type, nullable=True) for name in names]
 
 
+def verbatim(*names: str) -> list[StructField]:
+    """Text fields that may be null, but in which a CSV token such as ``NA`` is ordinary text."""
+    return [StructField(name, StringType(), metadata={"verbatim": True}) for name in names]
+
+
 CALENDAR = StructType(
     required(StringType(), "d", "date")
     + required(LongType(), "wm_yr_wk")
@@ -57,6 +62,16 @@ CALENDAR = StructType(
     + required(IntegerType(), *BENEFIT_FLAGS.values())
 )
 
+# The calendar with the names of its weekdays and events, which most jobs do without.
+NAMED_CALENDAR = StructType(
+    required(StringType(), "d", "date")
+    + required(LongType(), "wm_yr_wk")
+    + required(StringType(), "weekday")
+    + required(IntegerType(), "wday", "month")
+    + verbatim("event_name_1", "event_type_1", "event_name_2", "event_type_2")
+    + required(IntegerType(), *BENEFIT_FLAGS.values())
+)
+
 PRICES = StructType(
     required(StringType(), "store_id", "item_id")
     + required(LongType(), "wm_yr_wk")

@@ -1,12 +1,18 @@
-"""Reading input tables from Parquet or headed CSV against their declared schemas."""
+"""Reading input tables from Parquet or headed CSV against their declared schemas.
+
+CSV has one dialect, whatever a file is called. Lines end in LF or CRLF, quotes are doubled, and a
+quoted empty field is empty text, not null. Quoted fields may hold line breaks, which means that
+one task reads a whole file. For huge files without any, ``multi_line=False`` lets Spark split them.
+"""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast import schemas
 from shelfcast.functions.arrays import constant_array, quoted
@@ -15,37 +21,51 @@ from shelfcast.operators.inference import infer_column_types
 from shelfcast.operators.ranking import with_position
 from shelfcast.operators.rows import with_computed
 from shelfcast.sources import files
+from shelfcast.sources.outputs import UNUSED_NULL_TOKEN
 
 _CSV_FILE = re.compile(r".*\.csv(\.\w+)?", re.IGNORECASE)
 
 # How a saved row index shows up: without a name, or under the name that pandas gives it.
-_INDEX_COLUMNS = ("_c0", "Unnamed: 0")
+_UNNAMED = "_c0"
+_INDEX_COLUMNS = (_UNNAMED, "Unnamed: 0")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    multi_line: bool = True,
+    if_present: Collection[str] = (),
+) -> DataFrame:
     """Read the declared columns of a Parquet or CSV table, which may be a file or a folder.
 
-    A missing column or a Parquet column of another type raises ``SchemaError`` at once. CSV
-    headers may come in any order and letter case, and other columns, such as a saved row index,
-    are dropped. A CSV field that does not parse fails the job with its column and text.
+    A missing column, unless named in ``if_present``, or a Parquet column of another type raises
+    ``SchemaError`` at once. CSV headers may come in any order and letter case, and other columns,
+    such as a saved row index, are dropped. A CSV field that does not parse fails the job with its
+    column and text.
     """
-    if holds_csv(spark, path):
-        texts = _lower_case_names(_read_text_columns(spark, path))
-        schemas.check_columns(texts.columns, schema.names, path)
-        return texts.select(*map(_parse_column, schema))
-    table = spark.read.parquet(path)
-    schemas.check_schema(table, schema, path)
-    return table.select(*schema.names)
+    is_csv = holds_csv(spark, path)
+    if is_csv:
+        table = _lower_case_names(_read_text_columns(spark, path, multi_line))
+    else:
+        table = spark.read.parquet(path)
+    absent = set(if_present) - set(table.columns)
+    wanted = StructType([field for field in schema if field.name not in absent])
+    if is_csv:
+        schemas.check_columns(table.columns, wanted.names, path)
+        return table.select(*map(_parse_column, wanted))
+    schemas.check_schema(table, wanted, path)
+    return table.select(*wanted.names)
 
 
-def read_wide_sales(spark: SparkSession, path: str) -> DataFrame:
+def read_wide_sales(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a sales extract with the six ids and any number of day columns."""
     if not holds_csv(spark, path):
         table = spark.read.parquet(path)
         schemas.check_schema(table, schemas.wide_sales(table.columns), path)
         return table
 
-    texts = _lower_case_names(_read_text_columns(spark, path))
+    texts = _lower_case_names(_read_text_columns(spark, path, multi_line))
     schemas.check_columns(texts.columns, schemas.SERIES_IDS, path)
     days, schema = schemas.day_columns(texts.columns), schemas.wide_sales(texts.columns)
     # One rule over an array of the cells; a copy for each of 1,000 days takes a minute to plan.
@@ -60,9 +80,9 @@ def read_wide_sales(spark: SparkSession, path: str) -> DataFrame:
     return packed.selectExpr(*schemas.SERIES_IDS, *unpacked)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read any headed CSV, typing each column as bigint, double or string from all its fields."""
-    texts = _read_text_columns(spark, path)
+    texts = _read_text_columns(spark, path, multi_line)
     fields = texts.select(F.array(*map(_named, texts.columns)).alias("fields"))
     found = infer_column_types(fields, "fields", texts.columns).collect()
     types = {row.column_name: row.inferred_type for row in found}
@@ -106,20 +126,22 @@ def _is_data(name: str) -> bool:
     return not name.startswith(("_", "."))
 
 
-def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
-    # Allowing quoted line breaks keeps Spark from splitting a file, so only the part files of a
-    # Spark output, which are split already, may have them.
-    already_split = _first_file(spark, path).rpartition("/")[2].startswith("part-")
-    texts = spark.read.csv(
-        path,
-        header=True,
+def _read_text_columns(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    reader = spark.read.options(
         enforceSchema=False,
         escape='"',
-        multiLine=already_split,
-        lineSep="\n" if already_split else None,
+        multiLine=multi_line,
+        nullValue=UNUSED_NULL_TOKEN,
         mode="FAILFAST",
         recursiveFileLookup=True,
     )
+    texts = reader.csv(path, header=True)
+    if texts.columns[:1] == [_UNNAMED]:
+        # Every file's header must equal the schema, so that needs the field as it is parsed.
+        first = reader.csv(path, header=False).first()[0]
+        names = [UNUSED_NULL_TOKEN if first is None else first, *texts.columns[1:]]
+        schema = StructType(schemas.optional(StringType(), *names))
+        texts = reader.csv(path, schema, header=True).toDF(*texts.columns)
     return texts.drop(*_INDEX_COLUMNS)
 
 
@@ -137,7 +159,9 @@ def _parse_column(field: StructField) -> Column:
 
 def _parse_or_fail(text: Column, field: StructField, name: Column) -> Column:
     """Only an optional field has missing-value tokens, so an id may be spelled ``NA``."""
-    wanted = field.dataType.simpleString()
+    if field.metadata.get("verbatim"):
+        return text
+    text, wanted = F.coalesce(text, F.lit("")), field.dataType.simpleString()
     problem = F.format_string(f"column %s holds '%s', which is no {wanted}", name, text)
     value = F.coalesce(parse_as(text, field.dataType), F.raise_error(problem))
     return F.when(without_missing(text).isNotNull(), value) if field.nullable else value

@@ -27,6 +27,9 @@ CSV_ROWS_PER_FILE = 2_000_000
 
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 
+# With the default null token, which is empty, a quoted empty text would be read as null too.
+UNUSED_NULL_TOKEN = "\0null\0"
+
 # Any other value may not be safe as a folder name, and its SHA-256 digest takes its place.
 _PLAIN_VALUE = "[A-Za-z0-9_-]{1,60}"
 
@@ -91,11 +94,9 @@ def write_csv(df: DataFrame, path: str, split_by: str | None = None) -> DataFram
 
 def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an output of ``write_csv``; nulls, empty text, quotes and line breaks all survive."""
-    # With the default null token, which is empty, a quoted empty text would turn into null too.
-    unused_token = "\0null\0"
     return spark.read.options(
         **_CSV_DIALECT,
-        nullValue=unused_token,
+        nullValue=UNUSED_NULL_TOKEN,
         multiLine=True,
         mode="FAILFAST",
         recursiveFileLookup=True,

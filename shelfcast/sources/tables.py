@@ -26,6 +26,10 @@ class Tables:
         """One row per day: its retail week, month, events and benefit-day flags."""
         return read_table(self.spark, self.path("retail_calendar"), schemas.CALENDAR)
 
+    def named_calendar(self) -> DataFrame:
+        """The calendar with the names of its weekdays and events."""
+        return read_table(self.spark, self.path("retail_calendar"), schemas.NAMED_CALENDAR)
+
     def wide_sales(self) -> DataFrame:
         """The history extract: one row per series and one column per day."""
         return read_wide_sales(self.spark, self.path("sales_wide"))

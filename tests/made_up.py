@@ -19,6 +19,15 @@ from shelfcast import schemas
 FIRST_DAY = date(2016, 1, 30)
 EXTRACT_DAYS, CALENDAR_DAYS, DAY_NOT_IN_CALENDAR = 30, 44, 9
 
+# By day number. Every Tuesday of the extract has an event, so none has ordinary days near it.
+_EVENT_NAMES = {
+    1: ("Fair", None),
+    3: ("Fair", "Fair"),
+    16: ('Fête, "big"', "NA"),
+    20: (None, ""),
+    **dict.fromkeys((4, 11, 18, 25), ("Market", None)),
+}
+
 # Item, store and state. The last two items sort differently by code point and by UTF-16 unit.
 _PLACES = [
     ("bread", "CA_1", "CA"),
@@ -58,7 +67,7 @@ def write_tables(folder: Path, with_rows: bool = True) -> str:
     days = [f"d_{n}" for n in range(1, EXTRACT_DAYS + 1)]
     weekly = _weekly(draw)
     tables = {
-        "retail_calendar": arrow_table(_calendar(draw), schemas.CALENDAR),
+        "retail_calendar": arrow_table(_calendar(draw), schemas.NAMED_CALENDAR),
         "sales_wide": arrow_table(_wide(draw), schemas.wide_sales(days)).select(
             [*schemas.SERIES_IDS, *sorted(days)]
         ),
@@ -86,7 +95,9 @@ def _calendar(draw: random.Random) -> list[tuple]:
         day = FIRST_DAY + timedelta(n)
         events = draw.choices([None, "None", "none", "", "Civic"], [6, 2, 1, 1, 2], k=2)
         flags = draw.choices([0, 1], k=3)
-        rows.append((f"d_{n + 1}", str(day), 101 + n // 7, n % 7 + 1, day.month, *events, *flags))
+        first, second = zip(_EVENT_NAMES.get(n + 1, (None, None)), events)
+        when = (str(day), 101 + n // 7, f"{day:%A}", n % 7 + 1, day.month)
+        rows.append((f"d_{n + 1}", *when, *first, *second, *flags))
     del rows[DAY_NOT_IN_CALENDAR - 1]
     return rows
 

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import functions as F
 
 from shelfcast import schemas
+from shelfcast.plans import stationarity
 from shelfcast.sources import outputs, runs, workspace
 from shelfcast.sources.inputs import (
     read_csv_inferred,
@@ -58,8 +60,35 @@ def test_csv_columns_are_matched_by_name_and_an_index_is_dropped(spark, tmp_path
     assert found.count() == 2
 
 
+@pytest.mark.parametrize("name", ["prices.csv", "part-0.csv"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_reads_alike_under_any_name_and_line_end(spark, tmp_path, name, line_end):
+    lines = ["store_id,item_id,wm_yr_wk,sell_price", 's,"",3,1.5', '"two\nlines",,4,', ""]
+    (tmp_path / name).write_bytes(line_end.join(lines).encode())
+    path = str(tmp_path / name)
+    expected = [("s", "", 3, 1.5), ("two\nlines", "", 4, None)]
+    assert rows_of(read_table(spark, path, schemas.PRICES)) == expected
+    assert read_csv_inferred(spark, path).dtypes[-1] == ("sell_price", "double")
+
+
+def test_a_file_without_quoted_line_breaks_can_be_split(spark, tmp_path):
+    lines = ["store_id,item_id,wm_yr_wk,sell_price", *(f's,"",{n},1.5' for n in range(200))]
+    (tmp_path / "prices.csv").write_bytes("\r\n".join(lines).encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 500)
+    whole, split = (read_table(session, str(tmp_path), schemas.PRICES, m) for m in (True, False))
+    assert rows_of(split) == rows_of(whole)
+    assert split.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_saved_series_tests_are_reloaded_with_all_their_ids(odd, output):
+    report = stationarity.stationarity_report(odd.weekly(), output)
+    saved = runs.latest_run(odd.spark, output, "stationarity")
+    assert_same_table(stationarity.stationarity_report(odd.weekly(), output, saved), report)
+
+
 def test_a_written_panel_is_a_valid_input(odd, output):
-    weekly = odd.weekly().where("item_id <> '' AND state_id <> ''")
+    weekly = odd.weekly()
     outputs.write_csv(weekly, output, split_by="state_id")
     assert_same_table(read_table(odd.spark, output, schemas.WEEKLY_PANEL), weekly)
 
@@ -122,6 +151,11 @@ def test_intermediate_tables_lie_in_the_configured_folder(spark):
     assert all(folder in path for path in measured.frame.inputFiles())
 
 
+def test_arrays_and_structs_count_towards_a_table_s_size(spark):
+    rows = frame(spark, "spans array<struct<n:int,text:string>>", [([(1, "abc")] * 100,), (None,)])
+    assert workspace.measure(rows).n_bytes == (8 + 24 + 100 * (16 + 8 + 8 + 3)) + (8 + 8)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
