@@ -7,20 +7,22 @@ into shards: each resample first deals its n draws out to the shards, then draws
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from shelfcast.operators.lookup import lookup_join
+from shelfcast.schemas import optional
 from shelfcast.sources.workspace import materialize
 
 VALUES_PER_SHARD = 2_000
 
-# One binomial draw costs about as much as picking this many single rows.
-_ROWS_PER_BINOMIAL = 8
+_BAND = {"band_lo": 0.025, "band_hi": 0.975}
 
 
 def bootstrap_mean_band(
@@ -36,74 +38,84 @@ def bootstrap_mean_band(
         .agg(F.count("*").alias("n"))
     )
     n_shards = counts.groupBy(*by).agg(F.ceil(F.count("*") / VALUES_PER_SHARD).alias("_shards"))
-    in_order = Window.partitionBy(*by).orderBy("_shard")
-    all_shards = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The shards are small but costly, so the number of tasks must not follow their bytes.
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = (
+    shards = materialize(
         lookup_join(counts, n_shards, by)
-        .withColumn("_shard", F.pmod(F.xxhash64("value"), F.col("_shards")))
-        .repartition(tasks, *by, "_shard")
-        .groupBy(*by, "_shard")
+        .groupBy(*by, F.pmod(F.xxhash64("value"), F.col("_shards")).alias("_shard"))
         .agg(
             F.sort_array(F.collect_list(F.struct("value", "n"))).alias("_counts"),
             F.sum("n").alias("_rows"),
             F.sum(F.col("value") * F.col("n")).alias("_sum"),
         )
-    )
-    layout = shards.select(
-        *by,
-        "_shard",
-        F.collect_list("_rows").over(all_shards).alias("_shard_rows"),
-        (F.row_number().over(in_order) - 1).alias("_position"),
+        .withColumn("_seed", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *by), 1))
     )
 
     @F.pandas_udf("array<double>")
-    def resampled_sums(shard: pd.DataFrame) -> pd.Series:
-        return pd.Series([_resample(*row, resamples) for row in shard.itertuples(index=False)])
+    def resampled_sums(batch: pd.DataFrame) -> pd.Series:
+        return pd.Series([_resample(*row, resamples) for row in batch.itertuples(index=False)])
 
-    @F.pandas_udf("array<double>")
-    def central_range(sums: pd.Series) -> pd.Series:
-        return sums.map(lambda parts: np.percentile(np.stack(parts).sum(axis=0), [2.5, 97.5]))
-
-    inputs = F.struct(
-        "_counts.value", "_counts.n", "_shard_rows", "_position", F.xxhash64(F.lit(seed), *by)
+    inputs = F.struct("_counts.value", "_counts.n", "_draws", "_seed", "_shard")
+    # The shards are small but costly, so the number of tasks must not follow their bytes.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bands = (
+        lookup_join(shards, _deal_draws(shards, by, resamples), [*by, "_shard"])
+        .repartition(tasks, *by, "_shard")
+        .select(*by, F.posexplode(resampled_sums(inputs)).alias("_resample", "_sum"))
+        .groupBy(*by, "_resample")
+        .agg(F.sum("_sum").alias("_sum"))
+        .groupBy(*by)
+        .agg(*[F.percentile("_sum", share).alias(name) for name, share in _BAND.items()])
     )
     n = F.col("n")
-    return (
-        lookup_join(shards, layout, [*by, "_shard"])
-        .withColumn("_sums", resampled_sums(inputs))
-        .groupBy(*by)
-        .agg(
-            F.sum("_rows").alias("n"),
-            F.sum("_sum").alias("_sum"),
-            F.sort_array(F.collect_list("_sums")).alias("_sums"),
-        )
-        .withColumn("_band", central_range("_sums"))
-        .select(
-            *by,
-            "n",
-            (F.col("_sum") / n).alias("mean_value"),
-            F.when(n > 1, F.col("_band")[0] / n).alias("band_lo"),
-            F.when(n > 1, F.col("_band")[1] / n).alias("band_hi"),
-        )
+    totals = shards.groupBy(*by).agg(F.sum("_rows").alias("n"), F.sum("_sum").alias("_sum"))
+    return lookup_join(totals, bands, by).select(
+        *by,
+        "n",
+        (F.col("_sum") / n).alias("mean_value"),
+        *[F.when(n > 1, F.col(name) / n).alias(name) for name in _BAND],
     )
 
 
+def _deal_draws(shards: DataFrame, by: Sequence[str], resamples: int) -> DataFrame:
+    """How many of each resample's draws fall to each shard, for the groups that have several.
+
+    A group's shard sizes stream by in order, and each takes its binomial share of what is left.
+    """
+    in_order = Window.partitionBy(*by).orderBy("_shard")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sizes = shards.select(
+        *by,
+        "_shard",
+        "_seed",
+        "_rows",
+        (F.sum("_rows").over(in_order) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(whole).alias("_total"),
+    ).where("_rows < _total")
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            draws = []
+            for shard in batch.drop_columns(list(by)).to_pylist():
+                if shard["_before"] == 0:
+                    random = np.random.default_rng([shard["_seed"], 0])
+                    left = np.full(resamples, shard["_total"])
+                share = shard["_rows"] / (shard["_total"] - shard["_before"])
+                draws.append(random.binomial(left, share))
+                left -= draws[-1]
+            yield batch.select([*by, "_shard"]).append_column("_draws", pa.array(draws))
+
+    keys = sizes.select(*by, "_shard").schema.fields
+    return sizes.mapInArrow(deal, StructType(keys + optional(ArrayType(LongType()), "_draws")))
+
+
 def _resample(
     values: np.ndarray,
     counts: np.ndarray,
-    shard_rows: np.ndarray,
-    position: int,
-    group_seed: int,
+    draws: np.ndarray | None,
+    seed: int,
+    shard: int,
     resamples: int,
 ) -> np.ndarray:
-    """One shard's share of the sum of each resample."""
-    seed = int(group_seed) % 2**64
-    n = int(shard_rows.sum())
-    within = np.random.default_rng([seed, 1 + position])
-    if len(shard_rows) == 1 and n <= _ROWS_PER_BINOMIAL * len(values):
-        return np.repeat(values, counts)[within.integers(n, size=(resamples, n))].sum(axis=1)
-    # All shards of a group make this same draw, so their shares add up to n.
-    dealt = np.random.default_rng([seed, 0]).multinomial(n, shard_rows / n, resamples)
-    return within.multinomial(dealt[:, position], counts / counts.sum()) @ values
+    """One shard's share of the sum of each resample. A group's only shard takes all the draws."""
+    n_draws = np.full(resamples, counts.sum()) if draws is None else draws
+    random = np.random.default_rng([seed, 1 + shard])
+    return random.multinomial(n_draws, counts / counts.sum()) @ values
