@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arrays import quoted
 from shelfcast.sources.workspace import Measured, materialize, measure, row_bytes
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -44,6 +45,17 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if (n_bytes or 0) <= MAX_BROADCAST_BYTES else df.hint("merge")
 
 
+def key_set(df: DataFrame, key: Sequence[str]) -> Measured:
+    """The distinct keys of ``df``, stored and measured."""
+    return measure(df.select(*key).distinct())
+
+
+def with_key_in(df: DataFrame, keys: Measured) -> DataFrame:
+    """The rows whose key is in a ``key_set``. A small set filters them without a shuffle."""
+    marked = keys.frame.hint("broadcast" if keys.n_bytes <= MAX_BROADCAST_BYTES else "merge")
+    return df.join(marked, marked.columns, "left_semi").selectExpr(*map(quoted, df.columns))
+
+
 def join_groups(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Join on grouping keys, where null matches null, keeping the left side's column order."""
     aliases = {name: f"_lookup_{name}" for name in on}

@@ -37,11 +37,6 @@ def distinct_in_series(df: DataFrame, series: Sequence[str]) -> DataFrame:
     return periods.select(*series, F.inline("_periods")).select(*df.columns)
 
 
-def with_key_in(df: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``other``, which may be as large as ``df`` and repeat keys."""
-    return df.join(other.select(*key).distinct().hint("merge"), list(key), "left_semi")
-
-
 def repeat_rows(df: DataFrame, count: str) -> DataFrame:
     """Emit each row ``count`` times and drop that column. Scans ``df`` twice.
 

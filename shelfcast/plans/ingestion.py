@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from shelfcast.functions import parsing
 from shelfcast.operators.inference import infer_column_types
-from shelfcast.operators.lookup import lookup_join
+from shelfcast.operators.lookup import key_set, lookup_join
 from shelfcast.operators.rows import latest_per_key, spread, with_computed
 from shelfcast.schemas import EXPORT_LINES, WEEKLY_PANEL, required
 from shelfcast.sources import files
@@ -156,8 +156,8 @@ def merge_exports(lines: DataFrame, output: str) -> DataFrame:
 
 def _restated_periods(good: DataFrame, history: StoredTable) -> DataFrame:
     """The new state of the periods in ``good``; ``seen_in`` lists the runs that overlap on each."""
-    arrived = good.withColumn("_arrived", F.lit(True))
-    versions = arrived.unionByName(history.near(good), allowMissingColumns=True)
+    stored = history.matching(key_set(good, HISTORY_KEY))
+    versions = good.unionByName(stored, allowMissingColumns=True)
 
     row = [name for name in HISTORY.names if name not in (*HISTORY_KEY, "seen_in")]
     seen_before = F.coalesce(F.max("seen_in"), F.array())
@@ -166,8 +166,6 @@ def _restated_periods(good: DataFrame, history: StoredTable) -> DataFrame:
         .agg(
             F.max_by(F.struct(*row), F.struct("run_time", "line_id")).alias("_winner"),
             F.array_union(seen_before, F.collect_set("file_name")).alias("seen_in"),
-            F.max("_arrived").alias("_arrived"),
         )
-        .where("_arrived")
         .select(*HISTORY_KEY, "_winner.*", "seen_in")
     )

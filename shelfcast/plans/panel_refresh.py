@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.calendar import join_calendar
+from shelfcast.operators.lookup import key_set, with_key_in
 from shelfcast.operators.rollup import roll_up_days, roll_up_wide
-from shelfcast.operators.rows import with_key_in
 from shelfcast.operators.wide import unpivot_days
 from shelfcast.plans.reports import ReportStore, counted_days
-from shelfcast.schemas import PERIOD_KEYS, SERIES_IDS, WEEKLY_ROLLUP, day_columns
+from shelfcast.schemas import DAILY_REPORTS, PERIOD_KEYS, SERIES_IDS, WEEKLY_ROLLUP, day_columns
 from shelfcast.sources import files
 from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.workspace import Measured
 
 _PERIOD_ROW = [*PERIOD_KEYS, *SERIES_IDS]
 
@@ -22,8 +24,8 @@ class StoredPanel:
     """The weekly rollup of the reports merged so far, on top of an optional history extract.
 
     A merge works each touched period out again from its days, because a correction can lower a
-    maximum. It reads only the touched weeks and writes only the touched periods. The outcome does
-    not depend on how the reports are batched, ordered or repeated.
+    maximum. It reads only the touched weeks, shuffles only the touched series and writes only the
+    touched periods. The outcome does not depend on how reports are batched, ordered or repeated.
     """
 
     def __init__(self, calendar: DataFrame, folder: str, extract: DataFrame | None = None) -> None:
@@ -37,22 +39,26 @@ class StoredPanel:
         """Store the extract's rollup if that is still to do, then merge a batch of reports."""
         if self.extract is not None and not self.table.exists():
             self.table.insert_new(roll_up_wide(self.extract, self.reports.days.frame))
-        arrived = self.reports.add(reports)
-        weeks = self.reports.weeks_of(arrived)
+        periods = key_set(self.reports.add(reports), _PERIOD_ROW)
+        weeks = self.reports.weeks_of(periods.frame)
         if weeks:
-            days = counted_days(self._versions_of_days(weeks), self.reports.days)
-            self.table.upsert(with_key_in(roll_up_days(days), arrived, _PERIOD_ROW))
+            days = counted_days(self._versions_of_days(periods, weeks), self.reports.days)
+            self.table.upsert(roll_up_days(days))
 
-    def _versions_of_days(self, weeks: Sequence[int]) -> DataFrame:
-        """The weeks' reports and extract cells. A cell has no report time, so any report wins."""
-        reports = self.reports.landed.read_parts(weeks)
+    def _versions_of_days(self, periods: Measured, weeks: Sequence[int]) -> DataFrame:
+        """The periods' reports and extract cells. A cell has no report time, so any report wins."""
+        versions = self.reports.landed.read_parts(weeks).select(*DAILY_REPORTS.names)
+        if days := self._extract_days(weeks):
+            ids = key_set(periods.frame, ["id"])
+            series = with_key_in(self.extract.select(*SERIES_IDS, *days), ids)
+            versions = versions.unionByName(unpivot_days(series), allowMissingColumns=True)
+        return with_key_in(join_calendar(versions, self.reports.days, "inner"), periods)
+
+    def _extract_days(self, weeks: Sequence[int]) -> list[str]:
         if self.extract is None:
-            return reports
+            return []
         in_weeks = self.reports.days.frame.where(F.col("wm_yr_wk").isin(list(weeks))).select("d")
-        days = {day for (day,) in in_weeks.collect()} & set(day_columns(self.extract.columns))
-        if not days:
-            return reports
-        return reports.unionByName(unpivot_days(self.extract, list(days)), allowMissingColumns=True)
+        return list({day for (day,) in in_weeks.collect()} & set(day_columns(self.extract.columns)))
 
 
 def refresh_weekly_panel(

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampNTZType
 
 from shelfcast.functions.arrays import any_null
+from shelfcast.operators.lookup import key_set
 from shelfcast.operators.prices import distinct_prices
 from shelfcast.operators.rows import latest_per_key
 from shelfcast.schemas import PRICE_KEYS, PRICE_UPDATES, PRICES, optional
 from shelfcast.session import run_together
 from shelfcast.sources import files
 from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.workspace import Measured
 
 # Of two updates for one key, the one that is greater in these columns wins.
 UPDATE_VERSION = ("changed_at", "update_id")
@@ -45,7 +47,7 @@ class StoredPrices:
 
         version = F.struct(*UPDATE_VERSION)
         applied = (
-            self.table.read()
+            self.table.matching(key_set(updates, PRICE_KEYS))
             .where(F.col("update_id").isNotNull())
             .select(*PRICE_KEYS, version.alias("_applied"))
         )
@@ -55,10 +57,14 @@ class StoredPrices:
             .where(F.col("_applied").isNull() | (version > F.col("_applied")))
         )
 
-    def current(self) -> DataFrame:
-        """The prices in force, with the ``update_id`` that set each; null for an initial one."""
+    def current(self, keys: Measured | None = None) -> DataFrame:
+        """The prices in force, with the ``update_id`` that set each; null for an initial one.
+
+        A ``key_set`` of weeks, or of stores and weeks, limits what is read.
+        """
         withdrawn = F.col("update_id").isNotNull() & F.col("sell_price").isNull()
-        return self.table.read().where(~withdrawn).drop("changed_at")
+        stored = self.table.read() if keys is None else self.table.matching(keys)
+        return stored.where(~withdrawn).drop("changed_at")
 
     def _store_initial(self) -> None:
         if not self.table.exists():

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
-from shelfcast.functions.arrays import any_null
+from shelfcast.functions.arrays import any_null, constant_array
 from shelfcast.operators.calendar import clean_calendar, join_calendar
-from shelfcast.operators.rows import latest_per_key, with_key_in
+from shelfcast.operators.rows import latest_per_key
 from shelfcast.schemas import DAILY_REPORTS, SERIES_IDS, required
 from shelfcast.session import run_together
 from shelfcast.sources import files
@@ -72,5 +72,7 @@ class ReportStore:
 
     def weeks_of(self, rows: DataFrame) -> list[int]:
         """The calendar's weeks that ``rows`` fall in; a list no longer than the calendar."""
-        weeks = with_key_in(self.days.frame.select("wm_yr_wk").distinct(), rows, ["wm_yr_wk"])
-        return sorted(week for (week,) in weeks.collect())
+        known = [week for (week,) in self.days.frame.select("wm_yr_wk").distinct().collect()]
+        weeks = rows.select("wm_yr_wk").distinct()
+        in_calendar = F.array_contains(constant_array(known, "long"), F.col("wm_yr_wk"))
+        return sorted(week for (week,) in weeks.where(in_calendar).collect())

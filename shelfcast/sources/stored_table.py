@@ -8,17 +8,20 @@ stopped write can simply be run again. A table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
-from shelfcast.operators.lookup import broadcast_if_small
+from shelfcast.operators.lookup import broadcast_if_small, key_set, with_key_in
 from shelfcast.operators.rows import latest_per_key, union_all
 from shelfcast.sources import files, runs
 from shelfcast.sources.outputs import part_path, read_parquet, write_parquet
+from shelfcast.sources.workspace import Measured
 
 # Reading merges every revision, so this many are folded into one. The whole table is copied only
 # once the revisions make up this share of its bytes, or it has this many folders to list.
@@ -26,6 +29,9 @@ MAX_REVISIONS = 16
 MAX_REVISED_SHARE = 0.2
 MAX_FOLDERS = 400
 
+# The most ranges of the first key column that a scan is narrowed to.
+MAX_RANGES = 64
+
 # What a folder holds: all rows, new rows, replacing rows, or all replacing rows so far.
 _FULL, _ADDED, _REVISED, _ALL_REVISED = "full", "added", "revised", "all-revised"
 _FOLDER_NAME = re.compile(rf"\d{{10}}\.(?:{_FULL}|{_ADDED}|{_REVISED}|{_ALL_REVISED})")
@@ -51,13 +57,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now, empty before the first write; later writes do not change it."""
-        live = self._live_folders()
-        rows = self._scan([name for name in live if not name.endswith(_REVISED)])
-        revisions = [name for name in live if name.endswith(_REVISED)]
-        if not revisions:
-            return rows
-        replaced = broadcast_if_small(self._scan(revisions).select(*self.key))
-        return self._latest(revisions).unionByName(rows.join(replaced, list(self.key), "left_anti"))
+        return self._merged(lambda scan: scan)
 
     def read_parts(self, values: Sequence) -> DataFrame:
         """The rows that have one of ``values`` in the ``split_by`` column."""
@@ -69,19 +69,22 @@ class StoredTable:
         present = [part for part in parts if files.exists(self.spark, files.join(self.path, part))]
         return self._scan(present)
 
-    def near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows within the range that ``rows`` span in the first key column."""
+    def matching(self, keys: Measured) -> DataFrame:
+        """The rows within a ``key_set`` of the first key column and others that never change.
+
+        Files are skipped by the ranges that the keys fall in, and other rows are dropped before
+        revisions are merged, so the cost follows the keys and not the table.
+        """
         if not self.exists():
             return self.read()
-        leading = F.col(self.key[0])
-        low, high = rows.agg(F.min(leading), F.max(leading)).first()
-        return self.read().where(leading.between(low, high))
+        in_range = _in_ranges_of(keys.frame, self.key[0])
+        return self._merged(lambda scan: with_key_in(scan.where(in_range), keys))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """The rows whose key the table lacks."""
         if not self.exists():
             return rows
-        known = self.near(rows).hint("merge")
+        known = self.matching(key_set(rows, self.key)).hint("merge")
         return rows.join(known, list(self.key), "left_anti").select(*rows.columns)
 
     def insert_new(self, rows: DataFrame) -> None:
@@ -113,14 +116,25 @@ class StoredTable:
             if self._n_bytes(revisions) >= MAX_REVISED_SHARE * self._n_bytes(live):
                 self.compact()
             else:
-                self._write(self._latest(revisions), _ALL_REVISED)
+                self._write(self._latest(self._versions(revisions)), _ALL_REVISED)
+
+    def _merged(self, restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        live = self._live_folders()
+        rows = restrict(self._scan([name for name in live if not name.endswith(_REVISED)]))
+        revisions = [name for name in live if name.endswith(_REVISED)]
+        if not revisions:
+            return rows
+        versions = restrict(self._versions(revisions))
+        revised = self._latest(versions) if len(revisions) > 1 else versions.drop("_revision")
+        replaced = broadcast_if_small(versions.select(*self.key))
+        return revised.unionByName(rows.join(replaced, list(self.key), "left_anti"))
 
-    def _latest(self, revisions: Sequence[str]) -> DataFrame:
-        """The last version of every row that the revisions hold."""
-        if len(revisions) == 1:
-            return self._scan(revisions)
-        versions = [self._scan([name]).withColumn("_revision", F.lit(name)) for name in revisions]
-        return latest_per_key(union_all(versions), self.key, ["_revision"]).drop("_revision")
+    def _versions(self, revisions: Sequence[str]) -> DataFrame:
+        scans = (self._scan([name]).withColumn("_revision", F.lit(name)) for name in revisions)
+        return union_all(scans)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, self.key, ["_revision"]).drop("_revision")
 
     def _n_bytes(self, names: Sequence[str]) -> int:
         return sum(files.size(self.spark, files.join(self.path, name)) for name in names)
@@ -152,3 +166,15 @@ class StoredTable:
         number = 1 + max((int(name.split(".")[0]) for name in self._folders()), default=0)
         path = files.join(self.path, f"{number:010d}.{kind}")
         write_parquet(rows.to(self.schema.toNullable()), path, self.split_by, self.key[:1])
+
+
+def _in_ranges_of(keys: DataFrame, name: str) -> Column:
+    """A few tight ranges around a column's values, so one old value does not pull in all since."""
+    value, kind = F.col(name), keys.schema[name].dataType
+    bucket = F.lit(True)
+    if isinstance(kind, (DateType, IntegralType)):
+        number = (F.unix_date(value) if isinstance(kind, DateType) else value).cast("double")
+        low, high = keys.agg(F.min(number), F.max(number)).first()
+        bucket = F.width_bucket(number, F.lit(low), F.lit(high), F.lit(MAX_RANGES - 1))
+    ranges = keys.groupBy(bucket).agg(F.min(value), F.max(value)).collect()
+    return reduce(or_, (value.between(first, last) for _, first, last in ranges), F.lit(False))

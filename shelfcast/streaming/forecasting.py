@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, DateType, DoubleType, StringType, Struc
 
 from shelfcast.functions.retail import to_log_scale
 from shelfcast.operators.forest import Forest
+from shelfcast.operators.lookup import key_set
 from shelfcast.operators.prices import keep_priced
 from shelfcast.operators.windows import null_as_blank, relative_change, with_mean_and_median
 from shelfcast.plans.features import ROLLING_PERIODS, ROW_KEY
@@ -44,7 +45,7 @@ def track_next_period_features(
         arrived = batch.groupBy("id").agg(_latest(periods).alias("arrived"))
         recent = _latest(F.array_union("arrived", F.coalesce("recent", F.array())))
         changed = (
-            arrived.join(table.read().hint("merge"), "id", "left")
+            arrived.join(table.matching(key_set(batch, ["id"])).hint("merge"), "id", "left")
             .where(~recent.eqNullSafe(F.col("recent")))
             .select("id", recent.alias("recent"))
         )

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, DateType, LongType, StringType, Struc
 from shelfcast.functions.arrays import any_null
 from shelfcast.operators.calendar import clean_calendar, join_calendar
 from shelfcast.operators.columns import named
-from shelfcast.operators.rows import with_key_in
+from shelfcast.operators.lookup import key_set
 from shelfcast.plans.panel_refresh import StoredPanel
 from shelfcast.plans.reports import ReportStore
 from shelfcast.schemas import SERIES_IDS, optional, required
@@ -72,8 +72,8 @@ def watch_feed_health(
         checked = join_calendar(batch, days).select("report_id", *_STORE_DAY, *named(_faults()))
         seen.insert_new(checked.distinct())
         faults = [F.count_if(fault).alias(f"n_{fault}") for fault in _FAULTS]
-        counts = seen.near(batch).groupBy(*_STORE_DAY).agg(F.count("*").alias("n_reports"), *faults)
-        health.upsert(with_key_in(counts, batch, _STORE_DAY))
+        touched = seen.matching(key_set(batch, _STORE_DAY))
+        health.upsert(touched.groupBy(*_STORE_DAY).agg(F.count("*").alias("n_reports"), *faults))
 
     dated = reports.dropna(subset="store_id").withColumn("report_date", F.to_date("reported_at"))
     merge_stream(dated, merge, output, every)

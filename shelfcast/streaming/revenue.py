@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from shelfcast.operators.columns import named
+from shelfcast.operators.lookup import key_set, with_key_in
 from shelfcast.operators.prices import join_prices
-from shelfcast.operators.rows import with_key_in
 from shelfcast.plans.price_refresh import StoredPrices
 from shelfcast.plans.reports import ReportStore, counted_days
 from shelfcast.schemas import required
@@ -53,16 +53,16 @@ def total_priced_sales(
         valid, _ = run_together(
             spark, [lambda: sales.add(new_reports), lambda: shelf.merge(new_updates)]
         )
-        touched = valid.select(*_STORE_WEEK).union(new_updates.select(*_STORE_WEEK))
-        weeks = sales.weeks_of(touched)
+        changes = valid.select(*_STORE_WEEK).union(new_updates.select(*_STORE_WEEK))
+        touched = key_set(changes, _STORE_WEEK)
+        weeks = sales.weeks_of(touched.frame)
         if weeks:
             units = (
-                counted_days(sales.landed.read_parts(weeks), sales.days)
+                counted_days(with_key_in(sales.landed.read_parts(weeks), touched), sales.days)
                 .groupBy(*_TOTAL_KEY, "item_id")
                 .agg(F.sum("sales").alias("sales"))
             )
-            priced = join_prices(units, shelf.current().where(F.col("wm_yr_wk").isin(weeks)))
-            totals.upsert(with_key_in(_weekly_totals(priced), touched, _STORE_WEEK))
+            totals.upsert(_weekly_totals(join_prices(units, shelf.current(touched))))
 
     both = reports.select(F.struct("*").alias("report")).unionByName(
         updates.select(F.struct("*").alias("update")), allowMissingColumns=True

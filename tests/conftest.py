@@ -4,12 +4,20 @@ import logging
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfcast.session import build_session
 from shelfcast.sources.tables import Tables
 from tests import made_up
 
 
+def supplied(name):
+    """The path of a folder of supplied tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -25,13 +33,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small(spark):
     """The supplied tables with 30 series."""
-    return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return Tables(spark, supplied("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def medium(spark):
     """The supplied tables with 300 series, which is enough to learn from."""
-    return Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Tables(spark, supplied("sf0.01"))
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +60,21 @@ def output(tmp_path):
     return str(tmp_path / "output folder")
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The path and the physical plan of everything that is written as Parquet from now on."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, *arguments, **options):
+        plans.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    yield plans
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 @pytest.fixture
 def logged(caplog):
     """The library's log messages."""
