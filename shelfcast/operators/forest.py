@@ -3,26 +3,36 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from shelfcast.functions.arrays import any_null
-from shelfcast.schemas import check_columns
-from shelfcast.sources import runs
+from shelfcast.schemas import check_columns, required
+from shelfcast.sources import files, runs
+from shelfcast.sources.outputs import read_json, small_table, write_json
 
 OUTPUT = "model_output"
 
-# Every partition sends its own split statistics for each level of the trees, so training rows are
-# cut into as many partitions as keep the cores busy and each within memory, and no more.
-_FEWEST_ROWS_PER_PARTITION = 5_000
+# Bootstrap draws follow the partitions, so their number depends on the rows and on nothing else.
+# Each sends its own split statistics for every level of the trees, which is why they are few.
+_USUAL_PARTITIONS = 8
+_FEWEST_ROWS_PER_PARTITION = 20_000
 _MOST_ROWS_PER_PARTITION = 500_000
 
+# A bootstrap sample with a mean size of n is empty with probability exp(-n).
+_NEVER_EMPTY_SAMPLE = 50
+
+_GROWN_SHARE = StructType(required(DoubleType(), "grown_share"))
+
 
 class NoTrainingRows(ValueError):
     """There is nothing to fit a model on."""
@@ -36,7 +46,7 @@ class ForestSettings:
     max_depth: int = 10
     max_leaves: int = 20
     sample_rate: float = 0.7
-    max_bins: int = 32
+    max_bins: int = 128
     seed: int = 0
 
     @property
@@ -46,39 +56,53 @@ class ForestSettings:
 
 
 @dataclass(frozen=True)
-class Forest:
-    """A fitted forest together with the list of its feature columns."""
+class TrainingSet:
+    """Cached rows in a fixed arrangement, on which any number of forests can be fitted."""
 
-    fitted: PipelineModel
+    rows: DataFrame
+    n_rows: int
+    features: Sequence[str]
+    target: str
 
     @classmethod
-    def fit(
+    @contextmanager
+    def arrange(
         cls,
         rows: DataFrame,
         features: Sequence[str],
         target: str,
         key: Sequence[str],
-        settings: ForestSettings = ForestSettings(),
         strongest: Sequence[str] = (),
-    ) -> Forest:
-        """Fit on rows that have no null feature or target and are told apart by ``key``.
+    ) -> Iterator[TrainingSet]:
+        """Deal out rows that have no null feature or target by ``key``, and sort them.
 
-        Bootstrap samples follow partition and row order, so both are fixed first: the same rows
-        give the same forest, also when lost partitions are computed again. Naming the
-        ``strongest`` features puts rows that reach the same tree nodes next to each other, which
-        only makes fitting faster.
+        Bootstrap samples follow partition and row order, so the same rows give the same forest
+        on any cluster, also when lost partitions are computed again. Naming the ``strongest``
+        features puts rows that reach the same tree nodes next to each other, which is faster.
         """
         n_rows = rows.count()
         if n_rows == 0:
             raise NoTrainingRows("there are no complete train rows to fit a forest on")
-        cores = rows.sparkSession.sparkContext.defaultParallelism
         partitions = max(
-            min(cores, math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)),
+            min(_USUAL_PARTITIONS, math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)),
             math.ceil(n_rows / _MOST_ROWS_PER_PARTITION),
         )
+        arranged = (
+            rows.repartition(partitions, *key)
+            .select(*features, target)
+            .sortWithinPartitions(*dict.fromkeys([*strongest, *features, target]))
+            .persist()
+        )
+        try:
+            yield cls(arranged, n_rows, features, target)
+        finally:
+            arranged.unpersist()
+
+    def fit(self, settings: ForestSettings) -> Forest:
+        """Grow one forest. If no tree at all draws a row, the next seed is tried."""
         regressor = RandomForestRegressor(
             featuresCol="_features",
-            labelCol=target,
+            labelCol=self.target,
             predictionCol=OUTPUT,
             numTrees=settings.n_trees,
             maxDepth=settings.depth,
@@ -87,28 +111,58 @@ class Forest:
             featureSubsetStrategy="all",
             seed=settings.seed,
         )
-        assembler = VectorAssembler(inputCols=list(features), outputCol="_features")
-        arranged = (
-            rows.repartition(partitions, *key)
-            .select(*features, target)
-            .sortWithinPartitions(*dict.fromkeys([*strongest, *features, target]))
-            .persist()
-        )
-        try:
-            return cls(PipelineModel([assembler, regressor.fit(assembler.transform(arranged))]))
-        finally:
-            arranged.unpersist()
+        assembler = VectorAssembler(inputCols=list(self.features), outputCol="_features")
+        assembled = assembler.transform(self.rows)
+        grown_share = 1.0
+        if self.n_rows * settings.sample_rate < _NEVER_EMPTY_SAMPLE:
+            # With the same samples and a target of 1, a tree predicts whether it drew a row.
+            drew_rows = regressor.fit(assembled.withColumn(self.target, F.lit(1.0)))
+            grown_share = drew_rows.predict(Vectors.zeros(len(self.features)))
+        if not grown_share:
+            return self.fit(replace(settings, seed=settings.seed + 1))
+        return Forest(PipelineModel([assembler, regressor.fit(assembled)]), grown_share)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """A fitted forest together with the list of its feature columns.
+
+    On a handful of rows, some trees draw none, and MLlib lets them predict 0. ``grown_share`` is
+    the share of the other trees, and only those count towards the forest's output.
+    """
+
+    fitted: PipelineModel
+    grown_share: float = 1.0
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        features: Sequence[str],
+        target: str,
+        key: Sequence[str],
+        settings: ForestSettings = ForestSettings(),
+    ) -> Forest:
+        """Arrange a ``TrainingSet`` and grow one forest on it."""
+        with TrainingSet.arrange(rows, features, target, key) as arranged:
+            return arranged.fit(settings)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
         """Read a forest that ``save`` wrote to the end."""
         if not runs.is_complete(spark, path):
             raise FileNotFoundError(f"no finished model at {path}")
-        return cls(PipelineModel.load(path))
+        fitted, share_path = PipelineModel.load(path), files.join(path, "grown_share")
+        if files.exists(spark, share_path):
+            return cls(fitted, read_json(spark, share_path, _GROWN_SHARE).first().grown_share)
+        return cls(fitted)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest and its feature list to a new folder."""
         self.fitted.save(path)
+        if self.grown_share < 1:
+            share = small_table(spark, [(self.grown_share,)], _GROWN_SHARE)
+            write_json(share, files.join(path, "grown_share"))
         runs.mark_complete(spark, path)
 
     @property
@@ -131,7 +185,8 @@ class Forest:
         check_columns(rows.columns, self.features, "the table to score")
         assembled = self.assembler.transform(rows, {self.assembler.handleInvalid: "keep"})
         scored = self.trees.transform(assembled).drop(self.assembler.getOutputCol())
-        return scored.withColumn(OUTPUT, F.when(~any_null(self.features), F.col(OUTPUT)))
+        output = F.col(OUTPUT) / self.grown_share
+        return scored.withColumn(OUTPUT, F.when(~any_null(self.features), output))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error, averaged over the trees."""

@@ -29,7 +29,7 @@ def stored_history(weekly: DataFrame) -> DataFrame:
 
 def encodings_at(history: DataFrame, cutoff: date) -> Encodings:
     """The ranks that were known at ``cutoff``."""
-    return Encodings.fit(features.before(history, cutoff), features.ENCODED, features.TARGET)
+    return features.encodings_of(features.before(history, cutoff))
 
 
 def rolling_origin_backtest(

@@ -21,10 +21,13 @@ from shelfcast.sources.outputs import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
-STAGES = ("panel", "encodings", "features", "model", "forecasts")
+STAGES = ("panel", "features", "encodings", "model", "forecasts")
 
-FLAGGED_FEATURES = StructType(
-    features.FEATURE_TABLE.fields + required(BooleanType(), training.COMPLETE)
+# Features are stored with their ids as text. The ranks are fitted on them and applied on reading.
+UNRANKED_FEATURES = StructType(
+    WEEKLY_PANEL.fields
+    + [each for each in features.FEATURE_TABLE if each.name not in (*WEEKLY_PANEL.names, "split")]
+    + required(BooleanType(), training.COMPLETE)
 )
 
 FORECASTS = StructType(
@@ -73,8 +76,8 @@ class ForecastRun:
         """Run one stage unless it is finished. The stages before it must be."""
         writers = {
             "panel": self._write_panel,
-            "encodings": self._write_encodings,
             "features": self._write_features,
+            "encodings": self._write_encodings,
             "model": self._write_model,
             "forecasts": self._write_forecasts,
         }
@@ -97,18 +100,19 @@ class ForecastRun:
         return read_parquet(self.spark, [self.stage_path(stage)], schema)
 
     def _complete_features(self) -> DataFrame:
-        return training.complete_rows(self._read("features", FLAGGED_FEATURES))
+        encodings = Encodings.load(self.spark, self.stage_path("encodings"))
+        unranked = self._read("features", UNRANKED_FEATURES)
+        return training.complete_rows(features.with_ranks(unranked, encodings, self.cutoff))
 
     def _write_panel(self, path: str) -> None:
         write_parquet(weekly_panel(self.wide, self.calendar, self.prices), path)
 
-    def _write_encodings(self, path: str) -> None:
-        features.fit_encodings(self._read("panel", WEEKLY_PANEL)).save(path)
-
     def _write_features(self, path: str) -> None:
-        encodings = Encodings.load(self.spark, self.stage_path("encodings"))
-        rows = features.feature_rows(self._read("panel", WEEKLY_PANEL), self.cutoff, encodings)
-        write_parquet(training.with_complete_flag(rows).drop(features.SERIES), path)
+        history = features.with_history(features.priced_periods(self._read("panel", WEEKLY_PANEL)))
+        write_parquet(training.with_complete_flag(history), path)
+
+    def _write_encodings(self, path: str) -> None:
+        features.encodings_of(self._read("features", UNRANKED_FEATURES)).save(path)
 
     def _write_model(self, path: str) -> None:
         training.fit_forest(self._complete_features(), self.settings).save(self.spark, path)

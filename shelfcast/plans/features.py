@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import DataFrame, Observation, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 
@@ -18,9 +18,11 @@ from shelfcast.operators.encoding import Encodings
 from shelfcast.operators.prices import keep_priced
 from shelfcast.operators.profile import null_counts
 from shelfcast.operators.rows import distinct_in_series
-from shelfcast.schemas import BENEFIT_SUMS, SERIES_KEYS, WEEKLY_PANEL, optional, required
+from shelfcast.schemas import BENEFIT_SUMS, SERIES_KEYS, WEEKLY_PANEL, optional, required, verbatim
 from shelfcast.sources import runs
+from shelfcast.sources.inputs import read_table
 from shelfcast.sources.outputs import write_csv, write_parquet
+from shelfcast.sources.workspace import materialize, measure
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +54,18 @@ FEATURE_TABLE = StructType(
     + required(StringType(), "split")
 )
 
+# Features as others hand them over: without a series id or a split, and with any value missing.
+FEATURE_FILE = StructType(
+    verbatim("state_id")
+    + [field for field in FEATURE_TABLE.toNullable() if field.dataType != StringType()]
+)
+
+
+def read_feature_file(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read the columns of ``FEATURE_FILE``, and the series ``id`` if the file has one."""
+    schema = StructType(verbatim("id") + FEATURE_FILE.fields)
+    return read_table(spark, path, schema, multi_line, if_present=["id"])
+
 
 def priced_periods(weekly: DataFrame) -> DataFrame:
     """The distinct rows that have a price. History is counted in these, so it skips the others."""
@@ -95,10 +109,15 @@ def from_cutoff(rows: DataFrame, cutoff: date) -> DataFrame:
     return rows.where(F.col("date_max") >= F.lit(cutoff))
 
 
-def fit_encodings(weekly: DataFrame) -> Encodings:
+def encodings_of(history: DataFrame) -> Encodings:
     """Rank items, departments, categories and stores by mean log sales of their priced periods."""
+    return Encodings.fit(history, ENCODED, TARGET)
+
+
+def fit_encodings(weekly: DataFrame) -> Encodings:
+    """The ``encodings_of`` a weekly panel, for a job that needs no other feature."""
     periods = priced_periods(weekly.select(*ROW_KEY, *ENCODED, "sales_sum", "sell_price"))
-    return Encodings.fit(with_logs(periods, ["sales_sum"]), ENCODED, TARGET)
+    return encodings_of(with_logs(periods, ["sales_sum"]))
 
 
 def saved_encodings(weekly: DataFrame, folder: str) -> Encodings:
@@ -120,9 +139,11 @@ def feature_rows(
     sequence: Sequence[str] = SAME_MONTH,
 ) -> DataFrame:
     """The columns of ``FEATURE_TABLE`` and ``series``; fits encodings on all rows unless given."""
-    rows = with_history(priced_periods(weekly.select(*WEEKLY_PANEL.names)), sequence)
-    ranked = with_ranks(rows, encodings or fit_encodings(weekly), cutoff)
-    return ranked.select(*FEATURE_TABLE.names, SERIES)
+    history = with_history(priced_periods(weekly.select(*WEEKLY_PANEL.names)), sequence)
+    if encodings is None:
+        history = materialize(history)
+        encodings = encodings_of(history)
+    return with_ranks(history, encodings, cutoff).select(*FEATURE_TABLE.names, SERIES)
 
 
 def build_features(
@@ -138,17 +159,21 @@ def build_features(
     ones included. ``leak_free`` uses consecutive periods and fits on train rows only, so nothing
     from the cutoff on reaches a train row. Encodings at ``encodings_path`` are used as they are.
     """
-    n_rows, n_priced = weekly.agg(F.count("*"), F.count("sell_price")).first()
-    log.info("%d rows before the price filter, %d after it", n_rows, n_priced)
+    encodings = Encodings.load(weekly.sparkSession, encodings_path) if encodings_path else None
 
-    if encodings_path:
-        encodings = Encodings.load(weekly.sparkSession, encodings_path)
-    else:
-        encodings = fit_encodings(before(weekly, cutoff) if leak_free else weekly)
-        encodings.save(runs.new_run(output, "encodings"))
+    seen, counts = Observation(), [F.count("*").alias("all"), F.count("sell_price").alias("priced")]
+    periods = priced_periods(weekly.select(*WEEKLY_PANEL.names).observe(seen, *counts))
+    history = measure(with_history(periods, CONSECUTIVE if leak_free else SAME_MONTH))
+    # Spark discards a shuffle that turns out empty, and the observation below it too.
+    n_rows = seen.get if history.n_rows else weekly.agg(*counts).first()
+    log.info("%d rows before the price filter, %d after it", n_rows["all"], n_rows["priced"])
 
-    features = feature_rows(weekly, cutoff, encodings, CONSECUTIVE if leak_free else SAME_MONTH)
-    return write_csv(features.drop(SERIES), runs.new_run(output, "features"), split_by="split")
+    if encodings is None:
+        encodings = encodings_of(before(history.frame, cutoff) if leak_free else history.frame)
+        encodings.save(runs.new_run(output, "encodings"))
+    features = with_ranks(history.frame, encodings, cutoff).select(*FEATURE_TABLE.names)
+    write_csv(features, runs.new_run(output, "features"), split_by="split")
+    return features
 
 
 def encode_holdout(weekly: DataFrame, output: str, cutoff: date = HOLDOUT_START) -> DataFrame:

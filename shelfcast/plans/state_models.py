@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.retail import HOLDOUT_START, TEST, TRAIN, own_state_value
-from shelfcast.operators.encoding import Encodings
 from shelfcast.operators.forest import Forest, ForestSettings
 from shelfcast.operators.rows import union_all
 from shelfcast.plans import features, training
@@ -61,7 +60,7 @@ def forecast_per_state(
 def _forecast_state(
     rows: DataFrame, folder: str, cutoff: date, settings: ForestSettings
 ) -> DataFrame:
-    encodings = Encodings.fit(rows, features.ENCODED, features.TARGET)
+    encodings = features.encodings_of(rows)
     encodings.save(files.join(folder, "encodings"))
     frame = training.complete_rows(features.with_ranks(rows, encodings, cutoff))
     test = training.in_split(frame, TEST)

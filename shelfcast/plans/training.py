@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,17 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 from shelfcast.functions.arrays import any_null
 from shelfcast.functions.metrics import mean_squared_error, r_squared
 from shelfcast.functions.retail import TRAIN, from_log_scale
-from shelfcast.operators.forest import OUTPUT, Forest, ForestSettings
-from shelfcast.plans.features import ENCODED, FEATURE_TABLE, ROW_KEY, TARGET, feature_rows
+from shelfcast.operators.forest import OUTPUT, Forest, ForestSettings, TrainingSet
+from shelfcast.plans.features import (
+    ENCODED,
+    FEATURE_TABLE,
+    ROW_KEY,
+    TARGET,
+    encodings_of,
+    priced_periods,
+    with_history,
+    with_ranks,
+)
 from shelfcast.schemas import required
 from shelfcast.sources import runs
 from shelfcast.sources.outputs import small_table, write_csv, write_parquet
@@ -66,9 +76,9 @@ def with_complete_flag(features: DataFrame) -> DataFrame:
     return features.withColumn(COMPLETE, ~any_null(optional))
 
 
-def model_columns(features: DataFrame) -> DataFrame:
+def model_columns(features: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Feature rows, with ranks or still without, cut down to what the model jobs read."""
-    unused = set(FEATURE_TABLE.names) - {*TRAINING_FRAME.names, "state_id"}
+    unused = set(FEATURE_TABLE.names) - {*TRAINING_FRAME.names, "state_id", *also}
     return with_complete_flag(features).drop(*unused)
 
 
@@ -79,7 +89,8 @@ def complete_rows(features: DataFrame) -> DataFrame:
 
 def stored_training_frame(weekly: DataFrame) -> DataFrame:
     """The complete feature rows of a weekly panel, computed once for the passes of a model job."""
-    return materialize(complete_rows(feature_rows(weekly)))
+    history = materialize(model_columns(with_history(priced_periods(weekly))))
+    return complete_rows(with_ranks(history, encodings_of(history)))
 
 
 def in_split(frame: DataFrame, split: str) -> DataFrame:
@@ -87,14 +98,26 @@ def in_split(frame: DataFrame, split: str) -> DataFrame:
     return frame.where(F.col("split") == split)
 
 
+def training_set(
+    frame: DataFrame, features: Sequence[str] = FEATURES
+) -> AbstractContextManager[TrainingSet]:
+    """Arrange the train rows of ``complete_rows``; raises ``NoTrainingRows`` without any.
+
+    They are dealt out by date and ranks, so a model does not depend on whether ids came along.
+    """
+    strongest = [name for name in _STRONGEST_FEATURES if name in features]
+    key = ["date_max", *ENCODED]
+    return TrainingSet.arrange(in_split(frame, TRAIN), features, TARGET, key, strongest)
+
+
 def fit_forest(
     frame: DataFrame,
     settings: ForestSettings = ForestSettings(),
     features: Sequence[str] = FEATURES,
 ) -> Forest:
-    """Fit on the train rows of ``complete_rows``; raises ``NoTrainingRows`` without any."""
-    strongest = [name for name in _STRONGEST_FEATURES if name in features]
-    return Forest.fit(in_split(frame, TRAIN), features, TARGET, ROW_KEY, settings, strongest)
+    """Fit one forest on the ``training_set``."""
+    with training_set(frame, features) as rows:
+        return rows.fit(settings)
 
 
 def save_forest(spark: SparkSession, forest: Forest, output: str) -> str:

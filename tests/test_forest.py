@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from shelfcast.operators.forest import OUTPUT, Forest, ForestSettings, NoTrainingRows
-from shelfcast.operators.tuning import Grid, score_grid, with_block_folds
+from shelfcast.operators.tuning import block_folds, score_depths
 from shelfcast.schemas import SchemaError
 from tests.comparison import values_of
 from tests.made_up import frame
@@ -49,6 +50,18 @@ def test_the_layout_of_the_rows_does_not_change_the_forest(planted, forest):
     assert outputs(shuffled, planted) == outputs(forest, planted)
 
 
+def test_the_number_of_cores_does_not_change_the_forest(spark, monkeypatch):
+    columns = ["id AS i", "id % 500 AS a", "id % 3 AS b", "1 AS flat", "id % 500 + hash(id) % 99 y"]
+    found = []
+    for cores in (1, 5):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", cores)
+        rows = session.range(0, 50_000, numPartitions=cores).selectExpr(*columns)
+        found.append(outputs(fit(rows, n_trees=3), rows.where("i < 1500")))
+    assert found[0] == found[1]
+
+
 def test_a_reloaded_forest_predicts_the_same(spark, planted, forest, output):
     with pytest.raises(FileNotFoundError):
         Forest.load(spark, output)
@@ -75,20 +88,18 @@ def test_no_rows_cannot_be_fitted(planted):
 )
 def test_folds_are_even_blocks_of_sorted_values(spark, names, folds):
     rows = frame(spark, "name string", [(name,) for name in reversed(names)])
-    assert values_of(with_block_folds(rows, "name", 5), "fold", "name") == folds
-
-
-def test_smaller_forests_score_as_the_mean_of_their_first_trees(planted, forest):
-    assembled = forest.assembler.transform(planted)
-    vectors = values_of(assembled, forest.assembler.getOutputCol(), "i")
-    by_tree = np.array([[tree.predict(each) for each in vectors] for tree in forest.trees.trees])
-    scores = score_grid(forest, planted, "y", Grid(n_trees=(1, 3, 4), max_depths=(60,)))
-    expected = [r_squared(planted, by_tree[:n].mean(axis=0)) for n in (1, 3, 4)]
-    assert values_of(scores, "r2", "n_trees") == pytest.approx(expected)
+    folded = rows.join(block_folds(rows, "name", 5).frame, "name")
+    assert values_of(folded, "fold", "name") == folds
 
 
 def test_cut_off_trees_score_as_trees_grown_to_that_depth(planted, forest):
-    scores = score_grid(forest, planted, "y", Grid(n_trees=(4,), max_depths=(1, 3)))
+    scores = score_depths(forest, planted, "y", (1, 3, 60))
     shallow = [fit(planted, n_trees=4, max_depth=depth) for depth in (1, 3)]
-    expected = [r_squared(planted, outputs(each, planted)) for each in shallow]
+    expected = [r_squared(planted, outputs(each, planted)) for each in (*shallow, forest)]
     assert values_of(scores, "r2", "max_depth") == pytest.approx(expected)
+
+
+def test_a_single_tree_is_drawn_again_until_it_has_a_row(planted):
+    row = planted.where("i = 5")
+    lone = fit(row, n_trees=1, sample_rate=0.3)
+    assert outputs(lone, row) == pytest.approx(values_of(row, "y"))

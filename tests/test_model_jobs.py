@@ -135,6 +135,19 @@ def test_cross_validation_picks_the_shallowest_of_the_best_settings(rows, expect
     assert winners.mean_r2.min() == scores.mean_r2.max() > 0.2
 
 
+def test_each_reported_score_is_that_of_a_separate_fit(rows):
+    grid = Grid((2, 5), (2, 10), n_folds=2)
+    scores, _ = model_selection.cross_validate(rows, grid)
+    items = sorted(set(values_of(rows.select("series.item_id"), "item_id")))
+    in_first_fold = F.col("series.item_id").isin(items[: (len(items) + 1) // 2])
+    for row in scores.where("fold = 1").collect():
+        settings = grid.setting(row.n_trees, row.max_depth)
+        forest = training.fit_forest(rows.where(~in_first_fold), settings)
+        held_out = training.with_forecasts(rows.where(in_first_fold), forest)
+        errors = training.error_metrics(held_out).first()
+        assert (row.n_held_out, row.r2) == pytest.approx((errors.n_rows, errors.r2_log), rel=1e-9)
+
+
 def test_the_full_job_writes_its_reports(medium, expected, output, logged):
     table = features.feature_rows(medium.weekly())
     results = model_selection.train_and_evaluate(table, output, Grid((5,), (2, 10), n_folds=2))
