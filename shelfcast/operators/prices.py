@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.rows import repeat_rows
+from shelfcast.operators import rows
+from shelfcast.operators.lookup import lookup_join
 from shelfcast.schemas import PRICE_KEYS
 from shelfcast.sources.workspace import materialize
 
@@ -28,11 +29,22 @@ def join_prices(df: DataFrame, prices: DataFrame) -> DataFrame:
 def join_every_price(df: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``sell_price`` as a plain left join would: every matching price row gives a row.
 
-    Copies cross the join as a count and are repeated afterwards, so no key is hot in it.
+    Copies cross the join as a count and are repeated afterwards, so no key is hot in it. Should a
+    price have more copies than one task is to make, the excess is joined and dealt out apart.
     """
-    counted = prices.groupBy(*PRICE_KEYS, "sell_price").agg(F.count("*").alias("_copies"))
-    priced = df.join(counted.hint("merge"), list(PRICE_KEYS), "left").fillna({"_copies": 1})
-    return repeat_rows(materialize(priced.select(*df.columns, "sell_price", "_copies")), "_copies")
+    copies, most = F.col("count"), rows.COPIES_PER_PIECE
+    counted = materialize(prices.groupBy(*PRICE_KEYS, "sell_price").count())
+    in_place = F.least(F.coalesce(copies, F.lit(1)), F.lit(most)).cast("int")
+    priced = (
+        df.join(counted.hint("merge"), list(PRICE_KEYS), "left")
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), in_place)))
+        .select(*df.columns, "sell_price")
+    )
+    excess = counted.where(copies > most).withColumn("count", copies - most)
+    if excess.isEmpty():
+        return priced
+    repeated = materialize(lookup_join(df, excess, PRICE_KEYS, "inner"))
+    return priced.unionByName(rows.repeat_rows(repeated, "count"))
 
 
 def keep_priced(df: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
@@ -16,6 +16,7 @@ from shelfcast.plans.reports import counted_days
 from shelfcast.plans.validation import check_raw_schemas
 from shelfcast.sources import runs
 from shelfcast.sources.outputs import write_parquet, write_state_snapshot
+from shelfcast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ def prepare_weekly(
     wide: DataFrame, calendar: DataFrame, prices: DataFrame, output: str
 ) -> DataFrame:
     """Build the priced weekly panel, write a CSV snapshot per benefit state, return all states."""
-    panel = weekly_panel(wide, calendar, prices)
+    panel = materialize(weekly_panel(wide, calendar, prices))
     write_state_snapshot(panel, output, PANEL_NAME)
     return panel
 
@@ -75,11 +76,12 @@ def with_calendar(reports: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def enrich_daily_sales(reports: DataFrame, calendar: DataFrame, output: str) -> DataFrame:
     """Add the calendar to the reports and write a CSV snapshot per benefit state."""
-    enriched = with_calendar(reports, calendar)
-    n_rows, n_matched = enriched.agg(F.count("*"), F.count("date")).first()
-    log.info("%d rows before the calendar match", reports.count())
-    log.info("%d rows after the calendar match, %d of them with a known day", n_rows, n_matched)
-    write_state_snapshot(enriched, output, "enriched_sales")
+    read, matched, n_rows = Observation(), Observation(), F.count("*").alias("all")
+    enriched = with_calendar(reports.observe(read, n_rows), calendar)
+    counted = enriched.observe(matched, n_rows, F.count("date").alias("known"))
+    write_state_snapshot(counted, output, "enriched_sales")
+    log.info("%(all)d rows before the calendar match", read.get)
+    log.info("%(all)d rows after the calendar match, %(known)d with a known day", matched.get)
     return enriched
 
 

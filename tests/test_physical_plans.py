@@ -5,7 +5,9 @@ import shutil
 
 import pytest
 
-from shelfcast.plans import features
+from shelfcast.operators.rows import spread
+from shelfcast.plans import features, preparation
+from shelfcast.plans.end_to_end import ForecastRun
 from shelfcast.queries.catalog import all_queries
 
 
@@ -43,10 +45,21 @@ def test_an_extract_of_many_files_is_never_shuffled(explain, odd, tmp_path, name
 
 
 @pytest.mark.parametrize(
-    "name", ["lag_features", "rolling_weekly_features", "price_pct_change", "training_frame"]
+    ("name", "table"),
+    [
+        ("lag_features", "weekly_sales"),
+        ("rolling_weekly_features", "weekly_sales"),
+        ("price_pct_change", "sell_prices"),
+        ("training_frame", "weekly_sales"),
+        ("build_features", "weekly_sales"),
+        ("leak_free_features", "weekly_sales"),
+    ],
 )
-def test_dropping_copies_and_all_windows_share_one_shuffle_and_sort(plan_of, name):
-    plan = plan_of(name)
+def test_one_pass_shuffle_and_sort_drop_copies_and_serve_all_windows(
+    plan_of, written_plans, name, table
+):
+    plans = [plan_of(name), *(plan for _, plan in written_plans)]
+    (plan,) = [plan for plan in plans if f"{table}.parquet" in plan]
     assert shuffles(plan) == 1
     assert plan.count("- Sort ") == 1
     assert "partial_collect_set" in plan
@@ -54,11 +67,42 @@ def test_dropping_copies_and_all_windows_share_one_shuffle_and_sort(plan_of, nam
 
 
 def test_the_price_filter_reaches_the_scan(explain, small):
-    plan = explain(features.feature_rows(small.weekly()))
+    weekly = small.weekly()
+    plan = explain(features.feature_rows(weekly, encodings=features.fit_encodings(weekly)))
     assert "PushedFilters: [IsNotNull(sell_price)]" in plan
     assert plan.count("BroadcastHashJoin") == len(features.ENCODED)
 
 
+def test_one_file_of_many_splits_is_not_dealt_out(explain, small):
+    session = small.spark.newSession()
+    assert shuffles(explain(spread(session.read.parquet(small.path("weekly_sales"))))) == 1
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    assert shuffles(explain(spread(session.read.parquet(small.path("weekly_sales"))))) == 0
+
+
+def test_a_run_writes_its_panel_straight_from_the_join(odd, output, written_plans):
+    ForecastRun(odd.wide_sales(), odd.calendar(), odd.prices(), output).run_stage("panel")
+    (path,) = [path for path, plan in written_plans if "sales_sum" in plan]
+    assert "/panel_" in path
+
+
+def test_logged_counts_cost_no_pass_of_their_own(odd, output, logged):
+    n_read = odd.spark.sparkContext.accumulator(0)
+
+    def counted(df):
+        def count_rows(batches):
+            for batch in batches:
+                n_read.add(batch.num_rows)
+                yield batch
+
+        return df.mapInArrow(count_rows, df.schema)
+
+    features.build_features(counted(odd.weekly()), output)
+    preparation.enrich_daily_sales(counted(odd.reports()), odd.calendar(), output)
+    assert n_read.value == odd.weekly().count() + odd.reports().count()
+    assert f"{odd.reports().count()} rows after the calendar match" in logged.text
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     assert "ReadSchema: struct<id:string,date_max:date,sales_sum:bigint>" in plan_of(
         "series_decompose_additive"
