@@ -10,16 +10,17 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast import schemas
-from shelfcast.functions.retail import HOLDOUT_START, TEST, TRAIN
+from shelfcast.functions.retail import HOLDOUT_START
 from shelfcast.operators.decomposition import ADDITIVE, MULTIPLICATIVE
+from shelfcast.operators.forest import ForestSettings
 from shelfcast.operators.tuning import Grid
 from shelfcast.plans import (
     backtest,
     baselines,
+    event_lift,
     exploration,
     exports,
     feature_refresh,
@@ -30,13 +31,19 @@ from shelfcast.plans import (
     preparation,
     price_refresh,
     sales_patterns,
+    stage_exports,
     state_models,
     stationarity,
     training,
     validation,
 )
 from shelfcast.plans.end_to_end import STAGES, ForecastRun
-from shelfcast.plans.features import FEATURE_TABLE, build_features, encode_holdout
+from shelfcast.plans.features import (
+    FEATURE_TABLE,
+    build_features,
+    encode_holdout,
+    read_feature_file,
+)
 from shelfcast.plans.model_refresh import ModelRegistry
 from shelfcast.queries.catalog import all_queries
 from shelfcast.session import build_session
@@ -57,13 +64,15 @@ class Input:
     flag: str
     about: str
     schema: StructType | None = None
-    reader: Callable[[SparkSession, str], DataFrame] | None = None
+    reader: Callable[[SparkSession, str, bool], DataFrame] | None = None
 
-    def read(self, spark: SparkSession, path: str, as_stream: bool) -> DataFrame:
+    def read(self, spark: SparkSession, path: str, as_stream: bool, multi_line: bool) -> DataFrame:
         """Open the table at ``path``."""
         if self.reader:
-            return self.reader(spark, path)
-        return (read_stream if as_stream else read_table)(spark, path, self.schema)
+            return self.reader(spark, path, multi_line)
+        if as_stream:
+            return read_stream(spark, path, self.schema)
+        return read_table(spark, path, self.schema, multi_line)
 
 
 @dataclass(frozen=True)
@@ -87,11 +96,13 @@ def train(
     trees: Sequence[int] = Grid.n_trees,
     depths: Sequence[int] = Grid.max_depths,
     folds: int = Grid.n_folds,
+    max_bins: int = ForestSettings.max_bins,
+    tune: bool = True,
 ) -> DataFrame:
     """Tune, train and evaluate the model on train and test feature files."""
-    rows = train_rows.withColumn("split", F.lit(TRAIN))
-    rows = rows.unionByName(test_rows.withColumn("split", F.lit(TEST)))
-    return model_selection.train_and_evaluate(rows, output, Grid(trees, depths, folds))
+    base = ForestSettings(max_bins=max_bins)
+    settings = Grid(trees, depths, folds, base) if tune else base
+    return model_selection.train_from_files(train_rows, test_rows, output, settings)
 
 
 def forecast(
@@ -130,11 +141,14 @@ COMMANDS = {
     "prepare-from-reports": Command(preparation.prepare_weekly_from_reports),
     "unpivot": Command(preparation.store_daily_sales),
     "enrich": Command(preparation.enrich_daily_sales),
+    "export-stages": Command(stage_exports.export_stages, rescanned=["wide"]),
     "ingest-exports": Command(ingestion.ingest_exports),
     "merge-exports": Command(ingestion.merge_exports),
     "snapshot": Command(exports.snapshot_by_state),
     "export-sorted": Command(exports.export_in_date_order),
     "explore": Command(exploration.explore_states, rescanned=["weekly"]),
+    "explore-groups": Command(exploration.explore_groups, rescanned=["weekly"]),
+    "event-lift": Command(event_lift.event_sales_lift),
     "category-distribution": Command(sales_patterns.category_sales_distribution),
     "decompose": Command(exploration.sales_decomposition),
     "stationarity": Command(stationarity.save_series_tests),
@@ -147,6 +161,7 @@ COMMANDS = {
     "forecast": Command(forecast),
     "forecast-per-state": Command(state_models.forecast_per_state),
     "forecast-recursively": Command(multi_step.recursive_forecast),
+    "forecast-coming-weeks": Command(multi_step.forecast_coming_weeks),
     "backtest": Command(backtest.rolling_origin_backtest),
     "refresh-model": Command(refresh_model),
     "score-serving-model": Command(serve),
@@ -165,14 +180,19 @@ COMMANDS = {
 INPUTS = {
     "wide": Input("--sales", "the wide sales extract", reader=read_wide_sales),
     "calendar": Input("--calendar", "the retail calendar", schemas.CALENDAR),
+    "named_calendar": Input("--calendar", "the calendar with its names", schemas.NAMED_CALENDAR),
     "prices": Input("--prices", "the shelf prices", schemas.PRICES),
     "reports": Input("--reports", "the stores' daily reports", schemas.DAILY_REPORTS),
     "updates": Input("--updates", "the price updates", schemas.PRICE_UPDATES),
     "weekly": Input("--weekly", "the weekly panel", schemas.WEEKLY_PANEL),
-    "lines": Input("--exports", "CSV exports or a table of their lines", reader=read_export_lines),
+    "lines": Input(
+        "--exports",
+        "CSV exports or a table of their lines",
+        reader=lambda spark, path, _: read_export_lines(spark, path),
+    ),
     "features": Input("--features", "feature rows", FEATURE_TABLE),
-    "train_rows": Input("--train", "the train features", FEATURE_TABLE),
-    "test_rows": Input("--test", "the test features", FEATURE_TABLE),
+    "train_rows": Input("--train", "the train features", reader=read_feature_file),
+    "test_rows": Input("--test", "the test features", reader=read_feature_file),
 }
 
 OPTIONS = {
@@ -182,13 +202,16 @@ OPTIONS = {
     "keys": ("--keys", {"nargs": "+", "help": "the columns that make a series"}),
     "tests_path": ("--tests", {"help": "saved test results to use instead of testing"}),
     "names": ("--reports", {"nargs": "+", "choices": list(exploration.available_reports())}),
-    "group": ("--group", {"help": "the column that divides each state; state_id for none"}),
+    "group": ("--group", {"nargs": "+", "help": "what divides each state; state_id for nothing"}),
+    "stages": ("--stages", {"nargs": "+", "choices": list(stage_exports.STAGES)}),
     "period": ("--period", {"type": int, "help": "the rows in one season"}),
     "model": ("--model", {"choices": [MULTIPLICATIVE, ADDITIVE]}),
     "width": ("--bin-width", {"type": float}),
     "trees": ("--trees", {"nargs": "+", "type": int, "help": "the forest sizes to try"}),
     "depths": ("--depths", {"nargs": "+", "type": int, "help": "the tree depths to try"}),
     "folds": ("--folds", {"type": int}),
+    "max_bins": ("--bins", {"type": int, "help": "the most split points tried per feature"}),
+    "tune": ("--no-tuning", {"action": "store_false", "help": "fit the default forest only"}),
     "model_path": ("--model", {"required": True, "help": "a saved model"}),
     "registry": ("--registry", {"required": True, "help": "the output folder of refresh-model"}),
     "run_id": ("--run-id", {"help": "the run to resume"}),
@@ -203,6 +226,12 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. An option that is left out keeps the job's own default."""
     parser = argparse.ArgumentParser("shelfcast", description="Retail demand analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--single-line-csv",
+        dest="multi_line",
+        action="store_false",
+        help="promise that no CSV field holds a line break, so that large files can be split",
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
         about = inspect.getdoc(command.job)
@@ -231,7 +260,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     arguments = {name: given[name] for name in command.parameters if name in given}
     for name in arguments.keys() & INPUTS.keys():
-        arguments[name] = INPUTS[name].read(spark, given[name], name in command.streams)
+        as_stream = name in command.streams
+        arguments[name] = INPUTS[name].read(spark, given[name], as_stream, given["multi_line"])
         if name in command.rescanned and holds_csv(spark, given[name]):
             arguments[name] = materialize(arguments[name])
     result = command.job(**arguments)

@@ -13,11 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import constant_array
 from shelfcast.operators.calendar import EVENT_FLAGS
 from shelfcast.operators.columns import named
 from shelfcast.operators.rows import spread
-from shelfcast.schemas import BENEFIT_FLAGS, PERIOD_KEYS, SERIES_IDS, day_columns
+from shelfcast.operators.wide import is_day_of
+from shelfcast.schemas import BENEFIT_FLAGS, PERIOD_KEYS, SERIES_IDS
 
 # The hierarchy level, and its one member, that stands for the whole chain or assortment.
 ALL = "all"
@@ -32,6 +32,11 @@ def _calendar_totals() -> list[Column]:
     ]
 
 
+def calendar_periods(days: DataFrame) -> DataFrame:
+    """The periods of a cleaned calendar, with all that a rollup says of them apart from sales."""
+    return days.groupBy(*PERIOD_KEYS).agg(*_calendar_totals())
+
+
 def roll_up_days(daily: DataFrame, period: Sequence[str] = PERIOD_KEYS) -> DataFrame:
     """Roll up long rows that carry the six ids, ``sales`` and the cleaned calendar's columns."""
     return daily.groupBy(*SERIES_IDS, *period).agg(
@@ -52,9 +57,8 @@ def roll_up_wide(
     The cleaned calendar ``days`` says which columns form a period; other day columns are dropped.
     There is at most one period per day column, which bounds the list collected and broadcast.
     """
-    in_extract = F.array_contains(constant_array(day_columns(wide.columns), "string"), F.col("d"))
     periods = (
-        days.where(in_extract)
+        days.where(is_day_of(wide))
         .groupBy(*period)
         .agg(F.collect_list("d").alias("_columns"), *_calendar_totals())
         .toArrow()

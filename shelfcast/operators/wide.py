@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import constant_array
@@ -18,6 +18,11 @@ from shelfcast.operators.windows import lag_name, null_as_blank, rolling_names,
 from shelfcast.schemas import day_columns, day_number, id_columns
 
 
+def is_day_of(wide: DataFrame) -> Column:
+    """Whether the extract has a column for the day ``d``."""
+    return F.array_contains(constant_array(day_columns(wide.columns), "string"), F.col("d"))
+
+
 def unpivot_days(wide: DataFrame, days: Sequence[str] | None = None) -> DataFrame:
     """One row per series and day: the ids, ``d`` and ``sales``. Null cells stay.
 

@@ -1,27 +1,27 @@
 """The exploratory reports of the weekly panel.
 
 Each report covers all states in one job and keeps them apart by ``state_id``. It picks its columns
-by type. Where a report is broken down further, ``group`` names the column, or is None to take each
-state as a whole.
+by type. Where a report is broken down further, ``group`` names the column or columns, or is None
+to take each state as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators import profile
 from shelfcast.operators.autocorrelation import autocorrelation
-from shelfcast.operators.columns import numeric_columns, text_columns
+from shelfcast.operators.columns import named, numeric_columns, text_columns
 from shelfcast.operators.correlation import correlation_matrix
 from shelfcast.operators.decomposition import MULTIPLICATIVE, decompose
 from shelfcast.operators.histogram import fixed_width_histogram
 from shelfcast.operators.kruskal import kruskal_wallis
 from shelfcast.operators.rows import union_all
-from shelfcast.plans.stationarity import state_and_group_tests
+from shelfcast.plans.stationarity import series_tests, state_and_group_tests
 from shelfcast.schemas import check_columns
 from shelfcast.session import run_together
 from shelfcast.sources import files, runs
@@ -30,6 +30,9 @@ from shelfcast.sources.outputs import write_parquet
 STATE, CATEGORY = "state_id", "cat_id"
 COLUMN_BIN_WIDTH = 0.4
 
+Group = str | Sequence[str] | None
+Report = Callable[[DataFrame], DataFrame]
+
 
 def numeric_profile(weekly: DataFrame) -> DataFrame:
     """The mean, exact median, range and standard deviation of every number column."""
@@ -63,76 +66,126 @@ def sales_differences(weekly: DataFrame) -> DataFrame:
     return kruskal_wallis(weekly, "sales_sum", factors, [STATE])
 
 
-def _groups(group: str | None) -> list[str]:
-    return [STATE] if group in (None, STATE) else [STATE, group]
+def _groups(group: Group) -> list[str]:
+    names = [group] if isinstance(group, str) else group or []
+    return list(dict.fromkeys([STATE, *names]))
 
 
-def column_histograms(weekly: DataFrame, group: str | None = CATEGORY) -> DataFrame:
+def column_histograms(weekly: DataFrame, group: Group = CATEGORY) -> DataFrame:
     """The distribution of every number column."""
     return fixed_width_histogram(weekly, numeric_columns(weekly), COLUMN_BIN_WIDTH, _groups(group))
 
 
-def mean_trend(weekly: DataFrame, group: str | None = CATEGORY) -> DataFrame:
+def mean_trend(weekly: DataFrame, group: Group = CATEGORY) -> DataFrame:
     """The mean of every number column over time, with a 95% band."""
     return profile.mean_trend(weekly, numeric_columns(weekly), _groups(group))
 
 
-def correlations(weekly: DataFrame, group: str | None = CATEGORY) -> DataFrame:
+def correlations(weekly: DataFrame, group: Group = CATEGORY) -> DataFrame:
     """The Pearson matrix of the number columns."""
     return correlation_matrix(weekly, numeric_columns(weekly), _groups(group))
 
 
-def sales_autocorrelation(weekly: DataFrame, group: str | None = CATEGORY) -> DataFrame:
+def sales_autocorrelation(weekly: DataFrame, group: Group = CATEGORY) -> DataFrame:
     """The autocorrelation of total weekly sales."""
     return autocorrelation(weekly, _groups(group))
 
 
 def sales_decomposition(
-    weekly: DataFrame, group: str | None = CATEGORY, period: int = 12, model: str = MULTIPLICATIVE
+    weekly: DataFrame, group: Group = CATEGORY, period: int = 12, model: str = MULTIPLICATIVE
 ) -> DataFrame:
     """Total weekly sales split into a trend, a season of ``period`` rows and a residual."""
     return decompose(weekly, _groups(group), period, model)
 
 
-def available_reports(group: str | None = CATEGORY) -> dict[str, Callable[[DataFrame], DataFrame]]:
+def _grouped_reports(group: Group) -> dict[str, Report]:
+    return {
+        "histogram_fixed": partial(column_histograms, group=group),
+        "mean_trend": partial(mean_trend, group=group),
+        "corr_matrix": partial(correlations, group=group),
+        "autocorrelation": partial(sales_autocorrelation, group=group),
+        "seasonal_decompose": partial(sales_decomposition, group=group),
+    }
+
+
+def available_reports(group: Group = CATEGORY) -> dict[str, Report]:
     """The reports by the names under which they are written."""
     return {
         "numeric_profile": numeric_profile,
         "distinct_counts": distinct_counts,
         "value_counts": value_counts,
         "top_categories": top_categories,
-        "histogram_fixed": partial(column_histograms, group=group),
-        "mean_trend": partial(mean_trend, group=group),
-        "corr_matrix": partial(correlations, group=group),
         "kruskal_wallis": sales_differences,
-        "autocorrelation": partial(sales_autocorrelation, group=group),
-        "seasonal_decompose": partial(sales_decomposition, group=group),
-        "adf_by_category": partial(state_and_group_tests, group=group),
+        **_grouped_reports(group),
+        "adf_by_category": partial(state_and_group_tests, groups=_groups(group)[1:]),
     }
 
 
 def explore_states(
-    weekly: DataFrame,
-    output: str,
-    names: Sequence[str] | None = None,
-    group: str | None = CATEGORY,
+    weekly: DataFrame, output: str, names: Sequence[str] | None = None, group: Group = CATEGORY
 ) -> DataFrame:
     """Write the named reports, all by default, state by state under the run time.
 
     Returns ``state_id, report, n_rows``, counted from what was written.
     """
     check_columns(text_columns(weekly), _groups(group), "the text of the weekly panel")
-    known = available_reports(None if group == STATE else group)
+    known = available_reports(group)
     unknown = [name for name in names or () if name not in known]
     if unknown:
         raise ValueError(f"unknown reports {unknown}; choose from {list(known)}")
-    spark, run = weekly.sparkSession, runs.new_run(output, "exploration")
+    chosen = {name: known[name] for name in names or known}
+    written = _write_reports(weekly, chosen, runs.new_run(output, "exploration"))
+    rows = (report.select(STATE, F.lit(name).alias("report")) for name, report in written.items())
+    return union_all(rows).groupBy(STATE, "report").agg(F.count("*").alias("n_rows"))
 
+
+def explore_groups(
+    weekly: DataFrame, output: str, group: Group = ("store_id", CATEGORY)
+) -> DataFrame:
+    """Write the six grouped reports state by state, and sum each group up in one row.
+
+    A group that a test cannot handle has nulls there, and the job goes on.
+    """
+    keys = _groups(group)
+    check_columns(text_columns(weekly), keys, "the text of the weekly panel")
+    reports = {**_grouped_reports(group), "adf_test": partial(series_tests, keys=keys)}
+    written = _write_reports(weekly, reports, runs.new_run(output, "group_exploration"))
+    return _group_summaries(written, keys)
+
+
+def _group_summaries(written: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each report contributes columns of its own, which one aggregate lines up without a join."""
+
+    def summarize(report: str, rows: str = "true", **columns: Column) -> DataFrame:
+        return written[report].where(rows).groupBy(*keys).agg(*named(columns))
+
+    sales = "column_name = 'sales_sum'"
+    sales_and_price = "column_a = 'sales_sum' AND column_b = 'sell_price'"
+    parts = [
+        summarize("adf_test", n_dates=F.max("n")),
+        summarize("histogram_fixed", sales, n_sales_bins=F.count("*")),
+        summarize("mean_trend", sales, peak_mean_sales=F.max("mean_value")),
+        summarize("corr_matrix", sales_and_price, price_correlation=F.max("correlation")),
+        summarize("autocorrelation", "lag = 1", acf_1=F.max("acf")),
+        summarize(
+            "seasonal_decompose",
+            decompose_status=F.max("status"),
+            seasonal_range=F.max("seasonal") - F.min("seasonal"),
+        ),
+        written["adf_test"].select(*keys, "adf_statistic", "pvalue", "stationarity"),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    found = {name: F.max(name) for name in stacked.columns if name not in keys}
+    return stacked.groupBy(*keys).agg(*named(found))
+
+
+def _write_reports(
+    weekly: DataFrame, reports: Mapping[str, Report], run: str
+) -> dict[str, DataFrame]:
     def write(name: str) -> DataFrame:
-        written = write_parquet(known[name](weekly), files.join(run, name), split_by=STATE)
-        return written.select(STATE, F.lit(name).alias("report"))
+        return write_parquet(reports[name](weekly), files.join(run, name), split_by=STATE)
 
-    chosen = dict.fromkeys(names or known)
-    written = run_together(spark, [partial(write, name) for name in chosen], at_once=len(chosen))
+    spark = weekly.sparkSession
+    written = run_together(spark, [partial(write, name) for name in reports], len(reports))
     runs.mark_complete(spark, run)
-    return union_all(written).groupBy(STATE, "report").agg(F.count("*").alias("n_rows"))
+    return dict(zip(reports, written))

@@ -12,7 +12,7 @@ from shelfcast.functions.statistics import stationarity_label
 from shelfcast.operators.dickey_fuller import dickey_fuller
 from shelfcast.operators.histogram import auto_histogram, density_grid, fixed_width_histogram
 from shelfcast.operators.lookup import lookup_join
-from shelfcast.operators.rollup import ALL, level_totals, series_totals
+from shelfcast.operators.rollup import ALL, series_totals
 from shelfcast.operators.windows import series_window
 from shelfcast.schemas import SERIES_KEYS, optional, required
 from shelfcast.sources import runs
@@ -76,20 +76,13 @@ def stationarity_report(weekly: DataFrame, output: str, tests_path: str | None =
     return write_csv(report, runs.new_run(output, "sales_by_stationarity"))
 
 
-def state_and_group_tests(weekly: DataFrame, group: str | None = "cat_id") -> DataFrame:
-    """Test the total sales of each state, and of each category (or other ``group``) within it."""
-    totals = level_totals(
-        weekly,
-        {("level", "member"): [ALL, group] if group else [ALL]},
-        by=["state_id", "date_max"],
-        amounts={"sales_sum": F.col("sales_sum")},
-    )
-    return series_tests(totals, ["level", "state_id", "member"]).select(
-        F.when(F.col("level") == ALL, "state").otherwise("category").alias("level"),
-        "state_id",
-        F.col("member").alias(group or "member"),
-        *TEST_RESULT.names,
-    )
+def state_and_group_tests(weekly: DataFrame, groups: Sequence[str] = ("cat_id",)) -> DataFrame:
+    """Test the total sales of each state, and of each category (or other ``groups``) within it."""
+    levels = F.explode(F.lit(["state", "category"] if groups else ["state"]))
+    is_state = F.col("level") == "state"
+    members = {name: F.when(is_state, ALL).otherwise(F.col(name)) for name in groups}
+    totals = series_totals(weekly, ["state_id", *groups]).withColumn("level", levels)
+    return series_tests(totals.withColumns(members), ["level", "state_id", *groups])
 
 
 def label_counts(tests: DataFrame) -> DataFrame:

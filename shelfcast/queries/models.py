@@ -106,6 +106,14 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return multi_step.recursive_forecast(Tables(spark, data_dir).weekly())
 
 
+def forecast_coming_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the priced periods after the extract, from a model of the whole history."""
+    tables = Tables(spark, data_dir)
+    return multi_step.forecast_coming_weeks(
+        tables.wide_sales(), tables.calendar(), tables.prices(), fresh_folder(spark, "coming")
+    )
+
+
 def refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision between the model saved before the hold-out weeks and one retrained after."""
     weekly = Tables(spark, data_dir).weekly()

@@ -91,3 +91,17 @@ SELECT store_id, dept_id, count(*) AS n_weeks, count(sell_price) AS n_priced,
     coalesce(sum(total) FILTER (sell_price IS NULL), 0)::BIGINT AS unpriced_units
 FROM weeks LEFT JOIN (SELECT DISTINCT * FROM sell_prices) USING (store_id, item_id, wm_yr_wk)
 GROUP BY ALL"""
+
+EXPORT_PREPARATION_STAGES = f"""
+WITH daily AS (FROM ({UNPIVOT_DAYS}) LEFT JOIN retail_calendar USING (d)),
+staged AS (
+    SELECT 'joined' AS stage, state_id, id, sales AS units,
+        (event_name_1 IS NOT NULL)::INT + (event_name_2 IS NOT NULL)::INT AS events FROM daily
+    UNION ALL SELECT 'cleaned', state_id, id, sales, {EVENT_1} + {EVENT_2} FROM daily
+    UNION ALL SELECT 'weekly', state_id, id, sales_sum, event_sum FROM ({WEEKLY_ROLLUP})
+    UNION ALL SELECT 'priced', state_id, id, sales_sum, event_sum FROM ({PREPARE_WEEKLY}))
+SELECT stage, state_id, count(id) AS n_rows, count(DISTINCT id) AS n_series,
+    coalesce(sum(units), 0)::BIGINT AS units, coalesce(sum(events), 0)::BIGINT AS n_events
+FROM (SELECT unnest(['joined', 'cleaned', 'weekly', 'priced']) AS stage)
+CROSS JOIN (SELECT unnest(['CA', 'TX', 'WI']) AS state_id)
+LEFT JOIN staged USING (stage, state_id) GROUP BY ALL"""

@@ -9,7 +9,7 @@ from shelfcast.operators import profile, sketches
 from shelfcast.operators.bootstrap import bootstrap_mean_band
 from shelfcast.operators.columns import text_columns
 from shelfcast.operators.histogram import fixed_width_histogram
-from shelfcast.plans import exploration, sales_patterns
+from shelfcast.plans import event_lift, exploration, sales_patterns
 from shelfcast.plans.stationarity import SALES_BIN_WIDTH
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import fresh_folder
@@ -21,6 +21,18 @@ def explore_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.explore_states(weekly, fresh_folder(spark, "exploration"))
 
 
+def explore_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six grouped reports of every store and category, and sum each group up."""
+    weekly = Tables(spark, data_dir).weekly()
+    return exploration.explore_groups(weekly, fresh_folder(spark, "exploration"))
+
+
+def event_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each named event lifts daily sales over nearby ordinary days."""
+    tables = Tables(spark, data_dir)
+    return event_lift.event_sales_lift(tables.wide_sales(), tables.named_calendar())
+
+
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, exact median, range and spread of each weekly number column, per state."""
     return exploration.numeric_profile(Tables(spark, data_dir).weekly())

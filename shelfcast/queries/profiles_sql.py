@@ -1,7 +1,7 @@
 """DuckDB SQL for the exact profile queries, and the parts of it that other modules build on."""
 
 from shelfcast.queries.features_sql import correlation_pairs
-from shelfcast.queries.preparation_sql import IDS
+from shelfcast.queries.preparation_sql import IDS, UNPIVOT_DAYS
 
 NUMBERS = [
     *("wm_yr_wk", "month", "snap_ca_sum", "snap_tx_sum", "snap_wi_sum", "sales_mean"),
@@ -132,3 +132,18 @@ SELECT state_id, cat_id, date_max, column_name, count(*) AS n, avg(value) AS mea
     mean_value - 1.959964 * stddev_samp(value) / sqrt(n) AS band_lo,
     mean_value + 1.959964 * stddev_samp(value) / sqrt(n) AS band_hi
 FROM ({NUMBER_VALUES}) WHERE value IS NOT NULL GROUP BY state_id, cat_id, date_max, column_name"""
+
+EVENT_SALES_LIFT = f"""
+WITH cells AS (
+    SELECT id, state_id, cat_id, sales, weekday, date::DATE AS day,
+        list_distinct([event_name_1, event_name_2]) AS names
+    FROM ({UNPIVOT_DAYS}) JOIN retail_calendar USING (d) WHERE sales IS NOT NULL),
+compared AS (
+    SELECT own.*, avg(usual.sales) AS baseline
+    FROM cells own JOIN cells usual USING (id, weekday)
+    WHERE len(own.names) > 0 AND len(usual.names) = 0 AND abs(own.day - usual.day) <= 28
+    GROUP BY ALL)
+SELECT state_id, cat_id, event_name, count(*) AS n_cells, sum(sales)::BIGINT AS units,
+    sum(baseline) AS baseline_units,
+    CASE WHEN sum(baseline) > 1e-6 THEN sum(sales) / sum(baseline) - 1 END AS lift
+FROM (SELECT *, unnest(names) AS event_name FROM compared) GROUP BY ALL"""

@@ -69,6 +69,31 @@ def test_from_raw_csv_files_to_scored_rows(small, run, tmp_path):
     assert again == pytest.approx(results.predictions.tolist())
 
 
+def test_plain_feature_files_train_without_ids_or_splits(small, tmp_path, output):
+    table = run_sql(small.folder, features_sql.BUILD_FEATURES).to_pandas()
+    table = table.drop(columns=["id", "split"]).replace({"state_id": {"NV": "NA", "WI": None}})
+    # The test file holds early dates and equal rows, and only the train file has an index.
+    test = pd.concat([table[table.month == 1]] * 2)
+    table[table.month > 1].to_csv(tmp_path / "train.csv")
+    test.to_csv(tmp_path / "test.csv", index=False)
+    files = [f"--{split}={tmp_path / split}.csv" for split in ("train", "test")]
+    cli.main(["--single-line-csv", "train", *files, "--no-tuning", "--output", output])
+
+    results = read_output(runs.latest_run(small.spark, output, "test_results"))
+    assert sorted(results.actuals) == sorted(test.dropna().sales_sum)
+    assert "id" not in results and results.predictions.notna().all()
+    assert runs.latest_run(small.spark, output, "grid_scores") is None
+
+
+def test_several_columns_can_divide_a_state(odd, output):
+    options = ["--weekly", odd.path("weekly_sales"), "--reports", "adf_by_category"]
+    cli.main(["explore", *options, "--group", "store_id", "cat_id", "--output", output])
+    run = runs.latest_run(odd.spark, output, "exploration")
+    tests = odd.spark.read.parquet(f"{run}/adf_by_category").where("level = 'category'")
+    keys = ["state_id", "store_id", "cat_id"]
+    assert_same_table(tests.select(*keys), odd.weekly().select(*keys).distinct())
+
+
 def test_a_csv_panel_is_explored_without_its_index(small, run, tmp_path):
     path = tmp_path / "weekly.csv"
     pd.read_parquet(small.path("weekly_sales")).to_csv(path)

@@ -44,3 +44,25 @@ def test_reports_and_the_grouping_can_be_chosen(odd, output):
     assert {row.n_rows for row in undivided.collect()} == {1}
     with pytest.raises(ValueError, match="pie_chart"):
         exploration.explore_states(odd.weekly(), output, ["pie_chart"])
+
+
+def test_groups_of_several_columns_are_summed_up_from_their_own_rows(odd, output):
+    weekly, keys = odd.weekly(), ["state_id", "store_id", "cat_id"]
+    summary = exploration.explore_groups(weekly, output)
+    rows = {row[:3]: row for row in summary.collect()}
+    groups = weekly.toPandas().groupby(keys)
+    assert set(rows) == set(groups.groups)
+    for key, own in groups:
+        row, totals = rows[key], own.groupby("date_max").sales_sum.sum()
+        assert (row.n_dates, row.n_sales_bins) == (len(totals), own.sales_sum.nunique())
+        assert row.peak_mean_sales == pytest.approx(own.groupby("date_max").sales_sum.mean().max())
+        assert (row.seasonal_range is None) == (row.decompose_status != "ok")
+        if len(totals) > 20 and own.sales_sum.nunique() > 1:
+            centred = (totals - totals.mean()).to_numpy()
+            assert row.acf_1 == pytest.approx(centred[1:] @ centred[:-1] / (centred @ centred))
+            assert row.stationarity == (row.pvalue < 0.05)
+        if row.price_correlation is not None:
+            assert row.price_correlation == round(own.sales_sum.corr(own.sell_price), 3)
+
+    alone = exploration.explore_groups(weekly.where("state_id = 'WI'"), output, keys[::-1])
+    assert_same_table(alone.select(*summary.columns), summary.where("state_id = 'WI'"))

@@ -13,11 +13,12 @@ from shelfcast.plans import backtest, features, multi_step, state_models, traini
 from shelfcast.plans.end_to_end import ForecastRun
 from shelfcast.plans.model_refresh import ModelRegistry
 from shelfcast.queries.features_sql import LEAK_FREE_FEATURES, TRAINING_FRAME
-from shelfcast.queries.preparation_sql import PREPARE_WEEKLY
-from shelfcast.schemas import SchemaError
+from shelfcast.queries.preparation_sql import EVENT_1, EVENT_2, PREPARE_WEEKLY
+from shelfcast.schemas import WEEKLY_PANEL, SchemaError
 from shelfcast.sources import runs
 from shelfcast.sources.outputs import part_path
 from tests.comparison import assert_same_table, log_r_squared, rows_of, run_sql
+from tests.made_up import frame
 from tests.stopping import file_states, stopped_while_writing
 
 FEW_TREES = ForestSettings(n_trees=5)
@@ -59,6 +60,46 @@ def test_each_state_is_modelled_from_its_own_rows(medium, output):
     assert runs.is_complete(medium.spark, f"{texas}/encodings")
 
 
+def test_states_with_a_handful_of_train_rows_get_forecasts_in_their_range(spark, output):
+    sales = {"one": [106], "two": [106, 301], "five": [90, 120, 95, 110, 100]}
+    rows = []
+    for state, trained in sales.items():
+        days = [*(date(2016, 4, n) for n in range(1, len(trained) + 2)), date(2016, 4, 29)]
+        for day, units in zip(days, [7, *trained, 7]):
+            ids = (state, "item", "dept", "cat", state, state)
+            rows.append((*ids, day.day, 4, day, 0, 0, 0, units / 7, units, units, 0, 0, 1.0))
+    forecasts = state_models.forecast_per_state(frame(spark, WEEKLY_PANEL, rows), output).collect()
+
+    run = runs.latest_run(spark, output, "state_models")
+    any_row = spark.range(1).selectExpr(*[f"1 AS {name}" for name in state_models.STATE_FEATURES])
+    assert sorted(row.n_train for row in forecasts) == [1, 2, 5]
+    for row in forecasts:
+        reloaded = Forest.load(spark, f"{part_path(run, 'state_id', row.state_id)}/model")
+        again = math.exp(reloaded.predict(any_row).first().model_output) - 0.01
+        low, high = min(sales[row.state_id]), max(sales[row.state_id])
+        for forecast in (row.predictions, again):
+            assert forecast == pytest.approx(low) if low == high else low < forecast < high
+
+
+def test_the_coming_weeks_are_the_priced_periods_after_the_extract(odd, output):
+    inputs = odd.wide_sales(), odd.calendar(), odd.prices()
+    forecasts = multi_step.forecast_coming_weeks(*inputs, output, FEW_TREES)
+    expected = f"""
+        WITH periods AS (
+            SELECT wm_yr_wk, month, max(date::DATE) date_max, sum({EVENT_1} + {EVENT_2}) n_events
+            FROM retail_calendar WHERE date::DATE > (SELECT max(date_max) FROM ({PREPARE_WEEKLY}))
+            GROUP BY ALL)
+        SELECT id, state_id, wm_yr_wk, month, date_max,
+            row_number() OVER (PARTITION BY id ORDER BY date_max)::INT AS step,
+            n_events::BIGINT AS event_sum, sell_price
+        FROM sales_wide JOIN (SELECT DISTINCT * FROM sell_prices) USING (store_id, item_id)
+        JOIN periods USING (wm_yr_wk) WHERE sell_price IS NOT NULL"""
+    assert_same_table(forecasts.drop("predictions"), run_sql(odd.folder, expected))
+    assert forecasts.dropna().where("step > 1").count() > 0
+    run = runs.latest_run(odd.spark, output, "coming_weeks")
+    assert all(runs.is_complete(odd.spark, f"{run}/{name}") for name in ("model", "encodings"))
+
+
 def forecast_row_by_row(table, forest):
     """The step and prediction of each test row, with one call of the model at a time."""
     found = {}
@@ -136,7 +177,7 @@ def test_a_stopped_run_resumes_from_its_finished_stages(medium, output):
         return ForecastRun(*inputs, output, "weekly", settings=FEW_TREES)
 
     with pytest.raises(FileNotFoundError, match="panel has not finished"):
-        run().run_stage("encodings")
+        run().run_stage("features")
     for stage in ("features", "forecasts"):
         with stopped_while_writing(f"/{stage}_"):
             run().run()

@@ -7,14 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast import schemas
 from shelfcast.operators.calendar import clean_calendar, join_calendar
 from shelfcast.operators.rollup import roll_up_days, roll_up_wide
 from shelfcast.operators.wide import unpivot_days
-from shelfcast.plans import exports, preparation, validation
+from shelfcast.plans import exports, preparation, stage_exports, validation
+from shelfcast.queries.preparation_sql import UNPIVOT_DAYS
 from shelfcast.sources.outputs import read_latest_snapshot
-from tests.comparison import assert_same_table, rows_of
+from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.made_up import SERIES, frame
 from tests.stopping import file_states
 
@@ -84,3 +86,15 @@ def test_the_sorted_export_is_in_order_when_read_by_file_name(small, output):
     assert list(rows[0]) == ["row_index", *schemas.WEEKLY_PANEL.names]
     assert [int(row["row_index"]) for row in rows] == list(range(weekly.count()))
     assert rows == sorted(rows, key=lambda row: (row["date_max"], row["id"]))
+
+
+def test_a_saved_stage_keeps_the_names_of_weekdays_and_events(odd, output):
+    inputs = odd.wide_sales(), odd.named_calendar(), odd.prices()
+    assert stage_exports.export_stages(*inputs, output, ["joined"]).count() == 3
+    assert [path.name.partition("_")[0] for path in Path(output).iterdir()] == ["joined"]
+    joined = f"FROM ({UNPIVOT_DAYS}) LEFT JOIN retail_calendar USING (d)"
+    expected = run_sql(odd.folder, f"{joined} WHERE state_id IN {schemas.STATES}")
+    schema = from_arrow_schema(expected.schema)
+    assert_same_table(read_latest_snapshot(odd.spark, output, "joined", schema), expected)
+    with pytest.raises(ValueError, match="monthly"):
+        stage_exports.export_stages(*inputs, output, ["monthly"])
