@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.functions.arrays import quoted
 from shelfcast.operators.lookup import lookup_join
-from shelfcast.sources.workspace import Measured, measure
+from shelfcast.sources.workspace import Measured, materialize, measure
 
 Kernel = Callable[..., Sequence]
 
@@ -131,6 +131,17 @@ def attach(
     return joined.drop("key").toDF(*kept, *added)
 
 
+def join_stored(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Shuffle-join ``rows``, in which any key may be hot, to an aggregate of any size.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
+    shuffle, which an aggregate does not. So the table is stored first.
+    """
+    return rows.join(materialize(table).hint("merge"), on, how)
+
+
 def group_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, followed by the number of rows."""
     changes = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])

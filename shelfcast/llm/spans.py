@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import annotate, as_lists, column, list_bounds, owners
 from shelfcast.llm.words import WordRule, Words
@@ -29,6 +32,16 @@ def merge_by_row(
     return firsts >> 32, firsts.astype(np.int32), ends.astype(np.int32)
 
 
+def collect_spans(spans: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """One row for each key, whose column ``name`` lists the union of its rows (first, end)."""
+
+    def merge(listed: pa.ListArray) -> list:
+        return [_as_spans(*_merged(listed), len(listed))]
+
+    collected = spans.groupBy(*keys).agg(F.collect_set(F.struct("first", "end")).alias(name))
+    return annotate(collected, [F.col(name)], merge, f"{name} {SPANS}")
+
+
 def cut_spans(
     docs: DataFrame, text_col: str, spans_col: str, count_col: str, rule: WordRule
 ) -> DataFrame:
@@ -40,8 +53,7 @@ def cut_spans(
 
     def cut(texts: pa.Array, spans: pa.ListArray) -> list:
         words = Words(texts, rule)
-        listed = (field.to_numpy() for field in spans.flatten().flatten())
-        rows, firsts, ends = merge_by_row(owners(list_bounds(spans)), *listed)
+        rows, firsts, ends = _merged(spans)
         next_starts = np.append(words.starts, len(words.data))
         cut_from = next_starts[words.bounds[rows] + firsts]
         cut_to = np.minimum(next_starts[words.bounds[rows] + ends], words.text_bounds[rows + 1])
@@ -53,12 +65,21 @@ def cut_spans(
             keep_to = [*cut_from[own], words.text_bounds[row + 1]]
             kept[row] = b"".join(words.data[a:b] for a, b in zip(keep_from, keep_to))
         n_cut = np.bincount(rows, ends - firsts, len(texts)).astype(np.int64)
-        merged = pa.StructArray.from_arrays([firsts, ends], ["first", "end"])
-        return [words.counts, n_cut, as_lists(merged, bounds), _as_text(kept)]
+        return [words.counts, n_cut, _as_spans(rows, firsts, ends, len(texts)), _as_text(kept)]
 
     schema = f"n_words long, {count_col} long, {spans_col} {SPANS}, kept_text string"
     return annotate(docs, [column(text_col), column(spans_col)], cut, schema)
 
 
+def _merged(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    firsts, ends = (field.to_numpy() for field in spans.flatten().flatten())
+    return merge_by_row(owners(list_bounds(spans)), firsts, ends)
+
+
+def _as_spans(rows: np.ndarray, firsts: np.ndarray, ends: np.ndarray, n_rows: int) -> pa.ListArray:
+    spans = pa.StructArray.from_arrays([firsts, ends], ["first", "end"])
+    return as_lists(spans, np.searchsorted(rows, np.arange(n_rows + 1)))
+
+
 def _as_text(encoded: list[bytes | None]) -> pa.Array:
     return pa.array(encoded, pa.binary()).view(pa.string())
