@@ -6,11 +6,13 @@ about a megabyte at a time, so a worker's memory does not follow Spark's batch s
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -49,6 +51,22 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
+def share(df: DataFrame, model: object) -> Broadcast:
+    """Broadcast a model of bounded size with its code, so executors need not install this package.
+
+    A worker unpacks it once, and keeps whatever the model caches for its later tasks.
+    """
+    return df.sparkSession.sparkContext.broadcast(_Packed(model))
+
+
+class _Packed:
+    def __init__(self, model: object):
+        self.payload = cloudpickle.dumps(model)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self.payload,)
+
+
 def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Halve a batch until each piece is small or a single row."""
     if batch.num_rows > 1 and (batch.nbytes > CHUNK_BYTES or batch.num_rows > CHUNK_ROWS):

@@ -14,7 +14,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import (
@@ -25,6 +25,7 @@ from shelfcast.llm.batches import (
     column,
     list_bounds,
     pieces,
+    share,
 )
 from shelfcast.llm.vocabularies import BytePairTokenizer
 from shelfcast.operators.ranking import with_running_total
@@ -127,7 +128,7 @@ def format_conversations(
     ties by role and text. A null role or text is empty, repeated rows are repeated turns, rows
     with a null id form one conversation, and other columns are ignored.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(template or ChatTemplate())
+    shared = share(turns, template or ChatTemplate())
     rows = turns.select(
         column(id_col).alias("conv_id"),
         column(turn_col).isNull().alias("unnumbered"),
@@ -158,7 +159,7 @@ def read_conversations(formatted: DataFrame, template: ChatTemplate | None = Non
     That is the ``formatted`` text with its markers, the unescaped ``turns`` (role, text), and
     ``loss_text``: all unescaped text under the mask. Null arrays are empty.
     """
-    shared = formatted.sparkSession.sparkContext.broadcast(template or ChatTemplate())
+    shared = share(formatted, template or ChatTemplate())
 
     def read_tokens(*columns: pa.ListArray) -> list:
         own = shared.value
@@ -191,7 +192,7 @@ def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     n_copies = F.col("count")
     offset = F.col("running") - n_copies * size
 
-    def copies_before(part):
+    def copies_before(part: Column) -> Column:
         return F.greatest(F.lit(0), F.least(n_copies, F.ceil((part * part_bytes - offset) / size)))
 
     starts = (offset, F.col("running") - size)

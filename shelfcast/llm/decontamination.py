@@ -18,14 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import attach, column, map_chunks, pieces, text_digest
+from shelfcast.llm.batches import attach, column, map_chunks, pieces, share, text_digest
 from shelfcast.llm.spans import SPANS, cut_spans, merge_spans
 from shelfcast.llm.suffix_automaton import SuffixAutomaton
 from shelfcast.llm.words import ALPHANUMERIC, Words
 from shelfcast.operators.rows import spread, union_all
 from shelfcast.sources.workspace import materialize, measure
 
-# An automaton takes about 70 times the memory of its items' text.
+# An automaton takes about a hundred times the memory of its items' text.
 SHARD_BYTES = 2 << 20
 
 
@@ -90,9 +90,8 @@ def decontaminate(
 def _match_shard(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
     """The spans and items of each text that matches one shard of the benchmark."""
     rows = items.collect()
-    shared = texts.sparkSession.sparkContext.broadcast(
-        _ItemMatcher([row.id for row in rows], [row.text for row in rows], window)
-    )
+    matcher = _ItemMatcher([row.id for row in rows], [row.text for row in rows], window)
+    shared = share(texts, matcher)
 
     def match_items(keys: pa.Array, chunk: pa.Array) -> list:
         matched, *found = shared.value.match(Words(chunk, ALPHANUMERIC))

@@ -25,6 +25,7 @@ from shelfcast.llm.batches import (
     map_chunks,
     owners,
     pieces,
+    share,
     text_digest,
     unused_name,
 )
@@ -89,7 +90,7 @@ def add_fingerprints(
     fields = {source: f"{quoted(name)} string" for source, name in outputs.items()}
     if lexicon.n_rows <= max_broadcast_terms:
         terms = lexicon.frame.select("term").toArrow()["term"].to_numpy()
-        shared = docs.sparkSession.sparkContext.broadcast(np.sort(terms))
+        shared = share(docs, np.sort(terms))
 
         def fingerprint(*columns: pa.Array) -> list:
             return [_fingerprints(texts, shared.value, subset_shares, seed) for texts in columns]

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import annotate, column
+from shelfcast.llm.batches import annotate, column, share
 from shelfcast.llm.fitting import Sigmoid, sample_per_label
 from shelfcast.llm.words import utf8
 from shelfcast.operators.ranking import top_k
@@ -125,14 +125,16 @@ def train_language_model(
     return LanguageModel(tournaments[0], tuple(tournaments[1:]))
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:
+def identify_language(
+    docs: DataFrame, model: LanguageModel, *, text_col: str = "text"
+) -> DataFrame:
     """Add ``lang_family``, ``lang_pred`` and ``lang_score``, from the whole text and nothing else.
 
     The score is the family's probability times the language's within it. A text that is null or
     has no letter is 'und' with score 0. Equal votes go to the class with the safer closest duel,
     and then to the first in alphabetical order.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs, model)
 
     def predict_language(texts: pa.Array, has_letter: pa.Array) -> list:
         return shared.value.predict(texts, has_letter.to_numpy(zero_copy_only=False))

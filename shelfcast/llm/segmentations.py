@@ -26,6 +26,7 @@ from shelfcast.llm.batches import (
     column,
     list_bounds,
     map_chunks,
+    share,
     type_of,
 )
 from shelfcast.llm.lattice import Lattice, PieceVocabulary
@@ -51,7 +52,7 @@ def sample_segmentations(
     """A row for each of ``k`` different segmentations of each whole text, or for all it has.
 
     A segmentation is drawn in proportion to its unigram probability to the power ``alpha``.
-    Beside ``doc_id``, a row has its ``rank`` from 1 in the order drawn, ``piece_ids``, ``n_pieces``,
+    Beside ``doc_id``, a row has its ``rank`` in the order drawn, ``piece_ids``, ``n_pieces``,
     its ``log_prob`` among the text's segmentations, ``log_inclusion``, the log probability that
     it is among the k, and ``round_trip``, whether its ids decode to the text. Weighting the rows
     by exp(log_prob - log_inclusion) gives unbiased estimates over all segmentations.
@@ -62,17 +63,17 @@ def sample_segmentations(
     """
     if k < 1 or not 0 <= alpha <= 1:
         raise ValueError("k must be at least 1 and alpha between 0 and 1")
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary or PieceVocabulary())
+    shared = share(docs, vocabulary or PieceVocabulary())
 
     def sample_pieces(ids: pa.Array, seeds: pa.Array, texts: pa.Array) -> list:
         found = _sample_chunk(shared.value, texts, seeds.to_numpy().view(np.uint64), k, alpha)
-        rows, ranks, paths, log_probs, log_inclusions = map(list, zip(*found))
+        rows, ranks, paths, *scores = map(list, zip(*found))
         piece_ids, bounds = np.concatenate(paths), bounds_of(list(map(len, paths)))
         originals = texts.take(rows)
         listed = pa.ListArray.from_arrays(bounds, piece_ids, mask=originals.is_null())
         restored = pa.array(shared.value.decode(piece_ids, bounds), originals.type)
         round_trip = pc.equal(restored, originals.fill_null(""))
-        return [ids.take(rows), ranks, listed, np.diff(bounds), log_probs, log_inclusions, round_trip]
+        return [ids.take(rows), ranks, listed, np.diff(bounds), *scores, round_trip]
 
     rows = spread(docs).select(
         column(id_col).alias("id"),
@@ -94,7 +95,7 @@ def decode_pieces(
     Control pieces spell nothing, null ids and ids out of range spell the unknown piece, and bytes
     that are no UTF-8 become U+FFFD.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary or PieceVocabulary())
+    shared = share(encoded, vocabulary or PieceVocabulary())
 
     def spell_pieces(listed: pa.ListArray) -> list:
         texts = shared.value.decode(listed.flatten().fill_null(-1).to_numpy(), list_bounds(listed))

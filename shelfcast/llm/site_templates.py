@@ -126,8 +126,8 @@ def _main_text(page: Page, template: Collection[Element]) -> str:
     mains = [element for element in page.elements if element.is_main]
     for regions, drop_menus in ((articles, False), (mains, True)):
         if any(not deleted[region.first] for region in regions):
-            inside = _covered(page, regions)
-            return _join(page, [gone or not here for gone, here in zip(deleted, inside)], drop_menus)
+            unwanted = [gone or not held for gone, held in zip(deleted, _covered(page, regions))]
+            return _join(page, unwanted, drop_menus)
     return _join(page, deleted, drop_menus=True)
 
 

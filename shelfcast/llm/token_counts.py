@@ -15,7 +15,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import annotate, as_lists, bounds_of, column, list_bounds, owners
+from shelfcast.llm.batches import (
+    annotate,
+    as_lists,
+    bounds_of,
+    column,
+    list_bounds,
+    owners,
+    share,
+)
 from shelfcast.llm.vocabularies import BytePairTokenizer
 from shelfcast.llm.words import utf8
 from shelfcast.operators.rows import spread
@@ -54,7 +62,7 @@ def count_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer or BytePairTokenizer())
+    shared = share(docs, tokenizer or BytePairTokenizer())
     boundary = regex.compile(section_end)
 
     def attribute_tokens(texts: pa.Array, given: pa.ListArray | None = None) -> list:

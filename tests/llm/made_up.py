@@ -18,8 +18,8 @@ def prose(seed, n, vocabulary=5000):
 
 def babble(seed, syllables, n):
     """``n`` words of an invented language with these syllables."""
-    draw = random.Random(seed)
-    return " ".join("".join(draw.choices(syllables.split(), k=draw.randint(1, 3))) for _ in range(n))
+    draw, parts = random.Random(seed), syllables.split()
+    return " ".join("".join(draw.choices(parts, k=draw.randint(1, 3))) for _ in range(n))
 
 
 def documents(spark, texts):

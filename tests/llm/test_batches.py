@@ -1,6 +1,8 @@
 """The helpers that carry kernels' results into a caller's table."""
 
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,13 @@ def test_groups_reach_a_kernel_whole(spark):
     assert sorted(counted) == [(key, 1500) for key in range(20)]
 
 
+def test_a_shared_model_unpacks_where_the_package_cannot_be_imported(spark):
+    shared = batches.share(spark.range(0), VERBATIM)
+    script = "import pickle, sys; sys.modules['shelfcast'] = None; pickle.load(sys.stdin.buffer)"
+    with open(shared._path, "rb") as packed:
+        subprocess.run([sys.executable, "-c", script], stdin=packed, check=True)
+
+
 def test_a_lookup_leaves_columns_with_working_names_alone(spark, monkeypatch):
     names = ["key", "kept_0", "_salt", "a.b", "Found"]
     facts = spark.createDataFrame([(1, 2, 3, 4, 5), (None, 2, 3, 4, 5)], names)

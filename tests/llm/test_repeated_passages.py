@@ -29,7 +29,8 @@ def patchwork(seed):
     """Pieces of a few shared passages, a loop and fresh words, in any order."""
     draw, text = random.Random(seed), []
     for _ in range(draw.randrange(6)):
-        source = draw.choice([words(1, 90), words(2, 400, 3), ["a", "b"] * 40, words(draw.random(), 90)])
+        fresh = words(draw.random(), 90)
+        source = draw.choice([words(1, 90), words(2, 400, 3), ["a", "b"] * 40, fresh])
         start = draw.randrange(len(source))
         text += source[start : start + draw.randrange(60)]
     return draw.choice([" ", "\n", " \t"]).join(text)
