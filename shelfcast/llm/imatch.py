@@ -36,8 +36,9 @@ from shelfcast.sources.workspace import Measured, measure
 # The natural-log idf of a term in one document of five, and of one in 10,000.
 IDF_BAND = (math.log(5), math.log(10_000))
 
-# The share of the lexicon in each subset. Smaller subsets outlast larger edits.
-SUBSET_SHARES = (1.0,) + (2 / 3,) * 3 + (1 / 4,) * 4 + (1 / 16,) * 4 + (1 / 64,) * 4
+# The share of the lexicon in each subset. A match in one of the first four marks a near copy.
+# The smaller subsets outlast larger edits, and grade the likeness of texts that share only a part.
+SUBSET_SHARES = (1.0, *[2 / 3] * 3, *[1 / 4] * 4, *[1 / 16] * 4, *[1 / 64] * 8, *[1 / 256] * 12)
 
 MAX_BROADCAST_TERMS = 4_000_000
 SEPARATOR = ":"
