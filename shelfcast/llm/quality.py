@@ -54,7 +54,7 @@ def train_quality_model(
     labelled: DataFrame,
     *,
     sample_size: int = 2000,
-    dictionary_bytes: int = 32 * 1024,
+    dictionary_bytes: int = 110 * 1024,
     text_col: str = "text",
     label_col: str = "quality",
 ) -> QualityModel:
