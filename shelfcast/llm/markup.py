@@ -54,6 +54,7 @@ TOKEN = re.compile(
     | (?P<sign><)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -90,7 +91,7 @@ class Page:
             elif tag:
                 self._start(tag.lower(), attributes)
             elif text or sign:
-                self.fragments.append(decoded := html.unescape(text or sign))
+                self.fragments.append(decoded := _decode(text or sign))
                 if words := " ".join(decoded.split()):
                     self._blocks[-1].content.append(words)
         while len(self._open) > 1:
@@ -111,6 +112,10 @@ class Page:
             is_furniture=tag in FURNITURE_TAGS or (announced and tag not in ("html", "body")),
             is_main="main" in (tag, role),
         )
+        # Plain inline markup is not tracked, so that a stray end tag of it cannot close a block.
+        marked = tag in BLOCKS or tag == "a" or element.is_furniture or element.is_main
+        if not (marked or self._n_open[tag]):
+            return
         self._open.append(element)
         self._n_open[tag] += 1
         if tag in BLOCKS:
@@ -140,6 +145,11 @@ class Page:
         return element.tag
 
 
+def _decode(text: str) -> str:
+    """Decode character references, also those whose number is too long for Python to read."""
+    return html.unescape(OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _read_attributes(source: str) -> tuple[str, bool]:
     """An element's role, and whether its attributes hide it or announce it as furniture."""
     values = {name: "".join(forms) for name, *forms in ATTRIBUTE.findall(source.lower())}

@@ -25,6 +25,8 @@ SINGLE_PAGES = {
     "<aside><article>teaser</article></aside><div>x</div>": "x",
     '<div><a href="/">Home</a> | <a href="/b">Blog</a></div><p>see <a>this</a> too': "see this too",
     "<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>": "a\nb\nc\nd\ne",
+    f"<i><article>x</i>y &#{'9' * 5000};</article>": "xy \ufffd",
+    '<p>x <span class="ad"><span>a</span>b</span>y': "x y",
     "<div>" * 20_000 + "deep " * 200_000: " ".join(["deep"] * 200_000),
 }
 
