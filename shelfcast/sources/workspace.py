@@ -33,14 +33,18 @@ class Measured:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset, and then gets a new one that lasts until it ends.
+    """
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="shelfcast-")
+            folder = files.join(tempfile.gettempdir(), f"shelfcast-{uuid.uuid4().hex}")
+            files.create_temporary_folder(spark, folder)
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder
