@@ -10,7 +10,7 @@ from shelfcast.operators.forest import ForestSettings
 from shelfcast.plans import model_selection, training
 from shelfcast.queries import models, preparation, profiles
 from shelfcast.queries.features_sql import TRAINING_FRAME
-from tests.comparison import run_sql
+from tests.comparison import run_sql, values_of
 
 FORECASTS = "actuals double, predictions double, error double"
 
@@ -113,7 +113,8 @@ def test_the_coming_weeks_foretell_the_sales_reported_later(medium):
     assert both.predictions.corr(both.sales_sum) > 0.3
 
 
-def test_exploration_writes_eleven_reports_for_each_state(small, frame):
+def test_exploration_writes_eleven_reports_for_each_state(small):
     columns = "state_id string, report string, n_rows bigint"
     rows = result_of(profiles.explore_states, small, columns, ["state_id", "report"])
-    assert rows.state_id.value_counts().to_dict() == dict.fromkeys(frame.state_id, 11)
+    states = values_of(small.weekly(), "state_id")
+    assert rows.state_id.value_counts().to_dict() == dict.fromkeys(states, 11)

@@ -136,7 +136,7 @@ def test_cross_validation_picks_the_shallowest_of_the_best_settings(rows, expect
 
 
 def test_each_reported_score_is_that_of_a_separate_fit(rows):
-    grid = Grid((2, 5), (2, 10), n_folds=2)
+    rows, grid = rows.where("split = 'train'"), Grid((2, 5), (2, 10), n_folds=2)
     scores, _ = model_selection.cross_validate(rows, grid)
     items = sorted(set(values_of(rows.select("series.item_id"), "item_id")))
     in_first_fold = F.col("series.item_id").isin(items[: (len(items) + 1) // 2])
