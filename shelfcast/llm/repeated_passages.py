@@ -27,6 +27,7 @@ from shelfcast.llm.batches import (
     bounds_of,
     column,
     group_bounds,
+    join_stored,
     list_bounds,
     map_chunks,
     map_groups,
@@ -35,7 +36,7 @@ from shelfcast.llm.batches import (
     text_digest,
     type_of,
 )
-from shelfcast.llm.spans import cut_spans, merge_by_row
+from shelfcast.llm.spans import collect_spans, cut_spans, merge_by_row
 from shelfcast.llm.words import MIX_SECOND, VERBATIM, Words
 from shelfcast.operators.rows import spread
 from shelfcast.sources.workspace import materialize
@@ -66,11 +67,8 @@ def remove_repeated_passages(
     texts = docs.select(
         key.alias("key"), F.lit(1).cast("long").alias("copies"), column(text_col).alias("text")
     )
-    spans = (
-        _locate_repeats(texts, window, min(ANCHOR_WORDS, window), max_variants)
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("first", "end")).alias("removed_spans"))
-    )
+    found = _locate_repeats(texts, window, min(ANCHOR_WORDS, window), max_variants)
+    spans = collect_spans(found, ["key"], "removed_spans")
     return cut_spans(attach(docs, key, spans), text_col, "removed_spans", "n_removed", VERBATIM)
 
 
@@ -81,7 +79,7 @@ def _locate_repeats(
     excerpts = materialize(_excerpts(texts, window, anchor_words))
     occurrences = F.sum(F.col("copies") * F.col("n_anchors")).alias("n")
     recurring = excerpts.groupBy("anchor").agg(occurrences).where("n > 1")
-    candidates = materialize(excerpts.join(recurring.hint("merge"), "anchor", "left_semi"))
+    candidates = materialize(join_stored(excerpts, recurring.drop("n"), "anchor", "left_semi"))
     variants = materialize(_variant_texts(texts, candidates, max_variants))
 
     dealt_again = F.col("crowded") & F.lit(anchor_words < window)
@@ -91,9 +89,8 @@ def _locate_repeats(
         by_window = _locate_repeats(crowded, window, window, max_variants)
         found = found.unionByName(by_window.select("key.*", "first", "end"))
 
-    places = found.groupBy(*VARIANT).agg(F.collect_list(F.struct("first", "end")).alias("spans"))
     return (
-        candidates.join(places.hint("merge"), VARIANT)
+        join_stored(candidates, collect_spans(found, VARIANT, "spans"), VARIANT)
         .select("key", "offset", F.inline("spans"))
         .select("key", *((F.col("offset") + F.col(edge)).alias(edge) for edge in ("first", "end")))
     )
