@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Each step is an aggregate and a join, so no node's neighbours are ever gathered in one place.
+Each step is an aggregate and a salted lookup, so no node's neighbours are gathered in one place.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.lookup import lookup_join
 from shelfcast.sources.workspace import materialize
 
 
@@ -28,7 +29,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    return edges.join(least.hint("merge"), "node")
+    return lookup_join(edges, least, ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

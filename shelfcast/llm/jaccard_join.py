@@ -25,6 +25,7 @@ from shelfcast.llm.batches import (
     attach,
     column,
     group_bounds,
+    join_stored,
     map_chunks,
     map_groups,
     pieces,
@@ -35,6 +36,7 @@ from shelfcast.llm.batches import (
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.minhash import Similarity
 from shelfcast.llm.words import distinct
+from shelfcast.operators.lookup import lookup_join
 from shelfcast.operators.rows import spread
 from shelfcast.sources.workspace import materialize
 
@@ -121,7 +123,7 @@ def _classes(
         F.min_by("key", F.struct(F.isnull("id"), "id", "key")).alias("keeper"),
     )
     n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
-    return members.join(classes.hint("merge"), "root").select(
+    return lookup_join(members, classes, ["root"]).select(
         "key", "class_id", "class_size", n_links.alias("n_links"), "keeper"
     )
 
@@ -154,7 +156,7 @@ def _routes(nodes: DataFrame, block_nodes: int) -> DataFrame:
         .agg(F.min("node").alias("least"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    entries = materialize(entries.join(shared.drop("n").hint("merge"), "bucket"))
+    entries = materialize(join_stored(entries, shared.drop("n"), "bucket"))
 
     # Near copies mostly agree on the least node that they share a bucket with.
     labelled = materialize(
@@ -169,10 +171,10 @@ def _routes(nodes: DataFrame, block_nodes: int) -> DataFrame:
         "node", F.xxhash64("label", salt).alias("block")
     )
 
-    placed = entries.join(blocks.hint("merge"), "node")
+    placed = materialize(entries.drop("least").join(blocks.hint("merge"), "node"))
     present = placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
     return (
-        placed.join(present.hint("merge"), "bucket")
+        join_stored(placed, present, "bucket")
         .groupBy("node", "block")
         .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
     )
