@@ -13,6 +13,7 @@ import math
 import random
 from collections.abc import Iterator, Sequence
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -124,13 +125,35 @@ def _sample_chunk(
             yield row, rank, lattice.piece.take(path), log_prob, inclusion
 
 
+class _Detours(NamedTuple):
+    """All paths that first leave a found ``path`` at a step from ``first`` to before ``end``.
+
+    ``onward[n]`` is the log probability of the path's edges from step ``n`` on.
+    """
+
+    path: np.ndarray
+    onward: np.ndarray
+    first: int
+    end: int
+
+    @property
+    def log_staying(self) -> float:
+        """The log probability of following the path through all these steps."""
+        return self.onward[self.first] - self.onward[self.end]
+
+    @property
+    def log_mass(self) -> float:
+        """The log probability of all these paths together."""
+        return self.onward[0] - self.onward[self.first] + _log_complement(self.log_staying)
+
+
 class _Search:
     """The perturbed A* search for one text. Its queue holds two kinds of sets of paths.
 
     A *branch* is all paths that begin with some edges. Its best path is a plain random one, since
-    edge probabilities already weigh all that follows. What then remains of the branch is a *rest*:
-    the other paths that agree with the found one up to some step. A rest is split one step at a
-    time, and only when it comes to the top, so the queue does not grow with the text.
+    edge probabilities already weigh all that follows. What then remains of it are the detours
+    from that path. These are split only when they come to the top, and only at the step where
+    their best one leaves, so the queue does not grow with the text.
     """
 
     def __init__(self, lattice: Lattice, text: int, seed: int):
@@ -143,19 +166,17 @@ class _Search:
     def run(self, walks: Sequence[tuple]) -> tuple[list[tuple[np.ndarray, float]], float]:
         """A path and its log probability for each walk, and the best perturbed score left."""
         found = []
-        self._push(self._gumbel(), np.zeros(0, np.int64), None, 0)
+        self._push(self._gumbel(), np.zeros(0, np.int64))
         while self.queue and len(found) < len(walks):
-            negated, _, edges, onward, step = heapq.heappop(self.queue)
-            if onward is not None:
-                self._split_rest(-negated, edges, onward, step)
+            negated, _, paths = heapq.heappop(self.queue)
+            if isinstance(paths, _Detours):
+                self._split(-negated, paths)
                 continue
-            path = self._dive(edges, *walks[len(found)])
+            path = self._dive(paths, *walks[len(found)])
             onward = np.zeros(len(path) + 1)
-            np.cumsum(self.lattice.log_prob.take(path[::-1]), out=onward[-2::-1])
+            self.lattice.log_prob.take(path[::-1]).cumsum(out=onward[-2::-1])
             found.append((path, float(onward[0])))
-            if onward[step] < 0:
-                free = self._rest_mass(onward, step) + self._gumbel()
-                self._push(-float(np.logaddexp(negated, -free)), path, onward, step)
+            self._push_below(-negated, _Detours(path, onward, len(paths), len(path)))
         return found, -self.queue[0][0] if self.queue else -math.inf
 
     def _dive(self, start: np.ndarray, walk: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -168,36 +189,33 @@ class _Search:
         tail = walk[bounds[self.first_segment + n_done] : bounds[self.end_segment]]
         return np.concatenate([head, tail])
 
-    def _split_rest(self, score: float, path: np.ndarray, onward: np.ndarray, step: int) -> None:
-        """Queue a branch for each other edge at the next fork, and the rest beyond the fork."""
-        lattice = self.lattice
-        while len(fork := lattice.edges_of(lattice.source[path[step]])) == 1:
-            step += 1
-        so_far = onward[0] - onward[step]
-        parts = [
-            (so_far + lattice.log_prob[edge], np.append(path[:step], edge), None)
-            for edge in fork
-            if edge != path[step]
-        ]
-        if onward[step + 1] < 0:
-            parts.append((self._rest_mass(onward, step + 1), path, onward))
-        draws = [mass + self._gumbel() for mass, _, _ in parts]
-        best = max(draws)
-        for draw, (_, edges, own_onward) in zip(draws, parts):
+    def _split(self, score: float, detours: _Detours) -> None:
+        """Draw the step of the best detour; queue its branches and the detours on either side."""
+        path, onward, first, end = detours
+        drawn = onward[first] - math.log1p(self.random.random() * math.expm1(detours.log_staying))
+        step = min(onward.searchsorted(drawn, "right"), onward.searchsorted(onward[end])) - 1
+        self._push_below(score, detours._replace(end=step))
+        self._push_below(score, detours._replace(first=step + 1))
+
+        lattice, taken = self.lattice, path[step]
+        others = [edge for edge in lattice.edges_of(lattice.source[taken]) if edge != taken]
+        draws = [lattice.log_prob[edge] + self._gumbel() for edge in others]
+        for edge, draw in zip(others, draws):
             # Shifts the draws so that their maximum is the score of the whole.
-            below = _log_complement(draw - best) - draw
-            self._push(-float(np.logaddexp(-score, below)), edges, own_onward, step + 1)
+            shifted = -np.logaddexp(-score, _log_complement(draw - max(draws)) - draw)
+            self._push(shifted, np.concatenate([path[:step], [edge]]))
 
-    def _push(self, score: float, edges: np.ndarray, onward: np.ndarray | None, step: int) -> None:
-        heapq.heappush(self.queue, (-score, next(self.arrivals), edges, onward, step))
+    def _push_below(self, bound: float, detours: _Detours) -> None:
+        """Queue any detours under a Gumbel draw that is truncated at ``bound``."""
+        if detours.log_staying < 0:
+            self._push(-np.logaddexp(-bound, -detours.log_mass - self._gumbel()), detours)
+
+    def _push(self, score: float, paths: np.ndarray | _Detours) -> None:
+        heapq.heappush(self.queue, (-float(score), next(self.arrivals), paths))
 
     def _gumbel(self) -> float:
         return -math.log(self.random.expovariate() or math.ulp(0))
 
-    @staticmethod
-    def _rest_mass(onward: np.ndarray, step: int) -> float:
-        return onward[0] - onward[step] + _log_complement(onward[step])
-
 
 def _log_complement(log_prob: float) -> float:
     """log(1 - p), from log(p)."""

@@ -10,6 +10,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from shelfcast.llm.batches import bounds_of, ranges
@@ -50,8 +51,12 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 def utf8(texts: pa.Array, lead: bytes = b"") -> tuple[bytes, np.ndarray]:
     """All texts in a row, each after ``lead``, and the bounds of each. Null is empty."""
-    encoded = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-    return lead.join([b"", *encoded]), bounds_of([len(lead) + len(text) for text in encoded])
+    if not len(texts):
+        return b"", bounds_of([])
+    joined = pc.binary_join_element_wise(lead, texts.cast(pa.binary()).fill_null(b""), b"")
+    _, offsets, data = joined.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(joined) + 1).astype(np.int64)
+    return data[: bounds[-1]].to_pybytes(), bounds
 
 
 def binary_array(data: bytes, bounds: np.ndarray) -> pa.Array:
