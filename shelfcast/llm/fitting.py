@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,9 @@ from shelfcast.sources.workspace import materialize
 
 MAX_LABELS = 1000
 
+# A slight penalty on standardised coefficients, which keeps them finite on separable scores.
+RIDGE = 0.05
+
 
 def sample_per_label(labelled: DataFrame, size: int) -> tuple[DataFrame, dict]:
     """At most ``size`` different texts of each label, and every label's number of rows.
@@ -40,36 +44,46 @@ def sample_per_label(labelled: DataFrame, size: int) -> tuple[DataFrame, dict]:
 
 @dataclass(frozen=True)
 class Sigmoid:
-    """Turns a raw score into the probability of the positive class (Platt, 1999)."""
+    """Turns one or more raw scores into the probability of the positive class (Platt, 1999)."""
 
-    slope: float = 0.0
+    slopes: tuple[float, ...]
     intercept: float = 0.0
 
-    def __call__(self, scores: np.ndarray) -> np.ndarray:
-        return np.exp(-np.logaddexp(0, -(self.slope * scores + self.intercept)))
+    def __call__(self, *scores: np.ndarray) -> np.ndarray:
+        terms = (slope * score for slope, score in zip(self.slopes, scores, strict=True))
+        return _logistic(sum(terms) + self.intercept)
 
     @classmethod
-    def fit(cls, scores: np.ndarray, positive: np.ndarray, weights: np.ndarray) -> Sigmoid:
-        """Newton's method on smoothed targets, which keep the slope finite on separable scores."""
-        if not len(scores):
-            return cls()
-        n_positive, n_negative = positive.sum(), (~positive).sum()
-        targets = np.where(positive, (n_positive + 1) / (n_positive + 2), 1 / (n_negative + 2))
-        inputs = np.column_stack([scores, np.ones(len(scores))])
+    def fit(
+        cls, scores: Sequence[np.ndarray], positive: np.ndarray, weights: np.ndarray | float = 1.0
+    ) -> Sigmoid:
+        """Logistic regression by Newton's method; without rows, every probability is one half."""
+        if not len(positive):
+            return cls((0.0,) * len(scores))
+        weights = weights / np.mean(weights)
+        raw = np.column_stack(scores).astype(np.float64)
+        centres, scales = raw.mean(axis=0), np.where(np.ptp(raw, axis=0) > 0, raw.std(axis=0), 1)
+        inputs = np.column_stack([(raw - centres) / scales, np.ones(len(raw))])
 
         def loss(coefficients: np.ndarray) -> float:
             logits = inputs @ coefficients
-            return weights @ (np.logaddexp(0, logits) - targets * logits)
+            misfit = np.sum(weights * (np.logaddexp(0, logits) - positive * logits))
+            return misfit + RIDGE / 2 * coefficients @ coefficients
 
-        fitted = np.zeros(2)
+        fitted = np.zeros(inputs.shape[1])
         for _ in range(100):
-            predicted = cls(*fitted)(scores)
-            gradient = inputs.T @ (weights * (predicted - targets))
+            predicted = _logistic(inputs @ fitted)
+            gradient = inputs.T @ (weights * (predicted - positive)) + RIDGE * fitted
             curvature = inputs.T * (weights * predicted * (1 - predicted)) @ inputs
-            step = np.linalg.lstsq(curvature, gradient)[0]
+            step = np.linalg.solve(curvature + RIDGE * np.eye(len(fitted)), gradient)
             while loss(fitted - step) > loss(fitted):
                 step /= 2
             fitted -= step
             if np.abs(step).max() < 1e-9:
                 break
-        return cls(*fitted.tolist())
+        slopes = fitted[:-1] / scales
+        return cls(tuple(slopes.tolist()), float(fitted[-1] - slopes @ centres))
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))

@@ -120,7 +120,7 @@ def train_language_model(
     for contest in contests:
         own = [next(machines) for _ in combinations(contest, 2)]
         weights = tuple(np.frombuffer(row.weights, np.float32) for row in own)
-        sigmoids = tuple(Sigmoid(row.slope, row.intercept) for row in own)
+        sigmoids = tuple(Sigmoid((row.slope,), row.intercept) for row in own)
         tournaments.append(Tournament(tuple(contest), weights, sigmoids))
     return LanguageModel(tournaments[0], tuple(tournaments[1:]))
 
@@ -177,8 +177,8 @@ def _fit_machines(
         features = np.frombuffer(b"".join(rows["features"]), np.float16).reshape(len(rows), -1)
         features, positive = features.astype(np.float32), rows["positive"].to_numpy()
         weights = _fit_svm(features, np.where(positive, 1.0, -1.0), cost)
-        sigmoid = Sigmoid.fit(features @ weights, positive, np.ones(len(rows)))
-        fitted = [rows["duel"].iloc[0], weights.tobytes(), sigmoid.slope, sigmoid.intercept]
+        sigmoid = Sigmoid.fit([features @ weights], positive)
+        fitted = [rows["duel"].iloc[0], weights.tobytes(), *sigmoid.slopes, sigmoid.intercept]
         return pd.DataFrame([fitted], columns=["duel", "weights", "slope", "intercept"])
 
     sides = [

@@ -1,7 +1,9 @@
 """A quality classifier made of two zstandard dictionaries.
 
 One dictionary is built from good text and one from bad. A text that compresses better with the
-good one is likelier good: the bytes saved per byte of text become a calibrated probability.
+good one is likelier good: the bytes saved per byte of text become a calibrated probability. Text
+that repeats itself leaves either dictionary little to save, so the calibration also allows for
+how small the text becomes.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import annotate, column
+from shelfcast.llm.batches import annotate, column, map_chunks, share
 from shelfcast.llm.fitting import Sigmoid, sample_per_label
 from shelfcast.operators.rows import spread
 
@@ -24,6 +26,7 @@ GOOD, BAD = 1, 0
 BLOCK_BYTES = 1024
 BLOCKS_PER_TEXT = 4
 LEVEL = 3
+N_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -32,22 +35,23 @@ class QualityModel:
 
     good: bytes
     bad: bytes
-    calibration: Sigmoid = Sigmoid()
+    calibration: Sigmoid = Sigmoid((0.0, 0.0))
 
-    def gains(self, texts: pa.Array) -> np.ndarray:
-        """Each text's size under the bad dictionary less that under the good, per byte."""
-        good, bad = (
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per byte of each text: its size under the bad less the good dictionary, and the least."""
+        compressors = [
             zstandard.ZstdCompressor(
                 LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
-            ).compress
+            )
             for dictionary in (self.good, self.bad)
-        )
-        gains = np.zeros(len(texts))
+        ]
+        sizes = np.zeros((len(texts), 2))
         for row, text in enumerate(texts.cast(pa.binary()).to_pylist()):
             if text:
-                saved = sum(len(bad(block)) - len(good(block)) for block in _blocks(text))
-                gains[row] = saved / len(text)
-        return gains
+                blocks = _blocks(text)
+                sizes[row] = [sum(map(len, map(each.compress, blocks))) for each in compressors]
+                sizes[row] /= len(text)
+        return sizes[:, 1] - sizes[:, 0], sizes.min(axis=1).clip(max=1)
 
 
 def train_quality_model(
@@ -60,46 +64,68 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on at most ``sample_size`` different texts of each label; 1 is good and 0 is bad.
 
-    Half of them give a few blocks each to the dictionaries. The other half, which those have not
-    seen, calibrate the score, weighted back to the labels' shares of all rows. Rows with another
-    or a null label or an empty or null text are ignored. Without any, every score is one half.
+    Each gives a few blocks to its dictionary. For the calibration, each is measured with
+    dictionaries built without its fold, and weighted back to its label's share of all rows. Rows
+    with another or a null label or an empty or null text are ignored. Unless both labels have
+    two texts or more, nothing can be calibrated and every score is one half.
     """
     usable = labelled.select(
         column(label_col).cast("int").alias("label"), column(text_col).alias("text")
     ).where(F.col("label").isin(GOOD, BAD) & (F.col("text") != ""))
     sample, counts = sample_per_label(usable, sample_size)
-    builds = F.col("position") % 2 == 1
 
     def pick_blocks(texts: pa.Array) -> list:
         cut = map(_blocks, texts.cast(pa.binary()).to_pylist())
         return [[blocks[:: -(-len(blocks) // BLOCKS_PER_TEXT)] for blocks in cut]]
 
-    picked = annotate(sample.where(builds), [F.col("text")], pick_blocks, "blocks array<binary>")
-    blocks = {GOOD: [], BAD: []}
-    for _, label, own in sorted(picked.select("position", "label", "blocks").collect()):
-        blocks[label] += map(bytes, own)
-    model = QualityModel(*(_dictionary(blocks[label], dictionary_bytes) for label in (GOOD, BAD)))
+    picked = annotate(sample, [F.col("text")], pick_blocks, "blocks array<binary>")
+    blocks = sorted(picked.select("label", "position", "blocks").collect())
 
-    unseen = score_quality(sample.where(~builds), model).select("label", "compression_gain")
-    labels, gains = np.array(sorted(unseen.collect())).reshape(-1, 2).T
+    def build(without_fold: int | None = None) -> QualityModel:
+        used = {GOOD: [], BAD: []}
+        for label, position, own in blocks:
+            if position % N_FOLDS != without_fold:
+                used[label] += map(bytes, own)
+        return QualityModel(*(_dictionary(own, dictionary_bytes) for own in used.values()))
+
+    if {label for label, position, _ in blocks if position > 1} != {GOOD, BAD}:
+        return build()
+    labels, *scores = _measure_out_of_fold(sample, list(map(build, range(N_FOLDS))))
     weights = np.array([counts[label] / np.sum(labels == label) for label in labels])
-    return replace(model, calibration=Sigmoid.fit(gains, labels == GOOD, weights))
+    return replace(build(), calibration=Sigmoid.fit(scores, labels == GOOD, weights))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text") -> DataFrame:
-    """Add the whole text's ``compression_gain`` and ``quality_score``, the chance that it is good.
+    """Add the whole text's ``compression_gain``, ``compression_ratio`` and ``quality_score``.
 
-    A null or empty text has gain 0 and the score that goes with it. Equal texts score alike.
+    The score is the chance that the text is good. A null or empty text has gain and ratio 0, and
+    the score that goes with them. Equal texts score alike.
     """
 
     def compress_twice(texts: pa.Array) -> list:
-        gains = model.gains(texts)
-        return [gains, model.calibration(gains)]
+        measured = model.measure(texts)
+        return [*measured, model.calibration(*measured)]
 
-    schema = "compression_gain double, quality_score double"
+    schema = "compression_gain double, compression_ratio double, quality_score double"
     return annotate(spread(docs), [column(text_col)], compress_twice, schema)
 
 
+def _measure_out_of_fold(sample: DataFrame, models: list[QualityModel]) -> np.ndarray:
+    """The labels, gains and ratios of the sample, each text under the model that lacks its fold."""
+    shared = share(sample, models)
+
+    def measure_folds(labels: pa.Array, folds: pa.Array, texts: pa.Array) -> list:
+        measured = np.zeros((2, len(texts)))
+        for fold, model in enumerate(shared.value):
+            rows = np.flatnonzero(folds.to_numpy() == fold)
+            measured[:, rows] = model.measure(texts.take(rows))
+        return [labels, *measured]
+
+    folded = sample.select("label", (F.col("position") % N_FOLDS).alias("fold"), "text")
+    rows = map_chunks(folded, measure_folds, "label int, gain double, ratio double").collect()
+    return np.array(sorted(rows)).T
+
+
 def _blocks(text: bytes) -> list[bytes]:
     return [text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES)]
 

@@ -48,9 +48,9 @@ def test_no_documents_give_no_rows(spark, model):
 
 def test_calibration_recovers_a_known_curve():
     draw = np.random.default_rng(0)
-    scores = draw.normal(size=20_000)
-    fitted = Sigmoid.fit(scores, draw.random(20_000) < Sigmoid(3, -1)(scores), np.ones(20_000))
-    assert (fitted.slope, fitted.intercept) == pytest.approx((3, -1), abs=0.1)
+    scores = [draw.normal(size=20_000), draw.normal(2, 3, size=20_000)]
+    fitted = Sigmoid.fit(scores, draw.random(20_000) < Sigmoid((3, 0.5), -1)(*scores))
+    assert (*fitted.slopes, fitted.intercept) == pytest.approx((3, 0.5, -1), abs=0.1)
 
 
 def test_the_held_out_supplied_labels_are_predicted(spark, medium):
