@@ -24,7 +24,7 @@ from shelfcast.sources.workspace import Measured, materialize, measure
 
 Kernel = Callable[..., Sequence]
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1024
 
 

@@ -64,7 +64,7 @@ class PieceVocabulary:
             for byte in self.spellings[piece]:
                 node = children.setdefault(node << 8 | byte, len(children) + 1)
             spelled[node] = piece
-        moves = np.zeros(len(children) + 1 << 8, np.int32)
+        moves = np.zeros(256 * (len(children) + 1), np.min_scalar_type(len(children)))
         moves[list(children)] = list(children.values())
         piece_at = np.full(len(children) + 1, -1, np.int32)
         piece_at[list(spelled)] = list(spelled.values())
@@ -134,12 +134,12 @@ class Lattice:
         moves, piece_at = vocabulary.trie
         needs_bytes = symbols != STOP
         places = np.flatnonzero(needs_bytes)
-        states = np.zeros(len(places), np.int32)
+        states = np.zeros_like(places)
         found = []
         while len(places):
             states = moves.take(states << 8 | symbols[len(found) :].take(places))
             alive = np.flatnonzero(states)
-            places, states = places.take(alive), states.take(alive)
+            places, states = places.take(alive), states.take(alive).astype(np.int64)
             ids = piece_at.take(states)
             complete = np.flatnonzero(ids >= 0)
             starts, ids = places.take(complete), ids.take(complete)
