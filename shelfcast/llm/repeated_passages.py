@@ -99,8 +99,10 @@ def _locate_repeats(
 def _excerpts(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     """The anchor, content hash and place of every excerpt. Each window is in exactly one.
 
-    An excerpt that loops holds its anchor several times, and may repeat within itself.
+    One phrase can anchor only ``reach`` windows. Text that loops keeps its anchor for longer, and
+    is cut at that length too; such an excerpt holds its anchor several times.
     """
+    reach = window - anchor_words + 1
 
     def cut_excerpts(keys: pa.Array, copies: pa.Array, chunk: pa.Array) -> list:
         words = Words(chunk, VERBATIM)
@@ -108,10 +110,10 @@ def _excerpts(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
         if not len(starts):
             return [[]] * 7
         phrases = words.run_hashes(np.arange(len(words) - anchor_words + 1), anchor_words)
-        anchors = _sliding_minimum(phrases, window - anchor_words + 1)[starts]
+        anchors = _sliding_minimum(phrases, reach)[starts]
         rows = owners(words.bounds)[starts]
-        bounds = group_bounds(rows, anchors)
-        heads, sizes = bounds[:-1], np.diff(bounds) + window - 1
+        heads = _cut_every(reach, group_bounds(rows, anchors))
+        sizes = np.diff(heads, append=len(starts)) + window - 1
         rows, firsts, anchors = rows[heads], starts[heads], anchors[heads]
         hashes = np.array([anchors, words.run_hashes(firsts, sizes, MIX_SECOND)]).view(np.int64)
         n_phrases = sizes - anchor_words + 1
@@ -124,6 +126,12 @@ def _excerpts(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     return map_chunks(texts, cut_excerpts, f"anchor long, variant long, n_anchors int, {place}")
 
 
+def _cut_every(size: int, bounds: np.ndarray) -> np.ndarray:
+    """The starts of the pieces when each run between ``bounds`` is cut after every ``size``."""
+    n_pieces = -(-np.diff(bounds) // size)
+    return np.repeat(bounds[:-1], n_pieces) + size * ranges(np.zeros_like(n_pieces), n_pieces)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
