@@ -2,24 +2,30 @@
 
 The normalised test items are compiled into a generalised suffix automaton. Documents stream
 through it word by word, which gives the longest run of item words that ends at each word, and
-runs that reach the length limit become spans to remove. Only those spans are shuffled.
+runs that reach the length limit become spans to remove. That is one pass and no shuffle.
+
+A benchmark too large for one automaton is cut into shards. Each further shard takes a pass of its
+own beforehand, whose hits are joined to the documents.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import attach, column, map_chunks, pieces, share, text_digest
-from shelfcast.llm.spans import SPANS, cut_spans, merge_spans
+from shelfcast.llm.batches import annotate, attach, column, pieces, share, text_digest, unused_name
+from shelfcast.llm.spans import SPANS, SPANS_TYPE, cut_spans, merge_spans
 from shelfcast.llm.suffix_automaton import SuffixAutomaton
 from shelfcast.llm.words import ALPHANUMERIC, Words
 from shelfcast.operators.rows import spread, union_all
@@ -28,6 +34,8 @@ from shelfcast.sources.workspace import materialize, measure
 # An automaton takes about a hundred times the memory of its items' text.
 SHARD_BYTES = 2 << 20
 
+HITS = f"hit_spans {SPANS}, item_ids array<string>, longest_match int"
+
 
 def decontaminate(
     docs: DataFrame,
@@ -53,13 +61,11 @@ def decontaminate(
 
     Null and empty texts have no words and are clean; such items match nothing. An item without
     an id still hits but is not listed. Repeated documents are judged alike, and repeated items
-    count once. A benchmark of over ``shard_bytes`` takes one pass over ``docs`` for each shard.
+    count once. ``shard_bytes`` bounds the text of one automaton and does not change the result.
     """
     if window < 1:
         raise ValueError("window must be at least one word")
-    docs = spread(docs)
-    key = text_digest(column(text_col))
-    texts = docs.select(key.alias("key"), column(text_col).alias("text"))
+    docs, text = spread(docs), column(text_col)
     listed = measure(
         items.select(
             column(item_id_col).cast("string").alias("id"), column(item_text_col).alias("text")
@@ -67,40 +73,74 @@ def decontaminate(
     )
     n_shards = max(1, math.ceil(listed.n_bytes / shard_bytes))
     shard = F.pmod(F.xxhash64("id", "text"), F.lit(n_shards))
-    matches = union_all(
-        _match_shard(texts, listed.frame.where(shard == n), window) for n in range(n_shards)
-    )
-    by_text = matches.groupBy("key").agg(
-        F.flatten(F.collect_set("spans")).alias("hit_spans"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
-        F.max("longest").alias("longest_match"),
+    last, *others = (listed.frame.where(shard == n) for n in range(n_shards))
+    earlier = unused_name(docs, "earlier_hits")
+    if others:
+        found = union_all(_stored_hits(docs, text, own, window) for own in others)
+        by_text = found.groupBy("key").agg(F.collect_set("hits").alias(earlier))
+        docs = attach(docs, text_digest(text), by_text)
+    else:
+        docs = docs.withColumn(earlier, F.lit(None).cast(f"array<struct<{HITS}>>"))
+    matcher = _shared_matcher(last, window)
+
+    def match_and_cut(texts: pa.Array, earlier_hits: pa.ListArray) -> list:
+        words = Words(texts, ALPHANUMERIC)
+        hits = matcher.value.match(words)
+        for own, from_shards in zip(hits, earlier_hits.to_pylist()):
+            for spans, ids, longest in map(dict.values, from_shards or ()):
+                own.add([(span["first"], span["end"]) for span in spans], ids, longest)
+        spans, ids, longest = zip(*map(_Hits.summary, hits))
+        return [*cut_spans(texts, words, pa.array(spans, SPANS_TYPE)), ids, longest]
+
+    schema = (
+        f"n_words long, n_hit long, hit_spans {SPANS}, kept_text string, "
+        "item_ids array<string>, longest_match int"
     )
-    marked = cut_spans(attach(docs, key, by_text), text_col, "hit_spans", "n_hit", ALPHANUMERIC)
+    marked = annotate(docs, [text, F.col(earlier)], match_and_cut, schema).drop(earlier)
     limit = Fraction(max_coverage).limit_denominator()
     covered = F.col("n_hit") * limit.denominator >= F.col("n_words") * limit.numerator
-    return marked.withColumns(
-        {
-            "item_ids": F.coalesce("item_ids", F.array().cast("array<string>")),
-            "longest_match": F.coalesce("longest_match", F.lit(0)),
-            "contaminated": (F.col("n_hit") > 0) & covered,
-        }
+    return marked.withColumn("contaminated", (F.col("n_hit") > 0) & covered)
+
+
+def _shared_matcher(shard: DataFrame, window: int) -> Broadcast:
+    rows = shard.collect()
+    return share(shard, _ItemMatcher([row.id for row in rows], [row.text for row in rows], window))
+
+
+def _stored_hits(docs: DataFrame, text: Column, shard: DataFrame, window: int) -> DataFrame:
+    """The digest and the hits of each text that matches one shard of the benchmark."""
+    matcher = _shared_matcher(shard, window)
+
+    def match_items(texts: pa.Array) -> list:
+        return [list(map(_Hits.summary, matcher.value.match(Words(texts, ALPHANUMERIC))))]
+
+    texts = docs.select(text.alias("text"))
+    stored = materialize(
+        annotate(texts, [F.col("text")], match_items, f"hits struct<{HITS}>")
+        .where("hits.longest_match > 0")
+        .select(text_digest(F.col("text")).alias("key"), "hits")
     )
+    matcher.destroy()
+    return stored
+
 
+@dataclass
+class _Hits:
+    """What one text shares with the benchmark."""
 
-def _match_shard(texts: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """The spans and items of each text that matches one shard of the benchmark."""
-    rows = items.collect()
-    matcher = _ItemMatcher([row.id for row in rows], [row.text for row in rows], window)
-    shared = share(texts, matcher)
+    spans: list[tuple[int, int]] = field(default_factory=list)
+    item_ids: set[str | None] = field(default_factory=set)
+    longest: int = 0
 
-    def match_items(keys: pa.Array, chunk: pa.Array) -> list:
-        matched, *found = shared.value.match(Words(chunk, ALPHANUMERIC))
-        return [keys.take(pa.array(matched, pa.int64())), *found]
+    def add(self, spans: list[tuple[int, int]], item_ids: Iterable, longest: int) -> None:
+        self.spans += spans
+        self.item_ids.update(item_ids)
+        self.longest = max(self.longest, longest)
 
-    schema = f"key binary, spans {SPANS}, item_ids array<string>, longest int"
-    matches = materialize(map_chunks(texts, match_items, schema))
-    shared.destroy()
-    return matches
+    def summary(self) -> tuple[list, list[str], int]:
+        """The fields of ``HITS``."""
+        merged = zip(*merge_spans(*np.array(self.spans).T)) if self.spans else ()
+        return list(merged), sorted(self.item_ids - {None}), self.longest
 
 
 class _ItemMatcher:
@@ -142,26 +182,19 @@ class _ItemMatcher:
             windows[state] = windows[link[state]] + own
         return windows
 
-    def match(self, words: Words) -> tuple[list, list, list, list]:
-        """The texts with a match, and the spans, item ids and longest match of each."""
+    def match(self, words: Words) -> list[_Hits]:
+        """The hits of each text."""
         known = pc.index_in(words.vocabulary, self.words.vocabulary).fill_null(-1)
         codes = known.to_numpy()[words.codes]
-        windows = self.windows
-        spans, items, longest = defaultdict(list), defaultdict(set), defaultdict(int)
+        windows, hits = self.windows, [_Hits() for _ in words.counts]
         for text, first, end in self._runs_of_item_words(words, codes):
             matches = self.automaton.longest_matches(codes[first:end].tolist())
             for after, (state, matched) in enumerate(matches, first - int(words.bounds[text]) + 1):
                 for size, ids in windows[state]:
                     if matched >= size:
-                        spans[text].append((after - size, after))
-                        items[text] |= ids
-                        longest[text] = max(longest[text], matched if size == self.window else size)
-        return (
-            list(spans),
-            [list(zip(*merge_spans(*np.array(found).T))) for found in spans.values()],
-            [sorted(items[text] - {None}) for text in spans],
-            [longest[text] for text in spans],
-        )
+                        longest = matched if size == self.window else size
+                        hits[text].add([(after - size, after)], ids, longest)
+        return hits
 
     def _runs_of_item_words(self, words: Words, codes: np.ndarray) -> list[list[int]]:
         """Any other word resets the automaton, so only runs that can hold a window matter."""

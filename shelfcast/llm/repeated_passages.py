@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import (
+    annotate,
     attach,
     bounds_of,
     column,
@@ -36,7 +37,7 @@ from shelfcast.llm.batches import (
     text_digest,
     type_of,
 )
-from shelfcast.llm.spans import collect_spans, cut_spans, merge_by_row
+from shelfcast.llm.spans import SPANS, collect_spans, cut_spans, merge_by_row
 from shelfcast.llm.words import MIX_SECOND, VERBATIM, Words
 from shelfcast.operators.rows import spread
 from shelfcast.sources.workspace import materialize
@@ -69,7 +70,13 @@ def remove_repeated_passages(
     )
     found = _locate_repeats(texts, window, min(ANCHOR_WORDS, window), max_variants)
     spans = collect_spans(found, ["key"], "removed_spans")
-    return cut_spans(attach(docs, key, spans), text_col, "removed_spans", "n_removed", VERBATIM)
+
+    def cut_repeats(chunk: pa.Array, repeats: pa.ListArray) -> list:
+        return cut_spans(chunk, Words(chunk, VERBATIM), repeats)
+
+    inputs = [column(text_col), F.col("removed_spans")]
+    schema = f"n_words long, n_removed long, removed_spans {SPANS}, kept_text string"
+    return annotate(attach(docs, key, spans), inputs, cut_repeats, schema)
 
 
 def _locate_repeats(

@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import annotate, as_lists, column, list_bounds, owners
-from shelfcast.llm.words import WordRule, Words
+from shelfcast.llm.batches import annotate, as_lists, list_bounds, owners
+from shelfcast.llm.words import Words
 
 # Words are numbered from 0 within their text, and ``end`` is the first word after the span.
 SPANS = "array<struct<first:int,end:int>>"
+SPANS_TYPE = pa.list_(pa.struct({"first": pa.int32(), "end": pa.int32()}))
 
 
 def merge_spans(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -42,33 +43,29 @@ def collect_spans(spans: DataFrame, keys: Sequence[str], name: str) -> DataFrame
     return annotate(collected, [F.col(name)], merge, f"{name} {SPANS}")
 
 
-def cut_spans(
-    docs: DataFrame, text_col: str, spans_col: str, count_col: str, rule: WordRule
-) -> DataFrame:
-    """Merge the spans of ``spans_col`` and add ``n_words``, ``count_col`` and ``kept_text``.
+def cut_spans(texts: pa.Array, words: Words, spans: pa.ListArray) -> list:
+    """Each text's number of words, those in its spans, the merged spans, and the text without.
 
-    ``count_col`` counts the words in the spans. A span goes with the separators that follow it;
-    everything else stays byte for byte, and a null text stays null.
+    A span goes with the separators that follow it; everything else stays byte for byte, and a
+    null text stays null.
     """
-
-    def cut(texts: pa.Array, spans: pa.ListArray) -> list:
-        words = Words(texts, rule)
-        rows, firsts, ends = _merged(spans)
-        next_starts = np.append(words.starts, len(words.data))
-        cut_from = next_starts[words.bounds[rows] + firsts]
-        cut_to = np.minimum(next_starts[words.bounds[rows] + ends], words.text_bounds[rows + 1])
-        bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-        kept = texts.cast(pa.binary()).to_pylist()
-        for row in np.flatnonzero(np.diff(bounds)):
-            own = slice(bounds[row], bounds[row + 1])
-            keep_from = [words.text_bounds[row] + 1, *cut_to[own]]
-            keep_to = [*cut_from[own], words.text_bounds[row + 1]]
-            kept[row] = b"".join(words.data[a:b] for a, b in zip(keep_from, keep_to))
-        n_cut = np.bincount(rows, ends - firsts, len(texts)).astype(np.int64)
-        return [words.counts, n_cut, _as_spans(rows, firsts, ends, len(texts)), _as_text(kept)]
-
-    schema = f"n_words long, {count_col} long, {spans_col} {SPANS}, kept_text string"
-    return annotate(docs, [column(text_col), column(spans_col)], cut, schema)
+    rows, firsts, ends = _merged(spans)
+    next_starts = np.append(words.starts, len(words.data))
+    cut_from = next_starts[words.bounds[rows] + firsts]
+    cut_to = np.minimum(next_starts[words.bounds[rows] + ends], words.text_bounds[rows + 1])
+    bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+    kept = texts.cast(pa.binary()).to_pylist()
+    for row in np.flatnonzero(np.diff(bounds)):
+        own = slice(bounds[row], bounds[row + 1])
+        keep_from = [words.text_bounds[row] + 1, *cut_to[own]]
+        keep_to = [*cut_from[own], words.text_bounds[row + 1]]
+        kept[row] = b"".join(words.data[a:b] for a, b in zip(keep_from, keep_to))
+    return [
+        words.counts,
+        np.bincount(rows, ends - firsts, len(texts)).astype(np.int64),
+        _as_spans(rows, firsts, ends, len(texts)),
+        pa.array(kept, pa.binary()).view(pa.string()),
+    ]
 
 
 def _merged(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,7 +76,3 @@ def _merged(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _as_spans(rows: np.ndarray, firsts: np.ndarray, ends: np.ndarray, n_rows: int) -> pa.ListArray:
     spans = pa.StructArray.from_arrays([firsts, ends], ["first", "end"])
     return as_lists(spans, np.searchsorted(rows, np.arange(n_rows + 1)))
-
-
-def _as_text(encoded: list[bytes | None]) -> pa.Array:
-    return pa.array(encoded, pa.binary()).view(pa.string())
