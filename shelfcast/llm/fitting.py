@@ -18,27 +18,27 @@ MAX_LABELS = 1000
 RIDGE = 0.05
 
 
-def sample_per_label(labelled: DataFrame, size: int) -> tuple[DataFrame, dict]:
-    """At most ``size`` different texts of each label, and every label's number of rows.
+def sample_per_label(labelled: DataFrame, size: int, of: str = "text") -> tuple[DataFrame, dict]:
+    """At most ``size`` different values of each label, and every label's number of rows.
 
-    ``labelled`` has the columns label and text. Texts are drawn by their hash and numbered by
-    ``position`` from 1, so the layout of the table plays no part, and a text with many copies
+    ``labelled`` has the columns label and ``of``. Values are drawn by their hash and numbered by
+    ``position`` from 1, so the layout of the table plays no part, and a value with many copies
     cannot fill the sample. Only about twice the sample is shuffled.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    draw = F.shiftrightunsigned(F.xxhash64(of), 11) / float(1 << 53)
     totals = (
         labelled.groupBy("label")
-        .agg(F.count("*").alias("n_rows"), F.approx_count_distinct(draw).alias("n_texts"))
+        .agg(F.count("*").alias("n_rows"), F.approx_count_distinct(draw).alias("n_values"))
         .take(MAX_LABELS + 1)
     )
     if len(totals) > MAX_LABELS:
         raise ValueError(f"there are more than {MAX_LABELS} different labels")
     rate = F.lit(0.0)
     if totals:
-        rates = (F.lit(value) for row in totals for value in (row.label, 2 * size / row.n_texts))
+        rates = (F.lit(value) for row in totals for value in (row.label, 2 * size / row.n_values))
         rate = F.create_map(*rates)[F.col("label")]
     drawn = labelled.where(draw < rate).distinct()
-    sample = materialize(top_k(drawn, ["label"], [draw, "text"], size))
+    sample = materialize(top_k(drawn, ["label"], [draw, of], size))
     return sample, {row.label: row.n_rows for row in totals}
 
 

@@ -16,9 +16,10 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import annotate, column, map_chunks, share
+from shelfcast.llm.batches import annotate, attach, column, map_chunks, share
 from shelfcast.llm.fitting import Sigmoid, sample_per_label
 from shelfcast.operators.rows import spread
+from shelfcast.sources.workspace import materialize
 
 GOOD, BAD = 1, 0
 
@@ -55,24 +56,30 @@ class QualityModel:
 
 
 def train_quality_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     *,
     sample_size: int = 2000,
     dictionary_bytes: int = 110 * 1024,
+    id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "quality",
 ) -> QualityModel:
-    """Fit on at most ``sample_size`` different texts of each label; 1 is good and 0 is bad.
+    """Fit on at most ``sample_size`` documents of each label; 1 is good and 0 is bad.
 
     Each gives a few blocks to its dictionary. For the calibration, each is measured with
     dictionaries built without its fold, and weighted back to its label's share of all rows. Rows
     with another or a null label or an empty or null text are ignored. Unless both labels have
     two texts or more, nothing can be calibrated and every score is one half.
     """
-    usable = labelled.select(
-        column(label_col).cast("int").alias("label"), column(text_col).alias("text")
-    ).where(F.col("label").isin(GOOD, BAD) & (F.col("text") != ""))
-    sample, counts = sample_per_label(usable, sample_size)
+    key = column(id_col).alias("key")
+    usable = labels.select(key, column(label_col).cast("int").alias("label"))
+    usable = usable.where(F.col("label").isin(GOOD, BAD))
+    # Drawing ids before the join keeps it a broadcast, however many documents have a label.
+    drawn, counts = sample_per_label(usable, sample_size, "key")
+    texts = docs.select(key, column(text_col).alias("text")).where("text != ''")
+    labelled = attach(texts, F.col("key"), drawn, "inner").select("label", "text").distinct()
+    sample, _ = sample_per_label(materialize(labelled), sample_size)
 
     def pick_blocks(texts: pa.Array) -> list:
         cut = map(_blocks, texts.cast(pa.binary()).to_pylist())

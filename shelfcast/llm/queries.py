@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import attach
 from shelfcast.llm.decontamination import decontaminate
 from shelfcast.llm.jaccard_join import jaccard_join
 from shelfcast.llm.language_id import identify_language, train_language_model
@@ -85,9 +84,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = _fold(5) == 0
     docs = _documents(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    known = labels.select(F.col("doc_id").alias("key"), "quality")
-    model = train_quality_model(attach(docs, F.col("doc_id"), known, "inner"))
-    return score_quality(docs, model).select(
+    return score_quality(docs, train_quality_model(docs, labels)).select(
         "doc_id",
         held_out.alias("held_out"),
         F.col("quality_score").alias("score"),

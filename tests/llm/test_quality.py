@@ -10,7 +10,14 @@ from shelfcast.llm.quality import score_quality, train_quality_model
 from tests.llm.made_up import babble, documents, in_order
 
 GOOD, BAD = "the an ing er tion re st ou", "BUY $$$ NOW !!! 4U FREE"
-LABELLED = "text string, quality int"
+
+
+def train(spark, rows):
+    """A model of rows (text, quality). The first comes twice, and once more without an id."""
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    numbered += [(n, *row) for n in (0, None) for row in rows[:1]]
+    table = spark.createDataFrame(numbered, "doc_id long, text string, quality int").coalesce(1)
+    return train_quality_model(table.drop("quality"), table.drop("text"))
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +25,7 @@ def model(spark):
     rows = [(babble(n, GOOD, 200), 1) for n in range(90)]
     rows += [(babble(n, BAD, 200), 0) for n in range(30)]
     rows += [(None, 1), ("", 0), ("text", None), ("text", 5), *rows[:3]]
-    return train_quality_model(spark.createDataFrame(rows, LABELLED))
+    return train(spark, rows)
 
 
 def test_unseen_texts_are_told_apart(spark, model):
@@ -38,7 +45,7 @@ def test_odd_rows_have_defined_scores(spark, model):
 
 @pytest.mark.parametrize("rows", [[], [("a", 1)], [("a", 1), ("b", 0)]])
 def test_too_few_labels_leave_the_score_at_one_half(spark, rows):
-    untrained = train_quality_model(spark.createDataFrame(rows, LABELLED).coalesce(1))
+    untrained = train(spark, rows)
     assert score_quality(documents(spark, ["text"]), untrained).first().quality_score == 0.5
 
 
