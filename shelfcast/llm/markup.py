@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 
 import xxhash
 
@@ -15,6 +16,8 @@ BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+PROSE = frozenset("blockquote h1 p pre".split())
+PARTS = frozenset("caption dd dt h2 h3 h4 h5 h6 li tbody td tfoot th thead tr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDED_BY = {
     "p": BLOCKS,
@@ -58,6 +61,12 @@ OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
+class Kind(IntEnum):
+    """A box without any paragraph, other text outside an article, or anything within one."""
+
+    BOX, TEXT, ARTICLE = range(3)
+
+
 @dataclass(slots=True)
 class Element:
     """An element that holds ``Page.fragments[first:end]``."""
@@ -70,6 +79,14 @@ class Element:
     end: int = 0
     digest: int | None = None
     content: list[str] = field(default_factory=list)
+    has_prose: bool = False
+
+    @property
+    def kind(self) -> Kind:
+        """How likely the element is to be content, should it recur."""
+        if self.in_article:
+            return Kind.ARTICLE
+        return Kind.TEXT if self.has_prose or self.tag in PARTS else Kind.BOX
 
 
 class Page:
@@ -139,6 +156,8 @@ class Page:
                 return element.tag
             subtree = " ".join([element.tag, str(element.in_article), *element.content])
             element.digest = xxhash.xxh3_64_intdigest(subtree.encode()) >> 1
+            element.has_prose |= element.tag in PROSE
+            self._blocks[-1].has_prose |= element.has_prose
             self._blocks[-1].content.append(str(element.digest))
         element.end = len(self.fragments)
         self.elements.append(element)

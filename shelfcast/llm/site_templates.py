@@ -7,7 +7,7 @@ adverts and comments, or that stands on a host with few pages, is recognised by
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from itertools import accumulate, groupby
 
 import pyarrow as pa
@@ -15,14 +15,26 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import annotate, attach, column, map_chunks, unused_name
-from shelfcast.llm.markup import Element, Page
+from shelfcast.llm.batches import (
+    annotate,
+    attach,
+    column,
+    list_bounds,
+    map_chunks,
+    pieces,
+    unused_name,
+)
+from shelfcast.llm.markup import Element, Kind, Page
 from shelfcast.operators.rows import spread
 from shelfcast.sources.workspace import materialize
 
 # On a page that marks no article, a block with more of its text in links than this is a menu.
 MAX_LINK_SHARE = 0.7
 
+# The fewest pages, and the least share of its host's, that make a subtree template. Menus and
+# adverts come in many variants, whereas a line that many articles share is still their text.
+RECURRENCE = {Kind.BOX: (3, 0.01), Kind.TEXT: (3, 0.5), Kind.ARTICLE: (5, 0.9)}
+
 
 def extract_main_text(
     pages: DataFrame,
@@ -48,8 +60,9 @@ def extract_main_text(
 
     def strip_template(sources: pa.Array, hashes: pa.ListArray) -> list:
         texts, n_deleted = [], []
-        for source, recurring in zip(sources.to_pylist(), hashes.to_pylist()):
-            page, known = Page(source), set(recurring or ())
+        by_page = pieces(hashes.flatten().to_numpy(), list_bounds(hashes))
+        for source, recurring in zip(sources.to_pylist(), by_page):
+            page, known = Page(source), set(recurring.tolist())
             deleted = [element for element in page.elements if element.digest in known]
             texts.append(_main_text(page, deleted))
             n_deleted.append(len(deleted))
@@ -66,50 +79,47 @@ def extract_main_text(
 def learn_templates(
     pages: DataFrame,
     *,
-    min_pages: int = 3,
-    min_share: float = 0.5,
-    min_article_share: float = 0.9,
+    recurrence: Mapping[Kind, tuple[int, float]] = RECURRENCE,
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
     """The template subtrees of every host, as (host, subtree, n_pages, n_host_pages).
 
-    A subtree must be on ``min_pages`` pages and on ``min_share`` of the host's, or on
-    ``min_article_share`` if it lies within an article element. Copies of one article count as
-    one page, so that they do not make it a template. The share bounds a host's template by a
-    small multiple of its mean page, however many pages the host has.
+    Copies of one article count as one page, so that they do not make it a template. The shares
+    in ``recurrence`` bound a host's template by a multiple of its mean page, however many it has.
     """
 
     def hash_subtrees(hosts: pa.Array, sources: pa.Array) -> list:
-        articles, outer, inner = [], [], []
+        articles, subtrees = [], []
         for source in sources.to_pylist():
-            page = Page(source)
-            hashed = [element for element in page.elements if element.digest is not None]
+            page, by_kind = Page(source), [set() for _ in Kind]
+            for element in page.elements:
+                by_kind[element.kind].add(element.digest)
             articles.append(xxhash.xxh3_64_intdigest(_main_text(page, ()).encode()) >> 1)
-            outer.append(sorted({element.digest for element in hashed if not element.in_article}))
-            inner.append(sorted({element.digest for element in hashed if element.in_article}))
-        return [hosts, articles, outer, inner]
+            subtrees.append([sorted(digests - {None}) for digests in by_kind])
+        return [hosts, articles, subtrees]
 
     hosted = pages.select(_host(column(url_col)).alias("host"), column(html_col).alias("html"))
-    schema = "host string, article long, outer array<long>, inner array<long>"
+    schema = "host string, article long, subtrees array<array<long>>"
     different = materialize(
         map_chunks(hosted.where("host != '' AND html != ''"), hash_subtrees, schema)
         .groupBy("host", "article")
-        .agg(F.min(F.array("outer", "inner")).alias("subtrees"))
+        .agg(F.min("subtrees").alias("subtrees"))
     )
     sizes = different.groupBy(F.col("host").alias("key")).agg(F.count("*").alias("n_host_pages"))
+    limits = zip(*(recurrence[kind] for kind in Kind))
+    min_pages, min_share = (F.lit(list(by_kind))[F.col("kind")] for by_kind in limits)
     counts = (
-        different.select("host", F.posexplode("subtrees").alias("in_article", "hashes"))
-        .select("host", "in_article", F.explode("hashes").alias("subtree"))
-        .groupBy("host", "in_article", "subtree")
+        different.select("host", F.posexplode("subtrees").alias("kind", "hashes"))
+        .select("host", "kind", F.explode("hashes").alias("subtree"))
+        .groupBy("host", "kind", "subtree")
         .agg(F.count("*").alias("n_pages"))
         .where(F.col("n_pages") >= min_pages)
     )
-    needed = F.when(F.col("in_article") == 1, min_article_share).otherwise(min_share)
     return (
         attach(counts, F.col("host"), sizes, "inner")
-        .where(F.col("n_pages") / F.col("n_host_pages") >= needed)
-        .drop("in_article")
+        .where(F.col("n_pages") / F.col("n_host_pages") >= min_share)
+        .drop("kind")
     )
 
 

@@ -61,6 +61,16 @@ def test_copies_and_common_lines_of_articles_are_no_template(spark):
     assert texts_of(spark, rows) == ["\n".join(own) for own in lines]
 
 
+def test_rotating_boxes_go_but_paragraphs_and_cells_of_a_minority_stay(spark):
+    def body(n):
+        cells = f"<table><tr><td>Size {n % 3}<td>{n}</table>"
+        return f"<div>Offer {n % 10}</div><p>{prose(n, 9)}<p>Remark {n % 3}</p>{cells}"
+
+    rows = [(n, "http://a.test", page(n, body(n))) for n in range(30)]
+    expected = [f"{prose(n, 9)}\nRemark {n % 3}\nSize {n % 3}\n{n}" for n in range(30)]
+    assert texts_of(spark, rows) == expected
+
+
 def test_learned_templates_serve_later_pages_with_any_other_columns(spark):
     rows = [(number, "http://a.test", page(number, prose(number, 9))) for number in range(4)]
     pages = spark.createDataFrame(rows, PAGES)
