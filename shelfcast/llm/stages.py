@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import decontaminate
-from shelfcast.llm.language_id import UNDETERMINED, identify_language, train_language_model
+from shelfcast.llm.language_id import LETTER, UNDETERMINED, identify_language, train_language_model
 from shelfcast.llm.repeated_passages import remove_repeated_passages
 
 
@@ -18,9 +18,12 @@ def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The documents whose language is identified with ``min_score`` or more.
 
     The model learns from the documents' own labels, so a null language is no reason to go, but a
-    null text or one without letters is. If no row has a label, no language can be identified.
+    null text or one without letters is. If no row has a label, those are the only ones to go.
     """
-    judged = identify_language(_set_aside(docs), train_language_model(docs))
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
+    judged = identify_language(_set_aside(docs), model)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)
     return _restore(judged.where(known), docs)
 

@@ -60,6 +60,13 @@ def test_each_stage_acts_on_its_cases_and_on_nothing_else(spark, folder):
     assert sorted(decoded.select("doc_id", "text").collect()) == sorted([*expected.items()] * 3)
 
 
+def test_a_corpus_without_ids_or_languages_keeps_its_texts(spark, folder):
+    rows = [(None, text, None) for text in ("Some words", "Some words", "Others", "12", None)]
+    spark.createDataFrame(rows, COLUMNS).coalesce(1).write.parquet(f"{folder}/documents.parquet")
+    decoded = decode_pieces(corpus_pipeline.run(spark, folder).where("rank = 1"))
+    assert sorted(row.text for row in decoded.collect()) == ["Others", "Some words"]
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     spark.createDataFrame([], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
