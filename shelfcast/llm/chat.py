@@ -121,7 +121,7 @@ def format_conversations(
     role_col: str = "role",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row (conv_id, part, n_turns, token_ids, loss_mask) for each conversation.
+    """One row (conv_id, part, is_whole, n_turns, token_ids, loss_mask) for each conversation.
 
     A conversation of over ``part_bytes`` is cut between turns into rows with rising ``part``, so
     no task gathers it whole and nothing is lost. Turns are ordered by number, null last, and
@@ -137,7 +137,8 @@ def format_conversations(
         F.coalesce(column(text_col), F.lit("")).alias("text"),
     )
     in_order = F.sort_array(F.collect_list(F.struct(*rows.columns[1:], "copies")))
-    parts = _with_parts(rows, part_bytes).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    by_part = _with_parts(rows, part_bytes).groupBy("conv_id", "part")
+    parts = by_part.agg(F.every("is_whole").alias("is_whole"), in_order.alias("turns"))
 
     def assemble_tokens(listed: pa.ListArray) -> list:
         *_, roles, texts, copies = listed.flatten().flatten()
@@ -183,7 +184,7 @@ def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
     size = F.octet_length("role").cast("long") + F.octet_length("text") + len("".join(MARKERS))
     totals = rows.groupBy(F.col("conv_id").alias("key")).agg(F.sum(size).alias("n_bytes"))
     oversized = measure(totals.where(F.col("n_bytes") > part_bytes))
-    whole = {"part": F.lit(0).cast("long"), "copies": F.lit(1).cast("long")}
+    whole = {"part": F.expr("0L"), "is_whole": F.lit(True), "copies": F.expr("1L")}
     if not oversized.n_rows:
         return rows.withColumns(whole)
 
@@ -200,6 +201,7 @@ def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
         with_running_total(counted, ["conv_id"], rows.columns[1:], n_copies * size)
         .withColumn("part", F.explode(F.sequence(*(F.floor(at / part_bytes) for at in starts))))
         .withColumn("copies", copies_before(F.col("part") + 1) - copies_before(F.col("part")))
+        .withColumn("is_whole", F.lit(False))
         .where("copies > 0")
     )
     short = marked.where("n_bytes IS NULL").drop("n_bytes").withColumns(whole)

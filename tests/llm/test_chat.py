@@ -71,6 +71,7 @@ def test_a_long_conversation_is_cut_into_bounded_parts(spark, template, monkeypa
     assert [turn for row in parts for turn in row.turns] == [row[2:] for row in sorted(rows)]
     assert max(len(row.formatted) for row in parts) < 600
     assert len(result) == len(parts) + 1
+    assert [row.conv_id for row in result if row.is_whole] == [2]
 
 
 def test_no_turns_give_no_rows(spark, template):
