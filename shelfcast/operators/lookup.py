@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.arrays import quoted
+from shelfcast.operators.key_filter import screen
 from shelfcast.sources.workspace import Measured, materialize, measure, row_bytes
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -39,6 +40,18 @@ def lookup_join(
     return _salted_join(facts, measured.frame, on, how)
 
 
+def sparse_lookup_join(facts: DataFrame, lookup: Measured, on: Sequence[str]) -> DataFrame:
+    """A left ``lookup_join`` for wide facts of which few match.
+
+    If the lookup is too large to broadcast, the facts that cannot match it pass by the shuffle,
+    at the price of one more scan.
+    """
+    if lookup.n_bytes <= MAX_BROADCAST_BYTES:
+        return lookup_join(facts, lookup, on)
+    possible, absent = screen(facts, lookup, on)
+    return lookup_join(possible, lookup, on).unionByName(absent, allowMissingColumns=True)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Scan one side of a join that has no hot keys, and mark it for a broadcast or a merge."""
     (n_bytes,) = df.agg(F.sum(row_bytes(df.schema))).first()
