@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,7 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.functions.arrays import quoted
-from shelfcast.operators.lookup import lookup_join
+from shelfcast.operators.key_filter import screen
+from shelfcast.operators.lookup import lookup_join, sparse_lookup_join
 from shelfcast.sources.workspace import Measured, materialize, measure
 
 Kernel = Callable[..., Sequence]
@@ -142,22 +144,37 @@ def attach(
     The table is broadcast if it measures small, and else joined with the hot keys salted.
     """
     measured = table if isinstance(table, Measured) else measure(table)
-    added = _without(measured.frame.columns, ["key"])
-    kept = _without(df.columns, added)
-    numbered = [column(name).alias(f"kept_{n}") for n, name in enumerate(kept)]
-    joined = lookup_join(df.select(key.alias("key"), *numbered), measured, ["key"], how)
-    return joined.drop("key").toDF(*kept, *added)
+    return _attach(df, key, measured, partial(lookup_join, how=how))
 
 
-def join_stored(
-    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
-) -> DataFrame:
+def attach_verdicts(docs: DataFrame, text: Column, verdicts: DataFrame) -> DataFrame:
+    """``attach`` a table under the digests of a minority of texts, without moving the others."""
+    return _attach(docs, text_digest(text), measure(verdicts), sparse_lookup_join)
+
+
+def fetch_texts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the ``text`` to each row of ``wanted``, which has one for some of the keys in ``texts``.
+
+    Only the texts that may be wanted are shuffled, and their copies are collapsed before that.
+    """
+    measured = measure(wanted)
+    possible = screen(texts.select("key", "text"), measured, ["key"]).possible
+    return possible.dropDuplicates(["key"]).join(measured.frame.hint("merge"), "key")
+
+
+def join_stored(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
     """Shuffle-join ``rows``, in which any key may be hot, to an aggregate of any size.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle, which an aggregate does not. So the table is stored first.
     """
-    return rows.join(materialize(table).hint("merge"), on, how)
+    return rows.join(materialize(table).hint("merge"), on)
+
+
+def join_selective(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """Like ``join_stored`` where few rows match: most others are dropped before the shuffle."""
+    measured = measure(table)
+    return screen(rows, measured, [on]).possible.join(measured.frame.hint("merge"), on)
 
 
 def group_bounds(*keys: np.ndarray) -> np.ndarray:
@@ -197,6 +214,14 @@ def list_bounds(lists: pa.ListArray) -> np.ndarray:
     return bounds_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def _attach(df: DataFrame, key: Column, table: Measured, join: Callable) -> DataFrame:
+    added = _without(table.frame.columns, ["key"])
+    kept = _without(df.columns, added)
+    numbered = [column(name).alias(f"kept_{n}") for n, name in enumerate(kept)]
+    joined = join(df.select(key.alias("key"), *numbered), table, ["key"])
+    return joined.drop("key").toDF(*kept, *added)
+
+
 def _without(names: Sequence[str], others: Sequence[str]) -> list[str]:
     dropped = {name.lower() for name in others}
     return [name for name in names if name.lower() not in dropped]

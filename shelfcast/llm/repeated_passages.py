@@ -25,9 +25,12 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import (
     annotate,
     attach,
+    attach_verdicts,
     bounds_of,
     column,
+    fetch_texts,
     group_bounds,
+    join_selective,
     join_stored,
     list_bounds,
     map_chunks,
@@ -76,7 +79,7 @@ def remove_repeated_passages(
 
     inputs = [column(text_col), F.col("removed_spans")]
     schema = f"n_words long, n_removed long, removed_spans {SPANS}, kept_text string"
-    return annotate(attach(docs, key, spans), inputs, cut_repeats, schema)
+    return annotate(attach_verdicts(docs, column(text_col), spans), inputs, cut_repeats, schema)
 
 
 def _locate_repeats(
@@ -86,7 +89,7 @@ def _locate_repeats(
     excerpts = materialize(_excerpts(texts, window, anchor_words))
     occurrences = F.sum(F.col("copies") * F.col("n_anchors")).alias("n")
     recurring = excerpts.groupBy("anchor").agg(occurrences).where("n > 1")
-    candidates = materialize(join_stored(excerpts, recurring.drop("n"), "anchor", "left_semi"))
+    candidates = materialize(join_selective(excerpts, recurring.drop("n"), "anchor"))
     variants = materialize(_variant_texts(texts, candidates, max_variants))
 
     dealt_again = F.col("crowded") & F.lit(anchor_words < window)
@@ -159,12 +162,6 @@ def _variant_texts(texts: DataFrame, candidates: DataFrame, max_variants: int) -
     flagged = attach(variants, F.col("anchor"), crowded.where(F.col("count") > max_variants))
     wish = F.struct("offset", "size", *VARIANT, "copies", F.col("count").isNotNull())
     wishes = flagged.groupBy("key").agg(F.collect_list(wish).alias("wishes"))
-    # Of many equal texts, one is enough to cut from.
-    sources = (
-        attach(texts.drop("copies"), F.col("key"), variants.select("key").distinct(), "inner")
-        .dropDuplicates(["key"])
-        .join(wishes.hint("merge"), "key")
-    )
 
     def fetch_variants(chunk: pa.Array, wished: pa.ListArray) -> list:
         words = Words(chunk, VERBATIM)
@@ -174,7 +171,7 @@ def _variant_texts(texts: DataFrame, candidates: DataFrame, max_variants: int) -
         return [*described, [words.data[a:b] for a, b in zip(starts.tolist(), ends.tolist())]]
 
     schema = "anchor long, variant long, copies long, crowded boolean, text binary"
-    return map_chunks(sources.select("text", "wishes"), fetch_variants, schema)
+    return map_chunks(fetch_texts(texts, wishes).select("text", "wishes"), fetch_variants, schema)
 
 
 def _scan_shards(variants: DataFrame, window: int) -> DataFrame:
