@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 from shelfcast.llm.batches import (
     as_lists,
     attach,
+    attach_verdicts,
     column,
+    fetch_texts,
     group_bounds,
+    join_selective,
     join_stored,
     map_chunks,
     map_groups,
@@ -65,7 +68,7 @@ def jaccard_join(
     of its own. ``block_nodes`` sets the size of tasks and does not change the result.
     """
     classes = _classes(docs, similarity, id_col, text_col, block_nodes).drop("keeper")
-    return attach(docs, text_digest(column(text_col)), classes).withColumns(
+    return attach_verdicts(docs, column(text_col), classes).withColumns(
         {
             "class_id": F.coalesce("class_id", column(id_col)),
             "class_size": F.coalesce("class_size", F.lit(1)),
@@ -85,7 +88,7 @@ def drop_near_duplicates(
     verdict = unused_name(docs, "verdict")
     classes = _classes(docs, similarity, id_col, text_col, BLOCK_NODES)
     verdicts = classes.select("key", F.struct("key", "keeper", "class_id").alias(verdict))
-    judged = attach(docs, text_digest(column(text_col)), verdicts)
+    judged = attach_verdicts(docs, column(text_col), verdicts)
     own = F.col(verdict)
     keepers = judged.where(
         (own["key"] == own["keeper"]) & column(id_col).eqNullSafe(own["class_id"])
@@ -105,8 +108,7 @@ def _classes(
     nodes = materialize(_nodes(texts, similarity))
     routes = materialize(_routes(nodes, block_nodes))
     routed = nodes.select("key", "node", "copies").join(routes.hint("merge"), "node")
-    candidates = attach(texts.drop("id"), F.col("key"), routed, "inner").dropDuplicates(["key"])
-    linked = materialize(_link_tiles(candidates, similarity))
+    linked = materialize(_link_tiles(fetch_texts(texts, routed), similarity))
 
     roots = connected_components(linked.where("root < node"))
     partners = linked.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -156,7 +158,7 @@ def _routes(nodes: DataFrame, block_nodes: int) -> DataFrame:
         .agg(F.min("node").alias("least"), F.count("*").alias("n"))
         .where("n > 1")
     )
-    entries = materialize(join_stored(entries, shared.drop("n"), "bucket"))
+    entries = materialize(join_selective(entries, shared.drop("n"), "bucket"))
 
     # Near copies mostly agree on the least node that they share a bucket with.
     labelled = materialize(
