@@ -6,6 +6,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from shelfcast.llm import batches
 from shelfcast.llm.batches import group_bounds
 from shelfcast.llm.words import ALPHANUMERIC, VERBATIM, Words
-from shelfcast.operators import lookup
+from shelfcast.operators import key_filter, lookup
+from tests.llm.made_up import documents, in_order
 
 PATTERNS = {VERBATIM: rb"[^\x20\x09-\x0D]+", ALPHANUMERIC: rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"}
 
@@ -66,3 +68,16 @@ def test_a_lookup_leaves_columns_with_working_names_alone(spark, monkeypatch):
         joined = batches.attach(facts, F.col("key"), table)
         assert joined.columns == [*names[:-1], "found"]
         assert set(joined.collect()) == {(1, 2, 3, 4, "yes"), (None, 2, 3, 4, None)}
+
+
+@pytest.mark.parametrize("max_blocks", [key_filter.MAX_BLOCKS, 0])
+def test_verdicts_and_texts_meet_with_and_without_a_filter(spark, monkeypatch, max_blocks):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(key_filter, "MAX_BLOCKS", max_blocks)
+    docs, text = documents(spark, ["judged", "judged", "clean", "", None]), F.col("text")
+    keyed = docs.withColumn("key", batches.text_digest(text))
+    verdicts = keyed.where("doc_id = 0").select("key", F.lit(7).alias("verdict"))
+
+    judged = in_order(batches.attach_verdicts(docs, text, verdicts))
+    assert [row.verdict for row in judged] == [7, 7, None, None, None]
+    assert batches.fetch_texts(keyed, verdicts).drop("key").collect() == [("judged", 7)]

@@ -12,6 +12,7 @@ from shelfcast.llm import queries
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from shelfcast.llm.minhash import Similarity
+from shelfcast.operators import lookup
 from tests.llm.made_up import DOCS, documents, in_order, prose, words
 
 
@@ -65,7 +66,9 @@ def test_odd_rows_have_defined_classes(odd_documents):
     assert sorted(found[11:], key=str) == [(20, 3, 2)] * 3 + [(None, 1, 0)]
 
 
-def test_one_row_of_each_class_stays(odd_documents):
+@pytest.mark.parametrize("broadcast_bytes", [lookup.MAX_BROADCAST_BYTES, 0])
+def test_one_row_of_each_class_stays(odd_documents, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
     kept = drop_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
     rows = in_order(kept)
