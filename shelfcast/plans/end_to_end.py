@@ -18,6 +18,7 @@ from shelfcast.plans.validation import check_raw_schemas
 from shelfcast.schemas import WEEKLY_PANEL, required
 from shelfcast.sources import files, runs
 from shelfcast.sources.outputs import read_parquet, write_parquet
+from shelfcast.sources.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +88,8 @@ class ForecastRun:
             log.info("run %s: skipping the finished stage %s", self.run_id, stage)
         else:
             log.info("run %s: starting the stage %s", self.run_id, stage)
-            writers[stage](runs.new_run(self.folder, stage))
+            with scratch_scope():
+                writers[stage](runs.new_run(self.folder, stage))
 
     def stage_path(self, stage: str) -> str:
         """Where a finished stage lies."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,8 +42,12 @@ def run_together(
 ) -> list[T]:
     """Submit independent Spark actions concurrently and return their results in order.
 
-    The actions keep the caller's job group and scheduler pool. The first failure is raised.
+    The actions keep the caller's job group, scheduler pool and scratch scope. The first failure is
+    raised.
     """
     with ThreadPoolExecutor(max_workers=at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

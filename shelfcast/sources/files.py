@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -48,10 +50,45 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when this application ends."""
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """A file that Spark reads for ``path``, which may be a folder of folders or a pattern."""
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+
+    def data_files(statuses: Iterable) -> Iterator[str]:
+        for status in statuses:
+            if status.isFile():
+                yield status.getPath().toString()
+            else:
+                yield from data_files(filter(_is_data, file_system.listStatus(status.getPath())))
+
+    return next(data_files(file_system.globStatus(location) or ()), None)
+
+
+def _is_data(status) -> bool:
+    return not status.getPath().getName().startswith(("_", "."))
+
+
+def read_ends(spark: SparkSession, path: str, n_bytes: int) -> tuple[bytes, bytes]:
+    """The first and the last bytes of a file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        head = bytes(stream.readNBytes(n_bytes))
+        stream.seek(max(0, file_system.getFileStatus(location).getLen() - n_bytes))
+        return head, bytes(stream.readNBytes(n_bytes))
+
+
+class TemporaryFolder:
+    """A folder that is created here, and removed on request or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, name: str):
+        self.path = join(parent, f"{name}-{uuid.uuid4().hex}")
+        self._file_system, self._location = _locate(spark, self.path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

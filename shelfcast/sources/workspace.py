@@ -2,6 +2,7 @@
 
 A result that several stages read is written once under ``spark.checkpoint.dir``. That cuts its
 lineage, survives the loss of any executor, and gives later stages a measured size to plan with.
+It lasts until the end of the ``scratch_scope`` that it was written in, or else of the application.
 """
 
 from __future__ import annotations
@@ -9,6 +10,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,6 +25,7 @@ from shelfcast.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -43,8 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-            folder = files.join(tempfile.gettempdir(), f"shelfcast-{uuid.uuid4().hex}")
-            files.create_temporary_folder(spark, folder)
+            folder = files.TemporaryFolder(spark, tempfile.gettempdir(), "shelfcast").path
         if not context.getCheckpointDir():
             context.setCheckpointDir(folder)
     return folder
@@ -55,19 +59,41 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return files.join(shared_folder(spark), f"{name}-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the intermediate tables that are written within the block when it ends or fails.
+
+    No DataFrame that reads them may be used afterwards. Scopes nest, and each thread has its own;
+    the actions of ``run_together`` share their caller's.
+    """
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def temporary_folder(spark: SparkSession) -> str:
-    """Create an empty folder in the shared folder that lasts until the application ends."""
-    path = fresh_folder(spark, "intermediate")
-    files.create_temporary_folder(spark, path)
-    return path
+    """Create an empty folder in the shared folder that lasts as long as the current scope."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark), "intermediate")
+    if removals := _scope.get():
+        removals.callback(folder.remove)
+    return folder.path
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and return a scan of the written copy."""
-    spark = df.sparkSession
+    return _store(df, temporary_folder(df.sparkSession))
+
+
+def materialize_step(spark: SparkSession, step: Callable[..., DataFrame], *inputs) -> DataFrame:
+    """Materialize ``step(*inputs)``, and free whatever the step stored on the way."""
     path = temporary_folder(spark)
+    with scratch_scope():
+        return _store(step(*inputs), path)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def measure(df: DataFrame) -> Measured:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from shelfcast.sources import files
+from shelfcast.sources.workspace import scratch_scope
 
 # A longer backlog is worked off in several batches, each of which is kept if a later one fails.
 FILES_PER_BATCH = 10_000
@@ -44,5 +45,13 @@ def run_stream(writer: DataStreamWriter, folder: str, every: str | None = None)
 def merge_stream(
     stream: DataFrame, merge: Callable[[DataFrame], object], folder: str, every: str | None = None
 ) -> None:
-    """Hand each micro-batch to ``merge``, which must be safe to repeat on the same rows."""
-    run_stream(stream.writeStream.foreachBatch(lambda batch, _: merge(batch)), folder, every)
+    """Hand each micro-batch to ``merge``, which must be safe to repeat on the same rows.
+
+    A batch's intermediate tables are freed when it ends, so the stream may run for ever.
+    """
+
+    def merge_batch(batch: DataFrame, _number: int) -> None:
+        with scratch_scope():
+            merge(batch)
+
+    run_stream(stream.writeStream.foreachBatch(merge_batch), folder, every)
