@@ -22,7 +22,8 @@ TIME_PATTERN = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 # Possessive quantifiers keep matching linear, and off the stack, on very long junk lines.
 _INTEGER = r"[+-]?\d++"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'{_OPEN_FIELD}"|[^,"][^,]*+|'
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -41,6 +42,15 @@ def split_csv_line(line: Column) -> Column:
     )
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a record that starts with this line is within a quoted field at its end.
+
+    A quote opens a field only at its start, so the one in ``12" pan`` is plain text.
+    """
+    closed_field = rf'{_OPEN_FIELD}"[^,]*+|[^,"][^,]*+|'
+    return line.contains('"') & _matches(line, f"(?:(?:{closed_field}),)*+{_OPEN_FIELD}")
+
+
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     unescaped = F.replace(inside, F.lit('""'), F.lit('"'))

@@ -61,7 +61,7 @@ FEATURE_FILE = StructType(
 )
 
 
-def read_feature_file(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_feature_file(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read the columns of ``FEATURE_FILE``, and the series ``id`` if the file has one."""
     schema = StructType(verbatim("id") + FEATURE_FILE.fields)
     return read_table(spark, path, schema, multi_line, if_present=["id"])

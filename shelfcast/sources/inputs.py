@@ -1,13 +1,11 @@
 """Reading input tables from Parquet or headed CSV against their declared schemas.
 
-CSV has one dialect, whatever a file is called. Lines end in LF or CRLF, quotes are doubled, and a
-quoted empty field is empty text, not null. Quoted fields may hold line breaks, which means that
-one task reads a whole file. For huge files without any, ``multi_line=False`` lets Spark split them.
+The format is told by a table's bytes, not by its name. ``csv_files`` describes the CSV dialect, how
+large files are split, and the optional ``multi_line`` hint.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,20 +19,20 @@ from shelfcast.operators.inference import infer_column_types
 from shelfcast.operators.ranking import with_position
 from shelfcast.operators.rows import with_computed
 from shelfcast.sources import files
-from shelfcast.sources.outputs import UNUSED_NULL_TOKEN
+from shelfcast.sources.csv_files import UNNAMED, read_csv
 
-_CSV_FILE = re.compile(r".*\.csv(\.\w+)?", re.IGNORECASE)
+# The first and last four bytes of a Parquet file, with a plain or an encrypted footer.
+_PARQUET_ENDS = ((b"PAR1", b"PAR1"), (b"PARE", b"PARE"))
 
 # How a saved row index shows up: without a name, or under the name that pandas gives it.
-_UNNAMED = "_c0"
-_INDEX_COLUMNS = (_UNNAMED, "Unnamed: 0")
+_INDEX_COLUMNS = (UNNAMED, "Unnamed: 0")
 
 
 def read_table(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    multi_line: bool = True,
+    multi_line: bool | None = None,
     if_present: Collection[str] = (),
 ) -> DataFrame:
     """Read the declared columns of a Parquet or CSV table, which may be a file or a folder.
@@ -58,7 +56,7 @@ def read_table(
     return table.select(*wanted.names)
 
 
-def read_wide_sales(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_wide_sales(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read a sales extract with the six ids and any number of day columns."""
     if not holds_csv(spark, path):
         table = spark.read.parquet(path)
@@ -80,7 +78,7 @@ def read_wide_sales(spark: SparkSession, path: str, multi_line: bool = True) ->
     return packed.selectExpr(*schemas.SERIES_IDS, *unpacked)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read any headed CSV, typing each column as bigint, double or string from all its fields."""
     texts = _read_text_columns(spark, path, multi_line)
     fields = texts.select(F.array(*map(_named, texts.columns)).alias("fields"))
@@ -110,39 +108,13 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
-    """Whether a table is CSV, going by the name of its first data file."""
-    return not path.endswith(".parquet") and bool(_CSV_FILE.fullmatch(_first_file(spark, path)))
+    """Whether a table is CSV: it has data files, and the first is not framed as Parquet."""
+    first = files.first_data_file(spark, path)
+    return first is not None and files.read_ends(spark, first, 4) not in _PARQUET_ENDS
 
 
-def _first_file(spark: SparkSession, path: str) -> str:
-    """The path of a table's first data file, looking into partition folders."""
-    if files.is_file(spark, path):
-        return path
-    name = next(filter(_is_data, files.names_in(spark, path)), None)
-    return _first_file(spark, files.join(path, name)) if name else path
-
-
-def _is_data(name: str) -> bool:
-    return not name.startswith(("_", "."))
-
-
-def _read_text_columns(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    reader = spark.read.options(
-        enforceSchema=False,
-        escape='"',
-        multiLine=multi_line,
-        nullValue=UNUSED_NULL_TOKEN,
-        mode="FAILFAST",
-        recursiveFileLookup=True,
-    )
-    texts = reader.csv(path, header=True)
-    if texts.columns[:1] == [_UNNAMED]:
-        # Every file's header must equal the schema, so that needs the field as it is parsed.
-        first = reader.csv(path, header=False).first()[0]
-        names = [UNUSED_NULL_TOKEN if first is None else first, *texts.columns[1:]]
-        schema = StructType(schemas.optional(StringType(), *names))
-        texts = reader.csv(path, schema, header=True).toDF(*texts.columns)
-    return texts.drop(*_INDEX_COLUMNS)
+def _read_text_columns(spark: SparkSession, path: str, multi_line: bool | None) -> DataFrame:
+    return read_csv(spark, path, multi_line).drop(*_INDEX_COLUMNS)
 
 
 def _named(header: str) -> Column:

@@ -60,7 +60,7 @@ def test_csv_columns_are_matched_by_name_and_an_index_is_dropped(spark, tmp_path
     assert found.count() == 2
 
 
-@pytest.mark.parametrize("name", ["prices.csv", "part-0.csv"])
+@pytest.mark.parametrize("name", ["prices.csv", "part-0.csv", "prices", "prices.parquet"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_reads_alike_under_any_name_and_line_end(spark, tmp_path, name, line_end):
     lines = ["store_id,item_id,wm_yr_wk,sell_price", 's,"",3,1.5', '"two\nlines",,4,', ""]
