@@ -1,46 +1,53 @@
-"""Random-forest regression with MLlib: fitting, saving, scoring and feature importances."""
+"""Random-forest regression with a limit on leaves: fitting, saving, scoring and importances.
+
+MLlib limits only a tree's depth, so the trees are grown by ``tree_growth``. A saved forest is two
+Parquet tables, its nodes and its features, which any engine can read.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.linalg import Vectors
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructType
 
 from shelfcast.functions.arrays import any_null
-from shelfcast.schemas import check_columns, required
+from shelfcast.operators import trees
+from shelfcast.operators.split_statistics import binned_rows
+from shelfcast.operators.tree_growth import grow_candidates
+from shelfcast.operators.trees import Node, Split, Tree
+from shelfcast.schemas import check_columns, optional, required
 from shelfcast.sources import files, runs
-from shelfcast.sources.outputs import read_json, small_table, write_json
+from shelfcast.sources.outputs import read_parquet, small_table, write_parquet
 
 OUTPUT = "model_output"
 
-# Bootstrap draws follow the partitions, so their number depends on the rows and on nothing else.
-# Each sends its own split statistics for every level of the trees, which is why they are few.
-_USUAL_PARTITIONS = 8
-_FEWEST_ROWS_PER_PARTITION = 20_000
-_MOST_ROWS_PER_PARTITION = 500_000
-
-# A bootstrap sample with a mean size of n is empty with probability exp(-n).
-_NEVER_EMPTY_SAMPLE = 50
-
-_GROWN_SHARE = StructType(required(DoubleType(), "grown_share"))
+# Node numbers double with each level, and must fit a bigint.
+DEEPEST = 62
 
-
-class NoTrainingRows(ValueError):
-    """There is nothing to fit a model on."""
+NODES = StructType(
+    required(IntegerType(), "tree")
+    + required(LongType(), "node")
+    + optional(StringType(), "feature")
+    + optional(DoubleType(), "threshold", "gain")
+    + required(LongType(), "n_samples")
+    + required(DoubleType(), "value")
+)
+_FEATURES = StructType(required(IntegerType(), "position") + required(StringType(), "feature"))
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How to grow a forest. Every feature is a number and is open to every split."""
+    """How to grow a forest. Every feature is a number and is open to every split.
+
+    Each tree draws about ``sample_rate`` of the rows, with replacement. Among all its leaves it
+    then keeps taking the split that saves the most squared error, until it has ``max_leaves`` or
+    none helps within ``max_depth``. A feature has at most ``max_bins`` ranges to split between.
+    """
 
     n_trees: int = 50
     max_depth: int = 10
@@ -49,145 +56,127 @@ class ForestSettings:
     max_bins: int = 128
     seed: int = 0
 
-    @property
-    def depth(self) -> int:
-        """MLlib limits only depth, so the least depth that can hold ``max_leaves`` stands in."""
-        return min(self.max_depth, math.ceil(math.log2(self.max_leaves)))
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.max_leaves) < 1 or self.sample_rate < 0.001:
+            raise ValueError("a forest needs a tree, a leaf and a sample_rate of 0.001 or more")
+        if not 2 <= self.max_bins <= 1 << 16:
+            raise ValueError("max_bins must be between 2 and 65,536")
+        if not 0 <= min(self.max_depth, self.max_leaves - 1) <= DEEPEST:
+            raise ValueError(f"trees can be between 0 and {DEEPEST} levels deep")
 
 
 @dataclass(frozen=True)
-class TrainingSet:
-    """Cached rows in a fixed arrangement, on which any number of forests can be fitted."""
+class Forest:
+    """Fitted trees, and the feature columns that their splits refer to by position."""
 
-    rows: DataFrame
-    n_rows: int
-    features: Sequence[str]
-    target: str
+    features: list[str]
+    trees: list[Tree]
 
     @classmethod
-    @contextmanager
-    def arrange(
+    def fit(
         cls,
         rows: DataFrame,
         features: Sequence[str],
         target: str,
         key: Sequence[str],
-        strongest: Sequence[str] = (),
-    ) -> Iterator[TrainingSet]:
-        """Deal out rows that have no null feature or target by ``key``, and sort them.
+        settings: ForestSettings = ForestSettings(),
+    ) -> Forest:
+        """Grow a forest on rows without a null feature or target.
 
-        Bootstrap samples follow partition and row order, so the same rows give the same forest
-        on any cluster, also when lost partitions are computed again. Naming the ``strongest``
-        features puts rows that reach the same tree nodes next to each other, which is faster.
+        Bootstrap draws follow the ``key`` and these values, so the same rows give the same forest
+        on any cluster. Raises ``NoTrainingRows`` on an empty table.
         """
-        n_rows = rows.count()
-        if n_rows == 0:
-            raise NoTrainingRows("there are no complete train rows to fit a forest on")
-        partitions = max(
-            min(_USUAL_PARTITIONS, math.ceil(n_rows / _FEWEST_ROWS_PER_PARTITION)),
-            math.ceil(n_rows / _MOST_ROWS_PER_PARTITION),
-        )
-        arranged = (
-            rows.repartition(partitions, *key)
-            .select(*features, target)
-            .sortWithinPartitions(*dict.fromkeys([*strongest, *features, target]))
-            .persist()
-        )
-        try:
-            yield cls(arranged, n_rows, features, target)
-        finally:
-            arranged.unpersist()
-
-    def fit(self, settings: ForestSettings) -> Forest:
-        """Grow one forest. If no tree at all draws a row, the next seed is tried."""
-        regressor = RandomForestRegressor(
-            featuresCol="_features",
-            labelCol=self.target,
-            predictionCol=OUTPUT,
-            numTrees=settings.n_trees,
-            maxDepth=settings.depth,
-            maxBins=settings.max_bins,
-            subsamplingRate=settings.sample_rate,
-            featureSubsetStrategy="all",
-            seed=settings.seed,
-        )
-        assembler = VectorAssembler(inputCols=list(self.features), outputCol="_features")
-        assembled = assembler.transform(self.rows)
-        grown_share = 1.0
-        if self.n_rows * settings.sample_rate < _NEVER_EMPTY_SAMPLE:
-            # With the same samples and a target of 1, a tree predicts whether it drew a row.
-            drew_rows = regressor.fit(assembled.withColumn(self.target, F.lit(1.0)))
-            grown_share = drew_rows.predict(Vectors.zeros(len(self.features)))
-        if not grown_share:
-            return self.fit(replace(settings, seed=settings.seed + 1))
-        return Forest(PipelineModel([assembler, regressor.fit(assembled)]), grown_share)
-
-
-@dataclass(frozen=True)
-class Forest:
-    """A fitted forest together with the list of its feature columns.
-
-    On a handful of rows, some trees draw none, and MLlib lets them predict 0. ``grown_share`` is
-    the share of the other trees, and only those count towards the forest's output.
-    """
-
-    fitted: PipelineModel
-    grown_share: float = 1.0
+        depth = settings.max_depth
+        return cls.fit_depths(rows, features, target, key, settings, [depth])[depth]
 
     @classmethod
-    def fit(
+    def fit_depths(
         cls,
         rows: DataFrame,
         features: Sequence[str],
         target: str,
         key: Sequence[str],
-        settings: ForestSettings = ForestSettings(),
-    ) -> Forest:
-        """Arrange a ``TrainingSet`` and grow one forest on it."""
-        with TrainingSet.arrange(rows, features, target, key) as arranged:
-            return arranged.fit(settings)
+        settings: ForestSettings,
+        max_depths: Collection[int],
+    ) -> dict[int, Forest]:
+        """What ``fit`` gives under each of several depth limits, from the same passes."""
+        n_trees, max_leaves = settings.n_trees, settings.max_leaves
+        with binned_rows(
+            rows, features, target, key, settings.max_bins, settings.sample_rate
+        ) as binned:
+            grown = grow_candidates(binned, n_trees, max_leaves, max_depths, settings.seed)
+        return {
+            depth: cls(list(features), [trees.prune(tree, max_leaves, depth) for tree in grown])
+            for depth in max_depths
+        }
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
         """Read a forest that ``save`` wrote to the end."""
         if not runs.is_complete(spark, path):
             raise FileNotFoundError(f"no finished model at {path}")
-        fitted, share_path = PipelineModel.load(path), files.join(path, "grown_share")
-        if files.exists(spark, share_path):
-            return cls(fitted, read_json(spark, share_path, _GROWN_SHARE).first().grown_share)
-        return cls(fitted)
+        listed = read_parquet(spark, [files.join(path, "features")], _FEATURES).collect()
+        features, by_number = [row.feature for row in sorted(listed)], {}
+        for row in sorted(read_nodes(spark, path).collect()):
+            split = row.feature and Split(features.index(row.feature), row.threshold, row.gain)
+            by_number.setdefault(row.tree, {})[row.node] = Node(row.n_samples, row.value, split)
+        return cls(features, list(by_number.values()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the forest and its feature list to a new folder."""
-        self.fitted.save(path)
-        if self.grown_share < 1:
-            share = small_table(spark, [(self.grown_share,)], _GROWN_SHARE)
-            write_json(share, files.join(path, "grown_share"))
+        nodes = [
+            (place, number, *self._describe(node.split), node.n_samples, node.value)
+            for place, tree in enumerate(self.trees, start=1)
+            for number, node in tree.items()
+        ]
+        features = small_table(spark, enumerate(self.features), _FEATURES)
+        write_parquet(small_table(spark, nodes, NODES), files.join(path, "nodes"))
+        write_parquet(features, files.join(path, "features"))
         runs.mark_complete(spark, path)
 
-    @property
-    def assembler(self) -> VectorAssembler:
-        """The stage that packs the feature columns into a vector."""
-        return self.fitted.stages[0]
-
-    @property
-    def trees(self) -> RandomForestRegressionModel:
-        """The stage that predicts."""
-        return self.fitted.stages[1]
-
-    @property
-    def features(self) -> list[str]:
-        """The columns that the forest reads."""
-        return self.assembler.getInputCols()
-
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``model_output``, the mean of the trees; null where a feature is null."""
         check_columns(rows.columns, self.features, "the table to score")
-        assembled = self.assembler.transform(rows, {self.assembler.handleInvalid: "keep"})
-        scored = self.trees.transform(assembled).drop(self.assembler.getOutputCol())
-        output = F.col(OUTPUT) / self.grown_share
-        return scored.withColumn(OUTPUT, F.when(~any_null(self.features), output))
+        fitted = self.trees
+
+        def mean_of_trees(features: Sequence[np.ndarray]) -> list[np.ndarray]:
+            return [sum(trees.predict(tree, features) for tree in fitted) / len(fitted)]
+
+        output = score_features(self.features, mean_of_trees, [OUTPUT])[OUTPUT]
+        return rows.withColumn(OUTPUT, F.when(~any_null(self.features), output))
 
     def importances(self) -> dict[str, float]:
-        """Each feature's share of the reduction in squared error, averaged over the trees."""
-        return dict(zip(self.features, self.trees.featureImportances.toArray().tolist()))
+        """Each feature's share of the squared error that a tree saves, averaged over the trees.
+
+        Trees without a split do not count, and if there are no others every share is 0.
+        """
+        splits = ([node.split for node in tree.values() if node.split] for tree in self.trees)
+        shares = []
+        for own in filter(None, splits):
+            features, _, gains = zip(*own)
+            shares.append(np.bincount(features, gains, len(self.features)) / sum(gains))
+        means = np.mean(shares, axis=0) if shares else np.zeros(len(self.features))
+        return dict(zip(self.features, means.tolist()))
+
+    def _describe(self, split: Split | None) -> tuple:
+        return (self.features[split.feature], *split[1:]) if split else (None, None, None)
+
+
+def read_nodes(spark: SparkSession, path: str) -> DataFrame:
+    """The ``NODES`` of a saved forest. Trees count from 1, and a leaf has no feature."""
+    return read_parquet(spark, [files.join(path, "nodes")], NODES)
+
+
+def score_features(
+    features: Sequence[str],
+    model: Callable[[Sequence[np.ndarray]], Sequence[np.ndarray]],
+    outputs: Sequence[str],
+) -> Column:
+    """A struct of the ``outputs`` that ``model`` computes from batches of the feature columns."""
+
+    @F.arrow_udf(StructType(optional(DoubleType(), *outputs)))
+    def score(batch: pa.Array) -> pa.Array:
+        found = model([values.to_numpy(zero_copy_only=False) for values in batch.flatten()])
+        return pa.StructArray.from_arrays([np.full(len(batch), own) for own in found], outputs)
+
+    return score(F.struct(*[F.col(name).cast("double").alias(name) for name in features]))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructType
 
 from shelfcast.operators.encoding import Encodings
-from shelfcast.operators.forest import Forest, ForestSettings, NoTrainingRows
+from shelfcast.operators.forest import Forest, ForestSettings
+from shelfcast.operators.split_statistics import NoTrainingRows
 from shelfcast.operators.prices import keep_priced
 from shelfcast.operators.rows import union_all
 from shelfcast.plans import backtest, features, training

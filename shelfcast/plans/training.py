@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructType
 from shelfcast.functions.arrays import any_null
 from shelfcast.functions.metrics import mean_squared_error, r_squared
 from shelfcast.functions.retail import TRAIN, from_log_scale
-from shelfcast.operators.forest import OUTPUT, Forest, ForestSettings, TrainingSet
+from shelfcast.operators.forest import OUTPUT, Forest, ForestSettings, read_nodes
 from shelfcast.plans.features import (
     ENCODED,
     FEATURE_TABLE,
@@ -48,8 +47,8 @@ FEATURES = (
     *DAILY_LAGS,
 )
 
-# What trees tend to split on first. Only the speed of fitting depends on this being right.
-_STRONGEST_FEATURES = ("sales_mean_log_1_lag", LAST_SALES, "item_id")
+# Rows are drawn by their date and values, so a model does not depend on whether ids came along.
+DRAW_KEY = ("date_max",)
 
 TRAINING_FRAME = StructType(
     [FEATURE_TABLE[name] for name in (*ROW_KEY, "split", *FEATURES, TARGET, ACTUALS)]
@@ -98,26 +97,13 @@ def in_split(frame: DataFrame, split: str) -> DataFrame:
     return frame.where(F.col("split") == split)
 
 
-def training_set(
-    frame: DataFrame, features: Sequence[str] = FEATURES
-) -> AbstractContextManager[TrainingSet]:
-    """Arrange the train rows of ``complete_rows``; raises ``NoTrainingRows`` without any.
-
-    They are dealt out by date and ranks, so a model does not depend on whether ids came along.
-    """
-    strongest = [name for name in _STRONGEST_FEATURES if name in features]
-    key = ["date_max", *ENCODED]
-    return TrainingSet.arrange(in_split(frame, TRAIN), features, TARGET, key, strongest)
-
-
 def fit_forest(
     frame: DataFrame,
     settings: ForestSettings = ForestSettings(),
     features: Sequence[str] = FEATURES,
 ) -> Forest:
-    """Fit one forest on the ``training_set``."""
-    with training_set(frame, features) as rows:
-        return rows.fit(settings)
+    """Fit a forest on the train rows of ``complete_rows``; raises ``NoTrainingRows`` on none."""
+    return Forest.fit(in_split(frame, TRAIN), features, TARGET, DRAW_KEY, settings)
 
 
 def save_forest(spark: SparkSession, forest: Forest, output: str) -> str:
@@ -168,6 +154,18 @@ def train_forest(
     return metrics.select("split", "n_rows", "actual_variance", "mse", "rmse", "r2_log")
 
 
+def export_trees(
+    frame: DataFrame, output: str, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Fit and save one forest, and return the saved table of its splits and leaves.
+
+    Node 1 is a tree's root. Node k has the children 2k, for rows whose feature is at most the
+    threshold, and 2k + 1. The mean value of the leaves that a row reaches is its log forecast.
+    """
+    spark = frame.sparkSession
+    return read_nodes(spark, save_forest(spark, fit_forest(frame, settings), output))
+
+
 def score_saved_model(features: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score rows with a saved model, without any training, and write them."""
     forest = Forest.load(features.sparkSession, model_path)

@@ -42,6 +42,12 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_forest(_frame(spark, data_dir), fresh_folder(spark, "forest"))
 
 
+def export_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The splits and leaves of the default forest, as they were saved."""
+    nodes = training.export_trees(_frame(spark, data_dir), fresh_folder(spark, "trees"))
+    return nodes.drop("gain").withColumn("node", nodes["node"].cast("int"))
+
+
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The R-squared of sixteen forest settings on five folds; the best is refitted and saved."""
     scores, _ = model_selection.grid_search(_frame(spark, data_dir), fresh_folder(spark, "grid"))

@@ -5,7 +5,6 @@ from datetime import date, timedelta
 from statistics import fmean, median
 
 import pytest
-from pyspark.ml.linalg import Vectors
 
 from shelfcast.functions.retail import HOLDOUT_START
 from shelfcast.operators.forest import Forest, ForestSettings
@@ -19,6 +18,7 @@ from shelfcast.sources import runs
 from shelfcast.sources.outputs import part_path
 from tests.comparison import assert_same_table, log_r_squared, rows_of, run_sql
 from tests.made_up import frame
+from tests.plain_trees import forest_output
 from tests.stopping import file_states, stopped_while_writing
 
 FEW_TREES = ForestSettings(n_trees=5)
@@ -114,7 +114,7 @@ def forecast_row_by_row(table, forest):
                 row[training.ROLLING_MEDIAN] = median(known) if len(known) > 1 else 0
                 inputs = [row[name] for name in multi_step.RECURSIVE_FEATURES]
                 complete = not any(map(math.isnan, inputs))
-                value = forest.trees.predict(Vectors.dense(inputs)) if complete else math.nan
+                value = forest_output(forest, inputs) if complete else math.nan
                 steps[row["id"]] = steps.get(row["id"], 0) + 1
                 prediction = math.exp(value) - 0.01 if complete else None
                 found[row["id"], row["date_max"]] = (steps[row["id"]], prediction)

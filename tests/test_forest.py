@@ -1,15 +1,20 @@
 """The forest and its cross-validation on a planted signal."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from shelfcast.operators.forest import OUTPUT, Forest, ForestSettings, NoTrainingRows
-from shelfcast.operators.tuning import block_folds, score_depths
+from shelfcast.operators import split_statistics
+from shelfcast.operators.forest import OUTPUT, Forest, ForestSettings
+from shelfcast.operators.split_statistics import Bootstrap, NoTrainingRows
+from shelfcast.operators.tuning import block_folds, score_grid
 from shelfcast.schemas import SchemaError
 from tests.comparison import values_of
 from tests.made_up import frame
+from tests.plain_trees import forest_output, grow_leaf_by_leaf
 
 FEATURES = ["a", "b", "flat"]
 
@@ -92,14 +97,87 @@ def test_folds_are_even_blocks_of_sorted_values(spark, names, folds):
     assert values_of(folded, "fold", "name") == folds
 
 
-def test_cut_off_trees_score_as_trees_grown_to_that_depth(planted, forest):
-    scores = score_depths(forest, planted, "y", (1, 3, 60))
-    shallow = [fit(planted, n_trees=4, max_depth=depth) for depth in (1, 3)]
-    expected = [r_squared(planted, outputs(each, planted)) for each in (*shallow, forest)]
-    assert values_of(scores, "r2", "max_depth") == pytest.approx(expected)
+def test_a_grid_scores_as_forests_grown_to_each_size_and_depth(planted):
+    depths, sizes = (1, 3, 60), (2, 4)
+    largest = Forest.fit_depths(planted, FEATURES, "y", ["i"], ForestSettings(4), depths)
+    scores = score_grid(largest, sizes, planted, "y")
+    apart = [fit(planted, n_trees=size, max_depth=depth) for depth in depths for size in sizes]
+    expected = [r_squared(planted, outputs(each, planted)) for each in apart]
+    assert values_of(scores, "r2", "max_depth", "n_trees") == pytest.approx(expected)
+    assert list(largest.values()) == apart[1::2]
 
 
 def test_a_single_tree_is_drawn_again_until_it_has_a_row(planted):
     row = planted.where("i = 5")
     lone = fit(row, n_trees=1, sample_rate=0.3)
     assert outputs(lone, row) == pytest.approx(values_of(row, "y"))
+
+
+@pytest.fixture(scope="module")
+def steep(spark):
+    """A noisy signal that favours lopsided trees, with one row as a third of the table."""
+    draw = random.Random(3)
+    points = [(draw.randrange(40), draw.randrange(9)) for _ in range(600)]
+    rows = [(i, a, b, 1, 1.4**a + 20 * b + draw.gauss(0, 9)) for i, (a, b) in enumerate(points)]
+    return frame(spark, "i int, a int, b int, flat int, y double", rows + rows[:1] * 300)
+
+
+@pytest.mark.parametrize(("max_leaves", "max_depth"), [(20, 60), (20, 4), (7, 10), (1, 10)])
+def test_trees_equal_those_grown_one_leaf_at_a_time(steep, max_leaves, max_depth):
+    values = [F.col(name).cast("double") for name in ("y", *FEATURES)]
+    table = steep.groupBy(F.xxhash64("i", *values).alias("hash"), "y", *FEATURES).count().toPandas()
+    bootstrap = Bootstrap(table["hash"].to_numpy(), table["count"].to_numpy(), 0.7)
+    forest = fit(steep, n_trees=3, max_leaves=max_leaves, max_depth=max_depth)
+    for number, tree in enumerate(forest.trees):
+        salt = random.Random(f"0 {number}").getrandbits(64) | 1
+        drawn = table.loc[table.index.repeat(bootstrap.draws(salt, table.index.to_numpy()))]
+        x, y = drawn[FEATURES].to_numpy(), drawn["y"].to_numpy()
+        expected = grow_leaf_by_leaf(x, y, max_leaves, max_depth)
+        assert tree.keys() == expected.keys()
+        for key, node in tree.items():
+            assert (node.n_samples, node.value) == pytest.approx(expected[key])
+    if max_depth == 60:
+        assert all(len(tree) == 39 and max(tree) >= 2**6 for tree in forest.trees)
+
+
+def test_predictions_equal_a_walk_down_each_tree(planted, forest):
+    rows = planted.orderBy("i").select(FEATURES).collect()
+    assert outputs(forest, planted) == pytest.approx([forest_output(forest, row) for row in rows])
+
+
+def test_histograms_of_many_tasks_are_merged_to_the_same_forest(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(900).selectExpr("id i", "id % 50 a", "id % 7 b", "1 flat", "sin(id) y")
+    whole = fit(rows, n_trees=2, max_leaves=4)
+    for name, value in {"ROWS_PER_TASK": 100, "MERGED_AT_ONCE": 3, "FETCHED_AT_ONCE": 1}.items():
+        monkeypatch.setattr(split_statistics, name, value)
+    assert fit(rows, n_trees=2, max_leaves=4) == whole
+
+
+@pytest.mark.parametrize("copies", [1, 3, 10**9])
+def test_draws_are_poisson_and_independent_between_trees(copies):
+    hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 100_000)
+    bootstrap, rows = Bootstrap(hashes, np.full(len(hashes), copies), 0.7), np.arange(len(hashes))
+    first, second = (bootstrap.draws(random.Random(n).getrandbits(64) | 1, rows) for n in (1, 2))
+    assert (first.mean(), first.var()) == pytest.approx((0.7 * copies,) * 2, rel=0.02)
+    assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
+
+
+def test_a_feature_has_no_more_ranges_than_bins(steep):
+    forest = fit(steep, n_trees=4, max_bins=4)
+    splits = {node.split[:2] for tree in forest.trees for node in tree.values() if node.split}
+    assert 0 < sum(feature == 0 for feature, _ in splits) <= 3
+
+
+def test_a_constant_target_gives_single_leaves_without_importance(planted):
+    forest = fit(planted.withColumn("y", F.lit(0.1)), n_trees=2)
+    assert [list(tree) for tree in forest.trees] == [[1], [1]]
+    assert set(outputs(forest, planted)) == {0.1}
+    assert set(forest.importances().values()) == {0}
+
+
+@pytest.mark.parametrize("wrong", [{"n_trees": 0}, {"max_bins": 1}, {"sample_rate": 0}])
+def test_impossible_settings_are_refused(wrong):
+    with pytest.raises(ValueError):
+        ForestSettings(**wrong)

@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.operators.forest import Forest, NoTrainingRows
+from shelfcast.operators.forest import Forest
+from shelfcast.operators.split_statistics import NoTrainingRows
 from shelfcast.operators.tuning import Grid
 from shelfcast.plans import evaluation, features, model_selection, stationarity, training
+from shelfcast.queries import models
 from shelfcast.queries.features_sql import TRAINING_FRAME
 from shelfcast.sources import runs
 from shelfcast.streaming.forecasting import score_forecasts
 from shelfcast.streaming.runner import read_stream
-from tests.comparison import assert_same_table, log_r_squared, run_sql, values_of
+from tests.comparison import assert_same_table, log_r_squared, rows_of, run_sql, values_of
 
 
 @pytest.fixture(scope="module")
@@ -148,6 +150,48 @@ def test_each_reported_score_is_that_of_a_separate_fit(rows):
         assert (row.n_held_out, row.r2) == pytest.approx((errors.n_rows, errors.r2_log), rel=1e-9)
 
 
+def test_with_a_single_item_all_settings_tie_without_scores(rows, output):
+    train = rows.where("split = 'train'")
+    own = train.where(F.col("series.item_id") == train.first().series.item_id)
+    scores, path = model_selection.grid_search(own, output)
+    found = {(row.fold, row.n_held_out, row.r2, row.mean_r2) for row in scores.collect()}
+    assert scores.count() == 16 and found == {(1, own.count(), None, None)}
+    assert rows_of(scores.where("is_best").select("n_trees", "max_depth")) == [(10, 3)]
+    assert len(Forest.load(rows.sparkSession, path).trees) == 10
+    with pytest.raises(NoTrainingRows):
+        model_selection.cross_validate(rows.where("split = 'test'"))
+
+
+def test_exported_trees_have_twenty_leaves_and_predict_as_the_model(medium, expected, splits):
+    exported = models.export_forest_trees(medium.spark, medium.folder)
+    columns = "tree int, node int, feature string, threshold double, n_samples bigint, value double"
+    assert ", ".join(map(" ".join, exported.dtypes)) == columns
+    nodes = {(row.tree, row.node): row for row in exported.collect()}
+    leaves = [key for key, row in nodes.items() if row.feature is None and row.threshold is None]
+    assert Counter(tree for tree, _ in leaves) == dict.fromkeys(range(1, 51), 20)
+    assert 2**6 <= max(node for _, node in leaves) < 2**11
+    for tree, node in nodes.keys() - leaves:
+        parent, *children = (nodes[tree, n] for n in (node, 2 * node, 2 * node + 1))
+        assert parent.n_samples == sum(child.n_samples for child in children)
+        total = sum(child.n_samples * child.value for child in children)
+        assert parent.n_samples * parent.value == pytest.approx(total)
+
+    def leaf_value(tree, row, node=1):
+        own = nodes[tree, node]
+        if own.feature is None:
+            return own.value
+        return leaf_value(tree, row, 2 * node + (row[own.feature] > own.threshold))
+
+    for row in expected.merge(splits["test"]).to_dict("records"):
+        output = np.mean([leaf_value(tree, row) for tree in range(1, 51)])
+        assert row["predictions"] == pytest.approx(np.exp(output) - 0.01)
+
+
+def test_equal_errors_fill_one_bin_without_width(scored):
+    histogram = evaluation.error_histogram(scored.withColumn("error", F.lit(2.5)))
+    assert rows_of(histogram.select("bin", "bin_lo", "bin_hi", "n_bins")) == [(0, 2.5, 2.5, 1)] * 2
+
+
 def test_the_full_job_writes_its_reports(medium, expected, output, logged):
     table = features.feature_rows(medium.weekly())
     results = model_selection.train_and_evaluate(table, output, Grid((5,), (2, 10), n_folds=2))
