@@ -9,7 +9,7 @@ from shelfcast.operators import profile, sketches
 from shelfcast.operators.bootstrap import bootstrap_mean_band
 from shelfcast.operators.columns import text_columns
 from shelfcast.operators.histogram import fixed_width_histogram
-from shelfcast.plans import event_lift, exploration, sales_patterns
+from shelfcast.plans import event_lift, exploration, sales_patterns, stock_outs
 from shelfcast.plans.stationarity import SALES_BIN_WIDTH
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import fresh_folder
@@ -33,6 +33,12 @@ def event_sales_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_lift.event_sales_lift(tables.wide_sales(), tables.named_calendar())
 
 
+def zero_sales_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weeks or longer in which a priced item sold nothing, and the units that this cost."""
+    tables = Tables(spark, data_dir)
+    return stock_outs.zero_sales_spells(tables.wide_sales(), tables.calendar(), tables.prices())
+
+
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, exact median, range and spread of each weekly number column, per state."""
     return exploration.numeric_profile(Tables(spark, data_dir).weekly())

@@ -147,3 +147,22 @@ SELECT state_id, cat_id, event_name, count(*) AS n_cells, sum(sales)::BIGINT AS
     sum(baseline) AS baseline_units,
     CASE WHEN sum(baseline) > 1e-6 THEN sum(sales) / sum(baseline) - 1 END AS lift
 FROM (SELECT *, unnest(names) AS event_name FROM compared) GROUP BY ALL"""
+
+ZERO_SALES_SPELLS = f"""
+WITH cells AS (
+    SELECT id, item_id, store_id, sales, date::DATE AS day
+    FROM ({UNPIVOT_DAYS}) JOIN retail_calendar USING (d)
+    SEMI JOIN (FROM sell_prices WHERE sell_price IS NOT NULL) USING (store_id, item_id, wm_yr_wk)
+    WHERE sales IS NOT NULL),
+zeros AS (
+    SELECT *, day - row_number() OVER (PARTITION BY id ORDER BY day)::INT AS run
+    FROM cells WHERE sales = 0),
+spells AS (
+    SELECT id, item_id, store_id, min(day) AS first_date, max(day) AS last_date,
+        count(*)::INT AS n_days
+    FROM zeros GROUP BY id, item_id, store_id, run HAVING count(*) >= 7),
+usual AS (
+    SELECT id, avg(sales) AS usual_sales
+    FROM cells ANTI JOIN spells ON cells.id = spells.id AND day BETWEEN first_date AND last_date
+    GROUP BY id)
+SELECT *, n_days * usual_sales AS missed_units FROM spells LEFT JOIN usual USING (id)"""
