@@ -30,10 +30,12 @@ from shelfcast.plans import (
     panel_refresh,
     preparation,
     price_refresh,
+    raw_files,
     sales_patterns,
     stage_exports,
     state_models,
     stationarity,
+    stock_outs,
     training,
     validation,
 )
@@ -64,9 +66,11 @@ class Input:
     flag: str
     about: str
     schema: StructType | None = None
-    reader: Callable[[SparkSession, str, bool], DataFrame] | None = None
+    reader: Callable[[SparkSession, str, bool | None], DataFrame] | None = None
 
-    def read(self, spark: SparkSession, path: str, as_stream: bool, multi_line: bool) -> DataFrame:
+    def read(
+        self, spark: SparkSession, path: str, as_stream: bool, multi_line: bool | None
+    ) -> DataFrame:
         """Open the table at ``path``."""
         if self.reader:
             return self.reader(spark, path, multi_line)
@@ -89,6 +93,12 @@ class Command:
         return list(inspect.signature(self.job).parameters)
 
 
+def ingest_raw(sales_path: str, calendar_path: str, prices_path: str, output: str) -> DataFrame:
+    """Load the three raw CSV files into typed tables, and account for every column."""
+    paths = (sales_path, calendar_path, prices_path)
+    return raw_files.ingest_raw_files(SparkSession.active(), *paths, output)
+
+
 def train(
     train_rows: DataFrame,
     test_rows: DataFrame,
@@ -96,15 +106,24 @@ def train(
     trees: Sequence[int] = Grid.n_trees,
     depths: Sequence[int] = Grid.max_depths,
     folds: int = Grid.n_folds,
+    max_leaves: int = ForestSettings.max_leaves,
     max_bins: int = ForestSettings.max_bins,
     tune: bool = True,
 ) -> DataFrame:
     """Tune, train and evaluate the model on train and test feature files."""
-    base = ForestSettings(max_bins=max_bins)
+    base = ForestSettings(max_leaves=max_leaves, max_bins=max_bins)
     settings = Grid(trees, depths, folds, base) if tune else base
     return model_selection.train_from_files(train_rows, test_rows, output, settings)
 
 
+def export_trees(
+    weekly: DataFrame, output: str, max_leaves: int = ForestSettings.max_leaves
+) -> DataFrame:
+    """Fit and save the model, and write its splits and leaves as CSV too."""
+    frame, settings = training.stored_training_frame(weekly), ForestSettings(max_leaves=max_leaves)
+    return write_csv(training.export_trees(frame, output, settings), runs.new_run(output, "trees"))
+
+
 def forecast(
     wide: DataFrame,
     calendar: DataFrame,
@@ -136,6 +155,7 @@ def query(name: str, data_dir: str) -> DataFrame:
 
 
 COMMANDS = {
+    "ingest-raw": Command(ingest_raw),
     "validate": Command(validation.validate_raw_inputs),
     "prepare": Command(preparation.prepare_weekly),
     "prepare-from-reports": Command(preparation.prepare_weekly_from_reports),
@@ -149,6 +169,7 @@ COMMANDS = {
     "explore": Command(exploration.explore_states, rescanned=["weekly"]),
     "explore-groups": Command(exploration.explore_groups, rescanned=["weekly"]),
     "event-lift": Command(event_lift.event_sales_lift),
+    "zero-sales-spells": Command(stock_outs.zero_sales_spells),
     "category-distribution": Command(sales_patterns.category_sales_distribution),
     "decompose": Command(exploration.sales_decomposition),
     "stationarity": Command(stationarity.save_series_tests),
@@ -157,6 +178,7 @@ COMMANDS = {
     "encode-holdout": Command(encode_holdout),
     "baselines": Command(baselines.baseline_metrics),
     "train": Command(train),
+    "export-trees": Command(export_trees),
     "score": Command(training.score_saved_model),
     "forecast": Command(forecast),
     "forecast-per-state": Command(state_models.forecast_per_state),
@@ -196,6 +218,9 @@ INPUTS = {
 }
 
 OPTIONS = {
+    "sales_path": ("--sales", {"required": True, "help": "the wide sales extract"}),
+    "calendar_path": ("--calendar", {"required": True, "help": "the calendar with its names"}),
+    "prices_path": ("--prices", {"required": True, "help": "the shelf prices"}),
     "cutoff": ("--cutoff", {"type": date.fromisoformat, "help": "the first hold-out day"}),
     "encodings_path": ("--encodings", {"help": "saved encodings to use instead of fitting"}),
     "leak_free": ("--leak-free", {"action": "store_true", "help": "keep hold-out rows unseen"}),
@@ -206,10 +231,12 @@ OPTIONS = {
     "stages": ("--stages", {"nargs": "+", "choices": list(stage_exports.STAGES)}),
     "period": ("--period", {"type": int, "help": "the rows in one season"}),
     "model": ("--model", {"choices": [MULTIPLICATIVE, ADDITIVE]}),
+    "min_days": ("--min-days", {"type": int, "help": "the length of the shortest spell"}),
     "width": ("--bin-width", {"type": float}),
     "trees": ("--trees", {"nargs": "+", "type": int, "help": "the forest sizes to try"}),
     "depths": ("--depths", {"nargs": "+", "type": int, "help": "the tree depths to try"}),
     "folds": ("--folds", {"type": int}),
+    "max_leaves": ("--leaves", {"type": int, "help": "the most leaves of a tree"}),
     "max_bins": ("--bins", {"type": int, "help": "the most split points tried per feature"}),
     "tune": ("--no-tuning", {"action": "store_false", "help": "fit the default forest only"}),
     "model_path": ("--model", {"required": True, "help": "a saved model"}),
@@ -230,7 +257,8 @@ def build_parser() -> argparse.ArgumentParser:
         "--single-line-csv",
         dest="multi_line",
         action="store_false",
-        help="promise that no CSV field holds a line break, so that large files can be split",
+        default=None,
+        help="promise that no CSV field holds a line break, which saves a scan of large files",
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
