@@ -9,7 +9,7 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -100,16 +100,17 @@ def map_groups(df: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_group = []
-        for batch in batches:
-            for chunk in chunks(batch):
-                rows = pa.concat_batches([*open_group, chunk])
-                last = group_bounds(*(rows[key].to_numpy() for key in keys))[-2]
-                open_group = [rows.slice(last)]
-                if last:
-                    yield _as_batch(kernel(*rows.slice(0, last).columns), fields)
-        for rows in open_group:
-            yield _as_batch(kernel(*rows.columns), fields)
+        pending = []
+        for chunk in chain.from_iterable(map(chunks, batches)):
+            key = pa.concat_batches([*(rows[-1:] for rows in pending[-1:]), chunk])
+            starts = group_bounds(*(key[name].to_numpy() for name in keys))[1:-1] - bool(pending)
+            if len(starts):
+                whole = pa.concat_batches([*pending, chunk.slice(0, starts[-1])])
+                pending, chunk = [], chunk.slice(starts[-1])
+                yield _as_batch(kernel(*whole.columns), fields)
+            pending.append(chunk)
+        if pending:
+            yield _as_batch(kernel(*pa.concat_batches(pending).columns), fields)
 
     run.__name__ = kernel.__name__
     n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

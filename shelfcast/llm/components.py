@@ -5,6 +5,7 @@ Each step is an aggregate and a salted lookup, so no node's neighbours are gathe
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Within one task: each node's least connected node, once these pairs are linked too."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.union(edges.select("root", "node"))
 
