@@ -30,3 +30,9 @@ def documents(spark, texts):
 def in_order(df, key="doc_id"):
     """The rows, sorted by a column, with nulls last."""
     return sorted(df.collect(), key=lambda row: (row[key] is None, row[key] or 0))
+
+
+def as_table(df, folder, name):
+    """Write ``df`` as the table ``name`` of a folder, and return the folder."""
+    df.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
