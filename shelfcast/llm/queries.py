@@ -1,6 +1,7 @@
 """Ready-made corpus analyses, each called as ``query(spark, data_dir)``.
 
-The folder holds documents, pages, benchmark, labels and conversations as ``<table>.parquet``.
+The folder holds documents, pages, benchmark, labels, conversations and embeddings, each as
+``<table>.parquet``.
 """
 
 from __future__ import annotations
@@ -8,18 +9,28 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.functions.arrays import constant_array
+from shelfcast.llm.alignment import align_tokens, count_links, score_links
 from shelfcast.llm.decontamination import decontaminate
 from shelfcast.llm.jaccard_join import jaccard_join
 from shelfcast.llm.language_id import identify_language, train_language_model
 from shelfcast.llm.quality import score_quality, train_quality_model
 from shelfcast.llm.repeated_passages import remove_repeated_passages
 from shelfcast.llm.segmentations import sample_segmentations
+from shelfcast.llm.simhash import add_components, add_simhash
 from shelfcast.llm.site_templates import extract_main_text
 from shelfcast.llm.token_counts import count_tokens
+from shelfcast.llm.whitening import all_finite, whiten
 from shelfcast.sources.tables import Tables
+from shelfcast.sources.workspace import materialize
 
 MIN_QUALITY_SCORE = 0.3
 
+# Embeddings are whitened as integers: in steps of 1/64, counted from a million steps below zero.
+STEPS_PER_UNIT = 64
+ZERO_STEP = 1_000_000
+N_COMPONENTS = 32
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table called ``name`` in the folder."""
@@ -98,6 +109,68 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(_documents(spark, data_dir)).drop("text")
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and the least id that it reaches in steps of up to three bits."""
+    fingerprinted = materialize(add_simhash(_documents(spark, data_dir)).drop("text"))
+    fingerprint = F.format_string("%016x", "simhash").alias("fingerprint")
+    return add_components(fingerprinted).select(
+        "doc_id", fingerprint, "component_id", "component_size"
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every finite embedding, a row for each.
+
+    ``deviation`` is the exact squared distance from the mean times n squared, or null if that
+    exceeds a long. An entry too large for a long becomes the largest or the least one.
+    """
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    rows = embeddings.where(all_finite(F.col("embedding"))).select(
+        "vec_id", F.transform("embedding", _in_steps).alias("x")
+    )
+    result = whiten(rows, n_components=N_COMPONENTS, vector_col="x")
+    model, n = result.model, F.lit(result.model.n).cast("long")
+    entries = rows.where(F.size("x") == len(model.mean)).select(F.posexplode("x"))
+    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+    gaps = F.zip_with(
+        "x", constant_array(sums, "long"), lambda x, s: F.try_subtract(F.try_multiply(n, x), s)
+    )
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    by_vector = result.rows.select("vec_id", "whitened", deviation.alias("deviation"))
+    return by_vector.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        constant_array(model.explained.tolist(), "double")[F.col("pos")].alias("explained"),
+        F.lit(result.identity_error()).alias("identity_error"),
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens group in every document, and how usual its links are."""
+    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "links"}
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    aligned = materialize(
+        align_tokens(_documents(spark, data_dir), with_text=True).select(
+            "doc_id",
+            *(F.size(listed).cast("long").alias(name) for name, listed in counted.items()),
+            digest.alias("groups_sha256"),
+            "links",
+        )
+    )
+    scored = score_links(aligned, count_links(aligned))
+    return scored.select("doc_id", *counted, "n_best", "count_sum", "groups_sha256")
+
+
+def _in_steps(entry: Column) -> Column:
+    steps = F.floor(entry.cast("double") * STEPS_PER_UNIT)
+    return F.coalesce(F.try_add(steps, F.lit(ZERO_STEP)), steps)
+
+
 def _documents(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *others)
 
