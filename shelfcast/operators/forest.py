@@ -179,4 +179,6 @@ def score_features(
         found = model([values.to_numpy(zero_copy_only=False) for values in batch.flatten()])
         return pa.StructArray.from_arrays([np.full(len(batch), own) for own in found], outputs)
 
-    return score(F.struct(*[F.col(name).cast("double").alias(name) for name in features]))
+    # Unmarked, Catalyst copies the call into each use, exponentially so in recursive forecasts.
+    inputs = F.struct(*[F.col(name).cast("double").alias(name) for name in features])
+    return score.asNondeterministic()(inputs)

@@ -181,13 +181,17 @@ def _poisson_quantiles(mean: float) -> np.ndarray:
 
 
 def _thresholds(sample: np.ndarray, max_bins: int) -> np.ndarray:
-    """Midpoints that cut a feature into even bins. A frequent value uses up only one."""
-    values, counts = np.unique(sample, return_counts=True)
-    cuts = np.arange(len(values) - 1)
-    if len(values) > max_bins:
-        filled = np.minimum(counts, len(sample) / max_bins).cumsum()
-        cuts = np.flatnonzero(np.diff(np.ceil(filled / filled[-1] * max_bins)))
-    return np.unique(values[cuts] / 2 + values[cuts + 1] / 2)
+    """Midpoints that cut a feature into even bins. A frequent value uses up only one.
+
+    Values that differ by mere rounding, such as sums taken in another order, stay together.
+    """
+    values = np.sort(sample)
+    cuts = np.flatnonzero(~np.isclose(values[1:], values[:-1], rtol=1e-12, atol=1e-12)) + 1
+    if len(cuts) >= max_bins:
+        counts = np.diff(cuts, prepend=0, append=len(values))
+        filled = np.minimum(counts, len(values) / max_bins).cumsum()
+        cuts = cuts[np.diff(np.ceil(filled / filled[-1] * max_bins)) > 0]
+    return values[cuts - 1] / 2 + values[cuts] / 2
 
 
 def _add_block(

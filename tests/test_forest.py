@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators import split_statistics
 from shelfcast.operators.forest import OUTPUT, Forest, ForestSettings
-from shelfcast.operators.split_statistics import Bootstrap, NoTrainingRows
+from shelfcast.operators.split_statistics import BinnedRows, Bootstrap, NoTrainingRows
 from shelfcast.operators.tuning import block_folds, score_grid
 from shelfcast.schemas import SchemaError
 from tests.comparison import values_of
@@ -140,6 +140,14 @@ def test_trees_equal_those_grown_one_leaf_at_a_time(steep, max_leaves, max_depth
         assert all(len(tree) == 39 and max(tree) >= 2**6 for tree in forest.trees)
 
 
+def test_all_trees_and_depth_limits_share_one_pass_for_each_level(steep, monkeypatch):
+    passes, histograms = [], BinnedRows.histograms
+    monkeypatch.setattr(BinnedRows, "histograms", lambda *own: passes.append(1) or histograms(*own))
+    forests = Forest.fit_depths(steep, FEATURES, "y", ["i"], ForestSettings(30), (3, 10, 60))
+    deepest_node = max(map(max, forests[60].trees))
+    assert len(passes) <= deepest_node.bit_length() + 1 < 19
+
+
 def test_predictions_equal_a_walk_down_each_tree(planted, forest):
     rows = planted.orderBy("i").select(FEATURES).collect()
     assert outputs(forest, planted) == pytest.approx([forest_output(forest, row) for row in rows])
