@@ -1,7 +1,7 @@
 """Attaching shelf prices.
 
 The price table grows with the sales, and compresses so well that its file size understates it. It
-is therefore always joined by sort and merge, on a key that is unique once copies are collapsed.
+is therefore always joined by sort and merge, and many copies of a row are collapsed before that.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from shelfcast.operators.lookup import lookup_join
 from shelfcast.schemas import PRICE_KEYS
 from shelfcast.sources.workspace import materialize
 
+# How often a sample of the prices is to draw a key that has too many copies for one task.
+_EXPECTED_DRAWS = 100
+
 
 def distinct_prices(prices: DataFrame) -> DataFrame:
     """One row per store, item and week; rows that share this key are copies of each other."""
@@ -29,10 +32,14 @@ def join_prices(df: DataFrame, prices: DataFrame) -> DataFrame:
 def join_every_price(df: DataFrame, prices: DataFrame) -> DataFrame:
     """Add ``sell_price`` as a plain left join would: every matching price row gives a row.
 
-    Copies cross the join as a count and are repeated afterwards, so no key is hot in it. Should a
-    price have more copies than one task is to make, the excess is joined and dealt out apart.
+    It is that very join, with one shuffle of the prices, unless some key seems to have more copies
+    than one task is to make. Then copies cross the join as a count and are repeated afterwards,
+    and the excess is joined and dealt out apart. Both ways give the same rows.
     """
     copies, most = F.col("count"), rows.COPIES_PER_PIECE
+    if not _seems_crowded(prices, most):
+        priced = df.join(prices.hint("merge"), list(PRICE_KEYS), "left")
+        return priced.select(*df.columns, "sell_price")
     counted = materialize(prices.groupBy(*PRICE_KEYS, "sell_price").count())
     in_place = F.least(F.coalesce(copies, F.lit(1)), F.lit(most)).cast("int")
     priced = (
@@ -47,6 +54,13 @@ def join_every_price(df: DataFrame, prices: DataFrame) -> DataFrame:
     return priced.unionByName(rows.repeat_rows(repeated, "count"))
 
 
+def _seems_crowded(prices: DataFrame, n_copies: int) -> bool:
+    """Whether a sample shows a key with about half as many rows as that, or more."""
+    rate = min(1.0, _EXPECTED_DRAWS / n_copies)
+    drawn = prices.sample(rate, seed=0).groupBy(*PRICE_KEYS).count()
+    return not drawn.where(F.col("count") > rate * n_copies / 2).isEmpty()
+
+
 def keep_priced(df: DataFrame) -> DataFrame:
     """The rows of weeks in which the item was on sale, whether or not any unit sold."""
     return df.where(F.col("sell_price").isNotNull())

@@ -5,8 +5,9 @@ import shutil
 
 import pytest
 
+from shelfcast.operators.forest import ForestSettings
 from shelfcast.operators.rows import spread
-from shelfcast.plans import features, preparation
+from shelfcast.plans import features, multi_step, preparation
 from shelfcast.plans.end_to_end import ForecastRun
 from shelfcast.queries.catalog import all_queries
 
@@ -86,6 +87,19 @@ def test_a_run_writes_its_panel_straight_from_the_join(odd, output, written_plan
     assert "/panel_" in path
 
 
+def test_ordinary_prices_are_shuffled_once_and_not_stored(explain, small, written_plans):
+    plan = explain(preparation.weekly_panel(small.wide_sales(), small.calendar(), small.prices()))
+    assert len(re.findall(r"Exchange hashpartitioning\(store_id", plan)) == 2
+    assert plan.count("sell_prices.parquet") == 1
+    assert not any("sell_prices.parquet" in written for _, written in written_plans)
+
+
+def test_the_prices_of_coming_weeks_are_read_from_a_literal_week_on(odd, output, written_plans):
+    inputs = odd.wide_sales(), odd.calendar(), odd.prices()
+    multi_step.forecast_coming_weeks(*inputs, output, ForestSettings(n_trees=1, max_depth=1))
+    assert any("GreaterThanOrEqual(wm_yr_wk,105)" in plan for _, plan in written_plans)
+
+
 def test_logged_counts_cost_no_pass_of_their_own(odd, output, logged):
     n_read = odd.spark.sparkContext.accumulator(0)
 
