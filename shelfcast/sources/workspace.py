@@ -124,5 +124,7 @@ def _value_bytes(value: str, kind: DataType) -> str:
         return " + ".join(["16L", *fields])
     if isinstance(kind, ArrayType):
         element = _value_bytes("element", kind.elementType)
+        if element == "8L":
+            return f"coalesce(24L + 8L * array_size({value}), 8L)"
         return f"coalesce(aggregate({value}, 24L, (total, element) -> total + {element}), 8L)"
     return "8L"
