@@ -1,7 +1,10 @@
 """Running NumPy kernels over Arrow batches, and adding their results to a caller's table.
 
-A kernel takes one Arrow array per input column and returns one array per output field. It sees
-about a megabyte at a time, so a worker's memory does not follow Spark's batch size.
+A kernel takes one Arrow array per input column and returns one array per output field, or yields
+several such results. It sees about a megabyte at a time.
+
+Spark's own batches may reach 64 MB, and both the JVM and the worker keep buffers of that size
+outside the heap. So the limit is lowered in any session that has not set one itself.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ Kernel = Callable[..., Sequence]
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 1024
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3_500_000
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots."""
@@ -81,51 +87,42 @@ def chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 def map_chunks(df: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """The rows, in any number, that ``kernel`` makes of the columns of ``df``."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch):
-                yield _as_batch(kernel(*chunk.columns), fields)
-
-    run.__name__ = kernel.__name__
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(_task(df, kernel, schema, _all_chunks), schema)
 
 
-def map_groups(df: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
+def map_groups(
+    df: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str, n_groups: int | None = None
+) -> DataFrame:
     """Like ``map_chunks``, but a chunk holds whole groups of the integer ``keys``, in order.
 
-    Many small groups share a call. The caller must have bounded the size of a group.
+    Many small groups share a call. The caller must have bounded the size of a group. If it knows
+    ``n_groups``, no more tasks than that are started.
     """
-    fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
-        for chunk in chain.from_iterable(map(chunks, batches)):
+        for chunk in _all_chunks(batches):
             key = pa.concat_batches([*(rows[-1:] for rows in pending[-1:]), chunk])
             starts = group_bounds(*(key[name].to_numpy() for name in keys))[1:-1] - bool(pending)
             if len(starts):
-                whole = pa.concat_batches([*pending, chunk.slice(0, starts[-1])])
+                yield pa.concat_batches([*pending, chunk.slice(0, starts[-1])])
                 pending, chunk = [], chunk.slice(starts[-1])
-                yield _as_batch(kernel(*whole.columns), fields)
             pending.append(chunk)
         if pending:
-            yield _as_batch(kernel(*pa.concat_batches(pending).columns), fields)
+            yield pa.concat_batches(pending)
 
-    run.__name__ = kernel.__name__
-    n_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n_partitions, *keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = df.repartition(min(n_tasks, n_groups or n_tasks), *keys).sortWithinPartitions(*keys)
+    return grouped.mapInArrow(_task(df, kernel, schema, whole_groups), schema)
 
 
 def annotate(df: DataFrame, inputs: Sequence[Column], kernel: Kernel, schema: str) -> DataFrame:
     """Add the fields that ``kernel`` computes, a row for a row. Only ``inputs`` reach Python."""
-    added = StructType.fromDDL(schema)
-    fields = to_arrow_schema(added)
+    added, task = StructType.fromDDL(schema), _task(df, kernel, schema, _all_chunks)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for chunk in chunks(pa.RecordBatch.from_struct_array(batch)):
-                yield _as_batch(kernel(*chunk.columns), fields).to_struct_array()
+        for batch in task(map(pa.RecordBatch.from_struct_array, batches)):
+            yield batch.to_struct_array()
 
     run.__name__ = kernel.__name__
     # The mark keeps Catalyst from running the kernel again for a filter on its result.
@@ -215,6 +212,29 @@ def list_bounds(lists: pa.ListArray) -> np.ndarray:
     return bounds_of(lists.value_lengths().fill_null(0).to_numpy())
 
 
+def _all_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return chain.from_iterable(map(chunks, batches))
+
+
+def _task(df: DataFrame, kernel: Kernel, schema: str, chunked: Callable) -> Callable:
+    """A function that runs ``kernel`` over the ``chunked`` batches of a partition of ``df``."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunked(batches):
+            found = kernel(*chunk.columns)
+            for columns in found if isinstance(found, Iterator) else [found]:
+                yield _as_batch(columns, fields)
+        # Workers outlive their tasks, and would keep the most that any kernel has ever needed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    run.__name__ = kernel.__name__
+    return run
+
+
 def _attach(df: DataFrame, key: Column, table: Measured, join: Callable) -> DataFrame:
     added = _without(table.frame.columns, ["key"])
     kept = _without(df.columns, added)

@@ -52,6 +52,19 @@ def test_groups_reach_a_kernel_whole(spark):
     assert sorted(counted) == [(key, 1500) for key in range(20)]
 
 
+@pytest.mark.parametrize("own_limit", [None, "12345"])
+def test_batches_are_kept_small_unless_the_session_sets_their_size(spark, own_limit):
+    session = spark.newSession()
+    if own_limit:
+        session.conf.set(batches.BATCH_SETTING, own_limit)
+
+    def twice(ids):
+        yield from ([ids], [ids])
+
+    assert batches.map_chunks(session.range(5), twice, "id long").count() == 10
+    assert session.conf.get(batches.BATCH_SETTING) == (own_limit or str(batches.BATCH_BYTES))
+
+
 def test_a_shared_model_unpacks_where_the_package_cannot_be_imported(spark):
     shared = batches.share(spark.range(0), VERBATIM)
     script = "import pickle, sys; sys.modules['shelfcast'] = None; pickle.load(sys.stdin.buffer)"
