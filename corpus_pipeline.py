@@ -10,6 +10,7 @@ but the last return the columns that they were given, and an empty table gives a
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from shelfcast.llm.jaccard_join import drop_near_duplicates
 from shelfcast.llm.queries import read_corpus_table
 from shelfcast.llm.segmentations import sample_segmentations
 from shelfcast.session import build_session
-from shelfcast.sources.workspace import materialize
+from shelfcast.sources.workspace import materialize_step
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents. The last is computed when its result is used."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def _apply(spark: SparkSession, sf_dir: str, chosen: Sequence[tuple[str, Callable]]) -> DataFrame:
+    """Storing the earlier stages' result frees all that they needed, their own inputs included."""
+    *earlier, (_, last) = chosen
+    if earlier:
+        return last(spark, materialize_step(spark, _apply, spark, sf_dir, earlier), sf_dir)
+    return last(spark, read_corpus_table(spark, sf_dir, "documents"), sf_dir)
 
 
 if __name__ == "__main__":
