@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import (
+    Kernel,
     annotate,
     as_lists,
     bounds_of,
@@ -45,6 +46,9 @@ FAN_IN = 16
 # A link is one long: A's id times 2 ** ID_BITS, plus B's id.
 ID_BITS = 32
 
+# What follows an id in the text of groups: within a side, after A's, after a group, and at the end.
+_SIGNS = (",", "|", ";", "")
+
 _TOKENS = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
@@ -101,7 +105,9 @@ def align_tokens(
     """
     if range_bytes < 1 or fan_in < 2:
         raise ValueError("range_bytes must be at least 1 and fan_in at least 2")
-    shared = share(docs, tokenizers or TokenizerPair())
+    tokenizers = tokenizers or TokenizerPair()
+    shared = share(docs, tokenizers)
+    numerals = share(docs, _numerals(tokenizers) if with_text else None)
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     is_long = F.coalesce(F.octet_length("text") > range_bytes, F.lit(False))
     id_type = type_of(texts, "id")
@@ -113,7 +119,7 @@ def align_tokens(
         data, bounds = utf8(chunk, lead=b" ")
         sizes = np.diff(bounds)
         found = _fragments(shared.value, data, bounds, np.zeros_like(sizes), sizes)
-        return [ids, *_close(list(found), with_text)]
+        return [ids, *_close(list(found), numerals.value)]
 
     def cut_ranges(rows: pa.Array, ids: pa.Array, chunk: pa.Array) -> list:
         cut = (_ranges(b" " + text, range_bytes) for text in chunk.cast(pa.binary()).to_pylist())
@@ -132,24 +138,27 @@ def align_tokens(
 
     def compose_and_close(*columns: pa.Array) -> list:
         kept, composed = _compose_nodes(*columns)
-        return [kept[-1], *_close(composed, with_text)]
+        return [kept[-1], *_close(composed, numerals.value)]
 
     short = map_chunks(spread(texts).where(~is_long), align_whole, aligned)
     numbered = texts.where(is_long).select(F.monotonically_increasing_id().alias("row"), "*")
     cut = map_chunks(numbered, cut_ranges, f"{placed}, context binary, first long, end long")
-    longest = Observation()
-    stored = materialize(cut.observe(longest, F.max("node").alias("last_node")))
-    if (last_node := longest.get["last_node"]) is None:
+    seen = Observation()
+    stored = materialize(cut.observe(seen, F.count("*"), F.max("node")))
+    n_ranges, last_node = seen.get.values()
+    if not n_ranges:
         return short
 
+    def by_node(level: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        return map_groups(level, ["row", "node"], kernel, schema, n_ranges)
+
     def to_parents(level: DataFrame) -> DataFrame:
         return level.withColumns({"place": F.col("node"), "node": F.expr(f"node DIV {fan_in}")})
 
-    node = ["row", "node"]
-    level = map_groups(stored, node, encode_ranges, fragments)
+    level = by_node(stored, encode_ranges, fragments)
     while last_node := last_node // fan_in:
-        level = map_groups(to_parents(level), node, compose, fragments)
-    return short.union(map_groups(to_parents(level), node, compose_and_close, aligned))
+        level = by_node(to_parents(level), compose, fragments)
+    return short.union(by_node(to_parents(level), compose_and_close, aligned))
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -239,7 +248,7 @@ def _compose_nodes(*columns: pa.Array) -> tuple[list[pa.Array], list[Fragment]]:
     return [own.take(bounds[:-1]) for own in columns[:4]], composed
 
 
-def _close(fragments: Sequence[Fragment], with_text: bool) -> list[pa.Array]:
+def _close(fragments: Sequence[Fragment], numerals: pa.Array | None) -> list[pa.Array]:
     """The result columns of whole texts, whose prefix is a group and whose suffix is empty."""
     *ids, a_sizes, b_sizes, _ = zip(*(own if own.lossless else own.empty() for own in fragments))
     sizes = [[own[:-1] for own in side] for side in (a_sizes, b_sizes)]
@@ -248,31 +257,34 @@ def _close(fragments: Sequence[Fragment], with_text: bool) -> list[pa.Array]:
     a_bounds, b_bounds, by_text = bounds_of(a_sizes), bounds_of(b_sizes), list_bounds(columns[-1])
     links = a_ids[a_bounds[1:] - 1].astype(np.int64) << ID_BITS | b_ids[b_bounds[1:] - 1]
     columns.append(as_lists(links, by_text))
-    if with_text:
-        columns.append(_spell_groups(a_ids, b_ids, a_sizes, b_sizes, by_text))
+    if numerals:
+        columns.append(_spell_groups(a_ids, b_ids, a_sizes, b_sizes, by_text, numerals))
     return columns
 
 
+def _numerals(tokenizers: TokenizerPair) -> pa.Array:
+    """Every id in decimal, once with each of the signs that may follow it."""
+    ids = range(max(map(len, tokenizers.token_sizes)))
+    return pa.array([f"{number}{sign}" for number in ids for sign in _SIGNS])
+
+
 def _spell_groups(
     a_ids: np.ndarray,
     b_ids: np.ndarray,
     a_sizes: np.ndarray,
     b_sizes: np.ndarray,
     bounds: np.ndarray,
+    numerals: pa.Array,
 ) -> pa.Array:
-    """The groups between ``bounds`` as text. Each id is looked up with the sign that follows it."""
-    signs = (",", "|", ";", "")
+    """The groups between ``bounds`` as text."""
     halves = np.column_stack([a_sizes, b_sizes]).ravel()
     is_b = np.tile([False, True], len(a_sizes)).repeat(halves)
     entries = np.empty(len(is_b), np.int32)
     entries[np.flatnonzero(~is_b)], entries[np.flatnonzero(is_b)] = a_ids, b_ids
-    numerals = pa.array(np.arange(entries.max(initial=0) + 1).repeat(len(signs))).cast(pa.string())
-    following = pa.array(signs).take(np.arange(len(numerals)) % len(signs))
 
     half_bounds = bounds_of(halves)
     text_bounds = half_bounds[2 * bounds]
     sign = np.zeros(len(entries) + 1, np.int8)
-    sign[half_bounds[1::2]], sign[half_bounds[2::2]], sign[text_bounds] = range(1, len(signs))
-    table = pc.binary_join_element_wise(numerals, following, "")
-    _, offsets, data = table.take(entries * len(signs) + sign[1:]).buffers()
+    sign[half_bounds[1::2]], sign[half_bounds[2::2]], sign[text_bounds] = range(1, len(_SIGNS))
+    _, offsets, data = numerals.take(entries * len(_SIGNS) + sign[1:]).buffers()
     return binary_array(data, np.frombuffer(offsets, np.int32)[text_bounds]).view(pa.string())

@@ -6,29 +6,29 @@ text is cut into *words* there, and each different word is encoded only once.
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-import tokenizers
 
-from shelfcast.llm.batches import bounds_of, pieces, ranges
+from shelfcast.llm.batches import as_lists, bounds_of, pieces
 from shelfcast.llm.lattice import SPACE_SIGN
-from shelfcast.llm.vocabularies import read_vocabulary
-from shelfcast.llm.words import binary_array
+from shelfcast.llm.vocabularies import BytePairTokenizer, read_vocabulary
+from shelfcast.llm.words import binary_array, utf8
 
 SPACE = ord(" ")
 
 # The first bytes of the non-ASCII white space characters in UTF-8.
 WHITE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
-# A worker remembers the ids of this many words, of up to this many bytes, between chunks.
-CACHED_WORDS = 200_000
-CACHED_WORD_BYTES = 24
+# What a worker remembers of words between chunks. Beyond it, the rarer half is forgotten.
+CACHE_BYTES = 16 << 20
+
+_ENCODED_WORDS = pa.schema(
+    {"word": pa.binary(), **dict.fromkeys("ab", pa.list_(pa.int32())), "is_lossy": pa.bool_()}
+)
 
 
 def word_starts(data: bytes) -> np.ndarray:
@@ -40,18 +40,18 @@ def word_starts(data: bytes) -> np.ndarray:
 
 
 class TokenizerPair:
-    """A ``tokenizers`` file and a SentencePiece model, without their special tokens.
+    """A ``BytePairTokenizer`` file and a SentencePiece model that adds a leading space.
 
-    ``spellings`` lists the bytes of every id, for A and for B. B must add a leading space.
+    ``token_sizes`` has the number of bytes that every id stands for, for A and for B.
     """
 
     def __init__(self, a_path: str | None = None, b_path: str | None = None):
-        self._a_json = read_vocabulary(a_path, "byte_bpe_50k.json").decode()
+        self._a = BytePairTokenizer(a_path, default_name="byte_bpe_50k.json")
         self._b_proto = read_vocabulary(b_path, "piece_bpe_32k.model")
-        spellings = _byte_level_spellings(self._a_json), _piece_spellings(self._b_proto)
-        self.spellings = [pa.array(own, pa.binary()) for own in spellings]
-        self.token_sizes = [np.array(list(map(len, own)), np.int32) for own in spellings]
-        self._known: dict[bytes, tuple[bytes, bytes]] = {}
+        self._b_spellings = pa.array(_piece_spellings(self._b_proto), pa.binary())
+        self.token_sizes = self._a.token_sizes, pc.binary_length(self._b_spellings).to_numpy()
+        self._known = pa.RecordBatch.from_pylist([], _ENCODED_WORDS)
+        self._n_seen = np.zeros(0, np.int64)
 
     def encode(self, data: bytes, bounds: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """A's and B's ids of consecutive texts that start with a space, and which are lossless.
@@ -61,75 +61,45 @@ class TokenizerPair:
         is_cut = np.zeros(len(data) + 1, np.bool_)
         is_cut[word_starts(data)] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        codes, word_bounds = words.indices.to_numpy(), cuts.searchsorted(bounds)
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-
-        packed = [[pair[side] for pair in encoded] for side in range(2)]
-        counts = [np.fromiter(map(len, own), np.int64, len(own)) // 4 for own in packed]
-        lossless = np.diff(bounds_of(counts[0][codes] == 0)[word_bounds]) == 0
+        words, word_bounds = binary_array(data, cuts).dictionary_encode(), cuts.searchsorted(bounds)
+        encoded, codes = self._look_up(words.dictionary), words.indices.to_numpy()
+        is_lossy = encoded["is_lossy"].to_numpy(zero_copy_only=False)
+        lossless = ~np.logical_or.reduceat(is_lossy[codes], word_bounds[:-1])
         codes = codes[lossless.repeat(np.diff(word_bounds))]
-        ids = [
-            np.frombuffer(b"".join(own), np.int32).take(ranges(bounds_of(n)[codes], n[codes]))
-            for own, n in zip(packed, counts)
-        ]
-        return ids, lossless
-
-    def _look_up(self, words: list[bytes]) -> list[tuple[bytes, bytes]]:
-        """Each word's ids on both sides as packed integers; none if either side is lossy."""
-        found = list(map(self._known.get, words))
-        unknown = [place for place, pair in enumerate(found) if pair is None]
-        for place, pair in zip(unknown, self._encode_words([words[place] for place in unknown])):
-            found[place] = pair
-            # The frequent words are among the first to come, so nothing is ever evicted.
-            if len(self._known) < CACHED_WORDS and len(words[place]) <= CACHED_WORD_BYTES:
-                self._known[words[place]] = pair
-        return found
-
-    def _encode_words(self, words: Sequence[bytes]) -> list[tuple[bytes, bytes]]:
-        if not words:
-            return []
-        texts = [word.decode() for word in words]
-        by_a = self._a.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        by_b = self._b.encode([text[1:] for text in texts], num_threads=1)
-        sides = [
-            (np.array(by_a.ids, np.int32), np.bincount(by_a.word_ids, minlength=len(words))),
-            (np.fromiter(chain.from_iterable(by_b), np.int32), list(map(len, by_b))),
-        ]
-        packed, lossy = [], set()
-        for (ids, counts), spellings, sizes in zip(sides, self.spellings, self.token_sizes):
-            bounds = bounds_of(counts)
-            packed.append(pieces(ids.tobytes(), 4 * bounds))
-            spelled = spellings.take(ids).buffers()[2].to_pybytes()
-            differ = map(bytes.__ne__, pieces(spelled, bounds_of(sizes[ids])[bounds]), words)
-            lossy.update(compress(words, differ))
-        return [(b"", b"") if word in lossy else pair for word, pair in zip(words, zip(*packed))]
-
-    @cached_property
-    def _a(self) -> tokenizers.Tokenizer:
-        tokenizer = tokenizers.Tokenizer.from_str(self._a_json)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_padding()
-        tokenizer.no_truncation()
-        return tokenizer
+        return [encoded[side].take(codes).flatten().to_numpy() for side in "ab"], lossless
+
+    def _look_up(self, words: pa.Array) -> pa.RecordBatch:
+        """The ``_ENCODED_WORDS`` of different words, remembering those that keep coming."""
+        if self._known.nbytes > CACHE_BYTES:
+            kept = np.argsort(-self._n_seen, kind="stable")[: len(self._known) // 2]
+            self._known, self._n_seen = self._known.take(kept), self._n_seen[kept]
+        places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        hits, rows = np.flatnonzero(places >= 0), np.full(len(words), -1)
+        rows[places[hits]] = hits
+        self._n_seen[hits] += 1
+        if len(new := np.flatnonzero(rows < 0)):
+            rows[new] = len(self._known) + np.arange(len(new))
+            self._known = pa.concat_batches([self._known, self._encode_words(words.take(new))])
+            self._n_seen = np.append(self._n_seen, np.ones_like(new))
+        return self._known.take(rows)
+
+    def _encode_words(self, words: pa.Array) -> pa.RecordBatch:
+        # A is much faster on one text than on many, so words that it keeps apart are joined.
+        data, bounds = utf8(words)
+        joined = pieces(data, np.setdiff1d(bounds, word_starts(data), assume_unique=True))
+        a_ids = np.concatenate([self._a.encode(own.decode()) for own in joined], dtype=np.int32)
+        a = as_lists(a_ids, bounds_of(self.token_sizes[0][a_ids]).searchsorted(bounds))
+
+        texts = [word[1:] for word in words.view(pa.string()).to_numpy(zero_copy_only=False)]
+        b = pa.array(self._b.encode(texts, num_threads=1), a.type)
+        spelled = pc.binary_join(as_lists(self._b_spellings.take(b.values), b.offsets), b"")
+        return pa.record_batch([words, a, b, pc.not_equal(spelled, words)], _ENCODED_WORDS.names)
 
     @cached_property
     def _b(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self._b_proto)
 
 
-def _byte_level_spellings(definition: str) -> list[bytes]:
-    """Printable Latin-1 bytes stand for themselves, and the others for U+0100 and what follows."""
-    settings = json.loads(definition)
-    splitting = settings["pre_tokenizer"] or {}
-    if splitting.get("type") != "ByteLevel" or not splitting.get("use_regex", True):
-        raise ValueError("tokenizer A must be byte-level, with the usual split into words")
-    printable = [n for n in range(256) if chr(n).isprintable() and n != SPACE]
-    byte_of = {256 + place: n for place, n in enumerate(sorted({*range(256)} - {*printable}))}
-    entries = {n: entry.translate(byte_of) for entry, n in settings["model"]["vocab"].items()}
-    return [entries.get(n, "").encode("latin-1") for n in range(max(entries) + 1)]
-
-
 def _piece_spellings(proto: bytes) -> list[bytes]:
     model = sentencepiece.SentencePieceProcessor(model_proto=proto)
     spellings = [

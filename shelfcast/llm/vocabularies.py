@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 from functools import cached_property
 from pathlib import Path
@@ -25,11 +26,19 @@ def read_vocabulary(path: str | None, default_name: str) -> bytes:
 
 
 class BytePairTokenizer:
-    """A lossless byte-level BPE tokenizer from a tiktoken rank file, without special tokens."""
-
-    def __init__(self, path: str | None = None, pattern: str = SPLIT_PATTERN):
-        lines = read_vocabulary(path, "byte_bpe_50k.tiktoken").splitlines()
-        self.ranks = {base64.b64decode(token): int(n) for token, n in map(bytes.split, lines)}
+    """A lossless byte-level BPE tokenizer without special tokens.
+
+    Its file holds tiktoken ranks, or the JSON of the ``tokenizers`` library.
+    """
+
+    def __init__(
+        self,
+        path: str | None = None,
+        pattern: str = SPLIT_PATTERN,
+        default_name: str = "byte_bpe_50k.tiktoken",
+    ):
+        data = read_vocabulary(path, default_name)
+        self.ranks = _json_ranks(data) if data.startswith(b"{") else _listed_ranks(data)
         self.n_ids = max(self.ranks.values()) + 1
         self.pattern = pattern
 
@@ -63,3 +72,23 @@ class BytePairTokenizer:
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self.ranks, special_tokens={})
+
+
+def _listed_ranks(data: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(n) for token, n in map(bytes.split, data.splitlines())}
+
+
+def _json_ranks(data: bytes) -> dict[bytes, int]:
+    """Printable Latin-1 bytes stand for themselves, and the others for U+0100 and what follows."""
+    settings = json.loads(data)
+    model, splitting = settings["model"], settings["pre_tokenizer"] or {}
+    is_plain = splitting.get("use_regex", True) and not splitting.get("add_prefix_space")
+    if settings["normalizer"] or splitting.get("type") != "ByteLevel" or not is_plain:
+        raise ValueError("the tokenizer must be byte-level, and split unchanged text as usual")
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    if merged != sorted(merged, key=model["vocab"].get):
+        raise ValueError("the tokenizer's ids must rise in the order of its merges")
+    unprintable = [n for n in range(256) if n == ord(" ") or not chr(n).isprintable()]
+    byte_of = dict(enumerate(unprintable, start=256))
+    entries = merged + [entry for entry in model["vocab"] if len(entry) == 1]
+    return {entry.translate(byte_of).encode("latin-1"): model["vocab"][entry] for entry in entries}

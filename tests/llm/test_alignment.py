@@ -7,6 +7,7 @@ from hashlib import sha256
 from itertools import accumulate, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from hypothesis import given
@@ -14,10 +15,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, tokenizer_pair
 from shelfcast.llm.alignment import Fragment, align_tokens, count_links, score_links
 from shelfcast.llm.tokenizer_pair import TokenizerPair
 from shelfcast.llm.vocabularies import BytePairTokenizer
+from shelfcast.llm.words import utf8
 from tests.llm.made_up import DOCS, as_table, babble, documents, in_order
 from tests.made_up import frame
 
@@ -43,7 +45,7 @@ def plain_groups():
 
     def b_bytes(number):
         piece = b.id_to_piece(number)
-        return bytes([int(piece[1:5], 16)]) if b.is_byte(number) else piece.replace("▁", " ").encode()
+        return bytes.fromhex(piece[3:5]) if b.is_byte(number) else piece.replace("▁", " ").encode()
 
     def groups(text):
         if not text:
@@ -79,6 +81,22 @@ def test_groups_are_the_same_however_texts_are_cut(spark, pair, plain_groups, ra
             assert sizes == [len(group[side]) for group in groups]
 
 
+def test_forgetting_words_changes_no_id(pair, monkeypatch):
+    forgetful = TokenizerPair()
+    for seed in range(4):
+        chunk = utf8(pa.array([babble(seed, "the an ing er ü 7", 500), "a▁b"]), lead=b" ")
+        expected, _ = pair.encode(*chunk)
+        with monkeypatch.context() as patch:
+            patch.setattr(tokenizer_pair, "CACHE_BYTES", 1000)
+            ids, lossless = forgetful.encode(*chunk)
+        assert all(map(np.array_equal, ids, expected)) and lossless.tolist() == [True, False]
+
+
+def test_a_tokenizer_that_changes_its_text_is_refused():
+    with pytest.raises(ValueError, match="byte-level"):
+        TokenizerPair(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 @st.composite
 def fragments(draw):
     sizes = np.array(draw(st.lists(st.tuples(*[st.integers(0, 3)] * 2), min_size=1, max_size=4))).T
@@ -108,7 +126,8 @@ def test_null_and_repeated_ids_get_a_row_each(spark, pair):
     rows = [(None, "one two three"), (None, "one two three"), (4, "five six seven"), (4, "a")]
     docs = frame(spark, DOCS, rows).withColumns({"id": F.lit(1), "links": F.lit(2)})
     aligned = align_tokens(docs, pair, range_bytes=4).collect()
-    assert Counter((r.doc_id, len(r.links)) for r in aligned) == {(None, 3): 2, (4, 3): 1, (4, 1): 1}
+    found = Counter((row.doc_id, len(row.links)) for row in aligned)
+    assert found == {(None, 3): 2, (4, 3): 1, (4, 1): 1}
 
 
 def test_tied_pairs_are_all_best_and_unknown_pairs_count_nothing(spark):
