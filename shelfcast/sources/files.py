@@ -51,15 +51,15 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """A file that Spark reads for ``path``, which may be a folder of folders or a pattern."""
+    """A non-empty file that Spark reads for ``path``, which may be nested folders or a pattern."""
     file_system, location = _locate(spark, path)
 
     def data_files(statuses: Iterable) -> Iterator[str]:
         for status in statuses:
-            if status.isFile():
-                yield status.getPath().toString()
-            else:
+            if status.isDirectory():
                 yield from data_files(filter(_is_data, file_system.listStatus(status.getPath())))
+            elif status.getLen():
+                yield status.getPath().toString()
 
     return next(data_files(file_system.globStatus(location) or ()), None)
 
