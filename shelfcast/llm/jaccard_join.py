@@ -4,23 +4,24 @@ Equal texts become one *node*. Nodes that share a MinHash band are candidates. T
 values are compared a few at a time, a pair is dropped once it is unlikely to reach the threshold,
 and the rest are verified on their shingles.
 
-Pairs never become rows. Likely neighbours are put into *blocks* of bounded size, and two blocks
-that share a bucket form a *tile*, so each candidate pair meets in exactly one tile. A tile
-reports only link counts and a spanning forest. A large group of near copies is thus spread over
-many tasks; counting its links exactly takes comparisons in proportion to their number.
+Pairs never become rows. The nodes of crowded buckets are first compared with a *pivot*, their most
+central member. Those close enough to it form its *core*, within which nothing more is compared,
+so a large group of near copies costs work in proportion to its size. Cores and other likely
+neighbours make up *teams*, which are cut into blocks of bounded size. The blocks of teams that
+share a bucket meet in ``tiles``, each of which reports only link counts and a spanning forest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import (
+    annotate,
     as_lists,
     attach,
     attach_verdicts,
@@ -28,7 +29,6 @@ from shelfcast.llm.batches import (
     fetch_texts,
     group_bounds,
     join_selective,
-    join_stored,
     map_chunks,
     map_groups,
     pieces,
@@ -38,17 +38,17 @@ from shelfcast.llm.batches import (
 )
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.minhash import Similarity
-from shelfcast.llm.words import distinct
+from shelfcast.llm.tiles import link_tile, pack_block
 from shelfcast.operators.lookup import lookup_join
 from shelfcast.operators.rows import spread
-from shelfcast.sources.workspace import materialize
+from shelfcast.sources.workspace import materialize, measure
 
 # A block holds about this many nodes, or fewer if they are long.
 BLOCK_NODES = 1024
 BLOCK_SHINGLES = 500_000
 
-# The cells of any array that a tile makes for a batch of pairs.
-BATCH_CELLS = 1 << 19
+# A bucket is crowded if it has more nodes than this share of a block.
+CROWDED_SHARE = 1 / 8
 
 
 def jaccard_join(
@@ -65,9 +65,13 @@ def jaccard_join(
     ``n_links`` counts the other rows that a row is linked to, copies and repeated rows included.
     A class is a connected set of links: ``class_id`` is its least non-null id, and ``class_size``
     its number of rows. A text that is null or has no words is linked to nothing, and is a class
-    of its own. ``block_nodes`` sets the size of tasks and does not change the result.
+    of its own. Texts of any length are compared whole. Input columns of the three names are
+    replaced, and an empty table gives an empty one. ``block_nodes`` sets the size of tasks and does
+    not change the result.
     """
-    classes = _classes(docs, similarity, id_col, text_col, block_nodes).drop("keeper")
+    # Jaccard distance is a metric, so nodes within half its limit of a pivot are all linked.
+    closeness = (1 + similarity.threshold) / 2 + 1e-12
+    classes = _classes(docs, similarity, closeness, id_col, text_col, block_nodes).drop("keeper")
     return attach_verdicts(docs, column(text_col), classes).withColumns(
         {
             "class_id": F.coalesce("class_id", column(id_col)),
@@ -83,10 +87,15 @@ def drop_near_duplicates(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
+    block_nodes: int = BLOCK_NODES,
 ) -> DataFrame:
-    """Keep exactly one row of each class of ``jaccard_join``: one with the class's id."""
+    """Keep exactly one row of each class of ``jaccard_join``: one with the class's id.
+
+    All columns stay as they are, and so do all rows without words. No links are counted, so every
+    node that is linked to its pivot joins the core.
+    """
     verdict = unused_name(docs, "verdict")
-    classes = _classes(docs, similarity, id_col, text_col, BLOCK_NODES)
+    classes = _classes(docs, similarity, similarity.threshold, id_col, text_col, block_nodes)
     verdicts = classes.select("key", F.struct("key", "keeper", "class_id").alias(verdict))
     judged = attach_verdicts(docs, column(text_col), verdicts)
     own = F.col(verdict)
@@ -97,18 +106,37 @@ def drop_near_duplicates(
 
 
 def _classes(
-    docs: DataFrame, similarity: Similarity, id_col: str, text_col: str, block_nodes: int
+    docs: DataFrame,
+    similarity: Similarity,
+    closeness: float,
+    id_col: str,
+    text_col: str,
+    block_nodes: int,
 ) -> DataFrame:
-    """The class, links and the class's kept text (``keeper``) of each text that has a link."""
+    """The class, links and the class's kept text (``keeper``) of each text that has a link.
+
+    The nodes whose similarity to their pivot is ``closeness`` or more count as all linked.
+    """
     texts = spread(docs).select(
         text_digest(column(text_col)).alias("key"),
         column(id_col).alias("id"),
         column(text_col).alias("text"),
     )
     nodes = materialize(_nodes(texts, similarity))
-    routes = materialize(_routes(nodes, block_nodes))
-    routed = nodes.select("key", "node", "copies").join(routes.hint("merge"), "node")
-    linked = materialize(_link_tiles(fetch_texts(texts, routed), similarity))
+    entries = materialize(_shared_entries(nodes))
+    # Near copies mostly agree on the least node that they share a bucket with.
+    teams = entries.groupBy("node").agg(F.min("least").alias("team"))
+    wanted = nodes.select("key", "node", "copies", "size").join(teams.hint("merge"), "node")
+    candidates = materialize(fetch_texts(texts, wanted).drop("key"))
+
+    crowded = entries.where(F.col("n") > block_nodes * CROWDED_SHARE)
+    if crowded.isEmpty():
+        linked = _link_tiles(candidates, entries, similarity, block_nodes)
+    else:
+        candidates = _with_cores(candidates, crowded, similarity, closeness)
+        in_cores = _link_cores(candidates.where("team < 0"))
+        linked = in_cores.union(_link_tiles(candidates, entries, similarity, block_nodes))
+    linked = materialize(linked)
 
     roots = connected_components(linked.where("root < node"))
     partners = linked.groupBy("node").agg(F.sum("partners").alias("partners"))
@@ -150,114 +178,111 @@ def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _routes(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    """Each candidate node's block, and the blocks that it shares a bucket with."""
+def _shared_entries(nodes: DataFrame) -> DataFrame:
+    """Each node's buckets that hold another, with their ``least`` node and their size ``n``."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.min("node").alias("least"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    entries = materialize(join_selective(entries, shared.drop("n"), "bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n"))
+    return join_selective(entries, buckets.where("n > 1"), "bucket")
 
-    # Near copies mostly agree on the least node that they share a bucket with.
-    labelled = materialize(
-        entries.groupBy("node")
-        .agg(F.min("least").alias("label"))
-        .join(nodes.select("node", "size").hint("merge"), "node")
+
+def _with_cores(
+    candidates: DataFrame, crowded: DataFrame, similarity: Similarity, closeness: float
+) -> DataFrame:
+    """Move the nodes that are close to their pivot into its core, a team with a negative number.
+
+    A bucket proposes the member whose buckets are fullest, and a node takes its commonest proposal.
+    """
+    rated = crowded.withColumn("centrality", F.sum("n").over(Window.partitionBy("node")))
+    central = F.max_by("node", F.struct("centrality", "node"))
+    proposals = rated.groupBy("bucket").agg(central.alias("pivot"))
+    pivots = measure(
+        lookup_join(crowded, proposals, ["bucket"])
+        .groupBy("node")
+        .agg(F.mode("pivot", deterministic=True).alias("pivot"))
     )
-    needed = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("size") / BLOCK_SHINGLES))
-    large = labelled.groupBy(F.col("label").alias("key")).agg(needed.alias("n")).where("n > 1")
-    salt = F.pmod(F.xxhash64("node"), F.coalesce("n", F.lit(1)))
-    blocks = attach(labelled, F.col("label"), large).select(
-        "node", F.xxhash64("label", salt).alias("block")
+    pivot_texts = lookup_join(
+        candidates.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")),
+        pivots.frame.select("pivot").distinct(),
+        ["pivot"],
+        "inner",
     )
 
-    placed = materialize(entries.drop("least").join(blocks.hint("merge"), "node"))
-    present = placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
-    return (
-        join_stored(placed, present, "bucket")
-        .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+    def compare_with_pivot(texts: pa.Array, others: pa.Array) -> list:
+        different = others.dictionary_encode()
+        signatures, sets = similarity.sketch(pa.concat_arrays([texts, different.dictionary]))
+        pairs = np.arange(len(texts)), len(texts) + different.indices.to_numpy()
+        is_close = np.zeros(len(texts), np.bool_)
+        for own, pivot in zip(*similarity.prune(signatures, *pairs)):
+            common = len(np.intersect1d(sets[own], sets[pivot], assume_unique=True))
+            is_close[own] = common / (len(sets[own]) + len(sets[pivot]) - common) >= closeness
+        return [is_close]
+
+    paired = lookup_join(lookup_join(candidates, pivots, ["node"], "inner"), pivot_texts, ["pivot"])
+    inputs = [F.col("text"), F.col("pivot_text")]
+    close = annotate(paired, inputs, compare_with_pivot, "is_close boolean").where("is_close")
+    cores = close.select("node", (-1 - F.col("pivot")).alias("core"))
+    return lookup_join(candidates, cores, ["node"]).withColumn("team", F.coalesce("core", "team"))
+
+
+def _link_cores(members: DataFrame) -> DataFrame:
+    """For each node that shares its core: the core's least node, and the other nodes' rows."""
+    cores = members.groupBy("team").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    partners = (F.col("rows") - F.col("copies")).alias("partners")
+    linked = lookup_join(members, cores, ["team"]).select("node", "root", partners)
+    return linked.where("partners > 0")
+
+
+def _link_tiles(
+    candidates: DataFrame, entries: DataFrame, similarity: Similarity, block_nodes: int
+) -> DataFrame:
+    """For each node with links in a tile: its root there, and the rows that it links to there."""
+    blocks = _blocks(candidates, entries, similarity, block_nodes)
+    own, other = F.xxhash64("team", "block"), F.xxhash64("rival", "rival_block")
+    tiles = (
+        blocks.select("team", "block", "packed", F.inline("rivals"))
+        .withColumn("rival_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select(F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "packed")
     )
 
+    def link_tiles(lows: pa.Array, highs: pa.Array, packed: pa.Array) -> list:
+        by_tile = pieces(packed.to_pylist(), group_bounds(lows.to_numpy(), highs.to_numpy()))
+        return list(map(np.concatenate, zip(*(link_tile(tile, similarity) for tile in by_tile))))
+
+    return map_groups(tiles, ["low", "high"], link_tiles, "node long, root long, partners long")
 
-def _link_tiles(candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each node with links in a tile: the rows that it links to there, and its root there."""
-    members = candidates.select("*", F.explode("blocks").alias("other")).select(
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
-        *("block", "node", "copies", "text"),
-    )
 
-    def link_tiles(*columns: pa.Array) -> list:
-        lows, highs, blocks, nodes, copies = (values.to_numpy() for values in columns[:-1])
-        shingles, bounds = similarity.shingles(columns[-1])
-        signatures = similarity.signatures(shingles, bounds[:-1])
-        buckets = similarity.buckets(signatures)
-        sets = [distinct(own) for own in pieces(shingles, bounds)]
-        partners, roots = np.zeros(len(nodes), np.int64), nodes.copy()
-        for start, end in pairwise(group_bounds(lows, highs)):
-            rows = start + np.argsort(nodes[start:end])
-            tile = _Tile([sets[row] for row in rows], copies[rows])
-            for left, right in _candidate_pairs(blocks[rows], buckets[rows]):
-                tile.verify(*similarity.prune(signatures[rows], left, right), similarity.threshold)
-            partners[rows], roots[rows] = tile.partners, nodes[rows][tile.roots]
-        linked = partners > 0
-        return [nodes[linked], roots[linked], partners[linked]]
-
-    return map_groups(members, ["low", "high"], link_tiles, "node long, root long, partners long")
-
-
-def _candidate_pairs(
-    blocks: np.ndarray, buckets: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Batches of the pairs that share a bucket: across a tile's two blocks, or within its one."""
-    near, far = np.flatnonzero(blocks == blocks[0]), np.flatnonzero(blocks != blocks[0])
-    step = max(1, BATCH_CELLS // buckets.size)
-    for start in range(0, len(near), step):
-        lefts = near[start : start + step]
-        rights = far if len(far) else near[start + 1 :]
-        sharing = (buckets[lefts, None] == buckets[rights]).any(axis=2)
-        left, right = np.nonzero(sharing if len(far) else np.triu(sharing))
-        if len(left):
-            yield lefts[left], rights[right]
-
-
-class _Tile:
-    """Verifies pairs of shingle sets, keeping each set's partners and least connected set.
-
-    Shingles that several sets hold become bits, so an intersection is an AND and a bit count.
+def _blocks(
+    candidates: DataFrame, entries: DataFrame, similarity: Similarity, block_nodes: int
+) -> DataFrame:
+    """Each ``packed`` block with its ``rivals``: the teams to compare it with, and their blocks.
+
+    A text is shuffled to its one block. A core is no rival of its own, and without any stays put.
     """
+    needed = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("size") / BLOCK_SHINGLES))
+    large = candidates.groupBy(F.col("team").alias("key")).agg(needed.alias("n_blocks"))
+    members = attach(candidates, F.col("team"), large.where("n_blocks > 1")).fillna({"n_blocks": 1})
+    present = F.collect_set(F.struct(F.col("team").alias("rival"), "n_blocks"))
+    rivals = (
+        entries.join(members.select("node", "team", "n_blocks").hint("merge"), "node")
+        .groupBy("bucket")
+        .agg(present.alias("present"))
+        .select(F.explode("present.rival").alias("team"), "present")
+        .select("team", F.explode("present").alias("other"))
+        .where("team >= 0 OR team != other.rival")
+        .groupBy("team")
+        .agg(F.collect_set("other").alias("rivals"))
+    )
+    placed = lookup_join(members, rivals, ["team"], "inner").select(
+        *("team", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"), "rivals"),
+        *("node", "copies", "text"),
+    )
+
+    def pack_blocks(*columns: pa.Array) -> list:
+        teams, blocks, _, nodes, copies, texts = columns
+        bounds = group_bounds(teams.to_numpy(), blocks.to_numpy())
+        fields = (nodes.to_numpy(), copies.to_numpy(), *similarity.sketch(texts))
+        packed = [pack_block(*(own[a:b] for own in fields)) for a, b in pairwise(bounds)]
+        return [*(own.take(bounds[:-1]) for own in columns[:3]), packed]
 
-    def __init__(self, sets: list[np.ndarray], copies: np.ndarray):
-        self.copies = copies
-        self.sizes = np.array([len(shingles) for shingles in sets])
-        self.partners = np.zeros(len(sets), np.int64)
-        self.roots = np.arange(len(sets))
-        _, ids, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        is_shared = holders > 1
-        held = is_shared[ids]
-        rows, bits = np.repeat(self.roots, self.sizes)[held], np.cumsum(is_shared)[ids[held]]
-        self.bits = np.zeros((len(sets), is_shared.sum() // 64 + 1), np.uint64)
-        cells = rows * self.bits.shape[1] + bits // 64
-        np.add.at(self.bits.ravel(), cells, np.uint64(1) << (bits % 64).astype(np.uint64))
-
-    def verify(self, lefts: np.ndarray, rights: np.ndarray, threshold: float) -> None:
-        """Link those of the pairs whose exact similarity reaches the threshold."""
-        step = max(1, BATCH_CELLS // self.bits.shape[1])
-        for start in range(0, len(lefts), step):
-            left, right = lefts[start : start + step], rights[start : start + step]
-            both = self.bits.take(left, 0) & self.bits.take(right, 0)
-            common = np.bitwise_count(both).sum(axis=1, dtype=np.int64)
-            similar = common / (self.sizes[left] + self.sizes[right] - common) >= threshold
-            self._link(left[similar], right[similar])
-
-    def _link(self, left: np.ndarray, right: np.ndarray) -> None:
-        np.add.at(self.partners, left, self.copies[right])
-        np.add.at(self.partners, right, self.copies[left])
-        while (apart := self.roots[left] != self.roots[right]).any():
-            left, right = self.roots[left[apart]], self.roots[right[apart]]
-            np.minimum.at(self.roots, np.maximum(left, right), np.minimum(left, right))
-            while (self.roots != self.roots[self.roots]).any():
-                self.roots = self.roots[self.roots]
+    schema = f"team long, block long, rivals {type_of(placed, 'rivals')}, packed binary"
+    return map_groups(placed, ["team", "block"], pack_blocks, schema)

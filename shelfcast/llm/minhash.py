@@ -12,8 +12,8 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.llm.batches import bounds_of, ranges
-from shelfcast.llm.words import CASELESS, GOLDEN, Words, mix
+from shelfcast.llm.batches import bounds_of, pieces, ranges
+from shelfcast.llm.words import CASELESS, GOLDEN, Words, distinct, mix
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,11 @@ class Similarity:
         ]
         return np.column_stack(minima)
 
+    def sketch(self, texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The signatures and the sorted shingle sets of texts that all have words."""
+        shingles, bounds = self.shingles(texts)
+        return self.signatures(shingles, bounds[:-1]), list(map(distinct, pieces(shingles, bounds)))
+
     def buckets(self, signatures: np.ndarray) -> np.ndarray:
         """A hash of each band of each signature. Texts that share one are candidates."""
         banded = signatures.reshape(len(signatures), self.bands, self.band_size)

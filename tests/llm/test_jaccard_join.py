@@ -8,11 +8,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.llm import jaccard_join as joining
 from shelfcast.llm import queries
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from shelfcast.llm.minhash import Similarity
 from shelfcast.operators import lookup
+from shelfcast.sources.workspace import measure
 from tests.llm.made_up import DOCS, documents, in_order, prose, words
 
 
@@ -48,6 +50,45 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, block_nodes):
     assert [(row.class_id, row.n_links) for row in rows] == brute_force(texts)
 
 
+def test_cores_of_loose_and_neighbouring_groups_keep_the_classes_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    texts = [f"{edited(1, n, n % 7)} {prose(n % 2, 30)}" for n in range(160)] * 2
+    kept = in_order(drop_near_duplicates(documents(spark, texts), block_nodes=16))
+    assert [row.doc_id for row in kept] == sorted({own for own, _ in brute_force(texts)})
+
+
+@pytest.fixture
+def shuffled(monkeypatch):
+    """The rows and bytes that are shuffled to form blocks, and then tiles."""
+    sizes, map_groups = [], joining.map_groups
+
+    def record(rows, *arguments):
+        measured = measure(rows)
+        sizes.append((measured.n_rows, measured.n_bytes))
+        return map_groups(measured.frame, *arguments)
+
+    monkeypatch.setattr(joining, "map_groups", record)
+    return sizes
+
+
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, shuffled):
+    texts = [edited(1, n, 1) for n in range(3000)]
+    rows = jaccard_join(documents(spark, texts), block_nodes=64).collect()
+    assert {(row.class_id, row.n_links) for row in rows} == {(0, 2999)}
+    assert shuffled == [(0, 0), (0, 0)]
+
+
+def test_a_loose_group_sends_each_text_once_and_none_if_links_need_no_count(spark, shuffled):
+    texts = [f"{prose(1, 300)} {prose(n, 22)}" for n in range(2, 258)]
+    docs = documents(spark, texts)
+    assert {row.n_links for row in jaccard_join(docs, block_nodes=64).collect()} == {255}
+    (n_texts, text_bytes), (n_blocks, block_bytes) = shuffled
+    # Four blocks meet each other and the core, which here holds only the pivot.
+    assert (n_texts, n_blocks) == (256, 4 * 4 + 2 * 4) and block_bytes < text_bytes
+    assert drop_near_duplicates(docs, block_nodes=64).count() == 1
+    assert shuffled[2:] == [(0, 0), (0, 0)]
+
+
 @pytest.fixture
 def odd_documents(spark):
     long = prose(3, 200_000)
