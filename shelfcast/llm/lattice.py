@@ -6,6 +6,7 @@ the lattice is built once for each different segment of a chunk, and all are wal
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -54,21 +55,7 @@ class PieceVocabulary:
             zipf = 1 / np.arange(1, len(order) + 1)
             self.scores[np.array(self.normal_ids)[order]] = np.log(zipf / zipf.sum())
         self.scores[self.byte_ids] = self.scores[self.normal_ids].min()
-
-    @cached_property
-    def trie(self) -> tuple[np.ndarray, np.ndarray]:
-        """The child of each node for each byte, 0 for none, and the piece that a node spells."""
-        children, spelled = {}, {}
-        for piece in self.normal_ids:
-            node = 0
-            for byte in self.spellings[piece]:
-                node = children.setdefault(node << 8 | byte, len(children) + 1)
-            spelled[node] = piece
-        moves = np.zeros(256 * (len(children) + 1), np.min_scalar_type(len(children)))
-        moves[list(children)] = list(children.values())
-        piece_at = np.full(len(children) + 1, -1, np.int32)
-        piece_at[list(spelled)] = list(spelled.values())
-        return moves, piece_at
+        self.trie = _Trie({self.spellings[n]: n for n in self.normal_ids})
 
     @cached_property
     def spanned(self) -> np.ndarray:
@@ -89,17 +76,50 @@ class PieceVocabulary:
     def _spelling_column(self) -> pa.Array:
         return pa.array(self.spellings, pa.binary())
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
-        """The text of each run of ids. Ids out of range are unknown, and bad UTF-8 is replaced."""
+    def segment_edges(self, data: bytes) -> np.ndarray:
+        """Whether a segment starts or ends at each offset, from 0 to the length of ``data``."""
+        pairs = np.ndarray(len(data) - 1, ">u2", data, strides=(1,))
+        return np.concatenate([[True], ~self.spanned[pairs], [True]])
+
+    def spell(self, ids: np.ndarray, bounds: Sequence[int]) -> list[bytes]:
+        """The bytes of each run of ids. Ids out of range are unknown."""
         known = (ids >= 0) & (ids < len(self.spellings))
         spelled = self._spelling_column.take(np.where(known, ids, self.unknown_id))
         _, offsets, data = spelled.buffers()
-        runs = pieces(data.to_pybytes(), np.frombuffer(offsets, np.int32, len(ids) + 1)[bounds])
-        return [run.removeprefix(b" ").decode(errors="replace") for run in runs]
+        return pieces(data.to_pybytes(), np.frombuffer(offsets, np.int32, len(ids) + 1)[bounds])
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The text of each run of ids, without its leading space. Bad UTF-8 is replaced."""
+        return [run.removeprefix(b" ").decode(errors="replace") for run in self.spell(ids, bounds)]
+
+
+class _Trie:
+    """The prefixes of the pieces, numbered by length and then in order, from 0 for the empty one.
+
+    A node has one bit for each byte that can follow it. Its children are numbered as these bits
+    are, so counting bits takes the place of a table of moves ten times the size.
+    """
+
+    def __init__(self, ids: Mapping[bytes, int]):
+        prefixes = {spelling[:n] for spelling in ids for n in range(len(spelling) + 1)}
+        nodes = {own: n for n, own in enumerate(sorted(prefixes, key=lambda own: (len(own), own)))}
+        self.piece_at = np.array([ids.get(prefix, -1) for prefix in nodes], np.int32)
+        can_follow = np.zeros(256 * len(nodes), np.bool_)
+        can_follow[[nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in nodes if prefix]] = True
+        self._bits = np.packbits(can_follow).view(">u8").astype(np.uint64)
+        self._n_before = bounds_of(np.bitwise_count(self._bits)).astype(np.int32)
+
+    def step(self, nodes: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the nodes that have a child for their byte, and these children."""
+        words = nodes << 2 | symbols >> 6
+        bits = self._bits.take(words) >> (~symbols & 63)
+        alive = np.flatnonzero(bits & np.uint64(1) != 0)
+        children = self._n_before.take(words.take(alive)) + np.bitwise_count(bits.take(alive))
+        return alive, children
 
 
 class Lattice:
-    """The segmentations of a chunk of texts, where a path's weight is its probability ** alpha.
+    """The segmentations of consecutive texts, where a path's weight is its probability ** alpha.
 
     Text ``t`` has the segments ``text_bounds[t]:text_bounds[t + 1]``, which start at ``roots``.
     Node ``n`` has the edges ``edge_bounds[n]:edge_bounds[n + 1]``; nodes below ``n_ends`` have
@@ -107,10 +127,10 @@ class Lattice:
     a random path takes it from its node.
     """
 
-    def __init__(self, vocabulary: PieceVocabulary, texts: pa.Array, alpha: float):
-        data, byte_bounds = utf8(texts, lead=b" ")
-        pairs = np.ndarray(len(data) - 1, ">u2", data, strides=(1,))
-        is_cut = np.concatenate([[True], ~vocabulary.spanned[pairs], [True]])
+    def __init__(
+        self, vocabulary: PieceVocabulary, data: bytes, byte_bounds: np.ndarray, alpha: float
+    ):
+        is_cut = vocabulary.segment_edges(data)
         is_cut[byte_bounds] = True
         cuts = np.flatnonzero(is_cut)
         self.text_bounds = np.searchsorted(cuts, byte_bounds)
@@ -131,16 +151,13 @@ class Lattice:
 
     def _add_edges(self, vocabulary: PieceVocabulary, symbols: np.ndarray, nodes: np.ndarray):
         """Walk the trie from all bytes at once. A character without a piece is spelled in bytes."""
-        moves, piece_at = vocabulary.trie
         needs_bytes = symbols != STOP
         places = np.flatnonzero(needs_bytes)
         states = np.zeros_like(places)
         found = []
         while len(places):
-            states = moves.take(states << 8 | symbols[len(found) :].take(places))
-            alive = np.flatnonzero(states)
-            places, states = places.take(alive), states.take(alive).astype(np.int64)
-            ids = piece_at.take(states)
+            alive, states = vocabulary.trie.step(states, symbols[len(found) :].take(places))
+            places, ids = places.take(alive), vocabulary.trie.piece_at.take(states)
             complete = np.flatnonzero(ids >= 0)
             starts, ids = places.take(complete), ids.take(complete)
             needs_bytes[starts[vocabulary.is_character.take(ids)]] = False

@@ -4,6 +4,9 @@ If each segmentation's log probability is perturbed by Gumbel noise, the k best
 without replacement. An A* search finds them without listing the others: it keeps sets of paths
 in a queue, each under the exact maximum of its perturbed scores, which is drawn from the top down
 (Maddison et al., 2014; Kool et al., 2019). The next best score gives the inclusion probabilities.
+
+A long text is cut between segments into *runs*, of which only one has its lattice at a time. The
+search still covers the whole text: a path takes one *leg* through each run.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ from __future__ import annotations
 import heapq
 import math
 import random
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import count
 from typing import NamedTuple
 
@@ -23,15 +27,17 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import (
     annotate,
+    as_lists,
     bounds_of,
     column,
     list_bounds,
     map_chunks,
+    pieces,
     share,
     type_of,
 )
 from shelfcast.llm.lattice import Lattice, PieceVocabulary
-from shelfcast.llm.words import mix
+from shelfcast.llm.words import mix, utf8
 from shelfcast.operators.rows import spread
 
 SAMPLE_FIELDS = (
@@ -39,6 +45,9 @@ SAMPLE_FIELDS = (
     "round_trip boolean"
 )
 
+# A lattice takes up to sixty times the memory of its text.
+RUN_BYTES = 1 << 18
+
 
 def sample_segmentations(
     docs: DataFrame,
@@ -49,6 +58,7 @@ def sample_segmentations(
     seed: int = 0,
     id_col: str = "doc_id",
     text_col: str = "text",
+    run_bytes: int = RUN_BYTES,
 ) -> DataFrame:
     """A row for each of ``k`` different segmentations of each whole text, or for all it has.
 
@@ -60,21 +70,27 @@ def sample_segmentations(
 
     The draws depend only on ``seed``, the id and the text, so a retried task repeats them, as do
     repeated rows; null is an id like any other. An empty text has one segmentation without
-    pieces, and a null text one row with null ids. Other columns are ignored.
+    pieces, and a null text one row with null ids. Other columns are ignored, and an empty table
+    gives an empty one.
+
+    A text longer than ``run_bytes`` is walked in runs of that size, which changes the draws but not
+    their distribution. It takes some ten times its size in memory, mostly for the ids. Only a
+    stretch in which a piece could span every two bytes, such as one repeated letter, is not cut.
     """
-    if k < 1 or not 0 <= alpha <= 1:
-        raise ValueError("k must be at least 1 and alpha between 0 and 1")
+    if min(k, run_bytes) < 1 or not 0 <= alpha <= 1:
+        raise ValueError("k and run_bytes must be at least 1, and alpha between 0 and 1")
     shared = share(docs, vocabulary or PieceVocabulary())
 
-    def sample_pieces(ids: pa.Array, seeds: pa.Array, texts: pa.Array) -> list:
-        found = _sample_chunk(shared.value, texts, seeds.to_numpy().view(np.uint64), k, alpha)
-        rows, ranks, paths, *scores = map(list, zip(*found))
-        piece_ids, bounds = np.concatenate(paths), bounds_of(list(map(len, paths)))
-        originals = texts.take(rows)
-        listed = pa.ListArray.from_arrays(bounds, piece_ids, mask=originals.is_null())
-        restored = pa.array(shared.value.decode(piece_ids, bounds), originals.type)
-        round_trip = pc.equal(restored, originals.fill_null(""))
-        return [ids.take(rows), ranks, listed, np.diff(bounds), *scores, round_trip]
+    def sample_pieces(ids: pa.Array, seeds: pa.Array, texts: pa.Array) -> Iterator[list]:
+        sampler, seeds = _Sampler(shared.value, k, alpha), seeds.to_numpy().view(np.uint64)
+        is_long = pc.binary_length(texts).fill_null(0).to_numpy() > run_bytes
+        if len(short := np.flatnonzero(~is_long)):
+            rows, *fields = sampler.sample_short(texts.take(short), seeds[short])
+            yield [ids.take(short[rows]), *fields]
+        for row in np.flatnonzero(is_long).tolist():
+            runs = _cut_runs(shared.value, b" " + texts[row].as_buffer(), run_bytes)
+            for fields in sampler.sample_long(runs, seeds[row : row + 1]):
+                yield [ids.take([row]), *fields]
 
     rows = spread(docs).select(
         column(id_col).alias("id"),
@@ -105,33 +121,110 @@ def decode_pieces(
     return annotate(encoded, [column(ids_col)], spell_pieces, f"`{output_col}` string")
 
 
-def _sample_chunk(
-    vocabulary: PieceVocabulary, texts: pa.Array, seeds: np.ndarray, k: int, alpha: float
-) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
-    """The row, rank, piece ids, log probability and log inclusion of every sample."""
-    has_text = pc.binary_length(texts).fill_null(0).to_numpy() > 0
-    for row in np.flatnonzero(~has_text).tolist():
-        yield row, 1, np.zeros(0, np.int32), 0.0, 0.0
-    rows = np.flatnonzero(has_text)
-    if not len(rows):
-        return
-    lattice = Lattice(vocabulary, texts.take(rows), alpha)
-    walks = [lattice.walk(mix(seeds[rows] + np.uint64(n))) for n in range(k)]
-    for text, row in enumerate(rows.tolist()):
-        paths, threshold = _Search(lattice, text, int(seeds[row])).run(walks)
-        for rank, (path, log_prob) in enumerate(paths, 1):
-            gap = log_prob - threshold
-            inclusion = gap if gap < -40 else _log_complement(-math.exp(min(gap, 40)))
-            yield row, rank, lattice.piece.take(path), log_prob, inclusion
+def _cut_runs(vocabulary: PieceVocabulary, data: bytes, run_bytes: int) -> list[bytes]:
+    """``data`` in runs of whole segments, all but the last of ``run_bytes`` or more."""
+    is_edge, bounds = vocabulary.segment_edges(data), [0]
+    while bounds[-1] < len(data):
+        earliest = min(bounds[-1] + run_bytes, len(data))
+        bounds.append(earliest + int(is_edge[earliest:].argmax()))
+    return pieces(data, np.array(bounds))
+
+
+class _Leg(NamedTuple):
+    """A path's way through one run, which ends as the run's walk with this number does."""
+
+    piece_ids: np.ndarray
+    log_prob: float
+    walk: int
+
+
+class _Run(NamedTuple):
+    """One text of a lattice, with a fresh random walk through that lattice for each sample."""
+
+    lattice: Lattice
+    walks: Sequence[tuple[np.ndarray, np.ndarray]]
+    text: int = 0
+
+    def follow(self, walk: int, n_skipped: int = 0) -> np.ndarray:
+        """The edges that a walk takes after the run's first ``n_skipped`` segments."""
+        edges, bounds = self.walks[walk]
+        first, end = self.lattice.text_bounds[self.text : self.text + 2].tolist()
+        return edges[bounds[first + n_skipped] : bounds[end]]
+
+    def onward(self, path: np.ndarray) -> np.ndarray:
+        """The log probability of a path's edges from each step on."""
+        return _totals_onward(self.lattice.log_prob.take(path))
+
+
+class _Sampler(NamedTuple):
+    """Draws ``k`` segmentations of texts, and gives the columns of ``SAMPLE_FIELDS``."""
+
+    vocabulary: PieceVocabulary
+    k: int
+    alpha: float
+
+    def sample_short(self, texts: pa.Array, seeds: np.ndarray) -> list:
+        """The samples of many texts, which share a lattice, after the row that each belongs to."""
+        has_text = pc.binary_length(texts).fill_null(0).to_numpy() > 0
+        found = [(row, 1, np.zeros(0, np.int32), 0.0, 0.0) for row in np.flatnonzero(~has_text)]
+        if len(rows := np.flatnonzero(has_text)):
+            walked = self._walk(*utf8(texts.take(rows), lead=b" "), seeds[rows])
+            for text, row in enumerate(rows.tolist()):
+                runs = [walked._replace(text=text)]
+                search = _Search(runs.__getitem__, [()] * self.k, int(seeds[row]))
+                found += [(row, n, leg.piece_ids, *scores) for n, (leg,), *scores in search.run()]
+        rows, ranks, paths, *scores = map(list, zip(*found))
+        piece_ids, bounds = np.concatenate(paths), bounds_of(list(map(len, paths)))
+        originals = texts.take(rows)
+        listed = pa.ListArray.from_arrays(bounds, piece_ids, mask=originals.is_null())
+        restored = pa.array(self.vocabulary.decode(piece_ids, bounds), originals.type)
+        round_trip = pc.equal(restored, originals.fill_null(""))
+        return [rows, ranks, listed, np.diff(bounds), *scores, round_trip]
+
+    def sample_long(self, runs: Sequence[bytes], seed: np.ndarray) -> Iterator[list]:
+        """The samples of one text, one at a time."""
+        id_type = np.min_scalar_type(len(self.vocabulary.spellings))
+
+        @lru_cache(maxsize=1)
+        def walk_run(number: int) -> _Run:
+            data = runs[number]
+            return self._walk(data, bounds_of([len(data)]), seed + np.uint64(number << 32))
+
+        def fresh_leg(number: int, walk: int) -> _Leg:
+            run = walk_run(number)
+            path = run.follow(walk)
+            return _Leg(run.lattice.piece.take(path).astype(id_type), run.onward(path)[0], walk)
+
+        by_run = [[fresh_leg(n, walk) for walk in range(self.k)] for n in range(1, len(runs))]
+        later = [tuple(legs[walk] for legs in by_run) for walk in range(self.k)]
+        for rank, legs, *scores in _Search(walk_run, later, int(seed[0])).run():
+            by_leg = [leg.piece_ids for leg in legs]
+            spelled = (self.vocabulary.spell(own, [0, len(own)])[0] for own in by_leg)
+            round_trip, n_pieces = all(map(bytes.__eq__, spelled, runs)), sum(map(len, by_leg))
+            listed = as_lists(np.concatenate(by_leg, dtype=np.int32), bounds_of([n_pieces]))
+            yield [[rank], listed, *([value] for value in (n_pieces, *scores, round_trip))]
+
+    def _walk(self, data: bytes, bounds: np.ndarray, seeds: np.ndarray) -> _Run:
+        lattice = Lattice(self.vocabulary, data, bounds, self.alpha)
+        return _Run(lattice, [lattice.walk(mix(seeds + np.uint64(n))) for n in range(self.k)])
+
+
+class _Branch(NamedTuple):
+    """All paths that begin with the legs ``before``, and then with the edges ``start``."""
+
+    before: tuple[_Leg, ...]
+    start: np.ndarray
 
 
 class _Detours(NamedTuple):
     """All paths that first leave a found ``path`` at a step from ``first`` to before ``end``.
 
-    ``onward[n]`` is the log probability of the path's edges from step ``n`` on.
+    The steps are the edges in the run after the legs ``before``, or else a tuple of all legs.
+    ``onward[n]`` is the log probability of the path's steps from ``n`` on.
     """
 
-    path: np.ndarray
+    before: tuple[_Leg, ...]
+    path: np.ndarray | tuple[_Leg, ...]
     onward: np.ndarray
     first: int
     end: int
@@ -144,79 +237,102 @@ class _Detours(NamedTuple):
     @property
     def log_mass(self) -> float:
         """The log probability of all these paths together."""
-        return self.onward[0] - self.onward[self.first] + _log_complement(self.log_staying)
+        log_reaching = _log_prob(self.before) + (self.onward[0] - self.onward[self.first])
+        return log_reaching + _log_complement(self.log_staying)
 
 
 class _Search:
     """The perturbed A* search for one text. Its queue holds two kinds of sets of paths.
 
-    A *branch* is all paths that begin with some edges. Its best path is a plain random one, since
-    edge probabilities already weigh all that follows. What then remains of it are the detours
-    from that path. These are split only when they come to the top, and only at the step where
-    their best one leaves, so the queue does not grow with the text.
+    A branch's best path is a plain random one, since edge probabilities already weigh all that
+    follows. What then remains of it are the detours from that path. These are split only when they
+    come to the top, and only at the step where their best one leaves, so the queue does not grow
+    with the text. ``later`` has each walk's legs through the runs after the first.
     """
 
-    def __init__(self, lattice: Lattice, text: int, seed: int):
-        self.lattice = lattice
-        self.first_segment, self.end_segment = lattice.text_bounds[text : text + 2].tolist()
+    def __init__(self, runs: Callable[[int], _Run], later: Sequence[tuple[_Leg, ...]], seed: int):
+        self.runs, self.later = runs, later
         self.random = random.Random(seed)
         self.arrivals = count()
         self.queue = []
 
-    def run(self, walks: Sequence[tuple]) -> tuple[list[tuple[np.ndarray, float]], float]:
-        """A path and its log probability for each walk, and the best perturbed score left."""
+    def run(self) -> Iterator[tuple[int, tuple[_Leg, ...], float, float]]:
+        """The rank, legs, log probability and log inclusion of a path for each walk."""
         found = []
-        self._push(self._gumbel(), np.zeros(0, np.int64))
-        while self.queue and len(found) < len(walks):
+        self._push(self._gumbel(), _Branch((), np.zeros(0, np.int64)))
+        while self.queue and len(found) < len(self.later):
             negated, _, paths = heapq.heappop(self.queue)
             if isinstance(paths, _Detours):
                 self._split(-negated, paths)
-                continue
-            path = self._dive(paths, *walks[len(found)])
-            onward = np.zeros(len(path) + 1)
-            self.lattice.log_prob.take(path[::-1]).cumsum(out=onward[-2::-1])
-            found.append((path, float(onward[0])))
-            self._push_below(-negated, _Detours(path, onward, len(paths), len(path)))
-        return found, -self.queue[0][0] if self.queue else -math.inf
-
-    def _dive(self, start: np.ndarray, walk: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Finish the segment that ``start`` ends in, and take the later ones from a fresh walk."""
-        lattice, edges = self.lattice, start.tolist()
+            else:
+                found.append(self._dive(-negated, paths, len(found)))
+        threshold = -self.queue[0][0] if self.queue else -math.inf
+        for rank, legs in enumerate(found, 1):
+            gap = _log_prob(legs) - threshold
+            inclusion = gap if gap < -40 else _log_complement(-math.exp(min(gap, 40)))
+            yield rank, legs, _log_prob(legs), inclusion
+
+    def _dive(self, score: float, branch: _Branch, walk: int) -> tuple[_Leg, ...]:
+        """Finish the branch's last segment, go on as a fresh walk does, and queue the detours."""
+        before, run, edges = branch.before, self.runs(len(branch.before)), branch.start.tolist()
+        lattice = run.lattice
         while edges and (node := lattice.target[edges[-1]]) >= lattice.n_ends:
             edges.append(lattice.choose(node, self.random.random()))
         head = np.array(edges, np.int64)
         n_done = np.count_nonzero(lattice.target.take(head) < lattice.n_ends)
-        tail = walk[bounds[self.first_segment + n_done] : bounds[self.end_segment]]
-        return np.concatenate([head, tail])
+        path = np.concatenate([head, run.follow(walk, n_done)])
+        onward, rest = run.onward(path), self.later[walk][len(before) :]
+        legs = (*before, _Leg(lattice.piece.take(path), float(onward[0]), walk), *rest)
+        self._push_below(score, _Detours(before, path, onward, len(branch.start), len(path)))
+        if rest:
+            by_leg = _totals_onward(np.array([leg.log_prob for leg in legs]))
+            self._push_below(score, _Detours((), legs, by_leg, len(before) + 1, len(legs)))
+        return legs
 
     def _split(self, score: float, detours: _Detours) -> None:
-        """Draw the step of the best detour; queue its branches and the detours on either side."""
-        path, onward, first, end = detours
+        """Draw the step of the best detour; queue what leaves there, and the detours beside it."""
+        before, path, onward, first, end = detours
         drawn = onward[first] - math.log1p(self.random.random() * math.expm1(detours.log_staying))
         step = min(onward.searchsorted(drawn, "right"), onward.searchsorted(onward[end])) - 1
         self._push_below(score, detours._replace(end=step))
         self._push_below(score, detours._replace(first=step + 1))
+        if isinstance(path, tuple):
+            run = self.runs(int(step))
+            edges = run.follow(path[step].walk)
+            self._push(score, _Detours(path[:step], edges, run.onward(edges), 0, len(edges)))
+            return
 
-        lattice, taken = self.lattice, path[step]
+        lattice, taken = self.runs(len(before)).lattice, path[step]
         others = [edge for edge in lattice.edges_of(lattice.source[taken]) if edge != taken]
         draws = [lattice.log_prob[edge] + self._gumbel() for edge in others]
         for edge, draw in zip(others, draws):
             # Shifts the draws so that their maximum is the score of the whole.
             shifted = -np.logaddexp(-score, _log_complement(draw - max(draws)) - draw)
-            self._push(shifted, np.concatenate([path[:step], [edge]]))
+            self._push(shifted, _Branch(before, np.concatenate([path[:step], [edge]])))
 
     def _push_below(self, bound: float, detours: _Detours) -> None:
         """Queue any detours under a Gumbel draw that is truncated at ``bound``."""
         if detours.log_staying < 0:
             self._push(-np.logaddexp(-bound, -detours.log_mass - self._gumbel()), detours)
 
-    def _push(self, score: float, paths: np.ndarray | _Detours) -> None:
+    def _push(self, score: float, paths: _Branch | _Detours) -> None:
         heapq.heappush(self.queue, (-float(score), next(self.arrivals), paths))
 
     def _gumbel(self) -> float:
         return -math.log(self.random.expovariate() or math.ulp(0))
 
 
+def _log_prob(legs: Sequence[_Leg]) -> float:
+    return float(sum(leg.log_prob for leg in legs))
+
+
+def _totals_onward(values: np.ndarray) -> np.ndarray:
+    """The total of the values from each position on, followed by 0."""
+    totals = np.zeros(len(values) + 1)
+    values[::-1].cumsum(out=totals[-2::-1])
+    return totals
+
+
 def _log_complement(log_prob: float) -> float:
     """log(1 - p), from log(p)."""
     return math.log(-math.expm1(log_prob)) if log_prob < 0 else -math.inf

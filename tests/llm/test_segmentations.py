@@ -2,15 +2,17 @@
 
 import math
 import os
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, segmentations
 from shelfcast.llm.lattice import PieceVocabulary
-from shelfcast.llm.segmentations import decode_pieces, sample_segmentations
+from shelfcast.llm.segmentations import RUN_BYTES, decode_pieces, sample_segmentations
 from tests.llm.made_up import DOCS, babble, documents, in_order, prose
 
 
@@ -39,19 +41,23 @@ def all_segmentations(vocabulary, text, alpha):
     return {way: weight / sum(weights.values()) for way, weight in weights.items()}
 
 
-def test_asking_for_more_than_there_are_gives_each_once(spark, vocabulary):
+@pytest.mark.parametrize("run_bytes", [RUN_BYTES, 1])
+def test_asking_for_more_than_there_are_gives_each_once(spark, vocabulary, run_bytes):
     expected = all_segmentations(vocabulary, "the 1 cat", 0.5)
-    rows = sample_segmentations(documents(spark, ["the 1 cat"]), vocabulary, k=100).collect()
+    docs = documents(spark, ["the 1 cat"])
+    rows = sample_segmentations(docs, vocabulary, k=100, run_bytes=run_bytes).collect()
     assert sorted(row.rank for row in rows) == list(range(1, len(expected) + 1))
     assert {tuple(row.piece_ids): math.exp(row.log_prob) for row in rows} == pytest.approx(expected)
     assert {row.log_inclusion for row in rows} == {0}
 
 
-def test_draws_follow_sampling_without_replacement(spark, vocabulary):
+@pytest.mark.parametrize("run_bytes", [RUN_BYTES, 1])
+def test_draws_follow_sampling_without_replacement(spark, vocabulary, run_bytes):
     n_docs, chance = 6000, all_segmentations(vocabulary, "to be", 0.15)
-    docs = documents(spark, ["to be"] * n_docs)
+    docs = documents(spark, ["to be"] * n_docs).repartition(8)
+    sampled = sample_segmentations(docs, vocabulary, k=4, alpha=0.15, run_bytes=run_bytes)
     drawn, weighted = defaultdict(Counter), Counter()
-    for row in sample_segmentations(docs, vocabulary, k=4, alpha=0.15).collect():
+    for row in sampled.collect():
         drawn[row.rank][tuple(row.piece_ids)] += 1 / n_docs
         weighted[tuple(row.piece_ids)] += math.exp(row.log_prob - row.log_inclusion) / n_docs
     for way, first in chance.items():
@@ -86,6 +92,20 @@ def test_odd_rows_decode_to_their_texts(spark, vocabulary, library):
     assert sample_segmentations(documents(spark, []), vocabulary).count() == 0
 
 
+def test_a_very_long_text_is_sampled_whole_in_little_memory(vocabulary):
+    data = f" {babble(1, 'the an ing er re st ou', 100_000)}".encode() * 25
+    sampler, n_bytes = segmentations._Sampler(vocabulary, 3, 0.5), []
+    sizes = np.array(list(map(len, vocabulary.spellings)), np.uint8)
+    tracemalloc.start()
+    runs = segmentations._cut_runs(vocabulary, data, RUN_BYTES)
+    for _, ids, *_, (round_trip,) in sampler.sample_long(runs, np.ones(1, np.uint64)):
+        n_bytes.append(round_trip and sizes[ids.flatten().to_numpy()].sum())
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_bytes == [len(data)] * 3 and len(data) > 13e6
+    assert peak < 12 * len(data)
+
+
 def test_the_library_s_own_ids_and_bad_ids_decode(spark, vocabulary, library):
     rows = [[1, *library.encode("Grüße  😀\n"), 2], [0], [None], [99_999], [3 + 0xE2]]
     encoded = spark.createDataFrame(list(enumerate(rows)), "doc_id long, piece_ids array<int>")
