@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
 from enum import IntEnum
 
@@ -17,6 +18,7 @@ BLOCKS = frozenset(
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 PROSE = frozenset("blockquote h1 p pre".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARTS = frozenset("caption dd dt h2 h3 h4 h5 h6 li tbody td tfoot th thead tr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDED_BY = {
@@ -29,20 +31,30 @@ ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Elements, ARIA roles and words of class names that announce something other than the article.
+# Elements and ARIA roles that announce something other than the article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg "
-    "template video".split()
+    "aside audio button canvas dialog footer header label menu nav object select svg template "
+    "video".split()
 )
 FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
     "search".split()
 )
+
+# Words of class names and ids. The first name furniture, the second furniture or else an article's
+# topic, and the third only say where something stands or what it is made of.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe "
-    "widget".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments masthead nav "
+    "navbar newsletter pagination popup promo replies sidebar".split()
+)
+TOPICAL_WORDS = frozenset(
+    "banner consent cookie cookies footer header menu modal navigation notice related share "
+    "social sponsor sponsored subscribe widget".split()
+)
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form global icons inline inner item "
+    "left links list main page panel posts primary right section site slot tools top unit wrap "
+    "wrapper".split()
 )
 # Class names that start so describe a layout or a topic, as in "has-sidebar" or "tag-cookies".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
@@ -62,44 +74,66 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""
 
 
 class Kind(IntEnum):
-    """A box without any paragraph, other text outside an article, or anything within one."""
+    """A box without a paragraph, other text outside an article, all within one, or a shape."""
+
+    BOX, TEXT, ARTICLE, SHAPE = range(4)
 
-    BOX, TEXT, ARTICLE = range(3)
+
+class Sign(IntEnum):
+    """How clearly markup announces furniture. A doubtful element may also wrap the content."""
+
+    NONE, DOUBTFUL, SURE = range(3)
 
 
 @dataclass(slots=True)
 class Element:
-    """An element that holds ``Page.fragments[first:end]``."""
+    """An element that holds ``Page.fragments[first:end]``.
+
+    ``tags`` names the blocks within it, itself included, and ``place`` hashes its path from the
+    root. It is ``in_content`` within an article or a main element.
+    """
 
     tag: str
-    first: int
-    in_article: bool
-    is_furniture: bool
-    is_main: bool
+    first: int = 0
+    place: int = 0
+    in_article: bool = False
+    in_content: bool = False
+    is_main: bool = False
+    sign: Sign = Sign.NONE
     end: int = 0
     digest: int | None = None
     content: list[str] = field(default_factory=list)
-    has_prose: bool = False
+    tags: set[str] = field(default_factory=set)
 
     @property
     def kind(self) -> Kind:
         """How likely the element is to be content, should it recur."""
         if self.in_article:
             return Kind.ARTICLE
-        return Kind.TEXT if self.has_prose or self.tag in PARTS else Kind.BOX
+        return Kind.BOX if PROSE.isdisjoint(self.tags) and self.tag not in PARTS else Kind.TEXT
+
+    @property
+    def shape(self) -> int:
+        """A hash of where the element stands and what it is made of, whatever its words."""
+        return xxhash.xxh3_64_intdigest(" ".join(sorted(self.tags)).encode(), self.place) >> 1
+
+    def holds(self, other: Element) -> bool:
+        """Whether the other element lies within this one."""
+        return self.first <= other.first and other.end <= self.end
 
 
 class Page:
     """A page's text fragments in order, with None between blocks, and its elements with text.
 
-    A block's ``digest`` hashes its name, its own words and the digests of its children.
-    Attributes and inline markup are left out, since they mark the current entry of a menu.
+    Elements are listed as they end, so inner ones come first. A block's ``digest`` hashes its
+    name, its own words and the digests of its children. Attributes and inline markup are left out,
+    since they mark the current entry of a menu.
     """
 
     def __init__(self, source: str | None):
         self.fragments: list[str | None] = []
         self.elements: list[Element] = []
-        self._open = [Element("", 0, False, False, False)]
+        self._open = [Element("")]
         self._blocks = self._open.copy()
         self._n_open = Counter()
         for text, _, closing, tag, attributes, sign in TOKEN.findall(source or ""):
@@ -114,6 +148,10 @@ class Page:
         while len(self._open) > 1:
             self._close_innermost()
 
+    def tagged(self, tags: Container[str]) -> list[Element]:
+        """The elements with one of these names."""
+        return [element for element in self.elements if element.tag in tags]
+
     def _start(self, tag: str, attributes: str) -> None:
         if tag in VOID or (tag not in BLOCKS and tag != "a" and attributes.endswith("/")):
             if tag in ("br", "hr"):
@@ -121,16 +159,20 @@ class Page:
             return
         while tag in ENDED_BY.get(self._blocks[-1].tag, ()):
             self._end(self._blocks[-1].tag)
-        role, announced = _read_attributes(attributes) if attributes else ("", False)
+        parent, block = self._open[-1], self._blocks[-1]
+        role, sign = _read_attributes(attributes, parent.in_content)
+        is_main = "main" in (tag, role)
         element = Element(
             tag,
             len(self.fragments),
-            in_article=tag == "article" or self._open[-1].in_article,
-            is_furniture=tag in FURNITURE_TAGS or (announced and tag not in ("html", "body")),
-            is_main="main" in (tag, role),
+            place=xxhash.xxh3_64_intdigest(f"{tag} {len(block.content)}".encode(), block.place),
+            in_article=tag == "article" or parent.in_article,
+            in_content=tag == "article" or is_main or parent.in_content,
+            is_main=is_main,
+            sign=_sign_of_tag(tag, parent.in_content, sign),
         )
         # Plain inline markup is not tracked, so that a stray end tag of it cannot close a block.
-        marked = tag in BLOCKS or tag == "a" or element.is_furniture or element.is_main
+        marked = tag in BLOCKS or tag == "a" or element.sign or is_main
         if not (marked or self._n_open[tag]):
             return
         self._open.append(element)
@@ -156,9 +198,9 @@ class Page:
                 return element.tag
             subtree = " ".join([element.tag, str(element.in_article), *element.content])
             element.digest = xxhash.xxh3_64_intdigest(subtree.encode()) >> 1
-            element.has_prose |= element.tag in PROSE
-            self._blocks[-1].has_prose |= element.has_prose
+            element.tags.add(element.tag)
             self._blocks[-1].content.append(str(element.digest))
+        self._open[-1].tags |= element.tags
         element.end = len(self.fragments)
         self.elements.append(element)
         return element.tag
@@ -169,15 +211,45 @@ def _decode(text: str) -> str:
     return html.unescape(OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
-def _read_attributes(source: str) -> tuple[str, bool]:
+def _sign_of_tag(tag: str, in_content: bool, by_attributes: Sign) -> Sign:
+    if tag in ("html", "body"):
+        return Sign.NONE
+    # Some sites put a whole page into a form, and sections have headers of their own.
+    if tag == "form" or (tag == "header" and in_content):
+        return max(Sign.DOUBTFUL, by_attributes)
+    return Sign.SURE if tag in FURNITURE_TAGS else by_attributes
+
+
+def _read_attributes(source: str, in_content: bool) -> tuple[str, Sign]:
     """An element's role, and whether its attributes hide it or announce it as furniture."""
+    if not source:
+        return "", Sign.NONE
     values = {name: "".join(forms) for name, *forms in ATTRIBUTE.findall(source.lower())}
     role = values.get("role", "")
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    names = f"{values.get('class', '')} {values.get('id', '')}".split()
-    return role, hidden or role in FURNITURE_ROLES or any(map(_names_furniture, names))
+    if hidden or role in FURNITURE_ROLES:
+        return role, Sign.SURE
+    signs = (
+        _sign_of_name(name, attribute == "id", in_content)
+        for attribute in ("class", "id")
+        for name in values.get(attribute, "").split()
+    )
+    return role, max(signs, default=Sign.NONE)
 
 
-def _names_furniture(name: str) -> bool:
-    words = re.split("[-_]+", name.rstrip("0123456789"))
-    return words[0] not in DESCRIBING_WORDS and not FURNITURE_WORDS.isdisjoint(words)
+def _sign_of_name(name: str, is_id: bool, in_content: bool) -> Sign:
+    """A name is sure only if it says nothing else, as "cookie-bar" does and "related-work" not.
+
+    Ids are often made from headings, so for them one word among others is no sign at all.
+    """
+    first, *others = re.findall("[a-z]+", name) or [""]
+    words = {first, *others}
+    named, topical = words & FURNITURE_WORDS, words & TOPICAL_WORDS
+    if first in DESCRIBING_WORDS or not (named or topical):
+        return Sign.NONE
+    is_likely = bool(named) or not in_content
+    if words - named - topical - LAYOUT_WORDS:
+        return Sign.DOUBTFUL if is_likely and not is_id else Sign.NONE
+    if is_likely:
+        return Sign.SURE
+    return Sign.NONE if is_id and not others else Sign.DOUBTFUL

@@ -1,14 +1,16 @@
 """Extracting the main text of web pages by removing each site's template.
 
 Every block subtree is hashed, the hashes are counted per host, and subtrees that recur across
-many of a host's pages are deleted from them. Furniture that differs from page to page, such as
-adverts and comments, or that stands on a host with few pages, is recognised by its markup.
+many of a host's pages are deleted from them. Boxes beside the content are also counted by their
+shape and place, which finds adverts whose words differ on every page. Other furniture, such as
+comments, or that of a host with few pages, is recognised by its markup.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
-from itertools import accumulate, groupby
+import re
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 import xxhash
@@ -24,16 +26,24 @@ from shelfcast.llm.batches import (
     pieces,
     unused_name,
 )
-from shelfcast.llm.markup import Element, Kind, Page
+from shelfcast.llm.main_text import main_text
+from shelfcast.llm.markup import Kind, Page
 from shelfcast.operators.rows import spread
 from shelfcast.sources.workspace import materialize
 
-# On a page that marks no article, a block with more of its text in links than this is a menu.
-MAX_LINK_SHARE = 0.7
-
 # The fewest pages, and the least share of its host's, that make a subtree template. Menus and
 # adverts come in many variants, whereas a line that many articles share is still their text.
-RECURRENCE = {Kind.BOX: (3, 0.01), Kind.TEXT: (3, 0.5), Kind.ARTICLE: (5, 0.9)}
+RECURRENCE = {
+    Kind.BOX: (3, 0.01),
+    Kind.TEXT: (3, 0.5),
+    Kind.ARTICLE: (5, 0.9),
+    Kind.SHAPE: (3, 0.5),
+}
+
+# Pages show the same article if, but for numbers, they agree in the longest blocks that make up
+# this share of their text.
+SAME_ARTICLE_SHARE = 0.8
+NUMBER = re.compile(r"[0-9](?<!\w.)\w*")
 
 
 def extract_main_text(
@@ -48,7 +58,9 @@ def extract_main_text(
     ``templates`` is a result of ``learn_templates``, by default from these pages. Character
     references are decoded, white space within a block becomes one space, and blocks are joined
     by line feeds. Null or empty html gives an empty text. A page whose url is null or names no
-    host has no template and is judged by its markup. Repeated rows give repeated results.
+    host has no template and is judged by its markup. Repeated rows give repeated results, and no
+    rows none. Pages of any size or depth are read whole. Input columns of the three names are
+    replaced.
     """
     pages = spread(pages)
     if templates is None:
@@ -62,10 +74,9 @@ def extract_main_text(
         texts, n_deleted = [], []
         by_page = pieces(hashes.flatten().to_numpy(), list_bounds(hashes))
         for source, recurring in zip(sources.to_pylist(), by_page):
-            page, known = Page(source), set(recurring.tolist())
-            deleted = [element for element in page.elements if element.digest in known]
-            texts.append(_main_text(page, deleted))
-            n_deleted.append(len(deleted))
+            found = main_text(Page(source), set(recurring.tolist()))
+            texts.append("\n".join(found.lines))
+            n_deleted.append(found.n_template_subtrees)
         return [texts, list(map(len, texts)), n_deleted]
 
     return annotate(
@@ -85,8 +96,9 @@ def learn_templates(
 ) -> DataFrame:
     """The template subtrees of every host, as (host, subtree, n_pages, n_host_pages).
 
-    Copies of one article count as one page, so that they do not make it a template. The shares
-    in ``recurrence`` bound a host's template by a multiple of its mean page, however many it has.
+    Copies and near copies of one article count as one page, so that they do not make it a
+    template. The shares in ``recurrence`` bound a host's template by a multiple of its mean page,
+    however many it has.
     """
 
     def hash_subtrees(hosts: pa.Array, sources: pa.Array) -> list:
@@ -95,7 +107,9 @@ def learn_templates(
             page, by_kind = Page(source), [set() for _ in Kind]
             for element in page.elements:
                 by_kind[element.kind].add(element.digest)
-            articles.append(xxhash.xxh3_64_intdigest(_main_text(page, ()).encode()) >> 1)
+            found = main_text(page)
+            by_kind[Kind.SHAPE] = {box.shape for box in found.side_boxes}
+            articles.append(_article_digest(found.lines))
             subtrees.append([sorted(digests - {None}) for digests in by_kind])
         return [hosts, articles, subtrees]
 
@@ -129,52 +143,9 @@ def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(url, pattern, 1))
 
 
-def _main_text(page: Page, template: Collection[Element]) -> str:
-    """What is left of the articles, or else of the main element, or else of the whole page."""
-    deleted = _covered(page, [*template, *_furniture(page)])
-    articles = [element for element in page.elements if element.tag == "article"]
-    mains = [element for element in page.elements if element.is_main]
-    for regions, drop_menus in ((articles, False), (mains, True)):
-        if any(not deleted[region.first] for region in regions):
-            unwanted = [gone or not held for gone, held in zip(deleted, _covered(page, regions))]
-            return _join(page, unwanted, drop_menus)
-    return _join(page, deleted, drop_menus=True)
-
-
-def _furniture(page: Page) -> list[Element]:
-    """The announced furniture, but for what wraps the content or holds the article's title."""
-    titles = [element for element in page.elements if element.tag == "h1" and element.in_article]
-    content = titles[:1] + [element for element in page.elements if element.is_main][:1]
-    return [
-        element
-        for element in page.elements
-        if element.is_furniture
-        and not any(element.first <= inner.first < element.end for inner in content)
-    ]
-
-
-def _covered(page: Page, elements: Iterable[Element]) -> list[int]:
-    """For each fragment, how many of the elements hold it."""
-    steps = [0] * (len(page.fragments) + 1)
-    for element in elements:
-        steps[element.first] += 1
-        steps[element.end] -= 1
-    return list(accumulate(steps))
-
-
-def _join(page: Page, deleted: list[int], drop_menus: bool) -> str:
-    links = _covered(page, (link for link in page.elements if drop_menus and link.tag == "a"))
-    left = [
-        (fragment, linked)
-        for fragment, linked, gone in zip(page.fragments, links, deleted)
-        if fragment is None or not gone
-    ]
-    lines = []
-    for is_gap, run in groupby(left, lambda pair: pair[0] is None):
-        if not is_gap:
-            block = list(run)
-            line = " ".join("".join(fragment for fragment, _ in block).split())
-            n_linked = sum(len(fragment.strip()) for fragment, linked in block if linked)
-            if line and n_linked <= MAX_LINK_SHARE * len(line):
-                lines.append(line)
-    return "\n".join(lines)
+def _article_digest(lines: Sequence[str]) -> int:
+    """A hash of a page's text that dates, counters and other short lines leave unchanged."""
+    blocks = sorted((NUMBER.sub("", line) for line in lines), key=lambda own: (-len(own), own))
+    *starts, total = accumulate(map(len, blocks), initial=0)
+    bulk = [block for block, start in zip(blocks, starts) if start < SAME_ARTICLE_SHARE * total]
+    return xxhash.xxh3_64_intdigest("\n".join(bulk).encode()) >> 1

@@ -1,11 +1,16 @@
 """Main-text extraction. All pages and hosts are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
+from urllib.parse import urlsplit
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import queries
+from shelfcast.llm.markup import Kind
 from shelfcast.llm.site_templates import extract_main_text, learn_templates
 from tests.llm.made_up import in_order, prose
 
@@ -30,6 +35,28 @@ SINGLE_PAGES = {
     "<div>" * 20_000 + "deep " * 200_000: " ".join(["deep"] * 200_000),
 }
 
+# Content that stands in, or is named like, furniture.
+DISGUISED_CONTENT = {
+    '<div class="content-sidebar-wrap"><article><h2>T</h2><p>body': "T\nbody",
+    '<div class="ads-enabled"><div><p>body</div></div><div class="google-ad">a</div>': "body",
+    "<form><div><h1>T</h1><p>body": "T\nbody",
+    "<form><h1>T</h1><div>the whole body</div></form><p>end": "T\nthe whole body\nend",
+    "<article><h1>T</h1><p>x</p><form><p>Please leave a reply</form></article>": "T\nx",
+    '<article><p>x<section id="related-work"><p>y</section></article>': "x\ny",
+    '<article><h2 id="social-security">S</h2><section id="cookies">y</section>': "S\ny",
+    '<article><p>x<div class="related-posts"><p>a longer teaser</div><p>y': "x\ny",
+    '<article class="post comments-open"><p>x</article>': "x",
+    "<article><p>x<section><header><h2>Part 2</h2></header><p>y": "x\nPart 2\ny",
+    "<header><h1>Site</h1></header><article><header>By me</header><p>x": "x",
+    "<main><p>body</main><article><h3>Next</h3><p>a longer teaser</article>": "body",
+    "<main><h1>T</h1><div>Home</div><article><p>the body</article></main>": "T\nthe body",
+    "<main>Skip</main><article><h1>T</h1>x</article>": "T\nx",
+    "<h1>T</h1><p>a longer body</p><div class=related-stories><article>t": "T\na longer body",
+    "<article><p>x</article><div id=comments><article><p>a longer comment": "x",
+    '<main><h1><a href="/x">Title</a></h1><ul><li><a>source</a></ul>': "Title\nsource",
+    '<h1><a href="/x">Title</a></h1><p><a>all linked</a><ul><li><a>Home</a>': "Title\nall linked",
+}
+
 
 def page(number, body):
     """A page whose template has no telling markup."""
@@ -41,9 +68,61 @@ def texts_of(spark, rows):
     return [row.text for row in in_order(extracted, "page_id")]
 
 
-def test_single_pages_are_judged_by_their_markup(spark):
-    rows = [(number, None, source) for number, source in enumerate(SINGLE_PAGES)]
-    assert texts_of(spark, rows) == list(SINGLE_PAGES.values())
+@pytest.mark.parametrize("cases", [SINGLE_PAGES, DISGUISED_CONTENT])
+def test_single_pages_are_judged_by_their_markup(spark, cases):
+    rows = [(number, None, source) for number, source in enumerate(cases)]
+    assert texts_of(spark, rows) == list(cases.values())
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_near_copies_of_an_article_count_as_one_page(spark, wrapper):
+    by_host = {
+        "dated": [["T", "Body", f"Updated at 2024-01-0{n}T10:0{n}"] for n in range(5)],
+        "signed": [["T", prose(1, 40), prose(2, 30), f"Edited by {name}"] for name in "ABCDEF"],
+    }
+    pages = [(host, lines) for host, own in by_host.items() for lines in own]
+    rows = [
+        (n, f"http://{host}.test", f"<{wrapper}><p>{'<p>'.join(lines)}</{wrapper}>")
+        for n, (host, lines) in enumerate(pages)
+    ]
+    assert texts_of(spark, rows) == ["\n".join(lines) for _, lines in pages]
+
+
+def test_a_template_never_takes_most_of_an_article(spark):
+    lines = [[prose(0, 30), prose(n, 20)] for n in range(1, 7)]
+    rows = [(n, "http://a.test", "<article><p>" + "<p>".join(own)) for n, own in enumerate(lines)]
+    assert texts_of(spark, rows) == list(map("\n".join, lines))
+
+
+def test_a_box_whose_words_always_differ_goes_by_its_shape_unless_it_is_the_body(spark):
+    def source(n, n_boxed):
+        content = f"<div><p>{prose(n, 20)}</p><div>note{n}</div></div>"
+        return f"<div>{prose(100 + n, n_boxed)}</div>{content}"
+
+    rows = [(n, "http://a.test", source(n, 5)) for n in range(4)]
+    rows += [(n, "http://b.test", source(n, 50)) for n in range(4, 8)]
+    expected = [f"{prose(n, 20)}\nnote{n}" for n in range(8)]
+    expected[4:] = [f"{prose(100 + n, 50)}\n{expected[n]}" for n in range(4, 8)]
+    assert texts_of(spark, rows) == expected
+
+
+def test_subtree_counts_equal_those_of_the_trees_that_the_pages_were_written_from(spark):
+    draw, counts, rows = random.Random(0), Counter(), []
+
+    def subtree(depth, seen):
+        tag = draw.choice(["div", "section"])
+        children = [subtree(depth - 1, seen) for _ in range(draw.randrange(3) if depth else 0)]
+        seen.add(source := f"<{tag}>{''.join(children) or draw.choice('xyz')}</{tag}>")
+        return source
+
+    for n in range(200):
+        host, seen = f"h{n % 3}.test", set()
+        rows.append((n, f"http://{host}", f"{subtree(3, seen)}{subtree(2, seen)}{prose(n, 30)}"))
+        counts.update((host, source) for source in seen)
+    pages = spark.createDataFrame(rows + rows[:50], PAGES)
+    learned = learn_templates(pages, recurrence=dict.fromkeys(Kind, (2, 0.0))).collect()
+    expected = [(host, n, 66 + (host < "h2")) for (host, _), n in counts.items() if n > 1]
+    assert sorted((row.host, row.n_pages, row.n_host_pages) for row in learned) == sorted(expected)
 
 
 def test_subtrees_go_only_on_the_host_where_they_recur(spark):
@@ -84,11 +163,28 @@ def test_no_pages_give_no_rows(spark):
     assert texts_of(spark, []) == []
 
 
+def article_of(source):
+    blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", source, re.S)[1])
+    return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+
 def test_the_supplied_pages_give_their_articles(spark, medium):
     pages = in_order(queries.read_corpus_table(spark, medium.folder, "pages"), "page_id")
     result = in_order(queries.page_texts(spark, medium.folder), "page_id")
     for source, row in zip(pages, result, strict=True):
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", source.html, re.S)[1])
-        lines = [" ".join(html.unescape(block).split()) for block in blocks]
-        assert row.text == "\n".join(filter(None, lines))
+        assert row.text == article_of(source.html)
         assert row.n_chars == len(row.text)
+
+
+def test_without_telling_markup_only_the_template_finds_the_supplied_articles(spark, medium):
+    pages = queries.read_corpus_table(spark, medium.folder, "pages")
+    plain = F.regexp_replace("html", "(</?)(article|nav|footer|aside|header|div)[^>]*", "$1div")
+    pages = pages.withColumn("plain", plain)
+    hosts = Counter(urlsplit(row.url).hostname for row in pages.collect())
+
+    def is_exact(templates):
+        rows = extract_main_text(pages, templates, html_col="plain").collect()
+        return {r.text == article_of(r.html) for r in rows if hosts[urlsplit(r.url).hostname] > 2}
+
+    templates = learn_templates(pages, html_col="plain")
+    assert (is_exact(templates), is_exact(templates.limit(0))) == ({True}, {False})
