@@ -8,7 +8,9 @@ how small the text becomes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import annotate, attach, column, map_chunks, share
+from shelfcast.llm.batches import (
+    annotate,
+    attach,
+    column,
+    group_bounds,
+    map_chunks,
+    map_groups,
+    share,
+)
 from shelfcast.llm.fitting import Sigmoid, sample_per_label
 from shelfcast.operators.rows import spread
 from shelfcast.sources.workspace import materialize
@@ -25,7 +35,6 @@ GOOD, BAD = 1, 0
 
 # A long text soon becomes its own dictionary, so texts are compressed block by block.
 BLOCK_BYTES = 1024
-BLOCKS_PER_TEXT = 4
 LEVEL = 3
 N_FOLDS = 5
 
@@ -67,10 +76,11 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on at most ``sample_size`` documents of each label; 1 is good and 0 is bad.
 
-    Each gives a few blocks to its dictionary. For the calibration, each is measured with
-    dictionaries built without its fold, and weighted back to its label's share of all rows. Rows
-    with another or a null label or an empty or null text are ignored. Unless both labels have
-    two texts or more, nothing can be calibrated and every score is one half.
+    That is the only bound: a dictionary is trained in a task, on all blocks of its label's texts.
+    For the calibration, each text is measured with dictionaries built without its fold, and
+    weighted back to its label's share of all rows. Rows with another or a null label or an empty
+    or null text are ignored. Unless both labels have two texts or more, nothing can be calibrated
+    and every score is one half.
     """
     key = column(id_col).alias("key")
     usable = labels.select(key, column(label_col).cast("int").alias("label"))
@@ -81,32 +91,20 @@ def train_quality_model(
     labelled = attach(texts, F.col("key"), drawn, "inner").select("label", "text").distinct()
     sample, _ = sample_per_label(materialize(labelled), sample_size)
 
-    def pick_blocks(texts: pa.Array) -> list:
-        cut = map(_blocks, texts.cast(pa.binary()).to_pylist())
-        return [[blocks[:: -(-len(blocks) // BLOCKS_PER_TEXT)] for blocks in cut]]
-
-    picked = annotate(sample, [F.col("text")], pick_blocks, "blocks array<binary>")
-    blocks = sorted(picked.select("label", "position", "blocks").collect())
-
-    def build(without_fold: int | None = None) -> QualityModel:
-        used = {GOOD: [], BAD: []}
-        for label, position, own in blocks:
-            if position % N_FOLDS != without_fold:
-                used[label] += map(bytes, own)
-        return QualityModel(*(_dictionary(own, dictionary_bytes) for own in used.values()))
-
-    if {label for label, position, _ in blocks if position > 1} != {GOOD, BAD}:
-        return build()
-    labels, *scores = _measure_out_of_fold(sample, list(map(build, range(N_FOLDS))))
+    *by_fold, whole = _build_models(sample, dictionary_bytes)
+    if sample.where("position = 2").count() < 2:
+        return whole
+    labels, *scores = _measure_out_of_fold(sample, by_fold)
     weights = np.array([counts[label] / np.sum(labels == label) for label in labels])
-    return replace(build(), calibration=Sigmoid.fit(scores, labels == GOOD, weights))
+    return replace(whole, calibration=Sigmoid.fit(scores, labels == GOOD, weights))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text") -> DataFrame:
     """Add the whole text's ``compression_gain``, ``compression_ratio`` and ``quality_score``.
 
     The score is the chance that the text is good. A null or empty text has gain and ratio 0, and
-    the score that goes with them. Equal texts score alike.
+    the score that goes with them. Equal texts score alike, and every block of a very long one
+    counts. Input columns of the three names are replaced, and no rows give none.
     """
 
     def compress_twice(texts: pa.Array) -> list:
@@ -117,6 +115,31 @@ def score_quality(docs: DataFrame, model: QualityModel, *, text_col: str = "text
     return annotate(spread(docs), [column(text_col)], compress_twice, schema)
 
 
+def _build_models(sample: DataFrame, size: int) -> list[QualityModel]:
+    """The dictionaries without each fold in turn, and last those of the whole sample."""
+
+    def train_dictionaries(*columns: pa.Array) -> Iterator[list]:
+        models, labels, positions = (own.to_numpy() for own in columns[:-1])
+        texts = columns[-1].cast(pa.binary())
+        for first, end in pairwise(group_bounds(models, labels)):
+            rows = first + positions[first:end].argsort()
+            blocks = [block for row in rows for block in _blocks(texts[row].as_py())]
+            yield [[models[first]], [labels[first]], [_dictionary(blocks, size)]]
+
+    models = range(N_FOLDS + 1)
+    each_model = F.explode(F.lit(list(models))).alias("model")
+    entered = sample.select(each_model, "label", "position", "text")
+    trained = map_groups(
+        entered.where(F.col("position") % N_FOLDS != F.col("model")),
+        ["model", "label"],
+        train_dictionaries,
+        "model int, label int, dictionary binary",
+        2 * len(models),
+    )
+    found = {(model, label): bytes(dictionary) for model, label, dictionary in trained.collect()}
+    return [QualityModel(found.get((n, GOOD), b""), found.get((n, BAD), b"")) for n in models]
+
+
 def _measure_out_of_fold(sample: DataFrame, models: list[QualityModel]) -> np.ndarray:
     """The labels, gains and ratios of the sample, each text under the model that lacks its fold."""
     shared = share(sample, models)
@@ -139,7 +162,9 @@ def _blocks(text: bytes) -> list[bytes]:
 
 def _dictionary(blocks: list[bytes], size: int) -> bytes:
     try:
-        return zstandard.train_dictionary(size, blocks, k=200, d=6, level=LEVEL).as_bytes()
+        # By default, zstandard would keep the last quarter of the blocks back to test on.
+        trained = zstandard.train_dictionary(size, blocks, k=200, d=6, split_point=1, level=LEVEL)
+        return trained.as_bytes()
     except zstandard.ZstdError:
         # There is too little text to choose from, so all of it is the dictionary.
-        return b"".join(blocks)[-size:]
+        return b"".join(dict.fromkeys(blocks))

@@ -2,12 +2,14 @@
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
-from shelfcast.llm import queries
+from shelfcast.llm import quality, queries
 from shelfcast.llm.fitting import Sigmoid
 from shelfcast.llm.quality import score_quality, train_quality_model
-from tests.llm.made_up import babble, documents, in_order
+from tests.comparison import assert_same_table
+from tests.llm.made_up import as_table, babble, documents, in_order
 
 GOOD, BAD = "the an ing er tion re st ou", "BUY $$$ NOW !!! 4U FREE"
 
@@ -34,6 +36,32 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert min(scores[:20]) > 0.8 and max(scores[20:]) < 0.2
 
 
+def test_scores_equal_plain_compression_of_every_block(spark, model):
+    def size(data, dictionary):
+        loaded = zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(3, loaded, write_dict_id=False)
+        return sum(len(compressor.compress(data[n : n + 1024])) for n in range(0, len(data), 1024))
+
+    texts = [f"é {babble(n, GOOD, 90 * n)} {babble(n, BAD, 400)}" for n in range(12)]
+    for text, row in zip(texts, in_order(score_quality(documents(spark, texts), model))):
+        good, bad = (size(text.encode(), own) / (len(text) + 1) for own in (model.good, model.bad))
+        logit = np.dot(model.calibration.slopes, [bad - good, min(good, bad)])
+        expected = 1 / (1 + np.exp(-logit - model.calibration.intercept))
+        assert (row.compression_gain, row.quality_score) == pytest.approx((bad - good, expected))
+
+
+def test_every_block_of_a_long_text_reaches_the_training(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_dictionary", lambda blocks, _: b"".join(blocks))
+    good, bad = babble(1, GOOD, 100_000), babble(1, BAD, 50_000)
+    trained = train(spark, [(good, 1), (bad, 0)])
+    assert (trained.good, trained.bad) == (good.encode(), bad.encode())
+
+
+def test_the_end_of_the_sample_can_enter_a_dictionary():
+    blocks = quality._blocks(f"{babble(1, GOOD, 90_000)} {babble(1, BAD, 10_000)}".encode())
+    assert b"FREE" in quality._dictionary(blocks, 20_000)
+
+
 def test_odd_rows_have_defined_scores(spark, model):
     long = f"{babble(1, GOOD, 5_000)} {babble(1, BAD, 200_000)}"
     docs = documents(spark, [None, "", "é", "é", long]).withColumn("quality_score", F.lit("old"))
@@ -66,3 +94,12 @@ def test_the_held_out_supplied_labels_are_predicted(spark, medium):
     held_out = rows[rows.held_out]
     assert (held_out.predicted == held_out.quality).groupby(held_out.quality).mean().min() > 0.8
     assert held_out.score.mean() == pytest.approx(held_out.quality.mean(), abs=0.05)
+
+
+def test_held_out_labels_change_no_score(spark, small, tmp_path):
+    docs = queries.read_corpus_table(spark, small.folder, "documents")
+    labels = queries.read_corpus_table(spark, small.folder, "labels")
+    held_out, label = F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.col("quality")
+    as_table(labels.withColumn("quality", F.abs(held_out.cast("int") - label)), tmp_path, "labels")
+    found = queries.quality_scores(spark, as_table(docs, tmp_path, "documents"))
+    assert_same_table(found, queries.quality_scores(spark, small.folder))
