@@ -18,21 +18,24 @@ MAX_LABELS = 1000
 RIDGE = 0.05
 
 
-def sample_per_label(labelled: DataFrame, size: int, of: str = "text") -> tuple[DataFrame, dict]:
+def sample_per_label(
+    labelled: DataFrame, size: int, of: str = "text", max_labels: int = MAX_LABELS
+) -> tuple[DataFrame, dict]:
     """At most ``size`` different values of each label, and every label's number of rows.
 
     ``labelled`` has the columns label and ``of``. Values are drawn by their hash and numbered by
     ``position`` from 1, so the layout of the table plays no part, and a value with many copies
-    cannot fill the sample. Only about twice the sample is shuffled.
+    cannot fill the sample. Only about twice the sample is shuffled. More labels than ``max_labels``
+    raise a ``ValueError``; none is ever left out.
     """
     draw = F.shiftrightunsigned(F.xxhash64(of), 11) / float(1 << 53)
     totals = (
         labelled.groupBy("label")
         .agg(F.count("*").alias("n_rows"), F.approx_count_distinct(draw).alias("n_values"))
-        .take(MAX_LABELS + 1)
+        .take(max_labels + 1)
     )
-    if len(totals) > MAX_LABELS:
-        raise ValueError(f"there are more than {MAX_LABELS} different labels")
+    if len(totals) > max_labels:
+        raise ValueError(f"there are more than max_labels={max_labels} different labels")
     rate = F.lit(0.0)
     if totals:
         rates = (F.lit(value) for row in totals for value in (row.label, 2 * size / row.n_values))

@@ -2,40 +2,39 @@
 
 A text's language family is predicted first. Within that family, one-versus-one linear support
 vector machines then separate the closely related languages, each trained on just its two.
+Where there are many families, the family itself is found in steps, down the tree of ``families``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-
-from shelfcast.llm.batches import annotate, column, share
-from shelfcast.llm.fitting import Sigmoid, sample_per_label
+from pyspark.sql.types import StructType
+
+from shelfcast.llm.batches import annotate, column, group_bounds, map_groups, share
+from shelfcast.llm.families import (
+    FAMILIES,
+    MAX_CLASSES,
+    Branch,
+    arrange,
+    classes_of,
+    known_families,
+)
+from shelfcast.llm.fitting import MAX_LABELS, Sigmoid, sample_per_label
 from shelfcast.llm.words import utf8
 from shelfcast.operators.ranking import top_k
 from shelfcast.operators.rows import spread
+from shelfcast.sources.outputs import small_table
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes by language family. Any other label is a family of its own.
-FAMILIES = {
-    "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
-    "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
-    "finnic": ("et", "fi"),
-    "turkic": ("az", "kk", "tr", "uz"),
-    "malayic": ("id", "ms"),
-    "indo-aryan": ("bn", "hi", "mr", "ne", "ur"),
-}
-
 NGRAM_BYTES = (2, 3, 4)
 FEATURE_BITS = 12
 LETTER = r"\p{L}"
@@ -43,6 +42,9 @@ LETTER = r"\p{L}"
 # Never part of UTF-8, so it can pad the start of a text.
 PADDING = 0xFF
 
+# The languages on either side of a machine.
+Duel = tuple[tuple[str, ...], tuple[str, ...]]
+
 
 @dataclass(frozen=True)
 class Tournament:
@@ -68,26 +70,39 @@ class Tournament:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tournament among the families, and for each family one among its languages."""
+    """A tournament among the families, and for each family one among its languages.
+
+    In the place of a family there may be a group of them, which has a model of its own.
+    """
 
     families: Tournament
-    languages: tuple[Tournament, ...]
+    languages: tuple[Tournament | LanguageModel, ...]
 
     def predict(self, texts: pa.Array, has_letter: np.ndarray) -> list[np.ndarray]:
         """The family, language and score of each text."""
         families, languages = np.full((2, len(texts)), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         if self.languages:
-            features = _features(texts)
-            chosen, family_scores = self.families.decide(features)
-            for family, tournament in enumerate(self.languages):
-                rows = np.flatnonzero((chosen == family) & has_letter)
-                winners, language_scores = tournament.decide(features[rows])
-                families[rows] = self.families.classes[family]
-                languages[rows] = np.array(tournament.classes, object)[winners]
-                scores[rows] = family_scores[rows] * language_scores
+            found = self._descend(_features(texts), np.flatnonzero(has_letter), 1.0)
+            for rows, *verdicts in found:
+                families[rows], languages[rows], scores[rows] = verdicts
         return [families, languages, scores]
 
+    def _descend(
+        self, features: np.ndarray, rows: np.ndarray, so_far: np.ndarray | float
+    ) -> Iterator[tuple]:
+        """For each family that is chosen: its rows, its name, and their languages and scores."""
+        chosen, scores = self.families.decide(features[rows])
+        for place in np.unique(chosen):
+            own, below = rows[chosen == place], self.languages[place]
+            reached = (so_far * scores)[chosen == place]
+            if isinstance(below, LanguageModel):
+                yield from below._descend(features, own, reached)
+            else:
+                winners, within = below.decide(features[own])
+                languages = np.array(below.classes, object)[winners]
+                yield own, self.families.classes[place], languages, reached * within
+
 
 def train_language_model(
     docs: DataFrame,
@@ -95,10 +110,15 @@ def train_language_model(
     sample_size: int = 1000,
     cost: float = 10.0,
     families: Mapping[str, Sequence[str]] = FAMILIES,
+    max_labels: int = MAX_LABELS,
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Fit every machine in a task of its own, on at most ``sample_size`` texts of each side.
+    """Fit every machine in a task, on at most ``sample_size`` whole texts of each side.
+
+    A label that ``families`` does not list is a family of its own if that makes four at most.
+    Otherwise such labels are clustered into families, and the families into groups. More than
+    ``max_labels`` labels raise a ``ValueError``, as the column then hardly holds languages.
 
     Rows with a null or 'und' language or without a letter are ignored, and repeated texts count
     once. With nothing to learn from, the model answers 'und' for every text.
@@ -106,23 +126,18 @@ def train_language_model(
     labelled = docs.select(column(lang_col).alias("label"), column(text_col).alias("text")).where(
         (F.col("label") != UNDETERMINED) & F.col("text").rlike(LETTER)
     )
-    sample, counts = sample_per_label(labelled, sample_size)
-    family_of = {language: name for name, languages in families.items() for language in languages}
-    members: dict[str, list[str]] = {}
-    for language in sorted(counts):
-        members.setdefault(family_of.get(language, language), []).append(language)
-
-    # A contest names its classes, and the languages that stand for each.
-    contests = [members, *({name: [name] for name in own} for own in members.values())]
-    duels = [duel for contest in contests for duel in combinations(contest.values(), 2)]
-    machines = iter(_fit_machines(sample, duels, sample_size, cost) if duels else ())
-    tournaments = []
-    for contest in contests:
-        own = [next(machines) for _ in combinations(contest, 2)]
-        weights = tuple(np.frombuffer(row.weights, np.float32) for row in own)
-        sigmoids = tuple(Sigmoid((row.slope,), row.intercept) for row in own)
-        tournaments.append(Tournament(tuple(contest), weights, sigmoids))
-    return LanguageModel(tournaments[0], tuple(tournaments[1:]))
+    sample, counts = sample_per_label(labelled, sample_size, max_labels=max_labels)
+
+    def featurize(texts: pa.Array) -> list:
+        return [[row.tobytes() for row in _features(texts).astype(np.float16)]]
+
+    examples = annotate(sample, [F.col("text")], featurize, "features binary").drop("text")
+    branches = known_families(list(counts), families)
+    if len(branches) > MAX_CLASSES:
+        branches = [arrange(branches, _centres(examples, len(counts)))]
+    duels = list(_duels(branches))
+    machines = _fit_machines(examples, duels, sample_size, cost) if duels else []
+    return _assemble(branches, dict(zip(duels, machines)))
 
 
 def identify_language(
@@ -132,7 +147,8 @@ def identify_language(
 
     The score is the family's probability times the language's within it. A text that is null or
     has no letter is 'und' with score 0. Equal votes go to the class with the safer closest duel,
-    and then to the first in alphabetical order.
+    and then to the first in alphabetical order. Texts of any length count in full, repeated rows
+    are judged alike, input columns of the three names are replaced, and no rows give none.
     """
     shared = share(docs, model)
 
@@ -164,22 +180,59 @@ def _features(texts: pa.Array) -> np.ndarray:
     return np.sqrt(counts.reshape(len(texts), -1) / sizes[:, None].astype(np.float32))
 
 
-def _fit_machines(
-    sample: DataFrame, duels: Sequence[tuple[list[str], list[str]]], size: int, cost: float
-) -> list:
-    """For each duel of two sets of languages, a machine that is positive for the first set."""
+def _centres(examples: DataFrame, n_labels: int) -> dict[str, np.ndarray]:
+    """The mean features of each label's sample."""
 
-    def featurize(texts: pa.Array) -> list:
-        return [[row.tobytes() for row in _features(texts).astype(np.float16)]]
+    def average(keys: pa.Array, labels: pa.Array, features: pa.Array) -> Iterator[list]:
+        for first, end in pairwise(group_bounds(keys.to_numpy())):
+            centre = _unpack(features, range(first, end)).mean(axis=0, dtype=np.float64)
+            yield [labels.take([first]), [centre.tobytes()]]
+
+    keyed = examples.select(F.xxhash64("label").alias("key"), "label", "features")
+    rows = map_groups(keyed, ["key"], average, "label string, centre binary", n_labels).collect()
+    return {label: np.frombuffer(centre) for label, centre in rows}
 
-    def fit_machine(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["positive", "position"])
-        features = np.frombuffer(b"".join(rows["features"]), np.float16).reshape(len(rows), -1)
-        features, positive = features.astype(np.float32), rows["positive"].to_numpy()
-        weights = _fit_svm(features, np.where(positive, 1.0, -1.0), cost)
-        sigmoid = Sigmoid.fit([features @ weights], positive)
-        fitted = [rows["duel"].iloc[0], weights.tobytes(), *sigmoid.slopes, sigmoid.intercept]
-        return pd.DataFrame([fitted], columns=["duel", "weights", "slope", "intercept"])
+
+def _members(family: Branch) -> list[Branch]:
+    return [Branch((language,)) for language in family.languages]
+
+
+def _pairs(classes: Sequence[Branch]) -> Iterator[Duel]:
+    return combinations([own.languages for own in classes], 2)
+
+
+def _duels(branches: Sequence[Branch]) -> Iterator[Duel]:
+    """The two sides of every machine that it takes to choose a language of the branches."""
+    yield from _pairs(classes := classes_of(branches))
+    for own in classes:
+        yield from _duels([own]) if own.parts else _pairs(_members(own))
+
+
+def _assemble(branches: Sequence[Branch], machines: Mapping[Duel, Row]) -> LanguageModel:
+    def tournament(classes: Sequence[Branch]) -> Tournament:
+        own = [machines[duel] for duel in _pairs(classes)]
+        weights = tuple(np.frombuffer(row.weights, np.float32) for row in own)
+        sigmoids = tuple(Sigmoid((row.slope,), row.intercept) for row in own)
+        return Tournament(tuple(each.name for each in classes), weights, sigmoids)
+
+    def below(branch: Branch) -> Tournament | LanguageModel:
+        return _assemble([branch], machines) if branch.parts else tournament(_members(branch))
+
+    classes = classes_of(branches)
+    return LanguageModel(tournament(classes), tuple(map(below, classes)))
+
+
+def _fit_machines(examples: DataFrame, duels: Sequence[Duel], size: int, cost: float) -> list[Row]:
+    """For each duel of two sets of languages, a machine that is positive for the first set."""
+
+    def fit_machines(*columns: pa.Array) -> Iterator[list]:
+        numbers, sides, positions = (own.to_numpy(zero_copy_only=False) for own in columns[:-1])
+        for first, end in pairwise(group_bounds(numbers)):
+            rows = first + np.lexsort((positions[first:end], sides[first:end]))
+            features, positive = _unpack(columns[-1], rows), sides[rows]
+            weights = _fit_svm(features, np.where(positive, 1.0, -1.0), cost)
+            sigmoid = Sigmoid.fit([features @ weights], positive)
+            yield [[numbers[first]], [weights.tobytes()], sigmoid.slopes, [sigmoid.intercept]]
 
     sides = [
         (number, side == 0, language)
@@ -187,18 +240,28 @@ def _fit_machines(
         for side, languages in enumerate(duel)
         for language in languages
     ]
-    roles = sample.sparkSession.createDataFrame(sides, "duel int, positive boolean, label string")
-    examples = annotate(sample, [F.col("text")], featurize, "features binary").drop("text")
+    schema = StructType.fromDDL("duel int, positive boolean, label string")
+    roles = small_table(examples.sparkSession, sides, schema)
     entered = examples.withColumnRenamed("position", "draw").join(F.broadcast(roles), "label")
-    machines = (
-        top_k(entered, ["duel", "positive"], ["draw", "label"], size)
-        .repartition(len(duels), "duel")
-        .groupBy("duel")
-        .applyInPandas(fit_machine, "duel int, weights binary, slope double, intercept double")
+    drawn = top_k(entered, ["duel", "positive"], ["draw", "label"], size)
+    machines = map_groups(
+        drawn.select("duel", "positive", "position", "features"),
+        ["duel"],
+        fit_machines,
+        "duel int, weights binary, slope double, intercept double",
+        len(duels),
     )
     return sorted(machines.collect(), key=lambda row: row.duel)
 
 
+def _unpack(packed: pa.Array, rows: Sequence[int]) -> np.ndarray:
+    """Some rows' features as a matrix, without any other copy of that size."""
+    features = np.empty((len(rows), 1 << FEATURE_BITS), np.float32)
+    for place, row in enumerate(rows):
+        features[place] = np.frombuffer(packed[row].as_buffer(), np.float16)
+    return features
+
+
 def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     """A linear SVM with squared hinge loss, by dual coordinate descent (Hsieh et al., 2008)."""
     weights = np.zeros(features.shape[1], np.float32)
