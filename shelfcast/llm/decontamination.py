@@ -11,11 +11,9 @@ own beforehand, whose hits are joined to the documents.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from fractions import Fraction
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +22,26 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import annotate, attach, column, pieces, share, text_digest, unused_name
+from shelfcast.llm.batches import (
+    annotate,
+    attach,
+    bounds_of,
+    column,
+    owners,
+    pieces,
+    ranges,
+    share,
+    text_digest,
+    unused_name,
+)
 from shelfcast.llm.spans import SPANS, SPANS_TYPE, cut_spans, merge_spans
-from shelfcast.llm.suffix_automaton import SuffixAutomaton
-from shelfcast.llm.words import ALPHANUMERIC, Words
+from shelfcast.llm.suffix_automaton import ROOT, SuffixAutomaton
+from shelfcast.llm.words import ALPHANUMERIC, Words, distinct
 from shelfcast.operators.rows import spread, union_all
 from shelfcast.sources.workspace import materialize, measure
 
-# An automaton takes about a hundred times the memory of its items' text.
-SHARD_BYTES = 2 << 20
+# An automaton takes about eight times the memory of its items' text, and thirty while it is built.
+SHARD_BYTES = 24 << 20
 
 HITS = f"hit_spans {SPANS}, item_ids array<string>, longest_match int"
 
@@ -61,7 +70,9 @@ def decontaminate(
 
     Null and empty texts have no words and are clean; such items match nothing. An item without
     an id still hits but is not listed. Repeated documents are judged alike, and repeated items
-    count once. ``shard_bytes`` bounds the text of one automaton and does not change the result.
+    count once. Texts and items of any length are matched whole, either table may be empty, and
+    input columns of the added names are replaced. ``shard_bytes`` bounds the text of one automaton
+    and does not change the result.
     """
     if window < 1:
         raise ValueError("window must be at least one word")
@@ -103,8 +114,8 @@ def decontaminate(
 
 
 def _shared_matcher(shard: DataFrame, window: int) -> Broadcast:
-    rows = shard.collect()
-    return share(shard, _ItemMatcher([row.id for row in rows], [row.text for row in rows], window))
+    ids, texts = (own.combine_chunks() for own in shard.toArrow().columns)
+    return share(shard, _ItemMatcher(ids, texts, window))
 
 
 def _stored_hits(docs: DataFrame, text: Column, shard: DataFrame, window: int) -> DataFrame:
@@ -144,65 +155,58 @@ class _Hits:
 
 
 class _ItemMatcher:
-    """One shard's items. Each worker compiles them once, when it first needs them."""
+    """One shard's items, compiled where the job is submitted.
 
-    def __init__(self, ids: list[str | None], texts: list[str | None], window: int):
-        self.ids, self.texts, self.window = ids, texts, window
-
-    @cached_property
-    def words(self) -> Words:
-        return Words(pa.array(self.texts, pa.string()), ALPHANUMERIC)
-
-    @cached_property
-    def sequences(self) -> list[list[int]]:
-        return pieces(self.words.codes.tolist(), self.words.bounds)
+    A *window* is a state that stands for ``window`` words of an item, or for a whole shorter one.
+    """
 
-    @cached_property
-    def automaton(self) -> SuffixAutomaton:
-        return SuffixAutomaton(self.sequences)
+    def __init__(self, ids: pa.Array, texts: pa.Array, window: int):
+        words = Words(texts, ALPHANUMERIC)
+        codes, bounds, counts = words.codes, words.bounds, words.counts
+        self.ids, self.vocabulary, self.window = ids, words.vocabulary, window
+        self.shortest = counts[counts > 0].min(initial=window)
+        del words
+        self.automaton, prefixes = SuffixAutomaton.build(codes, bounds)
 
-    @cached_property
-    def windows(self) -> list[tuple[tuple[int, set[str | None]], ...]]:
-        """For each state, the length and the items of the windows that its runs may end with."""
         link, length = self.automaton.link, self.automaton.length
-        short_first = sorted(range(1, len(link)), key=length.__getitem__)
-        # The state of the last ``window`` words of each state's longest run.
-        tail = list(range(len(link)))
-        for state in short_first:
-            if length[link[state]] >= self.window:
-                tail[state] = tail[link[state]]
-        items = defaultdict(set)
-        for item, sequence in zip(self.ids, self.sequences):
-            for state, matched in self.automaton.longest_matches(sequence):
-                if matched >= min(self.window, len(sequence)):
-                    items[tail[state]].add(item)
-        windows = [()] * len(link)
-        for state in short_first:
-            own = ((min(length[state], self.window), items[state]),) if state in items else ()
-            windows[state] = windows[link[state]] + own
-        return windows
+        items = owners(bounds)
+        ends_window = length[prefixes] >= np.minimum(counts, window)[items]
+        windows = self.automaton.nearest(length[link] < window)[prefixes[ends_window]]
+        # Each window with each item that holds it, in order.
+        self.holders = distinct(windows.astype(np.int64) << 32 | items[ends_window])
+        self.last_window = self.automaton.nearest(np.bincount(windows, minlength=len(link)) > 0)
 
     def match(self, words: Words) -> list[_Hits]:
         """The hits of each text."""
-        known = pc.index_in(words.vocabulary, self.words.vocabulary).fill_null(-1)
-        codes = known.to_numpy()[words.codes]
-        windows, hits = self.windows, [_Hits() for _ in words.counts]
-        for text, first, end in self._runs_of_item_words(words, codes):
-            matches = self.automaton.longest_matches(codes[first:end].tolist())
-            for after, (state, matched) in enumerate(matches, first - int(words.bounds[text]) + 1):
-                for size, ids in windows[state]:
-                    if matched >= size:
-                        longest = matched if size == self.window else size
-                        hits[text].add([(after - size, after)], ids, longest)
+        codes = pc.index_in(words.vocabulary, self.vocabulary).fill_null(-1).to_numpy()[words.codes]
+        firsts, sizes = self._runs_of_item_words(words, codes)
+        places = ranges(firsts, sizes)
+        states, matched = self.automaton.longest_matches(codes[places], bounds_of(sizes))
+        hits = [_Hits() for _ in words.counts]
+        # A match may end with several windows: one of full length, and whole shorter items.
+        while (going := self.last_window[states] != ROOT).any():
+            places, matched = places[going], matched[going]
+            windows = self.last_window[states[going]]
+            sizes = self.automaton.length[windows].clip(max=self.window)
+            found = np.flatnonzero(matched >= sizes)
+            longest = np.where(sizes == self.window, matched, sizes)
+            for text, own in enumerate(pieces(found, places[found].searchsorted(words.bounds))):
+                if len(own):
+                    ends = places[own] + 1 - words.bounds[text]
+                    spans = list(zip(*merge_spans(ends - sizes[own], ends)))
+                    hits[text].add(spans, self._items_of(windows[own]), longest[own].max())
+            states = self.automaton.link[windows]
         return hits
 
-    def _runs_of_item_words(self, words: Words, codes: np.ndarray) -> list[list[int]]:
+    def _items_of(self, windows: np.ndarray) -> list[str | None]:
+        different = distinct(windows).astype(np.int64)
+        firsts, ends = self.holders.searchsorted([different << 32, different + 1 << 32])
+        items = self.holders[ranges(firsts, ends - firsts)] & 0xFFFFFFFF
+        return self.ids.take(distinct(items)).to_pylist()
+
+    def _runs_of_item_words(self, words: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Any other word resets the automaton, so only runs that can hold a window matter."""
-        counts = self.words.counts
-        shortest = counts[counts > 0].min(initial=self.window)
         others = np.flatnonzero(codes < 0)
         firsts = np.sort(np.concatenate([words.bounds[:-1], others + 1]))
-        ends = np.sort(np.concatenate([words.bounds[1:], others]))
-        long_enough = ends - firsts >= shortest
-        firsts, ends = firsts[long_enough], ends[long_enough]
-        return np.column_stack([words.text_of(firsts), firsts, ends]).tolist()
+        sizes = np.sort(np.concatenate([words.bounds[1:], others])) - firsts
+        return firsts[sizes >= self.shortest], sizes[sizes >= self.shortest]

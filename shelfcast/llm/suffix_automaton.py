@@ -1,65 +1,161 @@
-"""A generalised suffix automaton over sequences of word codes (Blumer et al., 1987)."""
+"""A generalised suffix automaton over sequences of word codes (Blumer et al., 1987).
+
+It is built and kept in flat arrays, some 40 bytes a word, and many stretches of text stream
+through it side by side.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from array import array
+from dataclasses import dataclass
+
+import numpy as np
+
+from shelfcast.llm.batches import pieces, ranges
 
 ROOT = 0
 
+# Longer runs are cut into lanes of this many words, so that NumPy takes few steps over many lanes.
+LANE_WORDS = 64
 
+
+@dataclass(frozen=True)
 class SuffixAutomaton:
     """Accepts every run of words that occurs in one of the sequences, in linear space.
 
     A state stands for the runs that end at the same places. They are suffixes of one another:
     the longest has ``length[state]`` words, and the next shorter suffix belongs to ``link[state]``.
+    ``moves`` holds ``state << 32 | word`` in ascending order, and ``targets`` where each leads.
     """
 
-    def __init__(self, sequences: Iterable[Iterable[int]]):
-        self.moves: list[dict[int, int]] = [{}]
-        self.link = [-1]
-        self.length = [0]
-        for sequence in sequences:
+    link: np.ndarray
+    length: np.ndarray
+    moves: np.ndarray
+    targets: np.ndarray
+
+    @classmethod
+    def build(cls, words: np.ndarray, bounds: np.ndarray) -> tuple[SuffixAutomaton, np.ndarray]:
+        """The automaton of ``words`` cut at ``bounds``, and the state after each word."""
+        builder, prefixes = _Builder(len(words)), array("i")
+        for sequence in pieces(words, bounds):
             state = ROOT
-            for word in sequence:
-                state = self._extend(state, word)
-
-    def longest_matches(self, words: Iterable[int]) -> Iterator[tuple[int, int]]:
-        """For each word, the state and the length of the longest known run that ends with it."""
-        moves, link, length = self.moves, self.link, self.length
-        state, matched = ROOT, 0
-        for word in words:
-            while state != ROOT and word not in moves[state]:
-                state = link[state]
-                matched = length[state]
-            state = moves[state].get(word, ROOT)
-            matched += state != ROOT
-            yield state, matched
-
-    def _extend(self, last: int, word: int) -> int:
-        if word in self.moves[last]:
+            for word in sequence.tolist():
+                prefixes.append(state := builder.extend(state, word))
+        return cls(*builder.finish()), np.asarray(prefixes)
+
+    def longest_matches(
+        self, words: np.ndarray, bounds: np.ndarray, lane_words: int = LANE_WORDS
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the state and the length of the longest known run that ends with it.
+
+        No run crosses ``bounds``. Each lane starts afresh, and then carries on through the lanes
+        after it for as long as its match reaches back before theirs.
+        """
+        sizes = np.diff(bounds)
+        in_lane = ranges(np.zeros_like(sizes), sizes) % lane_words
+        is_last = np.zeros(len(words), np.bool_)
+        is_last[bounds[1:][sizes > 0] - 1] = True
+        states, lengths = np.zeros((2, len(words)), np.int64)
+        overtaken = np.zeros(len(words), np.bool_)
+
+        lanes = places = np.flatnonzero(in_lane == 0)
+        state, matched = np.zeros((2, len(lanes)), np.int64)
+        while len(lanes):
+            self._advance(state, matched, words[places])
+            states[places], lengths[places] = state, matched
+            owners = places - in_lane[places]
+            going = ~is_last[places] & ((lanes == owners) | (matched > in_lane[places] + 1))
+            # A lane that runs through all of another takes over from it, so the work stays linear.
+            passing = going & (lanes != owners) & (in_lane[places] == lane_words - 1)
+            overtaken[owners[passing]] = True
+            going &= ~overtaken[lanes]
+            lanes, state, matched = lanes[going], state[going], matched[going]
+            places = places[going] + 1
+        return states, lengths
+
+    def nearest(self, is_wanted: np.ndarray) -> np.ndarray:
+        """For each state, the first wanted one among itself and its links, or else the root."""
+        found = np.where(is_wanted, np.arange(len(self.link), dtype=np.int32), self.link.clip(ROOT))
+        while (found != found[found]).any():
+            found = found[found]
+        return found
+
+    def _advance(self, state: np.ndarray, matched: np.ndarray, words: np.ndarray) -> None:
+        """Read one word in every lane, shortening each match until the word can extend it."""
+        trying = np.arange(len(words) if len(self.moves) else 0)
+        while len(trying):
+            wanted = state[trying] << 32 | words[trying]
+            places = self.moves[:-1].searchsorted(wanted)
+            known = self.moves[places] == wanted
+            state[trying[known]] = self.targets[places[known]]
+            matched[trying[known]] += 1
+            trying = trying[~known & (state[trying] != ROOT)]
+            state[trying] = self.link[state[trying]]
+            matched[trying] = self.length[state[trying]]
+
+
+class _Builder:
+    """The automaton while it grows. Its moves, at most three a word, lie in one open hash table."""
+
+    def __init__(self, n_words: int):
+        self.link, self.length = array("i", [-1]), array("i", [0])
+        self.moves = array("q", [-1]) * (4 * n_words + 1)
+        self.targets = array("i", [ROOT]) * len(self.moves)
+        # The slots of a state's moves form a chain, so that they can be copied.
+        self.first_slot, self.next_slot = array("i", [-1]), array("i", [-1]) * len(self.moves)
+
+    def extend(self, last: int, word: int) -> int:
+        """Add a word to the sequence that has reached ``last``, and return its new state."""
+        if self.targets[self._slot(last, word)]:
             return self._tight_target(last, word)
-        state = self._new_state({}, ROOT, self.length[last] + 1)
-        while last >= 0 and word not in self.moves[last]:
-            self.moves[last][word] = state
+        state = self._new_state(ROOT, self.length[last] + 1)
+        while last >= 0 and self._add_move(last, word, state):
             last = self.link[last]
         if last >= 0:
             self.link[state] = self._tight_target(last, word)
         return state
 
+    def finish(self) -> tuple[np.ndarray, ...]:
+        """The fields of a ``SuffixAutomaton``."""
+        del self.first_slot, self.next_slot
+        used = np.asarray(self.targets) != ROOT
+        self.moves, self.targets = np.asarray(self.moves)[used], np.asarray(self.targets)[used]
+        order = self.moves.argsort()
+        return np.array(self.link), np.array(self.length), self.moves[order], self.targets[order]
+
     def _tight_target(self, source: int, word: int) -> int:
         """The target of a move, split first if it also stands for longer runs."""
-        target = self.moves[source][word]
+        target = self.targets[self._slot(source, word)]
         if self.length[target] == self.length[source] + 1:
             return target
-        twin = self._new_state(dict(self.moves[target]), self.link[target], self.length[source] + 1)
-        self.link[target] = twin
-        while source >= 0 and self.moves[source].get(word) == target:
-            self.moves[source][word] = twin
+        twin = self._new_state(self.link[target], self.length[source] + 1)
+        self.link[target], slot = twin, self.first_slot[target]
+        while slot >= 0:
+            self._add_move(twin, self.moves[slot] & 0xFFFFFFFF, self.targets[slot])
+            slot = self.next_slot[slot]
+        while source >= 0 and self.targets[slot := self._slot(source, word)] == target:
+            self.targets[slot] = twin
             source = self.link[source]
         return twin
 
-    def _new_state(self, moves: dict[int, int], link: int, length: int) -> int:
-        self.moves.append(moves)
+    def _new_state(self, link: int, length: int) -> int:
+        self.first_slot.append(-1)
         self.link.append(link)
         self.length.append(length)
         return len(self.link) - 1
+
+    def _add_move(self, state: int, word: int, target: int) -> bool:
+        """Add a move, unless the state has one for this word already."""
+        if self.targets[slot := self._slot(state, word)]:
+            return False
+        self.moves[slot], self.targets[slot] = state << 32 | word, target
+        self.next_slot[slot], self.first_slot[state] = self.first_slot[state], slot
+        return True
+
+    def _slot(self, state: int, word: int) -> int:
+        """Where a move is, or would go. No move leads to the root, so that marks a free slot."""
+        moves, move = self.moves, state << 32 | word
+        slot = hash((state, word)) % len(moves)
+        while -1 != moves[slot] != move:
+            slot = (slot + 1) % len(moves)
+        return slot
