@@ -85,6 +85,9 @@ def add_fingerprints(
     ``outputs`` maps text columns to new columns, by default ``text`` to ``fingerprint``. A
     signature is empty if the text has no term in its subset. A text without any signature has
     the hash of its bytes as the first, so that only its copies match it. Null counts as empty.
+    Every term of a very long text counts, equal texts have equal fingerprints, an input column with
+    an output's name is replaced, and no rows give none.
+
     A lexicon of over ``max_broadcast_terms`` is joined instead of broadcast, to the same result.
     """
     docs, outputs = spread(docs), outputs or {"text": "fingerprint"}

@@ -61,8 +61,9 @@ def remove_repeated_passages(
     the merged ``removed_spans`` and ``kept_text``, which is otherwise unchanged.
 
     Null and empty texts have no words and stay as they are. Repeated rows repeat each other's
-    passages. No id is needed, so ids may be null or equal. ``max_variants`` bounds what one
-    anchor brings to a shard, and does not change the result.
+    passages. No id is needed, so ids may be null or equal. Texts of any length are searched
+    whole, input columns of the added names are replaced, and an empty table gives an empty one.
+    ``max_variants`` bounds what one anchor brings to a shard, and does not change the result.
     """
     if window < 1:
         raise ValueError("window must be at least one word")

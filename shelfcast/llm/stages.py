@@ -1,7 +1,8 @@
 """Cleaning steps that act on an operator's verdicts and return the columns they were given.
 
 They expect the columns ``text`` and ``lang``, and keep ``n_chars`` current if it is there. All
-other columns pass through unchanged, even those named like an operator's results.
+other columns pass through unchanged, even those named like an operator's results. Texts of any
+length are judged whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
     The model learns from the documents' own labels, so a null language is no reason to go, but a
     null text or one without letters is. If no row has a label, those are the only ones to go.
+    Repeated rows stay or go together.
     """
     model = train_language_model(docs)
     if not model.languages:
@@ -29,13 +31,20 @@ def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """Cut out all repeated passages, and drop the documents that lose every word to them."""
+    """Cut out all repeated passages, and drop the documents that lose every word to them.
+
+    Null and empty texts have nothing to lose, and stay. Repeated rows repeat each other, so all of
+    them go unless they are shorter than a passage.
+    """
     cut = remove_repeated_passages(_set_aside(docs)).where("n_removed = 0 OR n_removed < n_words")
     return _with_kept_text(cut, docs)
 
 
 def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop the contaminated documents, and cut the matched spans out of the others."""
+    """Drop the contaminated documents, and cut the matched spans out of the others.
+
+    Null and empty texts are clean, and stay. Repeated rows stay or go together.
+    """
     return _with_kept_text(decontaminate(_set_aside(docs), items).where("NOT contaminated"), docs)
 
 

@@ -59,6 +59,8 @@ def count_tokens(
 
     A null text is empty, and a null array has no sections. A span is clipped to the text; a null
     start or end means the text's own, and a reversed span is empty. Repeated rows count alike.
+    A text of any length is encoded whole, input columns of the three names are replaced, and an
+    empty table gives an empty one.
     """
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}, not {rule!r}")

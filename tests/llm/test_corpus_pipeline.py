@@ -1,12 +1,14 @@
 """The pipeline on a small corpus with planted cases, all made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfcast.llm.segmentations import decode_pieces
-from shelfcast.sources.workspace import materialize
-from tests.llm.made_up import babble
+from shelfcast.sources.workspace import materialize, shared_folder
+from tests.llm.made_up import babble, in_order
 
 SYLLABLES = {"en": "the an ing er wh re st ou", "es": "ra co mi ta os la ñe ll"}
 COLUMNS = "doc_id long, text string, lang string"
@@ -60,6 +62,30 @@ def test_each_stage_acts_on_its_cases_and_on_nothing_else(spark, folder):
     assert sorted(decoded.select("doc_id", "text").collect()) == sorted([*expected.items()] * 3)
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, 4, 4, 5, None]),
+        ("near_duplicates", [0, 1, 2, 3, 4, 5, None]),
+        ("substring_dedup", [0, 1, 2, 3, 3, 5, None]),
+        ("decontamination", [0, 1, 2, 3, 3, 4, 4, 5, None]),
+        ("sentencepiece", [0, 1, 2, 3, 3, 4, 4, 5, None]),
+    ],
+)
+def test_each_stage_alone_bears_odd_rows(spark, folder, name, kept):
+    texts = {0: None, 1: "", 2: " \n", 3: "the end", 4: english(4, 40), None: english(6, 40)}
+    texts[5] = english(5, 60_000)
+    rows = [(n, texts[n], "en" if n else None) for n in [*texts, 3, 4]]
+    clashing = dict.fromkeys(["n_words", "result", "verdict", "rank"], F.lit("mine"))
+    docs = spark.createDataFrame(rows, COLUMNS).coalesce(2).withColumns(clashing)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    if name == "sentencepiece":
+        result = decode_pieces(result.where("rank = 1"))
+    else:
+        assert result.dtypes == docs.dtypes
+    assert [(row.doc_id, row.text) for row in in_order(result)] == [(n, texts[n]) for n in kept]
+
+
 def test_a_corpus_without_ids_or_languages_keeps_its_texts(spark, folder):
     rows = [(None, text, None) for text in ("Some words", "Some words", "Others", "12", None)]
     spark.createDataFrame(rows, COLUMNS).coalesce(1).write.parquet(f"{folder}/documents.parquet")
@@ -67,7 +93,10 @@ def test_a_corpus_without_ids_or_languages_keeps_its_texts(spark, folder):
     assert sorted(row.text for row in decoded.collect()) == ["Others", "Some words"]
 
 
-def test_an_empty_corpus_runs_through(spark, folder):
+def test_an_empty_corpus_runs_through_and_only_the_last_input_is_held(spark, folder):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
     spark.createDataFrame([], COLUMNS).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
     assert "piece_ids" in result.columns and result.count() == 0
+    assert len(set(shared.iterdir()) - before) == 1

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from shelfcast.llm.imatch import add_fingerprints, build_lexicon, likeness
+from shelfcast.llm.imatch import SUBSET_SHARES, add_fingerprints, build_lexicon, likeness
 from tests.llm.made_up import documents, in_order, prose
 
 TEXTS = [f"the {prose(n, 120, 3000)} of rare{n}" for n in range(100)]
@@ -43,6 +43,35 @@ def test_the_first_signature_hashes_the_sorted_different_terms(spark, lexicon):
         assert fingerprint[:16] == xxhash.xxh3_64_hexdigest(struct.pack(f"<{len(terms)}q", *terms))
 
 
+def split_mix(value):
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value
+
+
+def plain_subsets(text, known):
+    """The sorted terms of a text in each random subset of the lexicon."""
+    terms = sorted(known & set(map(term, text.split())))
+    salts = (split_mix(n * 0x9E3779B97F4A7C15 % 2**64) for n in range(1, len(SUBSET_SHARES) + 1))
+    return [
+        [own for own in terms if split_mix(own % 2**64 ^ salt) < share * 2**64]
+        for share, salt in zip(SUBSET_SHARES, salts)
+    ]
+
+
+def test_all_signatures_and_likenesses_equal_those_of_plain_subsets(spark, lexicon):
+    known = {row.term for row in lexicon.frame.collect()}
+    rows = [(text, " ".join(text.split()[n:])) for n, text in enumerate(TEXTS)]
+    pairs = spark.createDataFrame(rows, "text string, edited string")
+    marked = add_fingerprints(pairs, lexicon, {"text": "a", "edited": "b"})
+    for row in marked.withColumn("likeness", likeness(F.col("a"), F.col("b"))).collect():
+        own, other = plain_subsets(row.text, known), plain_subsets(row.edited, known)
+        packed = [struct.pack(f"<{len(terms)}q", *terms) for terms in own]
+        assert row.a.split(":") == [xxhash.xxh3_64_hexdigest(b) if b else "" for b in packed]
+        verdicts = [left == right for left, right in zip(own, other) if left or right]
+        assert row.likeness == sum(verdicts) / len(verdicts)
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     rows = [
         (n_replaced, text, " ".join(other.split()[:n_replaced] + text.split()[n_replaced:]))
