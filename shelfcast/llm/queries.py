@@ -20,7 +20,8 @@ from shelfcast.llm.segmentations import sample_segmentations
 from shelfcast.llm.simhash import add_components, add_simhash
 from shelfcast.llm.site_templates import extract_main_text
 from shelfcast.llm.token_counts import count_tokens
-from shelfcast.llm.whitening import all_finite, whiten
+from shelfcast.llm.whitening import is_usable, whiten
+from shelfcast.operators.rows import with_computed
 from shelfcast.sources.tables import Tables
 from shelfcast.sources.workspace import materialize
 
@@ -125,9 +126,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     exceeds a long. An entry too large for a long becomes the largest or the least one.
     """
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    rows = embeddings.where(all_finite(F.col("embedding"))).select(
-        "vec_id", F.transform("embedding", _in_steps).alias("x")
-    )
+    finite = embeddings.select("vec_id", "embedding").where(is_usable(F.col("embedding")))
+    rows = with_computed(finite, F.transform("embedding", _in_steps).alias("x")).drop("embedding")
     result = whiten(rows, n_components=N_COMPONENTS, vector_col="x")
     model, n = result.model, F.lit(result.model.n).cast("long")
     entries = rows.where(F.size("x") == len(model.mean)).select(F.posexplode("x"))

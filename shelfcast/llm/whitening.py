@@ -8,6 +8,7 @@ joined back to its rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -84,7 +85,7 @@ def whiten(
     vector = column(vector_col).cast("array<double>")
     distinct = materialize(
         rows.select(vector.alias("vector"))
-        .where(all_finite(F.col("vector")) & (F.size("vector") > 0))
+        .where(is_usable(F.col("vector")))
         .groupBy("vector")
         .agg((F.count("*") if count_copies else F.lit(1).cast("long")).alias("weight"))
     )
@@ -103,9 +104,11 @@ def whiten(
     return Whitened(attach(rows, _digest(vector), lookup), model, table.frame.drop("key"))
 
 
-def all_finite(vector: Column) -> Column:
-    """Whether a vector is not null and has no entry that is null, NaN or infinite."""
-    return F.coalesce(F.forall(vector, lambda entry: F.abs(entry) < float("inf")), F.lit(False))
+def is_usable(vector: Column) -> Column:
+    """Whether a vector has entries, none of which is null, NaN or infinite."""
+    is_bounded = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
+    # The search gives null, rather than false, if it passes a null entry.
+    return F.coalesce(is_bounded & ~F.array_contains(vector, math.nan), F.lit(False))
 
 
 def _fit(distinct: DataFrame, n_components: int | None) -> Whitening:
@@ -163,6 +166,6 @@ def _matrix(vectors: pa.ListArray, size: int) -> np.ndarray:
 
 
 def _digest(vector: Column) -> Column:
-    """128 bits that stand for a finite vector in the join, so that it need not travel again."""
+    """128 bits that stand for a usable vector in the join, so that it need not travel again."""
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(salt), vector)), 16, "0") for salt in range(2))
-    return F.when(all_finite(vector), F.unhex(F.concat(*halves))).alias("key")
+    return F.when(is_usable(vector), F.unhex(F.concat(*halves))).alias("key")
