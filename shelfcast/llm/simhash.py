@@ -40,6 +40,9 @@ MAX_RADIUS = 6
 SHARD_FINGERPRINTS = 2048
 MIN_SHARD_BITS = 8
 
+# A file split of fingerprints would turn into billions of rows, so they are dealt out first.
+ROUTES_PER_TASK = 2_000_000
+
 # The shingles of a long text vote in runs of this many, which keeps a count within 16 bits.
 VOTES_AT_ONCE = 65_535
 
@@ -142,7 +145,9 @@ def _links(nodes: Measured, radius: int) -> DataFrame:
     shifted = (F.shiftrightunsigned("node", bit) for bit in range(0, BITS, shard_bits))
     folded = reduce(lambda left, right: left.bitwiseXOR(right), shifted)
     shard = folded.bitwiseAND((1 << shard_bits) - 1).bitwiseXOR(F.col("route"))
-    routed = nodes.frame.select("node", F.explode(constant_array(outer, "long")).alias("route"))
+    n_tasks = nodes.n_rows * len(outer) // ROUTES_PER_TASK + 1
+    senders = nodes.frame.select("node").repartition(n_tasks, "node")
+    routed = senders.select("node", F.explode(constant_array(outer, "long")).alias("route"))
 
     def meet_on_variants(_shards: pa.Array, routes: pa.Array, arrived: pa.Array) -> list:
         prints, senders = np.unique(arrived.to_numpy(), return_inverse=True)

@@ -59,7 +59,8 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, radius, shard_b
     prints += [flipped(prints[5], draw.randrange(6), range(0, 64, 4)) for _ in range(300)]
     draw.shuffle(prints)
     table = frame(spark, PRINTS, list(enumerate(map(signed, prints))))
-    rows, expected = in_order(add_components(table, radius=radius)), plain_components(prints, radius)
+    rows = in_order(add_components(table, radius=radius))
+    expected = plain_components(prints, radius)
     assert [row.component_id for row in rows] == expected
     assert [row.component_size for row in rows] == list(map(expected.count, expected))
 
@@ -88,7 +89,8 @@ def test_one_row_of_each_component_stays(spark):
     docs = frame(spark, DOCS, [*rows, (None, "no id"), (None, "nor here")])
     docs = docs.withColumn("simhash", F.lit("mine"))
     kept = in_order(drop_simhash_duplicates(docs))
-    assert [(row.doc_id, row.simhash) for row in kept] == [(n, "mine") for n in (0, 2, 4, None, None)]
+    assert [row.doc_id for row in kept] == [0, 2, 4, None, None]
+    assert {row.simhash for row in kept} == {"mine"}
     assert drop_simhash_duplicates(docs.limit(0)).count() == 0
 
 
