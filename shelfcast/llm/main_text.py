@@ -45,8 +45,9 @@ def main_text(page: Page, template: Container[int] = ()) -> MainText:
 
 def _sure_furniture(page: Page) -> list[Element]:
     """The announced furniture, but for what wraps the main element or the article's title."""
+    mains = [element for element in page.elements if element.is_main][:1]
     titles = [element for element in page.tagged({"h1"}) if element.in_article]
-    content = [element for element in page.elements if element.is_main][:1] or titles[:1]
+    content = mains + [title for title in titles if not mains or mains[0].holds(title)][:1]
     return [
         element
         for element in page.elements
@@ -84,19 +85,22 @@ def _content_regions(page: Page, left: _Text, doubtful: Sequence[Element]) -> li
 def _not_wrapping(
     page: Page, left: _Text, regions: Sequence[Element], doubtful: Sequence[Element]
 ) -> list[Element]:
-    """The doubtful elements that hold neither the content, nor its paragraphs, nor its bulk."""
+    """The doubtful elements that hold neither the content, nor its title, nor its bulk."""
     if not doubtful:
         return []
     principal = sorted(regions, key=left.weight)[-1:]
     content = left.within(principal) if principal else left
-    paragraphs = content.within(page.tagged(PROSE - {"h1"}))
+    titles = list(filter(content.size, page.tagged({"h1"})))[:1]
+    body = content.without(page.tagged(HEADINGS))
+    paragraphs = body.within(page.tagged(PROSE))
 
     def wraps(element: Element) -> bool:
-        has_title = "h1" in element.tags and content.size(element) > 0
+        has_title = any(map(element.holds, titles))
+        has_paragraphs = 0 < paragraphs.size(element) == paragraphs.total
         return (
             any(map(element.holds, principal))
-            or 0 < paragraphs.size(element) == paragraphs.total
-            or (has_title and (element.in_content or 2 * content.size(element) > content.total))
+            or (has_title and element.in_content)
+            or ((has_title or has_paragraphs) and 2 * body.size(element) >= body.total)
             or (element.tag == "header" and not HEADINGS.isdisjoint(element.tags))
         )
 

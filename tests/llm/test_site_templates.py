@@ -42,6 +42,10 @@ DISGUISED_CONTENT = {
     "<form><div><h1>T</h1><p>body": "T\nbody",
     "<form><h1>T</h1><div>the whole body</div></form><p>end": "T\nthe whole body\nend",
     "<article><h1>T</h1><p>x</p><form><p>Please leave a reply</form></article>": "T\nx",
+    "<article>a body without paragraphs<form><p>Join</form>": "a body without paragraphs",
+    "<article><h1>T</h1><p>x<div class=related><h1>See also</h1></div>": "T\nx",
+    "<main><article><div class=masthead><h1>T</h1></div><p>x": "T\nx",
+    "<main><p>x</main><aside><article><h1>Teaser</h1></article></aside>": "x",
     '<article><p>x<section id="related-work"><p>y</section></article>': "x\ny",
     '<article><h2 id="social-security">S</h2><section id="cookies">y</section>': "S\ny",
     '<article><p>x<div class="related-posts"><p>a longer teaser</div><p>y': "x\ny",
