@@ -115,6 +115,18 @@ def test_the_period_and_model_of_a_decomposition_are_options(small, run):
     assert (parts.trend + parts.seasonal + parts.resid - parts.observed).abs().max() < 1e-9
 
 
+def test_the_leaf_limit_of_exported_trees_is_an_option(small, run):
+    nodes = read_output(run("export-trees", weekly=small.path("weekly_sales"), leaves=3)("trees"))
+    assert nodes[nodes.feature.isna()].groupby("tree").size().tolist() == [3] * 50
+
+
+def test_the_length_of_a_spell_is_an_option(odd, run):
+    tables = {"sales": "sales_wide", "calendar": "retail_calendar", "prices": "sell_prices"}
+    paths = {option: odd.path(table) for option, table in tables.items()}
+    spells = read_output(run("zero-sales-spells", min_days=2, **paths)("zero-sales-spells"))
+    assert spells.n_days.min() == 2
+
+
 def test_a_stream_command_reads_its_table_as_a_stream(odd, run, output):
     run("stream-features", weekly=odd.path("weekly_sales"))
     assert Path(output, "checkpoint", "commits", "0").exists()
