@@ -42,6 +42,7 @@ from shelfcast.sources.workspace import materialize
 
 RANGE_BYTES = 1 << 16
 FAN_IN = 16
+GROUPS_AT_ONCE = 1 << 16
 
 # A link is one long: A's id times 2 ** ID_BITS, plus B's id.
 ID_BITS = 32
@@ -101,7 +102,8 @@ def align_tokens(
     tokens do not spell exactly, has no tokens. Every row gets its own result, whether its id is
     null or repeated; other columns are ignored, and an empty table gives an empty one. Texts
     longer than ``range_bytes`` are cut into ranges, which are composed ``fan_in`` at a time.
-    Neither number changes the result.
+    Neither number changes the result. The task at a text's root holds its whole row, which is
+    about ten times the size of the text.
     """
     if range_bytes < 1 or fan_in < 2:
         raise ValueError("range_bytes must be at least 1 and fan_in at least 2")
@@ -254,8 +256,9 @@ def _close(fragments: Sequence[Fragment], numerals: pa.Array | None) -> list[pa.
     sizes = [[own[:-1] for own in side] for side in (a_sizes, b_sizes)]
     columns = [pa.array(list(own), pa.list_(pa.int32())) for own in (*ids, *sizes)]
     a_ids, b_ids, a_sizes, b_sizes = (own.flatten().to_numpy() for own in columns)
-    a_bounds, b_bounds, by_text = bounds_of(a_sizes), bounds_of(b_sizes), list_bounds(columns[-1])
-    links = a_ids[a_bounds[1:] - 1].astype(np.int64) << ID_BITS | b_ids[b_bounds[1:] - 1]
+    links, by_text = a_ids[a_sizes.cumsum() - 1].astype(np.int64), list_bounds(columns[-1])
+    links <<= ID_BITS
+    links |= b_ids[b_sizes.cumsum() - 1]
     columns.append(as_lists(links, by_text))
     if numerals:
         columns.append(_spell_groups(a_ids, b_ids, a_sizes, b_sizes, by_text, numerals))
@@ -277,14 +280,21 @@ def _spell_groups(
     numerals: pa.Array,
 ) -> pa.Array:
     """The groups between ``bounds`` as text."""
-    halves = np.column_stack([a_sizes, b_sizes]).ravel()
-    is_b = np.tile([False, True], len(a_sizes)).repeat(halves)
-    entries = np.empty(len(is_b), np.int32)
-    entries[np.flatnonzero(~is_b)], entries[np.flatnonzero(is_b)] = a_ids, b_ids
-
-    half_bounds = bounds_of(halves)
-    text_bounds = half_bounds[2 * bounds]
-    sign = np.zeros(len(entries) + 1, np.int8)
-    sign[half_bounds[1::2]], sign[half_bounds[2::2]], sign[text_bounds] = range(1, len(_SIGNS))
-    _, offsets, data = numerals.take(entries * len(_SIGNS) + sign[1:]).buffers()
-    return binary_array(data, np.frombuffer(offsets, np.int32)[text_bounds]).view(pa.string())
+    data, offsets = bytearray(), np.zeros_like(bounds)
+    for first in range(0, len(a_sizes), GROUPS_AT_ONCE):
+        run = slice(first, first + GROUPS_AT_ONCE)
+        halves = np.column_stack([a_sizes[run], b_sizes[run]]).ravel()
+        is_b = np.tile([False, True], len(halves) // 2).repeat(halves)
+        entries = np.empty(len(is_b), np.int32)
+        entries[np.flatnonzero(~is_b)], a_ids = np.split(a_ids, [a_sizes[run].sum()])
+        entries[np.flatnonzero(is_b)], b_ids = np.split(b_ids, [b_sizes[run].sum()])
+
+        half_bounds, ending = bounds_of(halves), (bounds > run.start) & (bounds <= run.stop)
+        text_ends = half_bounds[2 * (bounds[ending] - first)]
+        sign = np.zeros(len(entries) + 1, np.int8)
+        sign[half_bounds[1::2]], sign[half_bounds[2::2]], sign[text_ends] = range(1, len(_SIGNS))
+        _, starts, spelled = numerals.take(entries * len(_SIGNS) + sign[1:]).buffers()
+        starts = np.frombuffer(starts, np.int32, len(sign))
+        offsets[ending] = len(data) + starts[text_ends]
+        data += spelled[: starts[-1]]
+    return binary_array(data, offsets).view(pa.string())
