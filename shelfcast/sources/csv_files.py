@@ -7,7 +7,8 @@ Spark can cut a file at line ends only if no field holds one, so the files are f
 parallel, for a line that leaves a quote open. Those that have one are cut all the same. A task
 cannot know whether its split starts within a quoted field, so it follows the quotes from both
 states; the splits' outcomes, chained in file order, tell which was right. Only the lines of
-records that span several are then shuffled, to be joined again.
+records that span several are then shuffled, to be joined again. These records are measured first,
+because one stray quote would make a single record of all that follows it.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from shelfcast.sources.workspace import materialize
 # What Spark calls a first column without a name.
 UNNAMED = "_c0"
 
+# The most that one task gathers for a record of several lines.
+MAX_RECORD_BYTES = 128 << 20
+
 _DIALECT = {"escape": '"', "nullValue": UNUSED_NULL_TOKEN, "mode": "FAILFAST"}
 _NOT_BLANK = r"[^\x00-\x20]"
 
@@ -41,12 +45,24 @@ OUTSIDE, WITHIN = _STATES = (0, 1)
 _FOLLOWED = "starts_in array<int>, n_before array<long>"
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
+class OpenQuoteError(ValueError):
+    """A quoted field is never closed, or only after more text than a record may hold."""
+
+
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    multi_line: bool | None = None,
+    max_record_bytes: int = MAX_RECORD_BYTES,
+) -> DataFrame:
     """The fields of a CSV file or folder as text, under the names in the header.
 
     Blank lines are skipped. A record with too few or too many fields fails the job, and so does
     a file with another header than the rest. ``multi_line`` saves the scan for line breaks:
     False promises that no field holds one, and True reads each file in a single task.
+
+    Without that hint, a quote that is still open at the end of its file raises ``OpenQuoteError``
+    with the file and the record, and so does a record of several lines over ``max_record_bytes``.
     """
     names = _reader(spark, multi_line=True).csv(path, header=True).columns
     header = list(names)
@@ -68,7 +84,7 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool | None = None) ->
     if len(broken) < n_files:
         is_broken = F.col("_metadata.file_path").isin(broken)
         lines, parts = lines.where(is_broken), [scan(whole_files=False).where(~is_broken)]
-    parts.append(_parse_records(_join_records(lines), header))
+    parts.append(_parse_records(_join_records(lines, max_record_bytes), header))
     return union_all(part.toDF(*names) for part in parts)
 
 
@@ -87,7 +103,7 @@ def _find_line_breaks(lines: DataFrame) -> tuple[int, list[str]]:
     return tuple(by_file.agg(F.count("*"), broken).first())
 
 
-def _join_records(text: DataFrame) -> DataFrame:
+def _join_records(text: DataFrame, max_record_bytes: int) -> DataFrame:
     """The ``record`` texts of a scan of lines, each with its ``number`` in its file from 1."""
     line = F.col("value")
     opens = leaves_quote_open(line)
@@ -98,6 +114,7 @@ def _join_records(text: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.array(opens, stays_open).cast("array<int>").alias("ends_in"),
         F.array(line.rlike(_NOT_BLANK), F.lit(False)).cast("array<long>").alias("n_begun"),
+        (F.octet_length(line) + 1).alias("n_bytes"),
         line.alias("line"),
     )
     # Stored, because a second scan may cut the files elsewhere if the cluster has changed size.
@@ -105,11 +122,14 @@ def _join_records(text: DataFrame) -> DataFrame:
 
     state = F.col("starts_in")[F.col("split_state")]
     n_before = F.col("split_before") + F.col("n_before")[F.col("split_state")]
+    is_last = F.col("ends_in")[state] == OUTSIDE
     numbered = lookup_join(lines, _split_starts(lines), ["file", "split"]).select(
-        *("file", "split", "position", "line"),
+        *("file", "split", "position", "n_bytes", "line"),
         (n_before + F.col("n_begun")[state]).alias("number"),
-        ((state == OUTSIDE) & (F.col("ends_in")[state] == OUTSIDE)).alias("is_whole"),
+        is_last.alias("is_last"),
+        ((state == OUTSIDE) & is_last).alias("is_whole"),
     )
+    _refuse_open_quotes(text, numbered.where(~F.col("is_whole")), max_record_bytes)
     in_order = F.sort_array(F.collect_list(F.struct("split", "position", "line")))
     joined = (
         numbered.where(~F.col("is_whole"))
@@ -121,6 +141,22 @@ def _join_records(text: DataFrame) -> DataFrame:
     return records.where(F.col("line").rlike(_NOT_BLANK)).select("number", record)
 
 
+def _refuse_open_quotes(text: DataFrame, lines: DataFrame, max_record_bytes: int) -> None:
+    """Raise for a file's first record that has no last line or is too large, reading no text."""
+    faulty = (
+        lines.groupBy("file", "number")
+        .agg(F.sum("n_bytes").alias("n_bytes"), F.bool_or("is_last").alias("ends"))
+        .where(~F.col("ends") | (F.col("n_bytes") > max_record_bytes))
+        .orderBy("file", "number")
+        .first()
+    )
+    if faulty:
+        path = F.col("_metadata.file_path")
+        (name,) = text.where(F.xxhash64(path) == faulty.file).select(path).first()
+        problem = f"runs on for {faulty.n_bytes} bytes" if faulty.ends else "never closes it"
+        raise OpenQuoteError(f"record {faulty.number} of {name} opens a quote and {problem}")
+
+
 def _split_starts(lines: DataFrame) -> DataFrame:
     """The state in which each split truly starts, and the records that began before it."""
     states = [F.col("starts_in")[start] for start in _STATES]
