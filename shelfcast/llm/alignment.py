@@ -19,6 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from shelfcast.llm.batches import (
     list_bounds,
     map_chunks,
     map_groups,
+    pieces,
     share,
     type_of,
 )
@@ -51,6 +53,7 @@ ID_BITS = 32
 _SIGNS = (",", "|", ";", "")
 
 _TOKENS = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+_COMPACT = "n_a long, n_b long, n_groups long, n_links long, links binary"
 
 
 class Fragment(NamedTuple):
@@ -87,6 +90,7 @@ def align_tokens(
     tokenizers: TokenizerPair | None = None,
     *,
     with_text: bool = False,
+    compact: bool = False,
     range_bytes: int = RANGE_BYTES,
     fan_in: int = FAN_IN,
     id_col: str = "doc_id",
@@ -98,6 +102,10 @@ def align_tokens(
     in ``a_sizes`` and ``b_sizes``, and each group's entry in ``links``. ``with_text`` adds
     ``groups``, which spells all this as ``a1,a2|b1;a3|b2,b3``.
 
+    Spark writes and reads arrays entry by entry, which takes much time and memory. A ``compact``
+    row has only their lengths, ``n_a``, ``n_b``, ``n_groups`` and ``n_links``, and its ``links``
+    as one zstandard frame of little-endian longs. Links are counted and scored in either form.
+
     The strings of special tokens are plain text. A text that is null or empty, or that a side's
     tokens do not spell exactly, has no tokens. Every row gets its own result, whether its id is
     null or repeated; other columns are ignored, and an empty table gives an empty one. Texts
@@ -113,7 +121,8 @@ def align_tokens(
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))
     is_long = F.coalesce(F.octet_length("text") > range_bytes, F.lit(False))
     id_type = type_of(texts, "id")
-    aligned = f"doc_id {id_type}, {_TOKENS}, links array<long>" + ", groups string" * with_text
+    tokens = _COMPACT if compact else f"{_TOKENS}, links array<long>"
+    aligned = f"doc_id {id_type}, {tokens}" + ", groups string" * with_text
     placed = f"row long, node long, place long, id {id_type}"
     fragments = f"{placed}, {_TOKENS}, lossless boolean"
 
@@ -121,7 +130,7 @@ def align_tokens(
         data, bounds = utf8(chunk, lead=b" ")
         sizes = np.diff(bounds)
         found = _fragments(shared.value, data, bounds, np.zeros_like(sizes), sizes)
-        return [ids, *_close(list(found), numerals.value)]
+        return [ids, *_close(list(found), numerals.value, compact)]
 
     def cut_ranges(rows: pa.Array, ids: pa.Array, chunk: pa.Array) -> list:
         cut = (_ranges(b" " + text, range_bytes) for text in chunk.cast(pa.binary()).to_pylist())
@@ -140,7 +149,7 @@ def align_tokens(
 
     def compose_and_close(*columns: pa.Array) -> list:
         kept, composed = _compose_nodes(*columns)
-        return [kept[-1], *_close(composed, numerals.value)]
+        return [kept[-1], *_close(composed, numerals.value, compact)]
 
     short = map_chunks(spread(texts).where(~is_long), align_whole, aligned)
     numbered = texts.where(is_long).select(F.monotonically_increasing_id().alias("row"), "*")
@@ -170,8 +179,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
     one spells the end of the other, so the vocabularies bound this table, whatever the corpus.
     """
 
-    def count_chunk(links: pa.ListArray) -> list:
-        return pc.value_counts(links.flatten()).flatten()
+    def count_chunk(links: pa.Array) -> list:
+        return pc.value_counts(_listed(links).flatten()).flatten()
 
     most = F.max("n_links").over(Window.partitionBy("b_id"))
     return (
@@ -195,8 +204,8 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     table = counts.select(link, F.col("is_best").cast("long"), "n_links").toArrow()
     shared = share(aligned, [own.combine_chunks() for own in table.columns])
 
-    def total_links(links: pa.ListArray) -> list:
-        known, *amounts = shared.value
+    def total_links(stored: pa.Array) -> list:
+        links, (known, *amounts) = _listed(stored), shared.value
         places, bounds = pc.index_in(links.flatten(), known), list_bounds(links)
         return [np.diff(bounds_of(own.take(places).fill_null(0))[bounds]) for own in amounts]
 
@@ -250,7 +259,9 @@ def _compose_nodes(*columns: pa.Array) -> tuple[list[pa.Array], list[Fragment]]:
     return [own.take(bounds[:-1]) for own in columns[:4]], composed
 
 
-def _close(fragments: Sequence[Fragment], numerals: pa.Array | None) -> list[pa.Array]:
+def _close(
+    fragments: Sequence[Fragment], numerals: pa.Array | None, compact: bool
+) -> list[pa.Array]:
     """The result columns of whole texts, whose prefix is a group and whose suffix is empty."""
     *ids, a_sizes, b_sizes, _ = zip(*(own if own.lossless else own.empty() for own in fragments))
     sizes = [[own[:-1] for own in side] for side in (a_sizes, b_sizes)]
@@ -260,11 +271,24 @@ def _close(fragments: Sequence[Fragment], numerals: pa.Array | None) -> list[pa.
     links <<= ID_BITS
     links |= b_ids[b_sizes.cumsum() - 1]
     columns.append(as_lists(links, by_text))
+    if compact:
+        packer, longs = zstandard.ZstdCompressor(level=1), links.astype("<i8", copy=False)
+        frames = pa.array(map(packer.compress, pieces(longs, by_text)), pa.binary())
+        columns = [*(own.value_lengths() for own in (*columns[:3], columns[-1])), frames]
     if numerals:
         columns.append(_spell_groups(a_ids, b_ids, a_sizes, b_sizes, by_text, numerals))
     return columns
 
 
+def _listed(links: pa.Array) -> pa.ListArray:
+    """Links as lists, whether they are compact or not."""
+    if not pa.types.is_binary(links.type):
+        return links
+    unpacker = zstandard.ZstdDecompressor()
+    longs = [unpacker.decompress(frame) if frame else b"" for frame in links.to_pylist()]
+    return as_lists(np.frombuffer(b"".join(longs), "<i8"), bounds_of(list(map(len, longs))) // 8)
+
+
 def _numerals(tokenizers: TokenizerPair) -> pa.Array:
     """Every id in decimal, once with each of the signs that may follow it."""
     ids = range(max(map(len, tokenizers.token_sizes)))

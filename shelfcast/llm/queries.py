@@ -152,18 +152,12 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens group in every document, and how usual its links are."""
-    counted = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes", "n_links": "links"}
     digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
-    aligned = materialize(
-        align_tokens(_documents(spark, data_dir), with_text=True).select(
-            "doc_id",
-            *(F.size(listed).cast("long").alias(name) for name, listed in counted.items()),
-            digest.alias("groups_sha256"),
-            "links",
-        )
+    spelled = align_tokens(_documents(spark, data_dir), with_text=True, compact=True)
+    aligned = materialize(spelled.withColumn("groups_sha256", digest).drop("groups"))
+    return score_links(aligned, count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
-    scored = score_links(aligned, count_links(aligned))
-    return scored.select("doc_id", *counted, "n_best", "count_sum", "groups_sha256")
 
 
 def _in_steps(entry: Column) -> Column:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -141,6 +142,18 @@ def test_tied_pairs_are_all_best_and_unknown_pairs_count_nothing(spark):
     assert [row[2:] for row in scored] == [(3, 7), (2, 3), (0, 0), (0, 0), (1, 2)]
 
 
+@pytest.mark.parametrize("range_bytes", [1 << 16, 50])
+def test_compact_rows_hold_the_same_links_and_scores(spark, pair, range_bytes):
+    docs = documents(spark, [None, "", "a▁b", *(babble(n, "the an ü 7", 40 * n) for n in range(5))])
+    full = align_tokens(docs, pair)
+    compact = align_tokens(docs, pair, compact=True, range_bytes=range_bytes)
+    scored = (in_order(score_links(own, count_links(own))) for own in (full, compact))
+    for row, short in zip(*scored, strict=True):
+        assert np.frombuffer(zstandard.decompress(short.links), "<i8").tolist() == row.links
+        assert short[1:5] == tuple(map(len, (row.a_ids, row.b_ids, row.a_sizes, row.links)))
+        assert (short.n_best, short.count_sum) == (row.n_best, row.count_sum)
+
+
 def check_query(spark, folder, plain_groups):
     docs = in_order(queries.read_corpus_table(spark, folder, "documents"))
     grouped = [plain_groups(doc.text) for doc in docs]
