@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.arrays import constant_array
 from shelfcast.llm.alignment import align_tokens, count_links, score_links
 from shelfcast.llm.decontamination import decontaminate
+from shelfcast.llm.deviations import add_deviation
 from shelfcast.llm.jaccard_join import jaccard_join
 from shelfcast.llm.language_id import identify_language, train_language_model
 from shelfcast.llm.quality import score_quality, train_quality_model
@@ -122,24 +123,23 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 32 leading whitened components of every finite embedding, a row for each.
 
-    ``deviation`` is the exact squared distance from the mean times n squared, or null if that
-    exceeds a long. An entry too large for a long becomes the largest or the least one.
+    ``deviation`` is the exact squared distance from the mean times n squared. Where that exceeds a
+    long, as it does in tens of millions of rows, it is null and the decimal ``large_deviation``
+    holds it instead. An entry too large for a long becomes the largest or the least one.
     """
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     finite = embeddings.select("vec_id", "embedding").where(is_usable(F.col("embedding")))
     rows = with_computed(finite, F.transform("embedding", _in_steps).alias("x")).drop("embedding")
     result = whiten(rows, n_components=N_COMPONENTS, vector_col="x")
     model, n = result.model, F.lit(result.model.n).cast("long")
-    entries = rows.where(F.size("x") == len(model.mean)).select(F.posexplode("x"))
-    sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
-    gaps = F.zip_with(
-        "x", constant_array(sums, "long"), lambda x, s: F.try_subtract(F.try_multiply(n, x), s)
-    )
-    deviation = F.aggregate(
-        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    as_long = F.col("deviation").try_cast("long")
+    by_vector = add_deviation(result.rows, len(model.mean), vector_col="x").select(
+        "vec_id",
+        "whitened",
+        as_long.alias("deviation"),
+        F.when(as_long.isNull(), F.col("deviation")).alias("large_deviation"),
     )
-    by_vector = result.rows.select("vec_id", "whitened", deviation.alias("deviation"))
-    return by_vector.select("vec_id", "deviation", F.posexplode("whitened")).select(
+    return by_vector.select("*", F.posexplode("whitened")).select(
         "vec_id",
         (F.col("pos") + 1).alias("component"),
         n.alias("n"),
@@ -147,6 +147,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("col").alias("whitened"),
         constant_array(model.explained.tolist(), "double")[F.col("pos")].alias("explained"),
         F.lit(result.identity_error()).alias("identity_error"),
+        "large_deviation",
     )
 
 

@@ -93,7 +93,7 @@ def whiten(
     shared, size = share(rows, model), len(model.mean)
 
     def whiten_once(keys: pa.Array, weights: pa.Array, vectors: pa.ListArray) -> list:
-        whitened = shared.value.transform(_matrix(vectors, size))
+        whitened = shared.value.transform(as_matrix(vectors, size))
         bounds = np.arange(len(whitened) + 1) * whitened.shape[1]
         return [keys, weights, as_lists(whitened.ravel(), bounds)]
 
@@ -111,6 +111,11 @@ def is_usable(vector: Column) -> Column:
     return F.coalesce(is_bounded & ~F.array_contains(vector, math.nan), F.lit(False))
 
 
+def as_matrix(vectors: pa.ListArray, size: int) -> np.ndarray:
+    """A row for each vector; all must be usable and have ``size`` entries."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), size)
+
+
 def _fit(distinct: DataFrame, n_components: int | None) -> Whitening:
     sizes = distinct.groupBy(F.size("vector").alias("size")).agg(F.sum("weight").alias("n"))
     size, n = sizes.orderBy(F.desc("n"), F.desc("size")).first() or (0, 0)
@@ -148,7 +153,7 @@ def _add_up(weighted: DataFrame, size: int, term: Callable, n_cells: int) -> np.
         total = np.zeros(n_cells)
         for batch in batches:
             for vectors, weights in (chunk.columns for chunk in chunks(batch)):
-                total += term(_matrix(vectors, size), weights.to_numpy().astype(np.float64))
+                total += term(as_matrix(vectors, size), weights.to_numpy().astype(np.float64))
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "value": total[cells]})
 
@@ -161,10 +166,6 @@ def _of_size(distinct: DataFrame, size: int) -> DataFrame:
     return distinct.where(F.size("vector") == size)
 
 
-def _matrix(vectors: pa.ListArray, size: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), size)
-
-
 def _digest(vector: Column) -> Column:
     """128 bits that stand for a usable vector in the join, so that it need not travel again."""
     halves = (F.lpad(F.hex(F.xxhash64(F.lit(salt), vector)), 16, "0") for salt in range(2))

@@ -105,3 +105,10 @@ def test_the_query_drops_odd_rows_and_stops_at_the_rank(spark, tmp_path):
 def test_the_query_bears_no_rows_and_entries_beyond_a_long(spark, tmp_path, vectors, expected):
     folder = as_table(table_of(spark, vectors), tmp_path, "embeddings")
     assert [r.deviation for r in queries.whitened_embeddings(spark, folder).collect()] == expected
+
+
+def test_the_query_keeps_a_deviation_beyond_a_long_as_a_decimal(spark, tmp_path):
+    folder = as_table(table_of(spark, [[-1e9], [0.0], [1e9]]), tmp_path, "embeddings")
+    found = in_order(queries.whitened_embeddings(spark, folder), "vec_id")
+    far = (None, (3 * 64 * 10**9) ** 2)
+    assert [(row.deviation, row.large_deviation) for row in found] == [far, (0, None), far]
