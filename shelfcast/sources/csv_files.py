@@ -9,12 +9,17 @@ cannot know whether its split starts within a quoted field, so it follows the qu
 states; the splits' outcomes, chained in file order, tell which was right. Only the lines of
 records that span several are then shuffled, to be joined again. These records are measured first,
 because one stray quote would make a single record of all that follows it.
+
+A gzip file cannot be cut at all. The first scan therefore also measures the text of each split, and
+if one holds far more than a core's share, the rows are dealt out as soon as they are unpacked.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +54,15 @@ class OpenQuoteError(ValueError):
     """A quoted field is never closed, or only after more text than a record may hold."""
 
 
+class _Layout(NamedTuple):
+    """The files, those in which a field holds a line break, and the bytes of unpacked text."""
+
+    n_files: int
+    broken: list[str]
+    n_bytes: int
+    largest_split: int
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -77,14 +91,15 @@ def read_csv(
 
     if multi_line is not None:
         return scan(multi_line).toDF(*names)
-    n_files, broken = _find_line_breaks(spark.read.text(path, recursiveFileLookup=True))
-    if not broken:
-        return scan(whole_files=False).toDF(*names)
+    layout = _scan_layout(spark.read.text(path, recursiveFileLookup=True))
+    if not layout.broken:
+        return _balanced(scan(whole_files=False).toDF(*names), layout)
     lines, parts = spark.read.text(path, lineSep="\n", recursiveFileLookup=True), []
-    if len(broken) < n_files:
-        is_broken = F.col("_metadata.file_path").isin(broken)
-        lines, parts = lines.where(is_broken), [scan(whole_files=False).where(~is_broken)]
-    parts.append(_parse_records(_join_records(lines, max_record_bytes), header))
+    if len(layout.broken) < layout.n_files:
+        is_broken = F.col("_metadata.file_path").isin(layout.broken)
+        lines = lines.where(is_broken)
+        parts.append(_balanced(scan(whole_files=False).where(~is_broken), layout))
+    parts.append(_parse_records(_balanced(_join_records(lines, max_record_bytes), layout), header))
     return union_all(part.toDF(*names) for part in parts)
 
 
@@ -94,13 +109,25 @@ def _reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
     )
 
 
-def _find_line_breaks(lines: DataFrame) -> tuple[int, list[str]]:
-    """The number of files, and the paths of those in which a quoted field holds a line break."""
-    by_file = lines.groupBy("_metadata.file_path").agg(
-        F.bool_or(leaves_quote_open(F.col("value"))).alias("broken")
+def _scan_layout(lines: DataFrame) -> _Layout:
+    by_split = lines.groupBy("_metadata.file_path", "_metadata.file_block_start").agg(
+        F.bool_or(leaves_quote_open(F.col("value"))).alias("broken"),
+        F.sum(F.octet_length("value")).alias("n_bytes"),
     )
-    broken = F.collect_list(F.when(F.col("broken"), F.col("file_path")))
-    return tuple(by_file.agg(F.count("*"), broken).first())
+    broken = F.collect_set(F.when(F.col("broken"), F.col("file_path")))
+    sizes = (F.coalesce(total("n_bytes"), F.lit(0)) for total in (F.sum, F.max))
+    return _Layout(*by_split.agg(F.count_distinct("file_path"), broken, *sizes).first())
+
+
+def _balanced(rows: DataFrame, layout: _Layout) -> DataFrame:
+    """Deal the rows out if one split has over twice the text that Spark would give a core."""
+    spark = rows.sparkSession
+    cores, conf = spark.sparkContext.defaultParallelism, spark._jsparkSession.sessionState().conf()
+    fair_share = max(conf.filesOpenCostInBytes(), layout.n_bytes / cores)
+    if layout.largest_split <= 2 * fair_share:
+        return rows
+    task_bytes = min(fair_share, conf.filesMaxPartitionBytes())
+    return rows.repartition(math.ceil(layout.n_bytes / task_bytes))
 
 
 def _join_records(text: DataFrame, max_record_bytes: int) -> DataFrame:
