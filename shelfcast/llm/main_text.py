@@ -27,32 +27,66 @@ class MainText(NamedTuple):
 
 def main_text(page: Page, template: Container[int] = ()) -> MainText:
     """What is left of the articles, or else of the main element, or else of the whole page."""
-    unmarked = _Text(page).without(_sure_furniture(page))
+    unmarked = _without_announced_furniture(page)
     recurring = _recurring(page, template, unmarked)
     left = unmarked.without(recurring)
-    doubtful = [element for element in page.elements if element.sign == Sign.DOUBTFUL]
+    doubtful = [own for own in page.elements if own.sign in (Sign.HEADER, Sign.DOUBTFUL)]
     regions = _content_regions(page, left, doubtful)
     left = left.without(_not_wrapping(page, left, regions, doubtful))
     if regions:
-        return MainText(left.within(regions).lines(), len(recurring), [])
+        content = left.within(regions)
+        title = _title_above(page, content, recurring)
+        return MainText(title + content.lines(), len(recurring), [])
 
     boxes, n_content = _boxes_beside_content(page, left)
     varying = [box for box in boxes if box.shape in template]
     links = left.within(page.tagged({"a"})).without(page.tagged(PROSE | HEADINGS))
     lesser = [box for box in boxes if left.size(box) < n_content]
-    return MainText(left.without(varying).lines(links), len(recurring) + len(varying), lesser)
+    content = left.without(varying)
+    lines = content.lines(links)
+    title = _title_above(page, content, recurring) if lines else []
+    return MainText(title + lines, len(recurring) + len(varying), lesser)
 
 
-def _sure_furniture(page: Page) -> list[Element]:
-    """The announced furniture, but for what wraps the main element or the article's title."""
+def _without_announced_furniture(page: Page) -> _Text:
+    """The text outside sure and likely furniture, or in what wraps the main element or its title.
+
+    If that leaves no prose, likely furniture stays around the title or article of a longer text.
+    """
     mains = [element for element in page.elements if element.is_main][:1]
     titles = [element for element in page.tagged({"h1"}) if element.in_article]
     content = mains + [title for title in titles if not mains or mains[0].holds(title)][:1]
-    return [
-        element
-        for element in page.elements
-        if element.sign == Sign.SURE and not any(map(element.holds, content))
-    ]
+    announced = (element for element in page.elements if element.sign >= Sign.LIKELY)
+    furniture = [element for element in announced if not any(map(element.holds, content))]
+    whole, prose = _Text(page), page.tagged(PROSE)
+    left = whole.without(furniture)
+    if any(map(left.size, [*content, *prose, *page.tagged({"article"})])):
+        return left
+
+    possible = whole.without(own for own in furniture if own.sign == Sign.SURE)
+    starts = filter(possible.size, page.tagged({"h1", "article"}))
+    start = max(starts, key=possible.weight, default=None)
+    if start is None:
+        return left
+    wider = possible.without(own for own in furniture if not own.holds(start))
+    has_body = wider.without(page.tagged({"a", *HEADINGS})).total > 2 * left.total
+    return wider if has_body else left
+
+
+def _title_above(page: Page, content: _Text, recurring: Sequence[Element]) -> list[str]:
+    """The title of content that starts without a heading, if it stands apart or in a header.
+
+    Only the template can tell it from the site's name, so a page without one gets none.
+    """
+    if not recurring or not content.total:
+        return []
+    headings = filter(content.size, page.tagged(HEADINGS))
+    if any(own.tag == "h1" or not content.before(own) for own in headings):
+        return []
+    furniture = [own for own in page.elements if own.sign and not own.is_header]
+    unique = _Text(page).without([*recurring, *furniture])
+    above = [own for own in page.tagged({"h1"}) if unique.size(own) and not content.before(own)]
+    return unique.within(above[-1:]).lines()
 
 
 def _recurring(page: Page, template: Container[int], text: _Text) -> list[Element]:
@@ -79,6 +113,10 @@ def _content_regions(page: Page, left: _Text, doubtful: Sequence[Element]) -> li
         other_prose = left.within(page.tagged(PROSE)).without([*articles, *doubtful])
         if left.within(articles).total <= other_prose.total:
             return mains
+    else:
+        # Lesser articles are further parts only beside the titled one; elsewhere they are teasers.
+        parents, n_titled = {own.parent for own in titled}, max(map(left.size, titled))
+        articles = [own for own in articles if own.parent in parents or left.size(own) > n_titled]
     return articles + [own for own in page.tagged({"h1"}) if mains and left.size(own)]
 
 
@@ -101,7 +139,7 @@ def _not_wrapping(
             any(map(element.holds, principal))
             or (has_title and element.in_content)
             or ((has_title or has_paragraphs) and 2 * body.size(element) >= body.total)
-            or (element.tag == "header" and not HEADINGS.isdisjoint(element.tags))
+            or (element.sign == Sign.HEADER and not HEADINGS.isdisjoint(element.tags))
         )
 
     return [element for element in doubtful if not wraps(element)]
@@ -132,6 +170,10 @@ class _Text:
         """The characters of this part within an element."""
         return self._before[element.end] - self._before[element.first]
 
+    def before(self, element: Element) -> int:
+        """The characters of this part that precede an element."""
+        return self._before[element.first]
+
     def weight(self, element: Element) -> tuple[bool, int]:
         """Orders elements by their claim to be the content: a title first, and then size."""
         return "h1" in element.tags, self.size(element)

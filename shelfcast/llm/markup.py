@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Mapping
 from dataclasses import dataclass, field
 from enum import IntEnum
 
@@ -19,7 +19,9 @@ BLOCKS = frozenset(
 )
 PROSE = frozenset("blockquote h1 p pre".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PARTS = frozenset("caption dd dt h2 h3 h4 h5 h6 li tbody td tfoot th thead tr".split())
+TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
+PARTS = TABLE_PARTS | frozenset("dd dt h2 h3 h4 h5 h6 li".split())
+CODE = frozenset("code pre".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDED_BY = {
     "p": BLOCKS,
@@ -44,8 +46,8 @@ FURNITURE_ROLES = frozenset(
 # Words of class names and ids. The first name furniture, the second furniture or else an article's
 # topic, and the third only say where something stands or what it is made of.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments masthead nav "
-    "navbar newsletter pagination popup promo replies sidebar".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment commentlist comments "
+    "disqus masthead nav navbar newsletter pagination popup promo replies sidebar".split()
 )
 TOPICAL_WORDS = frozenset(
     "banner consent cookie cookies footer header menu modal navigation notice related share "
@@ -53,24 +55,30 @@ TOPICAL_WORDS = frozenset(
 )
 LAYOUT_WORDS = frozenset(
     "area articles bar block bottom box buttons container form global icons inline inner item "
-    "left links list main page panel posts primary right section site slot tools top unit wrap "
-    "wrapper".split()
+    "left links list main page panel posts primary reader right section site slot thread tools "
+    "top unit user wrap wrapper".split()
 )
+# A name with one of these may tell where the furniture stands within a box, as "sidebar-left" can.
+SIDE_WORDS = frozenset("bottom left right top".split())
+# What pages without an article element call theirs.
+ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names that start so describe a layout or a topic, as in "has-sidebar" or "tag-cookies".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 TOKEN = re.compile(
-    r"""(?P<text>[^<]+)
+    rf"""(?P<text>[^<]+)
     | <!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
-    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)
-      (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
+    | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]){ATTRIBUTES}(?<!/)
+      .*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{ATTRIBUTES})(?:>|\Z)
     | <[!?/][^>]*+>?
     | (?P<sign><)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 class Kind(IntEnum):
@@ -80,9 +88,13 @@ class Kind(IntEnum):
 
 
 class Sign(IntEnum):
-    """How clearly markup announces furniture. A doubtful element may also wrap the content."""
+    """How clearly markup announces furniture.
 
-    NONE, DOUBTFUL, SURE = range(3)
+    A section's header is furniture only without a heading. A doubtful element may also wrap the
+    content, and a likely one may if the page has no other.
+    """
+
+    NONE, HEADER, DOUBTFUL, LIKELY, SURE = range(5)
 
 
 @dataclass(slots=True)
@@ -90,15 +102,18 @@ class Element:
     """An element that holds ``Page.fragments[first:end]``.
 
     ``tags`` names the blocks within it, itself included, and ``place`` hashes its path from the
-    root. It is ``in_content`` within an article or a main element.
+    root, as ``parent`` does that of the block around it. It is ``in_content`` within an article, a
+    box that is called one, or a main element.
     """
 
     tag: str
     first: int = 0
     place: int = 0
+    parent: int = 0
     in_article: bool = False
     in_content: bool = False
     is_main: bool = False
+    is_header: bool = False
     sign: Sign = Sign.NONE
     end: int = 0
     digest: int | None = None
@@ -136,7 +151,8 @@ class Page:
         self._open = [Element("")]
         self._blocks = self._open.copy()
         self._n_open = Counter()
-        for text, _, closing, tag, attributes, sign in TOKEN.findall(source or ""):
+        tokens = TOKEN.findall((source or "").removeprefix("\ufeff"))
+        for text, _, closing, tag, attributes, sign in tokens:
             if closing:
                 self._end(tag.lower())
             elif tag:
@@ -160,19 +176,24 @@ class Page:
         while tag in ENDED_BY.get(self._blocks[-1].tag, ()):
             self._end(self._blocks[-1].tag)
         parent, block = self._open[-1], self._blocks[-1]
-        role, sign = _read_attributes(attributes, parent.in_content)
-        is_main = "main" in (tag, role)
+        values = _read_attributes(attributes)
+        is_main = "main" in (tag, values.get("role", "").lower())
+        is_article = tag == "article" or (
+            tag in ("div", "section") and not ARTICLE_WORDS.isdisjoint(_names(values, "class"))
+        )
         element = Element(
             tag,
             len(self.fragments),
             place=xxhash.xxh3_64_intdigest(f"{tag} {len(block.content)}".encode(), block.place),
+            parent=block.place,
             in_article=tag == "article" or parent.in_article,
-            in_content=tag == "article" or is_main or parent.in_content,
+            in_content=is_article or is_main or parent.in_content,
             is_main=is_main,
-            sign=_sign_of_tag(tag, parent.in_content, sign),
+            is_header=tag == "header" or "page-header" in _names(values, "class"),
+            sign=max(self._sign_of_tag(tag), self._sign_of_attributes(tag, values)),
         )
         # Plain inline markup is not tracked, so that a stray end tag of it cannot close a block.
-        marked = tag in BLOCKS or tag == "a" or element.sign or is_main
+        marked = tag in BLOCKS or tag in ("a", "code") or element.sign or is_main
         if not (marked or self._n_open[tag]):
             return
         self._open.append(element)
@@ -181,16 +202,49 @@ class Page:
             self._blocks.append(element)
             self.fragments.append(None)
 
+    def _sign_of_tag(self, tag: str) -> Sign:
+        around = self._blocks[-1].tag
+        if tag == "header" and (self._open[-1].in_content or around == "section"):
+            return Sign.HEADER
+        # A quotation's footer names its source, and some sites put a whole page into a form.
+        if tag in FURNITURE_TAGS and (tag, around) != ("footer", "blockquote"):
+            return Sign.SURE
+        return Sign.DOUBTFUL if tag == "form" else Sign.NONE
+
+    def _sign_of_attributes(self, tag: str, values: Mapping[str, str]) -> Sign:
+        """Whether its attributes hide an element or announce it as furniture."""
+        if not values or tag in ("html", "body"):
+            return Sign.NONE
+        style = values.get("style", "").replace(" ", "").lower()
+        hidden = "hidden" in values or "display:none" in style or "visibility:hidden" in style
+        if hidden or values.get("role", "").lower() in FURNITURE_ROLES:
+            return Sign.SURE
+        # Names in code are kinds of tokens, those in the content's tables are fields, and the ids
+        # of its headings are made from their words.
+        in_content = self._open[-1].in_content
+        if any(map(self._n_open.get, CODE)) or (in_content and tag in TABLE_PARTS):
+            return Sign.NONE
+        in_heading = in_content and (tag in HEADINGS or self._blocks[-1].tag in HEADINGS)
+        signs = (
+            _sign_of_name(name, attribute == "id", in_content)
+            for attribute in (["class"] if in_heading else ["class", "id", "itemprop"])
+            for name in _names(values, attribute)
+        )
+        return max(signs, default=Sign.NONE)
+
     def _end(self, tag: str) -> None:
         if tag == "br" or (tag == "p" and not self._n_open[tag]):
             self.fragments.append(None)
         while self._n_open[tag]:
-            if self._close_innermost() == tag:
+            if self._close_innermost(tag) == tag:
                 break
 
-    def _close_innermost(self) -> str:
+    def _close_innermost(self, end_tag: str | None = None) -> str:
         element = self._open.pop()
         self._n_open[element.tag] -= 1
+        # Furniture that lacks its end tag may have swallowed the rest of the page.
+        if element.tag != end_tag:
+            element.sign = min(element.sign, Sign.LIKELY)
         if element is self._blocks[-1]:
             self._blocks.pop()
             self.fragments.append(None)
@@ -211,30 +265,12 @@ def _decode(text: str) -> str:
     return html.unescape(OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
 
 
-def _sign_of_tag(tag: str, in_content: bool, by_attributes: Sign) -> Sign:
-    if tag in ("html", "body"):
-        return Sign.NONE
-    # Some sites put a whole page into a form, and sections have headers of their own.
-    if tag == "form" or (tag == "header" and in_content):
-        return max(Sign.DOUBTFUL, by_attributes)
-    return Sign.SURE if tag in FURNITURE_TAGS else by_attributes
-
-
-def _read_attributes(source: str, in_content: bool) -> tuple[str, Sign]:
-    """An element's role, and whether its attributes hide it or announce it as furniture."""
-    if not source:
-        return "", Sign.NONE
-    values = {name: "".join(forms) for name, *forms in ATTRIBUTE.findall(source.lower())}
-    role = values.get("role", "")
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if hidden or role in FURNITURE_ROLES:
-        return role, Sign.SURE
-    signs = (
-        _sign_of_name(name, attribute == "id", in_content)
-        for attribute in ("class", "id")
-        for name in values.get(attribute, "").split()
-    )
-    return role, max(signs, default=Sign.NONE)
+def _read_attributes(source: str) -> dict[str, str]:
+    return {name.lower(): "".join(forms) for name, *forms in ATTRIBUTE.findall(source)}
+
+
+def _names(values: Mapping[str, str], attribute: str) -> list[str]:
+    return values.get(attribute, "").split()
 
 
 def _sign_of_name(name: str, is_id: bool, in_content: bool) -> Sign:
@@ -242,14 +278,19 @@ def _sign_of_name(name: str, is_id: bool, in_content: bool) -> Sign:
 
     Ids are often made from headings, so for them one word among others is no sign at all.
     """
-    first, *others = re.findall("[a-z]+", name) or [""]
+    parts = [name] if name.lower() in FURNITURE_WORDS else NAME_WORD.findall(name)
+    first, *others = map(str.lower, parts or [""])
     words = {first, *others}
     named, topical = words & FURNITURE_WORDS, words & TOPICAL_WORDS
     if first in DESCRIBING_WORDS or not (named or topical):
         return Sign.NONE
+    if words == {first, "header"} and first in ARTICLE_WORDS and not in_content:
+        return Sign.HEADER
     is_likely = bool(named) or not in_content
     if words - named - topical - LAYOUT_WORDS:
         return Sign.DOUBTFUL if is_likely and not is_id else Sign.NONE
     if is_likely:
-        return Sign.SURE
-    return Sign.NONE if is_id and not others else Sign.DOUBTFUL
+        return Sign.LIKELY if words & SIDE_WORDS else Sign.SURE
+    if is_id and not others:
+        return Sign.NONE
+    return Sign.HEADER if topical == {"header"} and "site" not in words else Sign.DOUBTFUL

@@ -32,6 +32,18 @@ SINGLE_PAGES = {
     "<table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>": "a\nb\nc\nd\ne",
     f"<i><article>x</i>y &#{'9' * 5000};</article>": "xy \ufffd",
     '<p>x <span class="ad"><span>a</span>b</span>y': "x y",
+    '\ufeff<script src="a.js"/><p>x<svg><title/></svg><iframe src="y"/><p>z': "x\nz",
+    '<script title="<br/>">code</script><p style="Visibility: hidden">h<p>x': "x",
+    "<div class=cookieBanner>c</div><p>x</p><div id=SiteFooter>f</div><p class=sideBar>s": "x",
+    "<article>x<div id=user-comments>a</div><ol class=commentlist>b</ol><p itemprop=comment>c": "x",
+    "<article><h1>T</h1>the body</article><section><article>teaser": "T\nthe body",
+    "<article><h1>T</h1>the body</article><article>part 2": "T\nthe body\npart 2",
+    "<header><h1>Site</h1><p>motto</header><aside><article><p>teaser</article></aside>": "",
+    "<header><h1>Site</h1><a>Home</a>": "",
+    "<div>a body without paragraphs</div><div class=sidebar-left><article><p>teaser": (
+        "a body without paragraphs"
+    ),
+    "<p>x</p><div class=sidebar-left><article><p>a longer teaser": "x",
     "<div>" * 20_000 + "deep " * 200_000: " ".join(["deep"] * 200_000),
 }
 
@@ -59,6 +71,18 @@ DISGUISED_CONTENT = {
     "<article><p>x</article><div id=comments><article><p>a longer comment": "x",
     '<main><h1><a href="/x">Title</a></h1><ul><li><a>source</a></ul>': "Title\nsource",
     '<h1><a href="/x">Title</a></h1><p><a>all linked</a><ul><li><a>Home</a>': "Title\nall linked",
+    '<div class="page right-sidebar"><h1>T</h1><p>x</p><div class=sidebar-right>s': "T\nx",
+    "<div class=nav-top><div class=sidebar-left><article><h2>T</h2><p>x</article><aside>s": "T\nx",
+    "<nav><ul><li><a>Home</a></ul><article><h2>T</h2><p>body</p></article>": "T\nbody",
+    "<pre>x <span class=comment># one</span></pre><p><code><i class=hljs-comment># two": (
+        "x # one\n# two"
+    ),
+    "<article><blockquote><p>quote<footer>source</footer></blockquote><footer>f": "quote\nsource",
+    "<article><table><tr class=header><th>A<tr><td class=comment>good</table>": "A\ngood",
+    "<article><h2 class=section-header>S</h2><h2 id=comments>C</h2><h2><b id=Ads>A": "S\nC\nA",
+    "<div class=post><header><h1>T</h1></header><p>x</div>": "T\nx",
+    "<div class=post-header><h1>T</h1></div><p>x": "T\nx",
+    "<header><h1>Site</h1></header><section><header><h1>T</h1></header><p>x": "T\nx",
 }
 
 
@@ -92,6 +116,22 @@ def test_near_copies_of_an_article_count_as_one_page(spark, wrapper):
     assert texts_of(spark, rows) == ["\n".join(lines) for _, lines in pages]
 
 
+@pytest.mark.parametrize("body", ["<article><p>{}</article>", "<div><p>{}</div>"])
+def test_a_heading_above_the_content_is_its_title_unless_it_recurs(spark, body):
+    tops = {
+        "named": lambda n: ("<header><h1>Acme</h1></header>", []),
+        "headed": lambda n: (f"<header><h1>{prose(n, 3)}</h1><a>Home</a></header>", [prose(n, 3)]),
+        "apart": lambda n: (f"<h1>Acme</h1><div><h1>{prose(n, 3)}</h1></div>", [prose(n, 3)]),
+        "boxed": lambda n: (f"<aside><header><h1>{prose(n, 3)}</h1></header></aside>", []),
+    }
+    rows, expected = [], []
+    for n, host in enumerate(list(tops) * 4):
+        (top, title), text = tops[host](n), prose(100 + n, 20)
+        rows.append((n, f"http://{host}.test", f"{top}{body.format(text)}<div>All rights</div>"))
+        expected.append("\n".join([*title, text]))
+    assert texts_of(spark, rows) == expected
+
+
 def test_a_template_never_takes_most_of_an_article(spark):
     lines = [[prose(0, 30), prose(n, 20)] for n in range(1, 7)]
     rows = [(n, "http://a.test", "<article><p>" + "<p>".join(own)) for n, own in enumerate(lines)]
