@@ -4,11 +4,11 @@ Equal texts become one *node*. Nodes that share a MinHash band are candidates. T
 values are compared a few at a time, a pair is dropped once it is unlikely to reach the threshold,
 and the rest are verified on their shingles.
 
-Pairs never become rows. The nodes of crowded buckets are first compared with a *pivot*, their most
-central member. Those close enough to it form its *core*, within which nothing more is compared,
-so a large group of near copies costs work in proportion to its size. Cores and other likely
-neighbours make up *teams*, which are cut into blocks of bounded size. The blocks of teams that
-share a bucket meet in ``tiles``, each of which reports only link counts and a spanning forest.
+Pairs never become rows. The nodes of crowded buckets are first sorted by ``crowds`` into *cores*,
+which are linked throughout, and *loners*, of which no two are. So a large group of near copies, or
+of texts with one template, costs work in proportion to its size. These and other likely neighbours
+make up *teams*, which are cut into blocks of bounded size. The blocks of teams that share a bucket
+meet in ``tiles``, each of which reports only link counts and a spanning forest.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import (
-    annotate,
     as_lists,
     attach,
     attach_verdicts,
@@ -37,6 +36,7 @@ from shelfcast.llm.batches import (
     unused_name,
 )
 from shelfcast.llm.components import connected_components
+from shelfcast.llm.crowds import is_core, need_comparing, settle_crowds
 from shelfcast.llm.minhash import Similarity
 from shelfcast.llm.tiles import link_tile, pack_block
 from shelfcast.operators.lookup import lookup_join
@@ -69,10 +69,8 @@ def jaccard_join(
     replaced, and an empty table gives an empty one. ``block_nodes`` sets the size of tasks and does
     not change the result.
     """
-    # Jaccard distance is a metric, so nodes within half its limit of a pivot are all linked.
-    closeness = (1 + similarity.threshold) / 2 + 1e-12
-    classes = _classes(docs, similarity, closeness, id_col, text_col, block_nodes).drop("keeper")
-    return attach_verdicts(docs, column(text_col), classes).withColumns(
+    classes = _classes(docs, similarity, id_col, text_col, block_nodes, count_links=True)
+    return attach_verdicts(docs, column(text_col), classes.drop("keeper")).withColumns(
         {
             "class_id": F.coalesce("class_id", column(id_col)),
             "class_size": F.coalesce("class_size", F.lit(1)),
@@ -95,7 +93,7 @@ def drop_near_duplicates(
     node that is linked to its pivot joins the core.
     """
     verdict = unused_name(docs, "verdict")
-    classes = _classes(docs, similarity, similarity.threshold, id_col, text_col, block_nodes)
+    classes = _classes(docs, similarity, id_col, text_col, block_nodes, count_links=False)
     verdicts = classes.select("key", F.struct("key", "keeper", "class_id").alias(verdict))
     judged = attach_verdicts(docs, column(text_col), verdicts)
     own = F.col(verdict)
@@ -108,14 +106,14 @@ def drop_near_duplicates(
 def _classes(
     docs: DataFrame,
     similarity: Similarity,
-    closeness: float,
     id_col: str,
     text_col: str,
     block_nodes: int,
+    count_links: bool,
 ) -> DataFrame:
     """The class, links and the class's kept text (``keeper``) of each text that has a link.
 
-    The nodes whose similarity to their pivot is ``closeness`` or more count as all linked.
+    ``n_links`` is right only with ``count_links``; the classes are the same either way.
     """
     texts = spread(docs).select(
         text_digest(column(text_col)).alias("key"),
@@ -133,8 +131,8 @@ def _classes(
     if crowded.isEmpty():
         linked = _link_tiles(candidates, entries, similarity, block_nodes)
     else:
-        candidates = _with_cores(candidates, crowded, similarity, closeness)
-        in_cores = _link_cores(candidates.where("team < 0"))
+        candidates = settle_crowds(candidates, crowded, similarity, count_links)
+        in_cores = _link_cores(candidates.where(is_core(F.col("team"))))
         linked = in_cores.union(_link_tiles(candidates, entries, similarity, block_nodes))
     linked = materialize(linked)
 
@@ -185,45 +183,6 @@ def _shared_entries(nodes: DataFrame) -> DataFrame:
     return join_selective(entries, buckets.where("n > 1"), "bucket")
 
 
-def _with_cores(
-    candidates: DataFrame, crowded: DataFrame, similarity: Similarity, closeness: float
-) -> DataFrame:
-    """Move the nodes that are close to their pivot into its core, a team with a negative number.
-
-    A bucket proposes the member whose buckets are fullest, and a node takes its commonest proposal.
-    """
-    rated = crowded.withColumn("centrality", F.sum("n").over(Window.partitionBy("node")))
-    central = F.max_by("node", F.struct("centrality", "node"))
-    proposals = rated.groupBy("bucket").agg(central.alias("pivot"))
-    pivots = measure(
-        lookup_join(crowded, proposals, ["bucket"])
-        .groupBy("node")
-        .agg(F.mode("pivot", deterministic=True).alias("pivot"))
-    )
-    pivot_texts = lookup_join(
-        candidates.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")),
-        pivots.frame.select("pivot").distinct(),
-        ["pivot"],
-        "inner",
-    )
-
-    def compare_with_pivot(texts: pa.Array, others: pa.Array) -> list:
-        different = others.dictionary_encode()
-        signatures, sets = similarity.sketch(pa.concat_arrays([texts, different.dictionary]))
-        pairs = np.arange(len(texts)), len(texts) + different.indices.to_numpy()
-        is_close = np.zeros(len(texts), np.bool_)
-        for own, pivot in zip(*similarity.prune(signatures, *pairs)):
-            common = len(np.intersect1d(sets[own], sets[pivot], assume_unique=True))
-            is_close[own] = common / (len(sets[own]) + len(sets[pivot]) - common) >= closeness
-        return [is_close]
-
-    paired = lookup_join(lookup_join(candidates, pivots, ["node"], "inner"), pivot_texts, ["pivot"])
-    inputs = [F.col("text"), F.col("pivot_text")]
-    close = annotate(paired, inputs, compare_with_pivot, "is_close boolean").where("is_close")
-    cores = close.select("node", (-1 - F.col("pivot")).alias("core"))
-    return lookup_join(candidates, cores, ["node"]).withColumn("team", F.coalesce("core", "team"))
-
-
 def _link_cores(members: DataFrame) -> DataFrame:
     """For each node that shares its core: the core's least node, and the other nodes' rows."""
     cores = members.groupBy("team").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
@@ -256,7 +215,7 @@ def _blocks(
 ) -> DataFrame:
     """Each ``packed`` block with its ``rivals``: the teams to compare it with, and their blocks.
 
-    A text is shuffled to its one block. A core is no rival of its own, and without any stays put.
+    A text is shuffled to its one block, and stays put if its team has no rival.
     """
     needed = F.ceil(F.greatest(F.count("*") / block_nodes, F.sum("size") / BLOCK_SHINGLES))
     large = candidates.groupBy(F.col("team").alias("key")).agg(needed.alias("n_blocks"))
@@ -268,7 +227,7 @@ def _blocks(
         .agg(present.alias("present"))
         .select(F.explode("present.rival").alias("team"), "present")
         .select("team", F.explode("present").alias("other"))
-        .where("team >= 0 OR team != other.rival")
+        .where(need_comparing(F.col("team"), F.col("other.rival")))
         .groupBy("team")
         .agg(F.collect_set("other").alias("rivals"))
     )

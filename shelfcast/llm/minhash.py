@@ -48,6 +48,10 @@ class Similarity:
         firsts = ranges(words.bounds[:-1], counts)
         return words.run_hashes(firsts, np.repeat(sizes, counts)), bounds_of(counts)
 
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The different shingles of each text, sorted."""
+        return list(map(distinct, pieces(*self.shingles(texts))))
+
     def signatures(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """A row of MinHash values for each non-empty run of ``shingles`` from ``starts``."""
         seeds = mix(np.arange(1, self.n_hashes + 1, dtype=np.uint64) * GOLDEN)

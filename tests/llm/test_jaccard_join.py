@@ -78,15 +78,41 @@ def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, shuffled):
     assert shuffled == [(0, 0), (0, 0)]
 
 
-def test_a_loose_group_sends_each_text_once_and_none_if_links_need_no_count(spark, shuffled):
+def with_ending(name, n_words):
+    """296 shingles that all such texts share, and ``n_words`` that only this name has."""
+    return " ".join([prose(1, 300), *(f"{name}.{n}" for n in range(n_words))])
+
+
+# With endings of 37 words, every pair lies exactly on the threshold.
+@pytest.mark.parametrize("n_words, n_links", [(37, 255), (38, 0)])
+def test_texts_with_one_template_are_settled_on_both_sides_of_the_threshold(
+    spark, shuffled, n_words, n_links
+):
+    docs = documents(spark, [with_ending(n, n_words) for n in range(256)])
+    assert {row.n_links for row in jaccard_join(docs, block_nodes=64).collect()} == {n_links}
+    assert shuffled == [(0, 0), (0, 0)]
+
+
+def test_a_loose_group_sends_no_text_if_links_need_no_count(spark, shuffled):
     texts = [f"{prose(1, 300)} {prose(n, 22)}" for n in range(2, 258)]
-    docs = documents(spark, texts)
-    assert {row.n_links for row in jaccard_join(docs, block_nodes=64).collect()} == {255}
+    assert drop_near_duplicates(documents(spark, texts), block_nodes=64).count() == 1
+    assert shuffled == [(0, 0), (0, 0)]
+
+
+def test_a_crowd_that_no_bound_settles_sends_each_text_once(spark, shuffled):
+    docs = documents(spark, [f"{with_ending(n // 2, 38)} end{n}" for n in range(256)])
+    rows = in_order(jaccard_join(docs, block_nodes=64))
+    assert [(row.class_id, row.n_links) for row in rows] == [(n - n % 2, 1) for n in range(256)]
     (n_texts, text_bytes), (n_blocks, block_bytes) = shuffled
-    # Four blocks meet each other and the core, which here holds only the pivot.
-    assert (n_texts, n_blocks) == (256, 4 * 4 + 2 * 4) and block_bytes < text_bytes
-    assert drop_near_duplicates(docs, block_nodes=64).count() == 1
-    assert shuffled[2:] == [(0, 0), (0, 0)]
+    # Each of four blocks goes to four tiles, at under a third of the size of its texts.
+    assert (n_texts, n_blocks) == (256, 4 * 4) and block_bytes / 4 < text_bytes / 3
+
+
+def test_loners_keep_their_links_to_a_core_and_to_other_texts(spark):
+    texts = [with_ending(n, n % 90) for n in range(180)]
+    texts += [with_ending(n, n % 90 - 3) for n in range(40, 90, 7)] + texts[60:64]
+    rows = in_order(jaccard_join(documents(spark, texts), block_nodes=32))
+    assert [(row.class_id, row.n_links) for row in rows] == brute_force(texts)
 
 
 @pytest.fixture
