@@ -51,7 +51,7 @@ from shelfcast.queries.catalog import all_queries
 from shelfcast.session import build_session
 from shelfcast.sources import runs
 from shelfcast.sources.inputs import holds_csv, read_export_lines, read_table, read_wide_sales
-from shelfcast.sources.outputs import write_csv
+from shelfcast.sources.outputs import GZIP, PLAIN, write_csv
 from shelfcast.sources.workspace import materialize
 from shelfcast.streaming import forecasting, reports, revenue
 from shelfcast.streaming.runner import read_stream
@@ -229,6 +229,7 @@ OPTIONS = {
     "names": ("--reports", {"nargs": "+", "choices": list(exploration.available_reports())}),
     "group": ("--group", {"nargs": "+", "help": "what divides each state; state_id for nothing"}),
     "stages": ("--stages", {"nargs": "+", "choices": list(stage_exports.STAGES)}),
+    "compression": ("--compression", {"choices": [GZIP, PLAIN], "help": "of the CSV files"}),
     "period": ("--period", {"type": int, "help": "the rows in one season"}),
     "model": ("--model", {"choices": [MULTIPLICATIVE, ADDITIVE]}),
     "min_days": ("--min-days", {"type": int, "help": "the length of the shortest spell"}),

@@ -75,6 +75,20 @@ def written_plans(spark, monkeypatch):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
+@pytest.fixture
+def rows_sorted_into_folders(monkeypatch):
+    """The number of rows in each CSV write from now on that has to sort them by folder."""
+    counts, write = [], DataFrameWriter.csv
+
+    def record(writer, *arguments, **options):
+        write(writer, *arguments, **options)
+        if any(name.startswith("by_") for name in writer._df.columns):
+            counts.append(writer._df.count())
+
+    monkeypatch.setattr(DataFrameWriter, "csv", record)
+    return counts
+
+
 @pytest.fixture
 def logged(caplog):
     """The library's log messages."""
