@@ -20,6 +20,9 @@ from shelfcast.sources.workspace import materialize
 HORIZON = timedelta(days=28)
 CUTOFFS = tuple(HOLDOUT_START - back * HORIZON for back in (3, 2, 1, 0))
 
+# Each trial caches its train rows. A second one fills the gaps between the passes of the first.
+TRIALS_AT_ONCE = 2
+
 
 def stored_history(weekly: DataFrame) -> DataFrame:
     """The features over consecutive periods, without ranks; they hold for any cutoff."""
@@ -44,7 +47,7 @@ def rolling_origin_backtest(
     """
     history = stored_history(features.before(weekly, max(cutoffs) + horizon))
     trials = [partial(_trial, history, cutoff, horizon, settings) for cutoff in cutoffs]
-    return union_all(run_together(weekly.sparkSession, trials))
+    return union_all(run_together(weekly.sparkSession, trials, TRIALS_AT_ONCE))
 
 
 def _trial(
