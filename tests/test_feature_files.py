@@ -11,6 +11,7 @@ from tests.comparison import assert_same_table
 
 VARIANTS = [
     {"leak_free": False},
+    {"leak_free": True},
 ]
 
 
