@@ -7,7 +7,9 @@ a value the sum is 0 and the others are null.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,10 @@ from shelfcast.schemas import BENEFIT_FLAGS, PERIOD_KEYS, SERIES_IDS
 # The hierarchy level, and its one member, that stands for the whole chain or assortment.
 ALL = "all"
 
+# About the most totals that one task holds, and the Arrow batches that it combines at a time.
+TOTALS_PER_TASK = 250_000
+BATCHES_PER_SUBTOTAL = 10
+
 
 def _calendar_totals() -> list[Column]:
     return [
@@ -94,10 +100,34 @@ def roll_up_wide(
 def series_totals(
     df: DataFrame, by: Sequence[str], time: str = "date_max", value: str = "sales_sum"
 ) -> DataFrame:
-    """Total ``value`` per group and time, which makes a series of any hierarchy level."""
+    """Total ``value`` per group and time, which makes a series of any hierarchy level.
+
+    Spark sizes tasks by compressed bytes, and a few megabytes of retail rows make gigabytes of
+    totals. So a first scan estimates their number. If they are many, whole groups are dealt out
+    to as many tasks as it takes, and later steps by group need no further shuffle.
+    """
+    (n_totals,) = df.agg(F.approx_count_distinct(F.xxhash64(*by, time))).first()
+    if by and n_totals > TOTALS_PER_TASK:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(cores, math.ceil(n_totals / TOTALS_PER_TASK))
+        df = _subtotals(df, [*by, time], value).repartition(n_tasks, *by)
     return df.groupBy(*by, time).agg(F.coalesce(F.sum(value), F.lit(0)).alias(value))
 
 
+def _subtotals(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Sums within short runs of rows, which collapse copies and large groups in bounded memory."""
+    sum_type = df.agg(F.sum(value)).schema[0].dataType
+    rows = df.select(*keys, F.col(value).cast(sum_type))
+    names = rows.columns
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(pa.Table.from_batches, batched(batches, BATCHES_PER_SUBTOTAL)):
+            sums = table.group_by(names[:-1], use_threads=False).aggregate([(names[-1], "sum")])
+            yield from sums.rename_columns(names).cast(table.schema).to_batches()
+
+    return rows.mapInArrow(add_up, rows.schema)
+
+
 def series_arrays(
     df: DataFrame, by: Sequence[str], time: str = "date_max", value: str = "sales_sum"
 ) -> DataFrame:
