@@ -65,7 +65,8 @@ def stationarity_report(weekly: DataFrame, output: str, tests_path: str | None =
         tests = load_series_tests(weekly.sparkSession, tests_path)
     else:
         tests = save_series_tests(weekly, output)
-    labelled = with_labels(weekly.groupBy(*SERIES_KEYS, "sales_sum").count(), tests)
+    ones = weekly.withColumn("count", F.lit(1))
+    labelled = with_labels(series_totals(ones, SERIES_KEYS, "sales_sum", "count"), tests)
     counts = materialize(labelled.groupBy("label", "sales_sum").agg(F.sum("count").alias("n")))
     bins = fixed_width_histogram(counts, ["sales_sum"], SALES_BIN_WIDTH, hue=["label"], weight="n")
     label = stationarity_label(F.col("stationarity")).alias("label")
