@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
-from shelfcast.operators.lookup import broadcast_if_small, key_set, with_key_in
+from shelfcast.operators.lookup import key_set, with_key_in, without_keys
 from shelfcast.operators.rows import latest_per_key, union_all
 from shelfcast.sources import files, runs
 from shelfcast.sources.outputs import part_path, read_parquet, write_parquet
@@ -126,8 +126,7 @@ class StoredTable:
             return rows
         versions = restrict(self._versions(revisions))
         revised = self._latest(versions) if len(revisions) > 1 else versions.drop("_revision")
-        replaced = broadcast_if_small(versions.select(*self.key))
-        return revised.unionByName(rows.join(replaced, list(self.key), "left_anti"))
+        return revised.unionByName(without_keys(rows, versions.select(*self.key)))
 
     def _versions(self, revisions: Sequence[str]) -> DataFrame:
         scans = (self._scan([name]).withColumn("_revision", F.lit(name)) for name in revisions)
