@@ -8,6 +8,7 @@ from shelfcast.queries.catalog import all_queries
 
 JOBS = [
     "hierarchy_forecast",
+    "raw_to_forecast",
 ]
 
 
