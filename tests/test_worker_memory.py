@@ -9,6 +9,7 @@ from shelfcast.queries.catalog import all_queries
 JOBS = [
     "hierarchy_forecast",
     "raw_to_forecast",
+    "predicted_actual_density",
 ]
 
 
