@@ -10,6 +10,7 @@ from shelfcast.queries.catalog import all_queries
 JOBS = [
     "saved_model_forecasts",
     "forecast_coming_weeks",
+    "refresh_model",
 ]
 
 
