@@ -10,6 +10,7 @@ JOBS = [
     "hierarchy_forecast",
     "raw_to_forecast",
     "predicted_actual_density",
+    "train_forest",
 ]
 
 
