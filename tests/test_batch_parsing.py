@@ -11,7 +11,9 @@ from shelfcast.sources import inputs
 
 DOUBLES = [f"x{n}" for n in range(14)]
 SCHEMA = StructType(
-    optional(IntegerType(), "small") + optional(LongType(), "big") + optional(DoubleType(), *DOUBLES)
+    optional(IntegerType(), "small")
+    + optional(LongType(), "big")
+    + optional(DoubleType(), *DOUBLES)
 )
 
 
