@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shelfcast.operators import rows
 from shelfcast.session import build_session
 from shelfcast.sources.tables import Tables
 from tests import made_up
@@ -60,6 +61,17 @@ def output(tmp_path):
     return str(tmp_path / "output folder")
 
 
+@pytest.fixture
+def deal_out(monkeypatch):
+    """A function after whose call series are dealt out, about so many rows to a task."""
+
+    def limit(n_rows):
+        monkeypatch.setattr(rows, "UNCOUNTED_BYTES", 0)
+        monkeypatch.setattr(rows, "ROWS_PER_TASK", n_rows)
+
+    return limit
+
+
 @pytest.fixture
 def written_plans(spark, monkeypatch):
     """The path and the physical plan of everything that is written as Parquet from now on."""
