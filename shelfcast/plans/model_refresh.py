@@ -25,6 +25,7 @@ from shelfcast.plans import backtest, features, training
 from shelfcast.schemas import optional, required
 from shelfcast.sources import files, runs
 from shelfcast.sources.outputs import read_json, small_table, write_json
+from shelfcast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -127,8 +128,9 @@ class ModelRegistry:
         self, entrants: Sequence[Entrant], history: DataFrame, cutoff: date
     ) -> dict[Entrant, Row]:
         """Each entrant's row count and errors on the rows from the cutoff that all can score."""
+        recent = materialize(features.from_cutoff(history, cutoff))
         scored = union_all(
-            self._forecasts(each.candidate, history, cutoff).withColumn("role", F.lit(each.role))
+            self._forecasts(each.candidate, recent, cutoff).withColumn("role", F.lit(each.role))
             for each in entrants
         )
         n_scores = F.count("*").over(Window.partitionBy(*features.ROW_KEY))
